@@ -1,0 +1,28 @@
+"""Stored counts that move by differences instead of being counted again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filmloom.frames import union_all
+from filmloom.scratch import materialize
+from filmloom.sinks.keyed_table import KeyedTable
+
+
+def add_to_counters(table: KeyedTable, gained: DataFrame, lost: DataFrame, version: int) -> None:
+    """Write ``version`` of a table of counts: the version before, plus ``gained``, minus ``lost``.
+
+    All columns outside the key are counts. Only keys that move are written, and a key whose
+    counts all reach zero is deleted. Since the version is given, a repeat adds nothing.
+    """
+    key = list(table.key)
+    counts = [name for name in table.schema.names if name not in key]
+
+    def totals(*parts: DataFrame) -> DataFrame:
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+        summed = union_all(part.to(table.schema) for part in parts).groupBy(key).agg(*sums)
+        return summed.where(" OR ".join(f"{name} != 0" for name in counts))
+
+    negated = lost.withColumns({name: -F.col(name) for name in counts if name in lost.columns})
+    moves = materialize(totals(gained, negated))
+    before = table.read(version - 1).join(moves, key, "left_semi")
+    table.upsert(totals(before, moves), replacing=moves, version=version)

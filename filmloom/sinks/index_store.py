@@ -1,0 +1,91 @@
+"""The stored term index."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
+
+from filmloom.frames import run_together, union_all
+from filmloom.operators.indexing import FIELD, TERM, UNIT, TermIndex, count_lengths, count_terms
+from filmloom.schemas import LONG, TEXT, record
+from filmloom.scratch import materialize
+from filmloom.sinks.counters import add_to_counters
+from filmloom.sinks.keyed_table import KeyedTable
+
+_POSTINGS = record(
+    index_name=TEXT,
+    id=TEXT,
+    field=TEXT,
+    element_id=TEXT,
+    term=TEXT,
+    tf=LONG,
+    dl=LONG,
+    leads=BooleanType(),
+)
+_TERMS = record(index_name=TEXT, field=TEXT, term=TEXT, df=LONG, total_tf=LONG)
+_LENGTHS = record(index_name=TEXT, field=TEXT, dl=LONG, units=LONG)
+
+
+class IndexStore:
+    """Postings, term statistics and field statistics in three tables under ``root``.
+
+    Postings stay partitioned by document, so a common term is spread over all files. Each file
+    is sorted by field and term, so a scan for some terms skips the other pages. The field
+    statistics are written last, and their version is that of the index: a reader never sees an
+    update in part, and running an interrupted update again completes it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.postings = KeyedTable(spark, f"{root}/postings", _POSTINGS, UNIT, sort_by=TERM)
+        self.terms = KeyedTable(spark, f"{root}/term_stats", _TERMS, TERM)
+        self.lengths = KeyedTable(spark, f"{root}/field_stats", _LENGTHS, [*FIELD, "dl"])
+
+    def exists(self) -> bool:
+        """Whether an index has been built here."""
+        return self.lengths.version() is not None
+
+    def read(self) -> TermIndex:
+        """The index as stored."""
+        version = self.lengths.version()
+        if version is None:
+            raise FileNotFoundError(f"No term index has been built at {self.postings.path}.")
+        return TermIndex(*(t.read(version) for t in (self.postings, self.terms, self.lengths)))
+
+    def build(self, postings: DataFrame) -> TermIndex:
+        """Store a new index. The statistics are counted from the stored postings."""
+        if self.exists():
+            raise FileExistsError(f"{self.postings.path} holds an index; update it instead.")
+        self.postings.upsert(postings, version=0)
+        stored = self.postings.read()
+        self.terms.upsert(count_terms(stored), version=0)
+        self.lengths.upsert(count_lengths(stored), version=0)
+        return self.read()
+
+    def update(self, index_name: str, ids: DataFrame, postings: DataFrame) -> DataFrame:
+        """Make ``postings`` those of the documents with ``ids``; return the counts that changed.
+
+        Only units whose terms differ are written, and the statistics move by the difference.
+        """
+        version = self.lengths.version() + 1
+        stored = self.read().postings.where(F.col("index_name") == index_name)
+        old, new = stored.join(ids, "id", "left_semi"), postings
+        both = materialize(
+            union_all([old.withColumn("fresh", F.lit(False)), new.withColumn("fresh", F.lit(True))])
+        )
+        old, new = both.where("NOT fresh"), both.where("fresh")
+        changes = materialize(
+            both.groupBy(*UNIT, "term")
+            .agg(F.expr("sum(if(fresh, 0, tf)) AS old_tf"), F.expr("sum(if(fresh, tf, 0)) AS new_tf"))
+            .where("old_tf != new_tf")
+        )
+        run_together(
+            self.spark,
+            [
+                partial(self.postings.upsert, new.join(changes, UNIT, "left_semi"), changes, version),
+                partial(add_to_counters, self.terms, count_terms(new), count_terms(old), version),
+            ],
+        )
+        add_to_counters(self.lengths, count_lengths(new), count_lengths(old), version)
+        return changes

@@ -1,0 +1,145 @@
+"""Upserts and deletes on plain Parquet, where ``MERGE INTO`` is not available."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from filmloom import files
+from filmloom.frames import empty_frame, same_values, union_all
+
+# Reads slow down with every layer, so beyond this many the layers above the base are merged.
+MAX_LAYERS = 12
+
+
+class SchemaMismatch(ValueError):
+    """A stored table was declared with another schema than the one asked for."""
+
+
+class _Layer(NamedTuple):
+    """A finished folder that holds the net effect of versions ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A Parquet table whose rows are replaced by key. A key may have several rows.
+
+    Every write adds a folder with only the written keys, and a read hides the rows whose key
+    comes again in a later folder. A folder counts once Spark has marked it ``_SUCCESS``, so a
+    write that dies leaves the table as it was. Nothing is overwritten or removed, which also
+    keeps earlier DataFrames of the table valid. One writer at a time is assumed.
+
+    Writes are numbered from 0. A stream passes its own ``version`` numbers: writing a version
+    that exists does nothing, so a replayed batch takes effect once.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str]
+    sort_by: Sequence[str] = ()
+    rows_per_file: int | None = None
+
+    def create(self) -> "KeyedTable":
+        """Declare the table if it is absent. An existing one is kept but must have this schema."""
+        declaration = f"{self.path}/_schema.json"
+        if not files.exists(self.spark, declaration):
+            files.write_text(self.spark, declaration, self.schema.json())
+        elif json.loads(files.read_text(self.spark, declaration)) != self.schema.jsonValue():
+            raise SchemaMismatch(f"{self.path} is not a table of {self.schema.simpleString()}")
+        return self
+
+    def version(self) -> int | None:
+        """The number of the latest write, or None before the first."""
+        layers = self._layers()
+        return layers[-1].last if layers else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows now, or as they stood after an earlier write."""
+        return self._overlay(self._layers(version)).where("_deleted IS NULL").drop("_deleted")
+
+    def upsert(
+        self, rows: DataFrame, replacing: DataFrame | None = None, version: int | None = None
+    ) -> None:
+        """Store ``rows`` in place of those with their keys.
+
+        The keys in ``replacing`` lose their stored rows too, so they are deleted unless
+        ``rows`` has them.
+        """
+        layers = self._layers()
+        following = layers[-1].last + 1 if layers else 0
+        version = following if version is None else version
+        if version < following:
+            return
+        if len(layers) >= MAX_LAYERS:
+            self._write(self._overlay(layers[1:]), layers[1].first, layers[-1].last)
+        if replacing is not None:
+            rows = union_all([rows, replacing.select(*self.key, F.lit(True).alias("_deleted"))])
+        self._write(rows, version, version)
+
+    def upsert_newer(self, rows: DataFrame, sequence: str, version: int | None = None) -> None:
+        """Upsert those rows whose ``sequence`` exceeds the one stored under their key, if any."""
+        outdated = same_values("offered", "held", self.key) & F.expr(
+            f"offered.{sequence} <= held.{sequence}"
+        )
+        offered, held = rows.alias("offered"), self.read().alias("held")
+        self.upsert(offered.join(held, outdated, "left_anti"), version=version)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which is read without a join."""
+        layers = self._layers()
+        if len(layers) > 1:
+            self._write(self.read(), 0, layers[-1].last)
+
+    def unused_folders(self) -> list[str]:
+        """Compacted and unfinished folders, which may be expired while no job is running."""
+        used = {layer.path for layer in self._layers()}
+        return sorted(set(files.find(self.spark, self.path, "[0-9]*")) - used)
+
+    def _layers(self, version: int | None = None) -> list[_Layer]:
+        """The fewest finished folders that make up a version, oldest first."""
+        finished = []
+        for marker in files.find(self.spark, self.path, "[0-9]*/_SUCCESS"):
+            folder = marker.rpartition("/")[0]
+            first, last, _ = folder.rpartition("/")[2].split("-")
+            if version is None or int(last) <= version:
+                finished.append(_Layer(int(first), int(last), folder))
+        layers: list[_Layer] = []
+        for layer in sorted(finished, key=lambda layer: (-layer.last, layer.first)):
+            if not layers or layer.last < layers[0].first:
+                layers.insert(0, layer)
+        return layers
+
+    def _file_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("_deleted", BooleanType())])
+
+    def _overlay(self, layers: list[_Layer]) -> DataFrame:
+        """Each key's rows and deletion marks from the latest of these layers that has the key."""
+        if not layers:
+            return empty_frame(self.spark, self._file_schema())
+        reader = self.spark.read.schema(self._file_schema())
+        if len(layers) == 1:
+            return reader.parquet(layers[0].path)
+        frames = [reader.parquet(path).withColumn("_layer", F.lit(n)) for _, n, path in layers]
+        stored, later = union_all(frames).alias("stored"), union_all(frames[1:]).alias("later")
+        hidden = same_values("stored", "later", self.key) & F.expr("stored._layer < later._layer")
+        return stored.join(later, hidden, "left_anti").drop("_layer")
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        rows = rows.to(self._file_schema())
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        (
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .option("maxRecordsPerFile", self.rows_per_file or 0)
+            .parquet(f"{self.path}/{first:08d}-{last:08d}-{uuid4().hex}")
+        )
