@@ -1,10 +1,14 @@
 """The five source tables, held together."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from filmloom.schemas import ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE
+from filmloom.frames import run_together
+from filmloom.schemas import ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE, TABLE_SCHEMAS
+from filmloom.scratch import materialize
 
 CATALOGUE_TABLES = (*ENTITY_TABLES, *LINK_TABLES)
 
@@ -16,28 +20,54 @@ def dated(rows: DataFrame) -> DataFrame:
 
 def having_key(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` equals the ``id`` of some row of ``ids``."""
-    return rows.join(ids.selectExpr(f"id AS {column}"), column, "left_semi").select(rows.columns)
+    return rows.join(ids.selectExpr("id AS _key"), F.expr(f"{column} = _key"), "left_semi")
+
+
+def lacking_key(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows that `having_key` leaves out."""
+    return rows.join(ids.selectExpr("id AS _key"), F.expr(f"{column} = _key"), "left_anti")
+
+
+def feeding(rows: DataFrame, table: str, index_name: str, ids: DataFrame) -> DataFrame:
+    """Those rows of a table that the documents with the given ids can be built from."""
+    source = SOURCE_TABLE[index_name]
+    key = "id" if table == source else f"{source}_id"
+    return having_key(rows, key, ids) if key in TABLE_SCHEMAS[table].names else rows
 
 
-@dataclass(frozen=True)
 class Catalogue:
-    """Films, people, genres and the links between them. Links may repeat, dangle or hold nulls."""
+    """Films, people, genres and the links between them. Links may repeat, dangle or hold nulls.
+
+    ``open_table`` gives a table by its name. It is called when the table is first used, so a job
+    touches only the tables it needs.
+    """
 
-    film_work: DataFrame
-    person: DataFrame
-    genre: DataFrame
-    person_film_work: DataFrame
-    genre_film_work: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open = cache(open_table)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return getattr(self, table)
+        return self._open(table)
+
+    film_work = property(lambda self: self["film_work"])
+    person = property(lambda self: self["person"])
+    genre = property(lambda self: self["genre"])
+    person_film_work = property(lambda self: self["person_film_work"])
+    genre_film_work = property(lambda self: self["genre_film_work"])
+
+    def document_rows(self, index_name: str) -> DataFrame:
+        """The source rows that become a collection's documents."""
+        return dated(self[SOURCE_TABLE[index_name]])
+
+    def replacing(self, **tables: DataFrame) -> "Catalogue":
+        """This catalogue with other rows in the named tables."""
+        return Catalogue(lambda table: tables[table] if table in tables else self[table])
 
     def narrowed(self, index_name: str, ids: DataFrame) -> "Catalogue":
         """Just what is needed to build one collection's documents with the given ids."""
-        source = SOURCE_TABLE[index_name]
-        key = f"{source}_id"
-        tables = {source: having_key(self[source], "id", ids)}
-        for links in LINK_TABLES:
-            if key in self[links].columns:
-                tables[links] = having_key(self[links], key, ids)
-        return replace(self, **tables)
+        return Catalogue(lambda table: feeding(self[table], table, index_name, ids))
+
+    def snapshot(self) -> "Catalogue":
+        """A scratch copy, for a catalogue that is costly to read and will be read often."""
+        writes = [partial(materialize, self[table]) for table in CATALOGUE_TABLES]
+        copies = run_together(self.film_work.sparkSession, writes)
+        return self.replacing(**dict(zip(CATALOGUE_TABLES, copies)))

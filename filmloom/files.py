@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,16 +34,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    system, location = _open(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_open(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
-    system, draft = _open(spark, f"{path}.{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, location = _open(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if exists(spark, path) or not system.rename(draft, _open(spark, path)[1]):
-        raise FileExistsError(path)
+    publish(spark, draft, path)
 
 
 class OwnFolder:

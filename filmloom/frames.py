@@ -4,11 +4,9 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
-from operator import and_
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -22,26 +20,23 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select().to(schema).limit(0)
 
 
-def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
+def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
     """A handful of constant rows, written into the plan itself."""
-    structs = [F.struct(*(F.lit(v).alias(c) for c, v in zip(columns, row))) for row in rows]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    structs, values = [], {}
+    for number, row in enumerate(rows):
+        structs.append(f"struct({', '.join(f':{name}_{number} AS {name}' for name in columns)})")
+        values |= {f"{name}_{number}": value for name, value in zip(columns, row)}
+    return spark.sql(f"SELECT inline(array({', '.join(structs)}))", values)
 
 
-def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
-    """Each row as often as its positive ``count`` says. A huge count is shared among tasks."""
-    others = [name for name in rows.columns if name != count]
-    return (
-        rows.withColumn("_start", F.expr(f"explode(sequence(0L, {count} - 1, {chunk}))"))
-        .repartition(*others, "_start")
-        .withColumn("_copy", F.expr(f"explode(sequence(1L, least({count} - _start, {chunk})))"))
-        .select(others)
-    )
+def quoted(names: Iterable[str]) -> str:
+    """Some of the library's own constants as a list of SQL strings. Not for data."""
+    return ", ".join(f"'{name}'" for name in names)
 
 
-def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
-    """Join condition for two aliased frames: the columns agree, null being equal to null."""
-    return reduce(and_, (F.expr(f"{left}.`{name}` <=> {right}.`{name}`") for name in columns))
+def same_values(left: str, right: str, columns: Iterable[str]) -> str:
+    """SQL condition for two aliased frames: the columns agree, null being equal to null."""
+    return " AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

@@ -34,20 +34,26 @@ MAX_STOP_WORDS = 100_000
 
 _CACHED_TOKENS = 1 << 18
 
-ToTerm = Callable[[str], str | None]
-
 
 def raw_tokens(text: Column | str) -> Column:
     """A text's tokens in order, as they are written."""
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
-def _encode(texts: pa.ListArray, to_term: ToTerm) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def tokens(text: Column | str) -> Column:
+    """A text's lower-cased tokens in order."""
+    return F.transform(raw_tokens(text), F.lower)
+
+
+def _encode(
+    texts: pa.ListArray, to_term: Callable[[str], str | None]
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For each kept token its row and its term's number, and the batch's terms in sorted order."""
-    tokens = texts.flatten().dictionary_encode()
-    terms = pa.array([to_term(token) for token in tokens.dictionary.to_pylist()], pa.string())
+    written = texts.flatten().dictionary_encode()
+    distinct = written.dictionary.to_numpy(zero_copy_only=False)
+    terms = pa.array(list(map(to_term, distinct)), pa.string())
     vocabulary = terms.drop_null().unique().sort()
-    numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[tokens.indices.to_numpy()]
+    numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[written.indices.to_numpy()]
     kept = numbers >= 0
     return pc.list_parent_indices(texts).to_numpy()[kept], numbers[kept], vocabulary
 
@@ -57,43 +63,43 @@ def _regroup(values: pa.Array, rows: np.ndarray, row_count: int) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
 
 
-def _sequence(text: Column | str, to_term: ToTerm) -> Column:
-    def terms_in_order(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cached = lru_cache(_CACHED_TOKENS)(to_term)
-        for texts in batches:
-            rows, numbers, vocabulary = _encode(texts, cached)
-            yield _regroup(vocabulary.take(numbers), rows, len(texts))
+class Tokenizer:
+    """The plainest analysis: each token, in lower case, is its own term."""
 
-    return F.arrow_udf(terms_in_order, ArrayType(TEXT))(raw_tokens(text))
+    def term(self, token: str) -> str | None:
+        """The term that a token is indexed under, or None if it is dropped."""
+        return token.lower()
 
+    def terms(self, text: Column | str) -> Column:
+        """A text's terms in order, repeats included. Null text has none."""
 
-def _counts(text: Column | str, to_term: ToTerm) -> Column:
-    def count_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cached = lru_cache(_CACHED_TOKENS)(to_term)
-        for texts in batches:
-            rows, numbers, vocabulary = _encode(texts, cached)
-            pairs, tf = np.unique(rows << 32 | numbers, return_counts=True)
-            owners = pairs >> 32
-            columns = [vocabulary.take(pairs & 0xFFFFFFFF), tf, np.bincount(rows)[owners]]
-            counts = pa.StructArray.from_arrays(columns, ["term", "tf", "dl"])
-            yield _regroup(counts, owners, len(texts))
-
-    counted = ArrayType(record(term=TEXT, tf=LONG, dl=LONG))
-    return F.arrow_udf(count_terms, counted)(raw_tokens(text))
+        def terms_in_order(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            to_term = lru_cache(_CACHED_TOKENS)(self.term)
+            for texts in batches:
+                rows, numbers, vocabulary = _encode(texts, to_term)
+                yield _regroup(vocabulary.take(numbers), rows, len(texts))
 
+        return F.arrow_udf(terms_in_order, ArrayType(TEXT))(raw_tokens(text))
 
-def tokens(text: Column | str) -> Column:
-    """A text's lower-cased tokens in order."""
-    return F.transform(raw_tokens(text), F.lower)
+    def term_counts(self, text: Column | str) -> Column:
+        """A text's distinct terms, sorted, as ``(term, tf, dl)``: its count and that of all."""
 
+        def count_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            to_term = lru_cache(_CACHED_TOKENS)(self.term)
+            for texts in batches:
+                rows, numbers, vocabulary = _encode(texts, to_term)
+                pairs, tf = np.unique(rows << 32 | numbers, return_counts=True)
+                owners = pairs >> 32
+                columns = [vocabulary.take(pairs & 0xFFFFFFFF), tf, np.bincount(rows)[owners]]
+                counts = pa.StructArray.from_arrays(columns, ["term", "tf", "dl"])
+                yield _regroup(counts, owners, len(texts))
 
-def token_counts(text: Column | str) -> Column:
-    """Like `Analyzer.term_counts`, for lower-cased tokens that are neither stopped nor stemmed."""
-    return _counts(text, str.lower)
+        counted = ArrayType(record(term=TEXT, tf=LONG, dl=LONG))
+        return F.arrow_udf(count_terms, counted)(raw_tokens(text))
 
 
 @dataclass(frozen=True)
-class Analyzer:
+class Analyzer(Tokenizer):
     """The chain that documents and queries share. Every token takes every step, in this order:
 
     lower case, English stop words, English stem, possessive, Russian stop words, Russian stem.
@@ -123,14 +129,9 @@ class Analyzer:
             return None, "ru"
         return russian_stem(word), None
 
-    def _term(self, token: str) -> str | None:
+    def term(self, token: str) -> str | None:
         return self._trace(token)[0]
 
-    def stop_list(self, token: Column) -> Column:
-        """``en`` or ``ru`` if an unstemmed token is a stop word of that language, else null."""
-        english, russian = sorted(self.english_stop_words), sorted(self.russian_stop_words)
-        return F.when(token.isin(english), "en").when(token.isin(russian), "ru")
-
     def trace(self, token: Column | str) -> Column:
         """``(term, dropped_by)`` for one token: its term, or the stop list that drops it."""
 
@@ -138,11 +139,3 @@ class Analyzer:
             return pd.DataFrame(map(self._trace, words), columns=["term", "dropped_by"])
 
         return F.pandas_udf(trace_tokens, record(term=TEXT, dropped_by=TEXT))(token)
-
-    def terms(self, text: Column | str) -> Column:
-        """A text's terms in order, repeats included. Null text has none."""
-        return _sequence(text, self._term)
-
-    def term_counts(self, text: Column | str) -> Column:
-        """A text's distinct terms, sorted, as ``(term, tf, dl)``: its count and that of all."""
-        return _counts(text, self._term)

@@ -1,54 +1,45 @@
 """Typo distance: insertions, deletions, replacements and swaps of neighbours, by code point."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _rest(text: Column, start: Column) -> Column:
-    return F.substr(text, start)
-
+def _swap_then(a: str, b: str, rests_agree: Callable[[str, str], str], at: str) -> str:
+    """SQL: the texts first differ, at a place named ``at``, by a swap, and their rests agree."""
+    agreement = f"zip_with(split({a}, ''), split({b}, ''), (x, y) -> x <=> y)"
+    return f"""exists(
+        array(int(array_position({agreement}, false))),
+        {at} -> substr({a}, {at}, 2) = reverse(substr({b}, {at}, 2))
+            AND {rests_agree(f"substr({a}, {at} + 2)", f"substr({b}, {at} + 2)")})"""
 
-def _first_difference(a: Column, b: Column) -> Column:
-    agreement = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y))
-    return F.array_position(agreement, False).cast("int")
 
+def _within_one(a: str, b: str) -> str:
+    swap = _swap_then(a, b, lambda x, y: f"{x} = {y}", "last_swap")
+    return f"(levenshtein({a}, {b}, 1) >= 0 OR {swap})"
 
-def _swapped_at(a: Column, b: Column, position: Column) -> Column:
-    return F.substring(a, position, 2) == F.reverse(F.substring(b, position, 2))
 
+def within_one_edit(a: str, b: str) -> Column:
+    """Whether two text columns are equal or one typo apart. Spark's distance counts a swap twice."""
+    return F.expr(_within_one(a, b))
 
-def _at_first_difference(a: Column, b: Column, test) -> Column:
-    """Apply ``test`` to the first position where the texts differ, which is computed once."""
-    return F.exists(F.array(_first_difference(a, b)), test)
 
-
-def within_one_edit(a: Column, b: Column) -> Column:
-    """Whether two texts are equal or one typo apart. Spark's distance counts a swap as two."""
-    return (F.levenshtein(a, b, 1) >= 0) | _at_first_difference(
-        a, b, lambda at: _swapped_at(a, b, at) & (_rest(a, at + 2) == _rest(b, at + 2))
-    )
-
-
-def edit_count(a: Column, b: Column) -> Column:
-    """The number of typos between two texts if it is at most two, else null.
+def edit_count(a: str, b: str) -> Column:
+    """The number of typos between two text columns if it is at most two, else null.
 
     No piece is edited twice. Two typos that include a swap have it at the first or at the last
     difference, with at most one typo in the remainder.
     """
-
-    def swap_then_one(x: Column, y: Column) -> Column:
-        return _at_first_difference(
-            x,
-            y,
-            lambda at: _swapped_at(x, y, at) & within_one_edit(_rest(x, at + 2), _rest(y, at + 2)),
-        )
-
-    two = (
-        (F.levenshtein(a, b, 2) >= 0)
-        | swap_then_one(a, b)
-        | swap_then_one(F.reverse(a), F.reverse(b))
+    return F.expr(
+        f"""CASE
+            WHEN {a} = {b} THEN 0
+            WHEN {_within_one(a, b)} THEN 1
+            WHEN levenshtein({a}, {b}, 2) >= 0
+                OR {_swap_then(a, b, _within_one, "first_swap")}
+                OR {_swap_then(f"reverse({a})", f"reverse({b})", _within_one, "first_swap")} THEN 2
+        END"""
     )
-    return F.when(a == b, 0).when(within_one_edit(a, b), 1).when(two, 2)
 
 
 def normalised_name(name: Column | str) -> Column:

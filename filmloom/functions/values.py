@@ -16,13 +16,12 @@ _CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12
 
 def usable_rating(rating: str) -> Column:
     """The rating if it lies on the scale, else null."""
-    return F.when(F.col(rating).between(LOWEST_RATING, HIGHEST_RATING), F.col(rating))
+    return F.expr(f"if({rating} >= {LOWEST_RATING} AND {rating} <= {HIGHEST_RATING}, {rating}, NULL)")
 
 
-def slot_start(instant: Column | str, width: int) -> Column:
+def slot_start(instant: str, width: int) -> Column:
     """An instant cut down to a multiple of ``width`` microseconds, whatever the session's zone."""
-    micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+    return F.expr(f"timestamp_micros(unix_micros({instant}) - pmod(unix_micros({instant}), {width}))")
 
 
 def canonical_uuid(key: str) -> Column:

@@ -1,5 +1,6 @@
 """Load queued JSON documents into the collections, setting aside those that do not fit."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +12,23 @@ from filmloom.operators.ordering import latest_per_key
 from filmloom.schemas import COLLECTIONS, DOCUMENT_SCHEMAS, LONG, TEXT, record
 from filmloom.scratch import materialize, scratch_scope
 from filmloom.sinks.collections import DocumentStore
-from filmloom.sinks.keyed_table import KeyedTable
+from filmloom.sinks.tables import KeyedTable
 
 REJECTS = record(seq_no=LONG, index_name=TEXT, doc_id=TEXT, verdict=TEXT, doc=TEXT)
 
 
 def check_messages(queue: DataFrame) -> DataFrame:
-    """Each distinct message with its document's id and its verdict under the strict schemas."""
-    return (
-        queue.select("seq_no", "index_name", "doc")
-        .distinct()
-        .withColumn("checked", check_json("index_name", "doc"))
-        .select("seq_no", "index_name", "checked.*", "doc")
-    )
+    """Each delivered message with its document's id and its verdict under the strict schemas.
+
+    Repeated deliveries are kept, since dropping them here would shuffle all of the text.
+    """
+    checked = queue.withColumn("checked", check_json("index_name", "doc"))
+    return checked.select("seq_no", "index_name", "checked.*", "doc")
 
 
 def accepted_documents(messages: DataFrame, index_name: str) -> DataFrame:
     """The last accepted version of each of a collection's documents. Only these are decoded."""
-    accepted = messages.where((F.col("verdict") == OK) & (F.col("index_name") == index_name))
+    accepted = messages.where(f"verdict = '{OK}' AND index_name = '{index_name}'")
     return (
         latest_per_key(accepted, ["doc_id"], "seq_no")
         .withColumn("document", F.from_json("doc", DOCUMENT_SCHEMAS[index_name][1:]))
@@ -37,19 +37,15 @@ def accepted_documents(messages: DataFrame, index_name: str) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The refused messages."""
-    return messages.where(F.col("verdict") != OK)
+    """The refused messages, once each."""
+    return messages.where(f"verdict != '{OK}'").distinct()
 
 
 def with_superseded(rejects: DataFrame, messages: DataFrame) -> DataFrame:
     """Add whether a later accepted message with the same document id made up for each reject."""
     document = ["index_name", "doc_id"]
-    last_accepted = materialize(
-        messages.where(F.col("verdict") == OK)
-        .join(rejects, document, "left_semi")
-        .groupBy(document)
-        .agg(F.max("seq_no").alias("accepted_no"))
-    )
+    accepted = messages.where(f"verdict = '{OK}'").groupBy(document)
+    last_accepted = materialize(accepted.agg(F.expr("max(seq_no) AS accepted_no")))
     return rejects.join(last_accepted, document, "left").selectExpr(
         *rejects.columns, "(accepted_no > seq_no) IS TRUE AS superseded"
     )
@@ -67,7 +63,7 @@ class Loader:
         self.rejects = KeyedTable(spark, f"{root}/rejects", REJECTS, ["seq_no"])
         self.fail_fast = fail_fast
 
-    def load(self, queue: DataFrame, collections: tuple[str, ...] = COLLECTIONS) -> None:
+    def load(self, queue: DataFrame, collections: Collection[str] = COLLECTIONS) -> None:
         """Check the messages once, then upsert the collections and the rejects side by side."""
         with scratch_scope():
             messages = materialize(check_messages(queue))
@@ -75,11 +71,11 @@ class Loader:
             if self.fail_fast and (refused := rejects.select("seq_no", "verdict").first()):
                 raise RefusedDocuments(f"Message {refused.seq_no}: {refused.verdict}")
             upserts = [partial(self._upsert, messages, index_name) for index_name in collections]
-            run_together(queue.sparkSession, [partial(self.rejects.upsert, rejects), *upserts])
+            run_together(self.store.spark, [partial(self.rejects.upsert, rejects), *upserts])
 
     def _upsert(self, messages: DataFrame, index_name: str) -> None:
-        self.store.create(index_name)
-        self.store.table(index_name).upsert_newer(accepted_documents(messages, index_name), "_seq_no")
+        table = self.store.table(index_name).create()
+        table.upsert_newer(accepted_documents(messages, index_name), "_seq_no")
 
     def documents(self) -> DataFrame:
         """The documents of all collections in one table, each with its message's ``seq_no``."""

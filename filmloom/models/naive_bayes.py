@@ -1,70 +1,78 @@
 """Naive Bayes over terms, kept as tables so that the vocabulary need not fit one machine."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from filmloom.frames import run_together
 from filmloom.schemas import DOUBLE, TEXT, record
 from filmloom.scratch import materialize
 
 # Each label's terms are blended with this many drawn from all labels together.
-SMOOTHING = 2_000.0
+SMOOTHING = 2_000
 
 _LABELS = record(label=TEXT, prior=DOUBLE, unseen=DOUBLE)
-_WEIGHTS = record(term=TEXT, label=TEXT, weight=DOUBLE)
+_VOTES = record(term=TEXT, votes=ArrayType(record(label=TEXT, weight=DOUBLE)))
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A label scores its ``prior``, ``unseen`` for each known term, and its terms' ``weight``."""
+    """A label scores its ``prior``, ``unseen`` for each known term, and its terms' ``votes``."""
 
     labels: DataFrame
-    weights: DataFrame
+    votes: DataFrame
 
     @classmethod
-    def fit(cls, terms: DataFrame, labels: DataFrame) -> "NaiveBayes":
-        """Learn from distinct ``(id, term)`` rows and the ``(id, label)`` rows of the examples."""
-        counts = materialize(terms.join(labels, "id").groupBy("term", "label").count())
-        everything = counts.agg(F.sum("count")).scalar()
-        overall = counts.groupBy("term").agg(F.sum("count").alias("overall"))
-        weight = F.log1p(F.col("count") / F.col("overall") * everything / SMOOTHING)
-        sizes = counts.groupBy("label").agg(F.sum("count").alias("size"))
+    def fit(cls, examples: DataFrame) -> "NaiveBayes":
+        """Learn from rows with a list of ``labels`` and a list of distinct ``terms``."""
+        labelled = examples.selectExpr("explode(labels) AS label", "terms")
+        counts = materialize(
+            labelled.selectExpr("label", "explode(terms) AS term").groupBy("term", "label").count()
+        )
+        weight = f"log1p(seen.count / overall * everything / {SMOOTHING})"
         return cls(
-            labels.groupBy("label")
-            .agg(F.log(F.count("*")).alias("prior"))
-            .join(sizes, "label", "left")
-            .select("label", "prior", (-F.log1p(F.zeroifnull("size") / SMOOTHING)).alias("unseen")),
-            counts.join(overall, "term").select("term", "label", weight.alias("weight")),
+            labelled.groupBy("label").agg(
+                F.expr("ln(count(*)) AS prior"),
+                F.expr(f"-log1p(sum(size(terms)) / {SMOOTHING}) AS unseen"),
+            ),
+            counts.groupBy("term")
+            .agg(F.expr("sum(count) AS overall"), F.expr("collect_list((label, count)) AS counts"))
+            .withColumn("everything", counts.agg(F.sum("count")).scalar())
+            .selectExpr("term", f"transform(counts, seen -> (seen.label, {weight} AS weight)) AS votes"),
         )
 
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
-        self.labels.write.parquet(f"{folder}/labels")
-        self.weights.write.parquet(f"{folder}/weights")
+        tables = {"labels": self.labels, "votes": self.votes}
+        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
+        run_together(self.labels.sparkSession, writes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NaiveBayes":
         """Read a saved model."""
         return cls(
             spark.read.schema(_LABELS).parquet(f"{folder}/labels"),
-            spark.read.schema(_WEIGHTS).parquet(f"{folder}/weights"),
+            spark.read.schema(_VOTES).parquet(f"{folder}/votes"),
         )
 
-    def predict(self, rows: DataFrame, terms: DataFrame) -> DataFrame:
-        """Add the likeliest ``label`` that shares a term with each row, or else the commonest."""
-        known = terms.join(rows, "id", "left_semi").join(
-            materialize(self.weights.groupBy("term").agg(F.expr("collect_list((label, weight)) AS votes"))),
-            "term",
-        )
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the likeliest ``label`` that shares one of a row's ``terms``, or else the commonest."""
+        # Every known term also casts a vote of 1 for no label, which counts these terms.
+        known_terms = "max(if(label IS NULL, weight, NULL)) OVER (PARTITION BY id)"
+        likelihood = "round(prior + known_terms * unseen + weight, 9)"
         likeliest = (
-            known.selectExpr("id", "votes", "count(*) OVER (PARTITION BY id) AS terms")
-            .selectExpr("id", "terms", "inline(votes)")
-            .groupBy("id", "terms", "label")
-            .agg(F.sum("weight").alias("weight"))
+            rows.selectExpr("id", "explode(terms) AS term")
+            .join(self.votes, "term")
+            .selectExpr("id", "inline(votes || array((string(NULL) AS label, 1D AS weight)))")
+            .groupBy("id", "label")
+            .agg(F.expr("sum(weight) AS weight"))
+            .selectExpr("*", f"{known_terms} AS known_terms")
             .join(self.labels, "label")
             .groupBy("id")
-            .agg(F.expr("min_by(label, (-round(prior + terms * unseen + weight, 9), label)) AS label"))
+            .agg(F.expr(f"min_by(label, (-{likelihood}, label)) AS label"))
         )
         commonest = self.labels.selectExpr("min_by(label, (-prior, label))").scalar()
         return rows.join(likeliest, "id", "left").withColumn("label", F.coalesce("label", commonest))

@@ -22,7 +22,9 @@ from filmloom.scratch import materialize
 SHRINKAGE = {"genre": 5, "director": 5, "person": 10, "term": 20}
 
 _RIDGE = 1e-3
+_FEATURE = ["kind", "feature"]
 _EFFECTS = record(kind=TEXT, feature=TEXT, films=LONG, total=DOUBLE)
+_WEIGHTS = record(**dict.fromkeys([*SHRINKAGE, "intercept"], DOUBLE))
 
 
 def _mean_effects(films: DataFrame, features: DataFrame) -> DataFrame:
@@ -44,43 +46,40 @@ class RatingModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, ratings: DataFrame, features: DataFrame) -> "RatingModel | None":
-        """Learn from ``(id, rating)`` and distinct ``(id, kind, feature)``; None without ratings."""
-        mean = ratings.agg(F.avg("rating")).first()[0]
+    def fit(cls, films: DataFrame, features: DataFrame) -> "RatingModel | None":
+        """Learn from ``(id, rating)`` and their ``(id, rating, kind, feature)``; None without any."""
+        mean = films.agg(F.avg("rating")).first()[0]
         if mean is None:
             return None
-        rated = features.join(ratings.select("id", (F.col("rating") - mean).alias("offset")), "id")
-        effects = materialize(
-            rated.groupBy("kind", "feature").agg(
-                F.count("*").alias("films"), F.sum("offset").alias("total")
-            )
-        )
+        offset = f"(rating - {mean!r}D)"
+        totals = [F.expr("count(*) AS films"), F.expr(f"sum({offset}) AS total")]
+        effects = materialize(features.groupBy(_FEATURE).agg(*totals))
         # A film must not see its own rating in its effects, or rare features would look perfect.
-        by_others = rated.join(effects.where("films > 1"), ["kind", "feature"]).withColumns(
-            {"films": F.expr("films - 1"), "total": F.expr("total - offset")}
+        by_others = features.join(effects.where("films > 1"), _FEATURE).selectExpr(
+            "id", "kind", "films - 1 AS films", f"total - {offset} AS total"
         )
-        examples = materialize(_mean_effects(ratings, by_others))
+        examples = materialize(_mean_effects(films, by_others))
         regression = LinearRegression(labelCol="rating", solver="normal", regParam=_RIDGE).fit(
             examples.withColumn("features", array_to_vector(F.array(*SHRINKAGE)))
         )
-        weights = dict(zip(SHRINKAGE, map(float, regression.coefficients)))
-        return cls(effects, weights | {"intercept": regression.intercept})
+        weights = map(float, [*regression.coefficients, regression.intercept])
+        return cls(effects, dict(zip(_WEIGHTS.names, weights)))
 
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
         self.effects.write.parquet(f"{folder}/effects")
-        row = tuple(self.weights.values())
-        literal_rows(self.effects.sparkSession, list(self.weights), [row]).write.parquet(f"{folder}/weights")
+        names, values = zip(*self.weights.items())
+        literal_rows(self.effects.sparkSession, names, [values]).write.parquet(f"{folder}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
         """Read a saved model."""
-        effects = spark.read.schema(_EFFECTS).parquet(f"{folder}/effects")
-        return cls(effects, spark.read.parquet(f"{folder}/weights").first().asDict())
+        weights = spark.read.schema(_WEIGHTS).parquet(f"{folder}/weights").first().asDict()
+        return cls(spark.read.schema(_EFFECTS).parquet(f"{folder}/effects"), weights)
 
     def predict(self, films: DataFrame, features: DataFrame) -> DataFrame:
         """Add a ``predicted_rating`` on the scale to each film, with or without known features."""
-        known = features.join(films, "id", "left_semi").join(self.effects, ["kind", "feature"])
         rating = self.weights["intercept"] + sum(self.weights[k] * F.col(k) for k in SHRINKAGE)
         on_scale = F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-        return _mean_effects(films, known).select(*films.columns, on_scale.alias("predicted_rating"))
+        effects = _mean_effects(films, features.join(self.effects, _FEATURE))
+        return effects.select(*films.columns, on_scale.alias("predicted_rating"))

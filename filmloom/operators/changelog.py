@@ -1,101 +1,137 @@
 """Apply logged edits to the catalogue. Commit order decides; arrival order and repeats do not."""
 
+from collections import ChainMap
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, having_key
-from filmloom.frames import run_together, same_values, union_all
+from filmloom.catalogue import Catalogue, feeding, having_key, lacking_key
+from filmloom.frames import quoted, run_together, same_values, union_all
+from filmloom.operators.documents import build_collection
 from filmloom.operators.ordering import latest_per_key
-from filmloom.schemas import ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE
+from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE
 from filmloom.scratch import materialize
 
+IS_ENTITY_CHANGE = f"table_name IN ({quoted(ENTITY_TABLES)}) AND op IN ('upsert', 'delete')"
+IS_LINK_CHANGE = f"table_name IN ({quoted(LINK_TABLES)}) AND op IN ('insert', 'delete')"
 
-def _of_table(changes: DataFrame, table: str) -> DataFrame:
-    return changes.where(F.col("table_name") == table)
+
+def by_table(log: DataFrame, tables: Collection[str]) -> dict[str, DataFrame]:
+    """The changes to each of the tables."""
+    return {table: log.where(f"table_name = '{table}'") for table in tables}
 
 
 def net_entity_changes(log: DataFrame) -> DataFrame:
     """The one upsert or delete that decides each film, person and genre."""
-    known = F.col("table_name").isin(*ENTITY_TABLES) & F.col("op").isin("upsert", "delete")
-    return latest_per_key(log.where(known), ["table_name", "id"], "change_id")
+    return latest_per_key(log.where(IS_ENTITY_CHANGE), ["id", "table_name"], "change_id")
 
 
 def net_link_changes(log: DataFrame) -> DataFrame:
     """Every insert once, and each link's last delete. Columns that its table lacks are null."""
-    known = F.col("table_name").isin(*LINK_TABLES) & F.col("op").isin("insert", "delete")
-    return (
-        log.where(known)
-        .groupBy(
-            "table_name",
-            "op",
-            "film_work_id",
-            F.expr("if(table_name = 'person_film_work', person_id, NULL) AS person_id"),
-            F.expr("if(table_name = 'genre_film_work', genre_id, NULL) AS genre_id"),
-            F.expr("if(table_name = 'person_film_work', role, NULL) AS role"),
-            F.expr("if(op = 'insert', change_id, NULL) AS insert_id"),
-        )
-        .agg(F.max("change_id").alias("change_id"))
-        .drop("insert_id")
+    changes = log.where(IS_LINK_CHANGE).selectExpr(
+        "change_id",
+        "table_name",
+        "op",
+        "film_work_id",
+        "if(table_name = 'person_film_work', person_id, NULL) AS person_id",
+        "if(table_name = 'genre_film_work', genre_id, NULL) AS genre_id",
+        "if(table_name = 'person_film_work', role, NULL) AS role",
+        "if(op = 'insert', change_id, NULL) AS insert_id",
     )
+    latest = changes.groupBy(changes.columns[1:]).agg(F.expr("max(change_id) AS change_id"))
+    return latest.drop("insert_id")
 
 
-def merge_entities(rows: DataFrame, table: str, net_changes: DataFrame) -> DataFrame:
+def merge_entities(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """An entity table after its net changes."""
-    changes = _of_table(net_changes, table)
-    upserted = changes.where("op = 'upsert'").select(rows.columns)
-    return rows.join(changes, "id", "left_anti").unionByName(upserted)
+    upserted = changes.where("op = 'upsert'").selectExpr(*rows.columns)
+    return lacking_key(rows, "id", changes).union(upserted)
 
 
-def merge_links(rows: DataFrame, table: str, net_changes: DataFrame) -> DataFrame:
+def merge_links(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """A link table after its net changes: the old and inserted rows that no later delete names."""
-    changes = _of_table(net_changes, table).select(*rows.columns, "op", "change_id")
-    added = union_all([rows, changes.where("op = 'insert'")]).alias("added")
+    link = rows.columns
+    inserted = changes.where("op = 'insert'").selectExpr(*link, "change_id")
+    added = rows.selectExpr("*", "NULL AS change_id").union(inserted).alias("added")
     deletes = changes.where("op = 'delete'").alias("deletes")
-    deleted_later = same_values("added", "deletes", rows.columns) & F.expr(
-        "added.change_id IS NULL OR added.change_id < deletes.change_id"
-    )
-    return added.join(deletes, deleted_later, "left_anti").select(rows.columns)
+    deleted_later = f"""{same_values("added", "deletes", link)}
+        AND (added.change_id IS NULL OR added.change_id < deletes.change_id)"""
+    return added.join(deletes, F.expr(deleted_later), "left_anti").drop("change_id")
 
 
 @dataclass(frozen=True)
 class ChangeSet:
-    """The net entity and link changes of a stretch of the two logs."""
+    """The net changes of a stretch of the logs, by the name of the table they apply to."""
 
-    entities: DataFrame
-    links: DataFrame
+    tables: Mapping[str, DataFrame]
 
     @classmethod
-    def from_logs(cls, entity_log: DataFrame, link_log: DataFrame) -> "ChangeSet":
-        """Reduce both logs once, since every table and collection reads the result."""
-        reductions = [
-            lambda: materialize(net_entity_changes(entity_log)),
-            lambda: materialize(net_link_changes(link_log)),
-        ]
-        return cls(*run_together(entity_log.sparkSession, reductions))
+    def from_logs(cls, entity_log: DataFrame, link_log: DataFrame | None = None) -> "ChangeSet":
+        """Reduce the logs once, since every table and collection reads the result."""
+        reductions = [lambda: by_table(materialize(net_entity_changes(entity_log)), ENTITY_TABLES)]
+        if link_log is not None:
+            reductions += [lambda: by_table(materialize(net_link_changes(link_log)), LINK_TABLES)]
+        return cls(ChainMap(*run_together(entity_log.sparkSession, reductions)))
 
     def applied_to(self, catalogue: Catalogue) -> Catalogue:
         """The catalogue after the changes."""
-        return Catalogue(
-            **{t: merge_entities(catalogue[t], t, self.entities) for t in ENTITY_TABLES},
-            **{t: merge_links(catalogue[t], t, self.links) for t in LINK_TABLES},
-        )
 
-    def reached(self, catalogue: Catalogue, index_name: str) -> DataFrame:
-        """The ids of a collection's documents that the changes may alter.
+        def merged(table: str) -> DataFrame:
+            if table not in self.tables:
+                return catalogue[table]
+            merge = merge_links if table in LINK_TABLES else merge_entities
+            return merge(catalogue[table], self.tables[table])
+
+        return Catalogue(merged)
+
+    def rebuild(self, catalogue: Catalogue, index_name: str, ids: DataFrame) -> DataFrame:
+        """The documents with the given ids after the changes. Only their own rows are merged."""
+        own = {table: feeding(rows, table, index_name, ids) for table, rows in self.tables.items()}
+        merged = ChangeSet(own).applied_to(catalogue.narrowed(index_name, ids))
+        return build_collection(merged, index_name)
 
-        The catalogue may be the one before or after the changes: a link that differs between
-        the two has a change of its own.
-        """
+
+def reached_documents(
+    catalogue: Catalogue,
+    changes: Mapping[str, DataFrame],
+    collections: Collection[str] = COLLECTIONS,
+) -> dict[str, DataFrame]:
+    """Per collection, the ids of the documents that some changes, given by table, may alter.
+
+    The catalogue may be the one before or after the changes: a link that differs between the
+    two has a change of its own.
+    """
+
+    def reached(index_name: str) -> DataFrame:
         source = SOURCE_TABLE[index_name]
-        ids = [_of_table(self.entities, source).select("id")]
-        if index_name != "genre":
-            ids.append(self.links.selectExpr(f"{source}_id AS id"))
-        if index_name == "movies":
-            for links, table in LINK_TABLES.items():
-                touched = having_key(
-                    catalogue[links], f"{table}_id", _of_table(self.entities, table)
-                )
-                ids.append(touched.selectExpr("film_work_id AS id"))
-        return materialize(union_all(ids).where("id IS NOT NULL").distinct())
+        ids = [changes[source].select("id")]
+        for links, table in LINK_TABLES.items():
+            if links in changes and (index_name == "movies" or index_name == table == "person"):
+                ids.append(changes[links].select(f"{source}_id"))
+            if index_name == "movies":
+                showing = having_key(catalogue[links], f"{table}_id", changes[table])
+                ids.append(showing.select("film_work_id"))
+        return union_all(rows.toDF("id") for rows in ids).withColumn("reach", F.lit(index_name))
+
+    ids = materialize(union_all(map(reached, collections)).where("id IS NOT NULL").distinct())
+    return {name: ids.where(f"reach = '{name}'").drop("reach") for name in collections}
+
+
+def before_and_after(
+    rows: DataFrame, earlier: DataFrame, batch: DataFrame, key: list[str], state: str
+) -> DataFrame:
+    """For each key, the SQL expression ``state`` as it stood ``before`` and ``after`` a batch.
+
+    ``rows`` are the table's own rows and ``earlier`` the changes that arrived before the batch.
+    The change with the greatest ``change_id`` decides, and the table's row if there is none. The
+    expression sees a null ``op`` for a table's row. A key without a row has a null state.
+    """
+    versions = union_all([rows, earlier, batch.withColumn("arriving", F.lit(True))])
+    # Unlike a bare null, a struct that holds one takes part in the comparison, as the smallest.
+    deciding = f"max_by({state}, struct(change_id))"
+    return versions.groupBy(key).agg(
+        F.expr(f"{deciding} FILTER (WHERE arriving IS NULL) AS before"),
+        F.expr(f"{deciding} AS after"),
+    )

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, having_key
+from filmloom.catalogue import Catalogue, dated, having_key
 from filmloom.functions.values import usable_rating
 from filmloom.schemas import PLACEHOLDER
 from filmloom.scratch import materialize
 
+_CAREER_ROLES = ("actor", "writer", "director")
+
 
 def real_people(catalogue: Catalogue) -> DataFrame:
-    """Everybody but the placeholders for unknown people, which would tie unrelated films together."""
-    return catalogue.person.where(~F.col("full_name").eqNullSafe(PLACEHOLDER))
+    """Everybody but the placeholders for unknown people, who would tie unrelated films together."""
+    return catalogue.person.where(f"full_name IS DISTINCT FROM '{PLACEHOLDER}'")
 
 
 def real_links(catalogue: Catalogue) -> DataFrame:
@@ -20,6 +22,36 @@ def real_links(catalogue: Catalogue) -> DataFrame:
     return having_key(links, "film_work_id", catalogue.film_work)
 
 
+def _ratings(films: DataFrame) -> DataFrame:
+    return films.select(F.expr("id AS film_work_id"), usable_rating("rating").alias("rating"))
+
+
+def careers(catalogue: Catalogue) -> DataFrame:
+    """Per dated person: their movies in all and by role, the mean rating and the best movie."""
+    movies = dated(catalogue.film_work)
+    counts = ["movies", *(f"as_{role}" for role in _CAREER_ROLES)]
+    best = "min(struct(-rating, film_work_id)) FILTER (WHERE rating IS NOT NULL)"
+    summaries = (
+        catalogue.person_film_work.groupBy("person_id", "film_work_id")
+        .agg(*(F.expr(f"bool_or(role = '{role}') AS {role}") for role in _CAREER_ROLES))
+        .join(_ratings(movies), "film_work_id")
+        .groupBy(F.expr("person_id AS id"))
+        .agg(
+            F.expr("count(*) AS movies"),
+            *(F.expr(f"count_if({role}) AS as_{role}") for role in _CAREER_ROLES),
+            F.expr("avg(rating) AS avg_rating"),
+            F.expr(f"({best}).film_work_id AS best_id"),
+        )
+    )
+    return (
+        dated(catalogue.person)
+        .join(summaries, "id", "left")
+        .join(movies.selectExpr("id AS best_id", "title AS best_title"), "best_id", "left")
+        .fillna(0, counts)
+        .select("id", "full_name", *counts, "avg_rating", "best_id", "best_title")
+    )
+
+
 def repeated_collaborations(catalogue: Catalogue) -> DataFrame:
     """Each director and actor with two or more shared films: how many, and their mean rating.
 
@@ -29,36 +61,33 @@ def repeated_collaborations(catalogue: Catalogue) -> DataFrame:
     """
     credits = materialize(real_links(catalogue).where("role IN ('director', 'actor')").distinct())
     directors, actors = (
-        credits.where(F.col("role") == role).selectExpr("film_work_id", f"person_id AS {role}_id")
+        credits.where(f"role = '{role}'").selectExpr("film_work_id", f"person_id AS {role}_id")
         for role in ("director", "actor")
     )
-    ratings = catalogue.film_work.select(
-        F.col("id").alias("film_work_id"), usable_rating("rating").alias("rating")
-    )
-    films = materialize(actors.groupBy("film_work_id").count().join(ratings, "film_work_id"))
+    cast_sizes = actors.groupBy("film_work_id").agg(F.expr("count(*) AS cast_size"))
+    films = materialize(cast_sizes.join(_ratings(catalogue.film_work), "film_work_id"))
     directed = directors.join(films, "film_work_id")
-    largest = materialize(
-        directed.groupBy("director_id").agg(
-            F.max(F.struct("count", "film_work_id", "rating")).alias("largest")
-        )
-    )
+    largest = F.expr("max(struct(cast_size, film_work_id, rating)) AS largest")
     pairs = (
-        directed.join(largest, "director_id")
+        directed.join(materialize(directed.groupBy("director_id").agg(largest)), "director_id")
         .where("film_work_id != largest.film_work_id")
         .join(actors, "film_work_id")
         .where("director_id != actor_id")
-        .groupBy("director_id", "actor_id", "largest.film_work_id", F.col("largest.rating").alias("last"))
-        .agg(F.count("*").alias("films"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
+        .groupBy("director_id", "actor_id", "largest.film_work_id", F.expr("largest.rating AS last"))
+        .agg(
+            F.expr("count(*) AS films"),
+            F.expr("count(rating) AS rated"),
+            F.expr("coalesce(sum(rating), 0) AS total"),
+        )
     )
     return (
-        pairs.join(actors.withColumn("extra", F.lit(1)), ["film_work_id", "actor_id"], "left")
-        .withColumn("last", F.expr("last * extra"))
+        pairs.join(actors.selectExpr("*", "true AS in_largest"), actors.columns, "left")
+        .withColumn("last", F.expr("if(in_largest, last, NULL)"))
         .selectExpr(
             "director_id",
             "actor_id",
-            "films + coalesce(extra, 0) AS films",
-            "try_divide(coalesce(total, 0) + coalesce(last, 0), rated + int(last IS NOT NULL))"
-            " AS avg_rating",
+            "films + int(in_largest IS TRUE) AS films",
+            "try_divide(total + coalesce(last, 0), rated + int(last IS NOT NULL)) AS avg_rating",
         )
         .where("films >= 2")
     )

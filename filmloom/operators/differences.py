@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from filmloom.schemas import DOCUMENT_SCHEMAS
 
+_ACTION = "CASE WHEN count(old) = 0 THEN 'create' WHEN count(new) = 0 THEN 'delete' ELSE 'update' END"
+
 
 def document_differences(old: DataFrame, new: DataFrame, index_name: str) -> DataFrame:
     """``(id, action, fields)`` for each document that is not the same in both states.
@@ -14,29 +16,15 @@ def document_differences(old: DataFrame, new: DataFrame, index_name: str) -> Dat
     so that no task has to hold a very long document.
     """
     fields = sorted(DOCUMENT_SCHEMAS[index_name].names[1:])
-    key = {"id": "id"}
-    if index_name == "person":
-        key["segment"] = "coalesce(_segment, 0)"
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        keys = [F.expr(value).alias(column) for column, value in key.items()]
-        return rows.select(*keys, F.struct(*fields).alias(name))
-
+    segment = ["coalesce(_segment, 0) AS segment"] if index_name == "person" else []
+    old, new = (
+        rows.selectExpr("id", *segment, f"struct({', '.join(fields)}) AS {side}")
+        for side, rows in (("old", old), ("new", new))
+    )
+    altered = ", ".join(f"if(bool_and(old.{f} <=> new.{f}), NULL, '{f}')" for f in fields)
     return (
-        side(old, "old")
-        .join(side(new, "new"), list(key), "full")
+        old.join(new, old.columns[:-1], "full")
         .groupBy("id")
-        .agg(
-            F.expr(
-                "CASE WHEN count(old) = 0 THEN 'create' WHEN count(new) = 0 THEN 'delete'"
-                " ELSE 'update' END AS action"
-            ),
-            *(F.expr(f"bool_or(NOT old.{name} <=> new.{name}) AS {name}") for name in fields),
-        )
-        .select(
-            "id",
-            "action",
-            F.array_compact(F.array(*(F.when(F.col(n), n) for n in fields))).alias("fields"),
-        )
+        .agg(F.expr(f"{_ACTION} AS action"), F.expr(f"array_compact(array({altered})) AS fields"))
         .where("action != 'update' OR size(fields) > 0")
     )

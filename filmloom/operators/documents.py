@@ -1,116 +1,124 @@
 """Denormalise the catalogue into movie, person and genre documents."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
-from filmloom.frames import union_all
-from filmloom.operators.ordering import number_rows
-from filmloom.schemas import COLLECTIONS, DOCUMENT_SCHEMAS, LISTED_ROLES
-from filmloom.scratch import materialize
+from filmloom.frames import quoted, union_all
+from filmloom.operators.skew import HEAVY_ROWS, heavy_keys
+from filmloom.schemas import DOCUMENT_SCHEMAS, LISTED_ROLES, MOVIE_LISTS, NAME_LISTS
 
 # Document rows by collection name.
 Collections = Mapping[str, DataFrame]
 
-# A person with more links than this is built and stored in several rows of about this size.
-SEGMENT_LINKS = 10_000
 
+def film_credits(catalogue: Catalogue, roles: Collection[str] = LISTED_ROLES) -> DataFrame:
+    """``(film_work_id, kind, id, name)`` for each link to an existing person in one of the roles."""
+    links = catalogue.person_film_work.where(f"role IN ({quoted(roles)})")
+    return links.join(catalogue.person, F.expr("person_id = id")).selectExpr(
+        "film_work_id", "role AS kind", "id", "full_name AS name"
+    )
 
-def _or_empty(entries: str) -> Column:
-    return F.coalesce(entries, F.array())
 
+def film_genres(catalogue: Catalogue) -> DataFrame:
+    """``(film_work_id, kind, id, name)`` for each link to an existing genre."""
+    return catalogue.genre_film_work.join(catalogue.genre, F.expr("genre_id = id")).selectExpr(
+        "film_work_id", "'genre' AS kind", "id", "name"
+    )
 
-def listed_credits(catalogue: Catalogue) -> DataFrame:
-    """``(film_work_id, role, id, name)`` for each link to an existing director, actor or writer."""
-    people = catalogue.person.selectExpr("id", "full_name AS name")
-    links = catalogue.person_film_work.where(F.col("role").isin(*LISTED_ROLES))
-    return links.withColumnRenamed("person_id", "id").join(people, "id")
 
+def film_links(catalogue: Catalogue, lists: Collection[str] = MOVIE_LISTS) -> DataFrame:
+    """The `film_credits` and `film_genres` that fill the given lists of a movie document."""
+    kinds = {MOVIE_LISTS[name] for name in lists}
+    roles = sorted(kinds - {"genre"})
+    credits = [film_credits(catalogue, roles)] if roles else []
+    return union_all(credits + ([film_genres(catalogue)] if "genre" in kinds else []))
 
-def listed_genres(catalogue: Catalogue) -> DataFrame:
-    """``(film_work_id, id, name)`` for each link to an existing genre."""
-    genres = catalogue.genre.select("id", "name")
-    return catalogue.genre_film_work.withColumnRenamed("genre_id", "id").join(genres, "id")
 
+def film_lists(catalogue: Catalogue, lists: Collection[str] = MOVIE_LISTS) -> DataFrame:
+    """One row per linked film ``id`` with the given lists, each in the order of its entries' ids.
 
-def build_movies(catalogue: Catalogue) -> DataFrame:
-    """One document per dated film, with its genres and people in id order.
-
-    Each link table is reduced to one row per film before it meets the films, so people are
-    never multiplied by genres, and repeated links collapse before the shuffle.
+    Credits and genres are stacked rather than joined, so people are never multiplied by genres
+    and one shuffle fills all lists. Repeated links collapse before it.
     """
-    entry = F.struct("id", "name")
-    people = (
-        listed_credits(catalogue)
-        .groupBy("film_work_id")
-        .agg(
-            *(
-                F.sort_array(F.collect_set(F.when(F.col("role") == role, entry))).alias(role)
-                for role in LISTED_ROLES
-            )
-        )
-    )
-    genres = (
-        listed_genres(catalogue)
+
+    def gathered(name: str) -> str:
+        entries = f"collect_set(struct(id, name)) FILTER (WHERE kind = '{MOVIE_LISTS[name]}')"
+        return f"sort_array({entries}){'.name' if name in NAME_LISTS else ''} AS {name}"
+
+    return (
+        film_links(catalogue, lists)
         .groupBy("film_work_id")
-        .agg(F.sort_array(F.collect_set(entry)).alias("genre"))
+        .agg(*(F.expr(gathered(name)) for name in lists))
+        .withColumnRenamed("film_work_id", "id")
     )
-    return (
-        dated(catalogue.film_work)
-        .join(people.withColumnRenamed("film_work_id", "id"), "id", "left")
-        .join(genres.withColumnRenamed("film_work_id", "id"), "id", "left")
-        .select(
-            "id",
-            F.col("rating").alias("imdb_rating"),
-            _or_empty("genre").alias("genre"),
-            "title",
-            "description",
-            _or_empty("director.name").alias("director"),
-            _or_empty("actor.name").alias("actors_names"),
-            _or_empty("writer.name").alias("writers_names"),
-            _or_empty("actor").alias("actors"),
-            _or_empty("writer").alias("writers"),
-        )
+
+
+def build_movies(catalogue: Catalogue) -> DataFrame:
+    """One document per dated film, with its genres and people. Lists may be empty, never null."""
+    values = {name: f"coalesce({name}, array())" for name in MOVIE_LISTS} | {"imdb_rating": "rating"}
+    fields = [f"{values.get(name, name)} AS {name}" for name in DOCUMENT_SCHEMAS["movies"].names]
+    return dated(catalogue.film_work).join(film_lists(catalogue), "id", "left").selectExpr(*fields)
+
+
+def person_links(catalogue: Catalogue) -> DataFrame:
+    """``(id, film_work_id, role)`` for each link that names a person and a film, known or not."""
+    links = catalogue.person_film_work.where("person_id IS NOT NULL AND film_work_id IS NOT NULL")
+    return links.withColumnRenamed("person_id", "id")
+
+
+def roles_per_film(links: DataFrame, *key: str) -> DataFrame:
+    """Gather `person_links` into one sorted ``role`` list per film, with repeats and nulls."""
+    # Lists skip null values, so a role travels inside a struct.
+    roles = F.expr("sort_array(collect_list(struct(role))).role AS role")
+    return links.groupBy(*key, "film_work_id").agg(roles)
+
+
+def _films_per_person(links: DataFrame, *key: str) -> DataFrame:
+    films = F.expr("sort_array(collect_list(struct(film_work_id AS id, role))) AS films")
+    return roles_per_film(links, *key).groupBy(*key).agg(films)
+
+
+def _with_films(people: DataFrame, links: DataFrame) -> DataFrame:
+    return people.join(_films_per_person(links, "id"), "id", "left").selectExpr(
+        "id", "full_name", "coalesce(films, array()) AS films"
     )
 
 
-def build_people(catalogue: Catalogue, segment_links: int = SEGMENT_LINKS) -> DataFrame:
-    """The document of each dated person: their films, and every role held in each.
+def build_people(catalogue: Catalogue) -> DataFrame:
+    """One document per dated person: their films, and every role held in each."""
+    return _with_films(dated(catalogue.person), person_links(catalogue))
+
+
+def build_people_in_segments(catalogue: Catalogue, segment_links: int = HEAVY_ROWS) -> DataFrame:
+    """The documents of `build_people` as they are stored: a very long one in several rows.
 
     One placeholder person can hold a large share of all links, more than fits a task or a row.
-    Such a document comes as several rows, numbered by ``_segment``: each has some of the films,
-    and the first has the name. For everybody else ``_segment`` is null and the row is the
-    document. Equal documents are always split alike, so they can be compared row by row.
+    The rows of such a document are numbered by ``_segment``: each has some of the films, and the
+    first has the name. For everybody else ``_segment`` is null and the row is the document.
+    Equal documents are always split alike, so they can be compared row by row.
     """
-    links = catalogue.person_film_work.where("film_work_id IS NOT NULL AND person_id IS NOT NULL")
-    links = links.withColumnRenamed("person_id", "id")
-    prolific = materialize(
-        links.groupBy("id")
-        .agg(F.ceil(F.count("*") / segment_links).cast("int").alias("segments"))
-        .where("segments > 1")
-    )
-    films = (
-        links.join(prolific, "id", "left")
-        .withColumn("segment", F.expr("pmod(hash(film_work_id), coalesce(segments, 1))"))
-        .repartition("id", "segment")
-        .groupBy("id", "segment", "film_work_id")
-        # Lists skip null values, so a null role travels inside a struct.
-        .agg(F.sort_array(F.collect_list(F.struct("role")))["role"].alias("role"))
-        .groupBy("id", "segment")
-        .agg(F.expr("sort_array(collect_list(struct(film_work_id AS id, role))) AS films"))
+    people, links = dated(catalogue.person), person_links(catalogue)
+    prolific = heavy_keys(links, "id", segment_links)
+    if prolific is None:
+        return _with_films(people, links.repartition("id")).selectExpr("*", "int(NULL) AS _segment")
+
+    split = prolific.selectExpr("id", f"int(ceil(count / {segment_links})) AS segments")
+    key = ["id", "segment"]
+    links = links.join(split, "id", "left").selectExpr(
+        *links.columns, "pmod(xxhash64(film_work_id), coalesce(segments, 1)) AS segment"
     )
     return (
-        dated(catalogue.person)
-        .join(prolific, "id", "left")
-        .withColumn("segment", F.expr("explode(sequence(0, coalesce(segments, 1) - 1))"))
-        .join(films, ["id", "segment"], "left")
-        .select(
+        people.join(split, "id", "left")
+        .selectExpr("*", "explode(sequence(0L, coalesce(segments, 1) - 1)) AS segment")
+        .join(_films_per_person(links.repartition(*key), *key), key, "left")
+        .selectExpr(
             "id",
-            F.expr("if(segment = 0, full_name, NULL) AS full_name"),
-            _or_empty("films").alias("films"),
-            F.expr("if(segments > 1, segment, NULL) AS _segment"),
+            "if(segment = 0, full_name, NULL) AS full_name",
+            "coalesce(films, array()) AS films",
+            "if(segments > 1, int(segment), NULL) AS _segment",
         )
     )
 
@@ -120,86 +128,56 @@ def build_genres(catalogue: Catalogue) -> DataFrame:
     return dated(catalogue.genre).select("id", "name")
 
 
-BUILDERS = {"movies": build_movies, "person": build_people, "genre": build_genres}
+_BUILDERS = {"movies": build_movies, "person": build_people_in_segments, "genre": build_genres}
 
 
-def build_collections(catalogue: Catalogue, names: Iterable[str] = COLLECTIONS) -> Collections:
-    """The documents of the named collections."""
-    return {index_name: BUILDERS[index_name](catalogue) for index_name in names}
+def build_collection(catalogue: Catalogue, index_name: str) -> DataFrame:
+    """The rows to store for a collection."""
+    return _BUILDERS[index_name](catalogue)
 
 
 def rebuild(catalogue: Catalogue, index_name: str, ids: DataFrame) -> DataFrame:
     """The documents with the given ids. Other links are dropped before anything is grouped."""
-    return BUILDERS[index_name](catalogue.narrowed(index_name, ids))
+    return build_collection(catalogue.narrowed(index_name, ids), index_name)
 
 
 def whole_documents(rows: DataFrame, index_name: str) -> DataFrame:
-    """One row per document with just the declared fields; split people are put together."""
+    """One row per document with just the declared fields; only split people are shuffled."""
     fields = DOCUMENT_SCHEMAS[index_name].names
     if index_name != "person":
         return rows.select(fields)
-    return rows.groupBy("id").agg(
-        F.max("full_name").alias("full_name"),
-        F.expr(
-            "if(max(_segment) IS NULL, get(collect_list(films), 0),"
-            " sort_array(flatten(collect_list(films)))) AS films"
-        ),
+    reunited = (
+        rows.where("_segment IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.expr("max(full_name) AS full_name"),
+            F.expr("sort_array(flatten(collect_list(films))) AS films"),
+        )
     )
+    return rows.where("_segment IS NULL").select(fields).union(reunited)
 
 
-def overview(collections: Collections, **extras: str) -> DataFrame:
+def overview(collections: Collections, *extras: str) -> DataFrame:
     """All collections in one table, with a person's films reduced to two counts.
 
-    ``extras`` adds columns, each a copy of the named column that all collections have.
+    ``extras`` names further columns to show, which all collections have.
     """
-    movies, people, genres = (collections[index_name] for index_name in COLLECTIONS)
-    people = people.groupBy("id", *extras.values()).agg(
-        F.max("full_name").alias("full_name"),
-        F.sum(F.array_size("films")).alias("film_count"),
-        F.sum(F.array_size(F.flatten(F.array_compact("films.role")))).alias("role_count"),
+    people = (
+        collections["person"]
+        .groupBy("id", *extras)
+        .agg(
+            F.expr("max(full_name) AS full_name"),
+            F.expr("sum(array_size(films)) AS film_count"),
+            F.expr("sum(array_size(flatten(array_compact(films.role)))) AS role_count"),
+        )
     )
     shown = {
-        "movies": (movies, DOCUMENT_SCHEMAS["movies"].names[1:]),
+        "movies": (collections["movies"], DOCUMENT_SCHEMAS["movies"].names[1:]),
         "person": (people, ["full_name", "film_count", "role_count"]),
-        "genre": (genres, ["name"]),
+        "genre": (collections["genre"], ["name"]),
     }
-    return union_all(
-        rows.select(F.lit(index_name).alias("index_name"), "id", *fields, *extras.values())
+    stacked = union_all(
+        rows.selectExpr(f"'{index_name}' AS index_name", "id", *fields, *extras)
         for index_name, (rows, fields) in shown.items()
-    ).select(
-        "index_name",
-        "id",
-        *(field for _, fields in shown.values() for field in fields),
-        *(F.col(source).alias(name) for name, source in extras.items()),
-    )
-
-
-def nested_entries(movies: DataFrame, people: DataFrame) -> DataFrame:
-    """One row per entry of the nested lists, with its place in the list."""
-
-    def entries(documents: DataFrame, index_name: str, lists: list[str], value: str) -> DataFrame:
-        return (
-            documents.unpivot("id", lists, "list_name", "entries")
-            .select("id", "list_name", F.posexplode("entries").alias("position", "entry"))
-            .selectExpr(
-                f"'{index_name}' AS index_name",
-                "id",
-                "list_name",
-                "bigint(position) AS list_position",
-                "entry.id AS element_id",
-                f"entry.{value}",
-            )
-        )
-
-    whole, split = (
-        entries(people.where(condition), "person", ["films"], "role")
-        for condition in ("_segment IS NULL", "_segment IS NOT NULL")
-    )
-    renumbered = number_rows(split.drop("list_position"), "id", ["element_id"], "list_position")
-    return union_all(
-        [
-            entries(movies, "movies", ["genre", "actors", "writers"], "name"),
-            whole,
-            renumbered.withColumn("list_position", F.expr("list_position - 1")),
-        ]
     )
+    return stacked.selectExpr(*(name for name in stacked.columns if name not in extras), *extras)

@@ -1,46 +1,30 @@
 """Counts of movies by genre and by person."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated, having_key
-from filmloom.operators.documents import listed_credits, listed_genres
+from filmloom.operators.documents import film_links
 from filmloom.operators.ordering import top_per_group
+from filmloom.schemas import MOVIE_LISTS
 
 FACET_SIZE = 100
 
-# The list of names in a movie document that each role fills.
-_NAMES_FIELD = {"director": "director", "actor": "actors_names", "writer": "writers_names"}
 
-
-def movie_genres(catalogue: Catalogue) -> DataFrame:
-    """``(id, genre_id, genre_name)``, once for each movie and genre."""
-    links = having_key(listed_genres(catalogue), "film_work_id", dated(catalogue.film_work))
-    return links.selectExpr("film_work_id AS id", "id AS genre_id", "name AS genre_name").distinct()
-
-
-def genre_counts(genres: DataFrame) -> DataFrame:
-    """Movies per ``genre_name``, from rows of movie ``id`` and name. A movie counts once a name."""
-    named = genres.where("genre_name IS NOT NULL")
-    return named.groupBy("genre_name").agg(F.count_distinct("id").alias("doc_count"))
-
-
-def name_counts(catalogue: Catalogue) -> DataFrame:
-    """Movies per list of names (``field``) and ``name``. Namesakes count a movie once."""
-    credits = having_key(listed_credits(catalogue), "film_work_id", dated(catalogue.film_work))
+def name_counts(catalogue: Catalogue, lists: Collection[str]) -> DataFrame:
+    """Movies per list (``field``) and ``name`` in it. Namesakes count a movie once."""
+    links = having_key(film_links(catalogue, lists), "film_work_id", dated(catalogue.film_work))
     return (
-        credits.where("name IS NOT NULL")
-        .groupBy(F.col("role").alias("field"), "name")
-        .agg(F.count_distinct("film_work_id").alias("doc_count"))
-        .replace(_NAMES_FIELD, subset="field")
+        links.where("name IS NOT NULL")
+        .groupBy(F.expr("kind AS field"), "name")
+        .agg(F.expr("count(DISTINCT film_work_id) AS doc_count"))
+        .replace({MOVIE_LISTS[name]: name for name in lists}, subset="field")
     )
 
 
-def largest_buckets(
-    counts: DataFrame, value: str, group: Sequence[str] = (), size: int = FACET_SIZE
-) -> DataFrame:
-    """Each group's most frequent values, ties in code point order, with their ``bucket_rank``."""
-    ranked = top_per_group(counts, group, [F.desc("doc_count"), value], size, "bucket_rank")
-    return ranked.select(*group, "bucket_rank", value, "doc_count")
+def largest_buckets(counts: DataFrame, group: Sequence[str], size: int = FACET_SIZE) -> DataFrame:
+    """Each group's most frequent names, ties in code point order, with their ``bucket_rank``."""
+    ranked = top_per_group(counts, group, [F.desc("doc_count"), "name"], size, "bucket_rank")
+    return ranked.select(*group, "bucket_rank", "name", "doc_count")

@@ -1,59 +1,55 @@
-"""Graph algorithms as repeated joins.
+"""Distances and centrality in the graph of films and people, as repeated joins.
 
 Nodes are numbers, so that the shuffles of each pass are narrow. Every pass is written to shared
 storage: plans stay short, and a lost executor costs one pass at most.
 """
 
+from collections import defaultdict, deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
-from math import sqrt
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.frames import union_all
+from filmloom.operators.components import number_nodes
 from filmloom.scratch import materialize, materialize_counted, materialize_measured
 
+# The thin tail of a search is walked by one task once at most this many credits are left.
+TAIL_CREDITS = 100_000
+
 # A search unites its finished levels once it has this many.
 _MAX_OPEN_LEVELS = 32
 
 
-def number_nodes(rows: DataFrame) -> DataFrame:
-    """Give each row a unique ``node`` number, stored so that a retried task cannot change it."""
-    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node on an edge ``(a, b)``; a component is one of its nodes.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node follows the neighbour, or
-    itself, with the smallest hash, and the edges move to the leaders. The graph shrinks by a
-    constant factor per pass, so even a long chain takes logarithmically many.
-    """
-    passes = []
-    for seed in count():
-        ends = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
-        leaders = materialize(
-            ends.withColumn("other", F.explode(F.array("node", "other")))
-            .groupBy("node")
-            .agg(F.min_by("other", F.xxhash64("other", F.lit(seed))).alias("component"))
-        )
-        passes.append(leaders)
-        edges, remaining = materialize_counted(
-            edges.join(leaders.toDF("a", "x"), "a")
-            .join(leaders.toDF("b", "y"), "b")
-            .where("x != y")
-            .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-            .distinct()
-        )
-        if not remaining:
-            break
-
-    components = passes.pop()
-    for leaders in reversed(passes):
-        followed = leaders.join(components.toDF("component", "final"), "component", "left")
-        components = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
-    return components
+def _walk_tail(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Finish a search over ``(person, film, distance)``, from the people who have a distance."""
+    films_of, cast_of, found = defaultdict(list), defaultdict(list), {}
+    for frame in frames:
+        for person, film, distance in frame.itertuples(index=False):
+            films_of[person].append(film)
+            cast_of[film].append(person)
+            if pd.notna(distance):
+                found[person] = int(distance)
+    queue = deque(found)
+    while queue:
+        person = queue.popleft()
+        for colleague in (other for film in films_of[person] for other in cast_of.pop(film, ())):
+            if colleague not in found:
+                found[colleague] = found[person] + 1
+                queue.append(colleague)
+    yield pd.DataFrame(found.items(), columns=["person", "distance"])
+
+
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    """How far each step extrapolates, for an iteration with this spectral radius."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - radius**2 * weight / 4)
+        yield weight
 
 
 @dataclass(frozen=True)
@@ -66,82 +62,90 @@ class CreditGraph:
     @classmethod
     def of(cls, films: DataFrame, people: DataFrame, links: DataFrame) -> "CreditGraph":
         """The graph of the distinct links between the given films and people, in any role."""
-        kinds = {"film": films, "person": people}
-        nodes = number_nodes(
-            union_all(rows.selectExpr(f"'{kind}' AS node_type", "id") for kind, rows in kinds.items())
-        )
+        films = films.selectExpr("'film' AS node_type", "id")
+        nodes = number_nodes(films.union(people.selectExpr("'person' AS node_type", "id")))
         for kind, key in (("person", "person_id"), ("film", "film_work_id")):
-            ends = nodes.where(F.col("node_type") == kind).selectExpr(f"id AS {key}", f"node AS {kind}")
+            ends = nodes.where(f"node_type = '{kind}'").selectExpr(f"id AS {key}", f"node AS {kind}")
             links = links.join(ends, key)
         return cls(nodes, materialize(links.select("film", "person").distinct()))
 
     def people(self) -> DataFrame:
-        """``(id, node)`` of every person, credited or not."""
-        return self.nodes.where("node_type = 'person'").drop("node_type")
+        """``(id, person)`` of every person, credited or not."""
+        return self.nodes.where("node_type = 'person'").selectExpr("id", "node AS person")
 
-    def distances(self, origins: DataFrame) -> DataFrame:
-        """``(node, distance)`` for each person whom a chain of shared films joins to an origin.
+    def distances(self, origins: DataFrame, tail_credits: int = TAIL_CREDITS) -> DataFrame:
+        """``(person, distance)`` for each person whom a chain of shared films joins to an origin.
 
         A breadth-first search that steps from people to films to people, so a large cast is never
-        turned into pairs. Once the search is past its widest level, the credits of the people it
-        has left behind are dropped, which makes the long thin tail cheap.
+        turned into pairs. Once the levels stop growing, the credits of the people left behind are
+        dropped, again whenever the levels have halved. That makes a long thin tail cheap.
         """
-        edges, (frontier, width) = self.edges, materialize_counted(origins.toDF("person"))
-        behind, levels, passed, dropped = frontier, [], 0, 0
+        edges, (frontier, width) = self.edges, materialize_counted(origins.select("person"))
+        behind, levels, trimmed_at = frontier, [], float("inf")
         for distance in count():
-            levels.append(frontier.selectExpr("person AS node", f"{distance} AS distance"))
+            levels.append(frontier.withColumn("distance", F.lit(distance)))
             if len(levels) == _MAX_OPEN_LEVELS:
                 levels = [materialize(union_all(levels))]
-            passed += width
             films = edges.join(frontier, "person", "left_semi").select("film").distinct()
             cast = edges.join(materialize(films), "film", "left_semi").select("person").distinct()
             # A neighbour of this level that is not new lies on this level or the one before.
             fresh = cast.join(frontier.union(behind), "person", "left_anti")
-            behind, (frontier, width) = frontier, materialize_counted(fresh)
+            behind, width_behind = frontier, width
+            frontier, width = materialize_counted(fresh)
             if not width:
                 break
-            if 10 * width < passed and passed > 2 * dropped:
-                done = union_all(levels).selectExpr("node AS person")
-                edges, dropped = materialize(edges.join(done, "person", "left_anti")), passed
+            if width <= min(width_behind, trimmed_at / 2):
+                ahead = edges.join(union_all(levels), "person", "left_anti")
+                (edges, left), trimmed_at = materialize_counted(ahead), width
+                if left <= tail_credits:
+                    starts = frontier.withColumn("distance", F.lit(distance + 1))
+                    tail = edges.join(starts, "person", "left").repartition(1)
+                    levels.append(tail.mapInPandas(_walk_tail, "person bigint, distance int"))
+                    break
         return union_all(levels)
 
-    def pagerank(self, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    def pagerank(self, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
         """``(node, credits, score)`` for each node on an edge; the scores average 1.
 
-        Films and people are updated in turn, and each update overshoots by the factor that is
-        best for a two-sided graph (successive over-relaxation; Young, 1954). That takes a small
-        fraction of the passes of plain iteration. It stops once the residuals prove every score
-        to be within the relative ``tolerance`` of the exact solution.
+        A pass sends the films' scores to their people and back. Chebyshev extrapolation (Golub
+        and Varga, 1961) needs a fraction of the passes of plain iteration. A film's ``floor`` is
+        its score if every person had only the base score. Residuals within ``tolerance`` times
+        the floors prove every score to be within that share of the exact one, which ends the loop.
         """
-        base, overshoot = 1 - damping, 2 / (1 + sqrt(1 - damping**2))
-        sides = ("film", "person")
-        scores = {"film": self._starting_scores("film"), "person": self._starting_scores("person")}
-        error, least_share = dict.fromkeys(sides, float("inf")), dict.fromkeys(sides, 0.0)
-        for step in count():
-            side, other = sides[step % 2], sides[1 - step % 2]
-            shares = scores[other].selectExpr(f"node AS {other}", "score / credits AS share")
-            inflow = self.edges.join(shares, other).selectExpr(f"{side} AS node", "share")
-            residuals = (
-                union_all([inflow, scores[side]])
+        base, round_trip = 1 - damping, damping**2
+        received = f"{base}D + {damping}D * sum(share)"
+
+        def scores(shares: DataFrame) -> DataFrame:
+            totals = [F.expr("count(*) AS credits"), F.expr(f"{received} AS score")]
+            return shares.groupBy("node").agg(*totals)
+
+        people = materialize(scores(self.edges.selectExpr("person AS node", "0D AS share")))
+        films = materialize(scores(self._shares(people, "person", "film"))).selectExpr(
+            "node", "credits", "score AS floor", f"score / {1 - round_trip} AS score", "0D AS older"
+        )
+        for weight in _chebyshev_weights(round_trip / (2 - round_trip)):
+            people = materialize(scores(self._shares(films, "film", "person")))
+            carried = [F.expr(f"max({name}) AS {name}") for name in films.columns[1:]]
+            step = f"score + {2 / (2 - round_trip)}D * residual"
+            advanced, error = materialize_measured(
+                union_all([self._shares(people, "person", "film"), films])
                 .groupBy("node")
-                .agg(
-                    F.max("credits").alias("credits"),
-                    F.max("score").alias("score"),
-                    (base + damping * F.sum("share") - F.max("score")).alias("residual"),
-                )
-            )
-            # A residual of base moves each score by its own size, and one of base * credits by
-            # its credits; so a mix of the two, times least_share, by at most twice its size.
-            scale = base * (1 + min(least_share.values()) * F.col("credits")) / 2
-            updated, (worst, least) = materialize_measured(
-                residuals.withColumn("score", F.col("score") + overshoot * F.col("residual")),
-                F.array(F.max(F.abs("residual") / scale), F.expr("min(score / credits)")),
+                .agg(*carried, F.expr(f"{received} - max(score) AS residual"))
+                .selectExpr(
+                    "node",
+                    "credits",
+                    "floor",
+                    f"{weight}D * ({step}) + {1 - weight}D * older AS score",
+                    "score AS older",
+                    "residual",
+                ),
+                "coalesce(max(abs(residual) / floor), 0)",
             )
-            error[side], least_share[side] = worst or 0.0, max(least or 0.0, 0.0)
-            if max(error[side], (overshoot - 1) * error[other]) < 0.9 * tolerance:
-                return union_all(scores.values()).select("node", "credits", "score")
-            scores[side] = updated
-
-    def _starting_scores(self, side: str) -> DataFrame:
-        credits = self.edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("credits"))
-        return materialize(credits.withColumn("score", F.lit(1.0)))
+            if error <= tolerance:
+                return films.select(people.columns).union(people)
+            films = advanced.drop("residual")
+
+    def _shares(self, scores: DataFrame, sender: str, receiver: str) -> DataFrame:
+        """What each credit passes on from one side of the graph to the other."""
+        shares = scores.selectExpr(f"node AS {sender}", "score / credits AS share")
+        return self.edges.join(shares, sender).selectExpr(f"{receiver} AS node", "share")

@@ -1,11 +1,12 @@
 """What the entity change log tells about time: versions of a film, and edits polling misses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue
+from filmloom.catalogue import Catalogue, having_key, lacking_key
 from filmloom.frames import union_all
 from filmloom.functions.values import HOUR, slot_start
+from filmloom.operators.changelog import IS_ENTITY_CHANGE
 from filmloom.schemas import ENTITY_TABLES
 from filmloom.scratch import materialize
 
@@ -13,100 +14,118 @@ from filmloom.scratch import materialize
 BLOCK_SIZE = 100_000
 
 _FIRST_BLOCK = -(2**63)
-_VERSIONED = ["title", "description", "rating"]
+_CONTENT = "struct(title, description, rating)"
+_IN_BLOCK = "OVER (PARTITION BY id, block ORDER BY change_id)"
+_ALL_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def film_versions(films: DataFrame, log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row per run of changes during which a film's content stayed the same.
+def _block_summaries(events: DataFrame) -> DataFrame:
+    """What each block of a film's changes has to know about the others.
 
-    A change is a *turn* if the content it leaves, null after a delete, differs from the content
-    before. A turn with content opens a version, and the film's next turn closes it. So that one
-    much-edited film is not sorted by one task, turns are found within blocks of the log, and
-    only one summary row per film and block is ordered across blocks.
+    That is whether its first change is a turn, how many versions were opened before it, and when
+    the first turn after it comes.
     """
-    content = F.struct(*_VERSIONED)
-    changes = log.where("table_name = 'film_work' AND op IN ('upsert', 'delete')").select(
-        "id", "change_id", "committed_at", F.when(F.col("op") == "upsert", content).alias("content")
-    )
-    changes = changes.distinct().withColumn("block", F.expr(f"change_id div {block_size}"))
-    given = films.select("id", content.alias("content"), F.lit(_FIRST_BLOCK).alias("block"))
-    in_block = Window.partitionBy("id", "block").orderBy("change_id")
-    events = materialize(
-        union_all([changes, given])
-        .withColumn("is_first", F.row_number().over(in_block) == 1)
-        .withColumn("differs", ~F.col("content").eqNullSafe(F.lag("content").over(in_block)))
-        .where("is_first OR differs")
-    )
-
-    across = Window.partitionBy("id").orderBy("block")
-    backwards = Window.partitionBy("id").orderBy(F.desc("block"))
-    blocks = (
+    forwards = "OVER (PARTITION BY id ORDER BY block)"
+    later_blocks = f"OVER (PARTITION BY id ORDER BY block DESC {_ALL_BEFORE})"
+    return (
         events.groupBy("id", "block")
         .agg(
-            F.min_by(F.struct("content", "committed_at"), F.struct("change_id")).alias("first"),
-            F.max_by("content", F.struct("change_id")).alias("last_content"),
+            F.expr("min_by(struct(content, committed_at), struct(change_id)) AS first"),
+            F.expr("max_by(content, struct(change_id)) AS last_content"),
             F.expr("count(content) FILTER (WHERE NOT is_first) AS openings"),
             F.expr("min_by(committed_at, change_id) FILTER (WHERE NOT is_first) AS turn_at"),
         )
-        .withColumn("first_turns", ~F.col("first.content").eqNullSafe(F.lag("last_content").over(across)))
-        .withColumns(
-            {
-                "openings": F.expr("openings + int(first_turns AND first.content IS NOT NULL)"),
-                "turn_at": F.expr("if(first_turns, first.committed_at, turn_at)"),
-            }
+        .selectExpr("*", f"NOT first.content <=> lag(last_content) {forwards} AS first_turns")
+        .selectExpr(
+            "id",
+            "block",
+            "first_turns",
+            "openings + int(first_turns AND first.content IS NOT NULL) AS openings",
+            "if(first_turns, first.committed_at, turn_at) AS turn_at",
         )
-        .select(
+        .selectExpr(
             "id",
             "block",
             "first_turns",
-            (F.sum("openings").over(across) - F.col("openings")).alias("earlier_versions"),
-            F.last("turn_at", ignorenulls=True)
-            .over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("later_turn_at"),
+            f"sum(openings) {forwards} - openings AS earlier_versions",
+            f"last(turn_at) IGNORE NULLS {later_blocks} AS later_turn_at",
         )
     )
 
-    version_no = F.col("earlier_versions") + F.count("content").over(in_block)
-    return (
-        events.join(blocks, ["id", "block"])
+
+def film_versions(films: DataFrame, log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """One row per run of changes during which a film's content stayed the same.
+
+    A change is a *turn* if the content it leaves, null after a delete, differs from the content
+    before. A turn with content opens a version, and the film's next turn closes it. So that one
+    much-edited film is not sorted by one task, turns are found within blocks of the log, and
+    only one summary row per film and block is ordered across blocks.
+    """
+    changes = log.where(f"{IS_ENTITY_CHANGE} AND table_name = 'film_work'").selectExpr(
+        "id",
+        "change_id",
+        "committed_at",
+        f"if(op = 'upsert', {_CONTENT}, NULL) AS content",
+        f"change_id div {block_size} AS block",
+    )
+    given = films.selectExpr("id", f"{_CONTENT} AS content", f"{_FIRST_BLOCK}L AS block")
+    edited = changes.select("id").distinct()
+    events = materialize(
+        union_all([changes.distinct(), having_key(given, "id", edited)])
+        .selectExpr(
+            "*",
+            f"row_number() {_IN_BLOCK} = 1 AS is_first",
+            f"NOT content <=> lag(content) {_IN_BLOCK} AS differs",
+        )
+        .where("is_first OR differs")
+    )
+    versions = (
+        events.join(_block_summaries(events), ["id", "block"])
         .where("first_turns OR NOT is_first")
-        .select(
+        .selectExpr(
             "id",
-            version_no.cast("int").alias("version_no"),
+            f"int(earlier_versions + count(content) {_IN_BLOCK}) AS version_no",
             "content",
-            F.col("committed_at").alias("valid_from"),
-            F.coalesce(F.lead("committed_at").over(in_block), "later_turn_at").alias("valid_to"),
+            "committed_at AS valid_from",
+            f"coalesce(lead(committed_at) {_IN_BLOCK}, later_turn_at) AS valid_to",
         )
         .where("content IS NOT NULL")
-        .select("id", "version_no", "content.*", "valid_from", "valid_to")
     )
+    unedited = lacking_key(given, "id", edited).selectExpr("id", "1 AS version_no", "content")
+    history = union_all([versions, unedited])
+    return history.select("id", "version_no", "content.*", "valid_from", "valid_to")
 
 
-def missed_upserts(catalogue: Catalogue, log: DataFrame, poll_interval: int = HOUR) -> DataFrame:
-    """The upserts whose ``modified`` a cursor polled once per interval had already passed.
-
-    ``healed`` tells whether a later upsert of the same row was seen.
-    """
-    row = ["table_name", "id"]
-    upserts = (
-        log.where(F.col("table_name").isin(*ENTITY_TABLES) & (F.col("op") == "upsert"))
-        .select("change_id", *row, "modified", slot_start("committed_at", poll_interval).alias("poll"))
-        .distinct()
-    )
+def polled_upserts(catalogue: Catalogue, log: DataFrame, poll_interval: int = HOUR) -> DataFrame:
+    """Each delivered upsert, with ``cursor_at``: where a cursor polled once per interval stood."""
+    poll = slot_start("committed_at", poll_interval).alias("poll")
+    upserts = log.where(f"{IS_ENTITY_CHANGE} AND op = 'upsert'")
+    upserts = upserts.select("change_id", "table_name", "id", "modified", poll)
     # The given rows have no poll, which puts them before all others.
     given = [catalogue[t].selectExpr(f"'{t}' AS table_name", "modified") for t in ENTITY_TABLES]
-    earlier = Window.partitionBy("table_name").orderBy("poll").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_polls = f"OVER (PARTITION BY table_name ORDER BY poll {_ALL_BEFORE})"
     cursors = materialize(
         union_all([upserts, *given])
         .groupBy("table_name", "poll")
-        .agg(F.max("modified").alias("newest"))
-        .select("table_name", "poll", F.max("newest").over(earlier).alias("cursor_at"))
+        .agg(F.expr("max(modified) AS newest"))
+        .selectExpr("table_name", "poll", f"max(newest) {earlier_polls} AS cursor_at")
     )
-    judged = upserts.join(cursors, ["table_name", "poll"])
-    missed = F.expr("modified IS NULL OR (modified <= cursor_at) IS TRUE")
-    last_seen = materialize(judged.where(~missed).groupBy(row).agg(F.max("change_id").alias("seen")))
+    return upserts.join(cursors, ["table_name", "poll"])
+
+
+def missed_upserts(polled: DataFrame) -> DataFrame:
+    """The `polled_upserts` whose ``modified`` is null or was already behind the cursor.
+
+    ``healed`` tells whether a later upsert of the same row was seen.
+    """
+    row = ["table_name", "id"]
+    missed = "(modified IS NULL OR (modified <= cursor_at) IS TRUE)"
+    last_seen = polled.where(f"NOT {missed}").groupBy(row).agg(F.expr("max(change_id) AS seen"))
     return (
-        judged.where(missed)
-        .join(last_seen, row, "left")
-        .selectExpr("change_id", *row, "modified", "cursor_at", "(seen > change_id) IS TRUE AS healed")
+        polled.where(missed)
+        .distinct()
+        .join(materialize(last_seen), row, "left")
+        .selectExpr(
+            "change_id", *row, "modified", "cursor_at", "(seen > change_id) IS TRUE AS healed"
+        )
     )

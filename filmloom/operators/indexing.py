@@ -1,77 +1,82 @@
 """Build the term index that searches run on.
 
-A *unit* is one text field of one document, or of one entry of a nested list. A *posting* says how
-often (``tf``) a term occurs in a unit and how many terms (``dl``) that unit has.
+A *posting* says how often (``tf``) a term occurs in a unit of text, and how many terms (``dl``)
+that unit has.
 """
 
-from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import union_all
+from filmloom.catalogue import Catalogue
 from filmloom.functions import bm25
-from filmloom.functions.analysis import Analyzer, token_counts
-from filmloom.operators.documents import Collections
+from filmloom.functions.analysis import Tokenizer
+from filmloom.operators.skew import HEAVY_ROWS, split_heavy_credits
+from filmloom.operators.units import (
+    UNIT,
+    Fields,
+    catalogue_strings,
+    catalogue_units,
+    fields_where,
+    is_from_credits,
+)
 from filmloom.schemas import TEXT_FIELDS
 from filmloom.scratch import materialize
 
 FIELD = ["index_name", "field"]
 TERM = [*FIELD, "term"]
-UNIT = ["index_name", "id", "field", "element_id"]
 
-# Text fields by collection name.
-Fields = Mapping[str, Iterable[str]]
+# Up to this many different terms are written into a scan's filter, which lets it skip pages.
+MAX_PUSHED_TERMS = 2_000
 
 
-def _units_of(field: str) -> str:
-    def unit(element_id: str, strings: str) -> str:
-        text = f"concat_ws(' ', {strings})"
-        return f"struct('{field}' AS field, {element_id} AS element_id, {text} AS text)"
-
-    entries, _, inner = field.partition(".")
-    if inner:
-        return f"transform(coalesce({entries}, array()), e -> {unit('e.id', f'e.{inner}')})"
-    return f"array({unit(repr(''), field)})"
-
-
-def text_units(collections: Collections, fields: Fields = TEXT_FIELDS) -> DataFrame:
-    """The units of the given fields that have any ``text``, from one pass over each collection."""
-    return union_all(
-        collections[index_name].selectExpr(
-            f"'{index_name}' AS index_name",
-            "id",
-            f"inline(concat({', '.join(map(_units_of, names))}))",
-        )
-        for index_name, names in fields.items()
-    ).where("text != ''")
-
-
-def unit_tokens(units: DataFrame) -> DataFrame:
-    """One row per unit and lower-cased token, with its ``occurrences`` there."""
-    counted = units.select(*UNIT, F.inline(token_counts("text")))
-    return counted.selectExpr(*UNIT, "term AS token", "tf AS occurrences")
-
-
-def postings(texts: DataFrame, analyzer: Analyzer, text: str = "text") -> DataFrame:
+def postings(texts: DataFrame, analyzer: Tokenizer, text: str = "text") -> DataFrame:
     """Replace the column ``text`` by one row per distinct ``term``, with ``tf`` and ``dl``.
 
     ``leads`` marks one posting of each text, so that texts can be counted without a distinct.
     """
     others = [name for name in texts.columns if name != text]
-    counted = texts.select(*others, F.posexplode(analyzer.term_counts(text)).alias("at", "counted"))
-    return counted.selectExpr(*others, "counted.*", "at = 0 AS leads")
+    counted = texts.select("*", F.posexplode(analyzer.term_counts(text)))
+    return counted.selectExpr(*others, "col.*", "pos = 0 AS leads")
+
 
+def catalogue_postings(
+    catalogue: Catalogue, analyzer: Tokenizer, fields: Fields = TEXT_FIELDS, limit: int = HEAVY_ROWS
+) -> DataFrame:
+    """The postings of the given fields, straight from the tables.
 
-def count_terms(rows: DataFrame) -> DataFrame:
-    """Per field and term, the units that hold it (``df``) and its occurrences (``total_tf``)."""
-    return rows.groupBy(TERM).agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+    A unit is normally analysed as one text. The credits of a film that has more than ``limit``
+    are analysed one by one and their counts added up, so its cast is never gathered.
+    """
+    crowded = None
+    if credited := fields_where(fields, is_from_credits):
+        catalogue, crowded = split_heavy_credits(catalogue, "film_work_id", limit)
+    rows = postings(catalogue_units(catalogue, fields), analyzer)
+    if crowded is None:
+        return rows
+    unit = f"OVER (PARTITION BY {', '.join(UNIT)})"
+    return rows.unionByName(
+        postings(catalogue_strings(crowded, credited), analyzer)
+        .groupBy(*UNIT, "term")
+        .agg(F.expr("sum(tf) AS tf"))
+        .selectExpr("*", f"sum(tf) {unit} AS dl", f"term = min(term) {unit} AS leads")
+    )
+
+
+def count_terms(rows: DataFrame, sign: str = "1") -> DataFrame:
+    """Per field and term, the units that hold it (``df``) and its occurrences (``total_tf``).
+
+    ``sign`` may name a column that is -1 for postings to subtract.
+    """
+    return rows.groupBy(TERM).agg(
+        F.expr(f"sum({sign}) AS df"), F.expr(f"sum({sign} * tf) AS total_tf")
+    )
 
 
-def count_lengths(rows: DataFrame) -> DataFrame:
+def count_lengths(rows: DataFrame, sign: str = "1") -> DataFrame:
     """Per field and length, the number of ``units``. Unlike a maximum, this can be subtracted."""
-    return rows.where("leads").groupBy(*FIELD, "dl").agg(F.count("*").alias("units"))
+    return rows.where("leads").groupBy(*FIELD, "dl").agg(F.expr(f"sum({sign}) AS units"))
 
 
 @dataclass(frozen=True)
@@ -90,33 +95,45 @@ class TermIndex:
 
     @classmethod
     def of_terms(cls, rows: DataFrame, wanted: DataFrame) -> "TermIndex":
-        """Like `of`, but holding only the ``wanted`` terms. Lengths still cover every unit."""
-        marked = rows.join(wanted.select(*TERM, F.lit(True).alias("wanted")).distinct(), TERM, "left")
-        details = {n: F.expr(f"if(wanted, {n}, NULL)") for n in ("id", "element_id", "term", "tf")}
-        stored = materialize(marked.where("wanted OR leads").withColumns(details).drop("wanted"))
+        """Like `of`, but holding only the ``wanted`` terms. Of other units it keeps the length."""
+        marks = wanted.selectExpr(*TERM, "true AS wanted").distinct()
+        details = [f"if(wanted, {n}, NULL) AS {n}" for n in ("id", "element_id", "term", "tf")]
+        stored = materialize(
+            rows.join(marks, TERM, "left")
+            .where("wanted OR leads")
+            .selectExpr(*FIELD, *details, "dl", "leads")
+        )
         held = stored.where("term IS NOT NULL")
         return cls(held, count_terms(held), count_lengths(stored))
 
     @classmethod
     def of_statistics(cls, rows: DataFrame) -> "TermIndex":
-        """Count terms and lengths in one pass without storing postings, for reports on the corpus."""
+        """Count terms and lengths in one pass without storing postings, for corpus reports."""
+        # A unit's leading posting is counted a second time, under its length.
         counts = materialize(
-            rows.groupingSets([TERM, [*FIELD, "dl"]], *TERM, "dl").agg(
-                F.count("*").alias("df"),
-                F.sum("tf").alias("total_tf"),
-                F.count_if("leads").alias("units"),
-            )
+            rows.selectExpr("*", "explode(if(leads, array(NULL, dl), array(NULL))) AS length")
+            .groupBy(*FIELD, "length", F.expr("if(length IS NULL, term, NULL) AS term"))
+            .agg(F.expr("count(*) AS units"), F.expr("sum(tf) AS total_tf"))
         )
-        terms = counts.where("term IS NOT NULL").select(*TERM, "df", "total_tf")
-        return cls(rows, terms, counts.where("term IS NULL").select(*FIELD, "dl", "units"))
+        terms = counts.where("length IS NULL").selectExpr(*TERM, "units AS df", "total_tf")
+        lengths = counts.where("length IS NOT NULL").selectExpr(*FIELD, "length AS dl", "units")
+        return cls(rows, terms, lengths)
+
+    def narrowed(self, wanted: DataFrame, limit: int = MAX_PUSHED_TERMS) -> "TermIndex":
+        """This index with its scans filtered to the ``wanted`` terms, if they are few enough."""
+        few = [row.term for row in wanted.select("term").distinct().take(limit + 1)]
+        if len(few) > limit:
+            return self
+        is_wanted = F.col("term").isin(few)
+        return TermIndex(self.postings.where(is_wanted), self.terms.where(is_wanted), self.lengths)
 
     def field_sizes(self) -> DataFrame:
         """Per field: ``units``, ``total_terms``, ``avgdl`` and ``max_dl``."""
         sizes = self.lengths.groupBy(FIELD).agg(
-            F.sum("units").alias("units"),
+            F.expr("sum(units) AS units"),
             F.expr("sum(units * dl) AS total_terms"),
             F.expr("sum(units * dl) / sum(units) AS avgdl"),
-            F.max("dl").alias("max_dl"),
+            F.expr("max(dl) AS max_dl"),
         )
         # At most one row per declared text field.
         return F.broadcast(sizes)
@@ -129,7 +146,7 @@ class TermIndex:
 
     def field_stats(self) -> DataFrame:
         """`field_sizes` with the number of ``distinct_terms``."""
-        vocabulary = self.terms.groupBy(FIELD).agg(F.count("*").alias("distinct_terms"))
+        vocabulary = self.terms.groupBy(FIELD).agg(F.expr("count(*) AS distinct_terms"))
         return vocabulary.join(self.field_sizes(), FIELD).select(
             *FIELD, "units", "total_terms", "distinct_terms", "avgdl", "max_dl"
         )

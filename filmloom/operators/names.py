@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, having_key
 from filmloom.functions.edits import normalised_name, within_one_edit
-from filmloom.operators.graph import connected_components, number_nodes
+from filmloom.operators.components import connected_components, number_nodes
 from filmloom.scratch import materialize
 
 # Among shorter names, one different letter is as likely another name as a typo.
@@ -15,7 +15,7 @@ SHORTEST_NAME = 6
 def comparable_names(people: DataFrame) -> DataFrame:
     """``(id, name)`` with the name normalised, for the people whose name is long enough."""
     named = people.select("id", normalised_name("full_name").alias("name"))
-    return named.where(F.length("name") >= SHORTEST_NAME)
+    return named.where(f"length(name) >= {SHORTEST_NAME}")
 
 
 def spelling_variants(named: DataFrame) -> DataFrame:
@@ -25,47 +25,51 @@ def spelling_variants(named: DataFrame) -> DataFrame:
     hashes of their deletions and then compared. Namesakes are merged first; after that, the names
     that share a deletion are bounded by the alphabet and the name's length, not by the table.
     """
-    names = number_nodes(named.groupBy("name").agg(F.count("*").alias("people")))
-    keys = names.selectExpr("node", "name", "explode(sequence(0, length(name))) AS gap").selectExpr(
-        "xxhash64(concat(left(name, gap - 1), substr(name, gap + 1))) AS key", "node"
-    )
-    candidates = (
-        keys.toDF("key", "a")
-        .hint("merge")
-        .join(keys.toDF("key", "b"), "key")
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
-    )
-    for side in "ab":
-        spellings = names.selectExpr(f"node AS {side}", f"struct(name, people) AS spelling_{side}")
-        candidates = candidates.join(spellings, side)
-    return (
-        candidates.where(within_one_edit(F.col("spelling_a.name"), F.col("spelling_b.name")))
-        .selectExpr("least(spelling_a, spelling_b) AS a", "greatest(spelling_a, spelling_b) AS b")
-        .selectExpr("a.name AS name_a", "b.name AS name_b", "a.people AS people_a", "b.people AS people_b")
+    names = number_nodes(named.groupBy("name").agg(F.expr("count(*) AS people")))
+    gaps = names.selectExpr("node", "name", "explode(sequence(0, length(name))) AS gap")
+    keys = gaps.selectExpr("xxhash64(left(name, gap - 1) || substr(name, gap + 1)) AS key", "node")
+    # Spark takes the keys to be as few as the names, and must not broadcast them on that guess.
+    meetings = keys.toDF("key", "a").hint("merge").join(keys.toDF("key", "b"), "key")
+    pairs = meetings.where("a < b").select("a", "b").distinct()
+    for side, spelling in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(names.selectExpr(f"node AS {side}", f"(name, people) AS {spelling}"), side)
+    return pairs.where(within_one_edit("x.name", "y.name")).selectExpr(
+        "least(x, y).name AS name_a",
+        "greatest(x, y).name AS name_b",
+        "least(x, y).people AS people_a",
+        "greatest(x, y).people AS people_b",
     )
 
 
-def duplicate_groups(catalogue: Catalogue) -> DataFrame:
-    """``(id, canonical_id, group_size)`` for people chained by a shared film and a near-equal name.
+def _alike(catalogue: Catalogue, people: DataFrame) -> DataFrame:
+    """Edges that connect the people who share a film and have equal or nearly equal names.
 
-    Within a film the bearers of a name are tied to one of them, not to each other, and only these
-    representatives are tied across spellings.
+    Within a film the bearers of a name are tied to the first of them, not to each other, and only
+    these first bearers are tied across spellings.
     """
-    people = number_nodes(comparable_names(catalogue.person))
+    variants = materialize(spelling_variants(people).select("name_a", "name_b"))
+    varied = variants.selectExpr("explode(array(name_a, name_b)) AS name", "true AS varies")
     links = having_key(catalogue.person_film_work, "film_work_id", catalogue.film_work)
     credits = links.selectExpr("film_work_id AS film", "person_id AS id").join(people, "id")
-    representatives = materialize(credits.groupBy("film", "name").agg(F.min("node").alias("first")))
-    namesakes = credits.join(representatives, ["film", "name"]).selectExpr("node AS a", "first AS b")
-    misspelt = (
-        materialize(spelling_variants(people))
-        .join(representatives.toDF("film", "name_a", "a"), "name_a")
-        .join(representatives.toDF("film", "name_b", "b"), ["film", "name_b"])
+    first_bearers = materialize(
+        credits.groupBy("film", "name")
+        .agg(F.expr("min(node) AS first"), F.expr("max(node) AS last"))
+        .join(varied.distinct(), "name", "left")
+        .where("varies OR first != last")
+        .select("film", "name", "first")
+    )
+    namesakes = credits.join(first_bearers, ["film", "name"]).where("node != first")
+    misspelt = variants.join(first_bearers.toDF("film", "name_a", "a"), "name_a").join(
+        first_bearers.toDF("film", "name_b", "b"), ["film", "name_b"]
     )
-    alike = materialize(namesakes.where("a != b").union(misspelt.select("a", "b")).distinct())
-    members = people.join(connected_components(alike), "node")
+    return misspelt.select("a", "b").union(namesakes.select("node", "first")).distinct()
+
+
+def duplicate_groups(catalogue: Catalogue) -> DataFrame:
+    """``(id, canonical_id, group_size)`` for people chained by shared films and like names."""
+    people = number_nodes(comparable_names(catalogue.person))
+    members = people.join(connected_components(_alike(catalogue, people)), "node")
     groups = members.groupBy("component").agg(
-        F.min("id").alias("canonical_id"), F.count("*").alias("group_size")
+        F.expr("min(id) AS canonical_id"), F.expr("count(*) AS group_size")
     )
     return members.join(materialize(groups), "component").select("id", "canonical_id", "group_size")

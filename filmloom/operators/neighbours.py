@@ -1,5 +1,11 @@
 """Approximate nearest neighbours among sparse vectors, by cosine."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,56 +13,83 @@ from filmloom.functions.bm25 import best_first
 from filmloom.operators.ordering import top_per_group
 from filmloom.scratch import materialize
 
+# The vectors filed under one feature are shared among tasks in parts of about this many.
+_HOLDERS_PER_PART = 50_000
+
+
+def _cosines(block: pa.RecordBatch) -> np.ndarray:
+    """The exact cosines between a block's vectors, with zeros where a vector meets itself."""
+    owners = pc.list_parent_indices(block["features"]).to_numpy()
+    features = block["features"].flatten().dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(features) > 1
+    columns, kept = (is_shared.cumsum() - 1)[features], is_shared[features]
+    dense = np.zeros((block.num_rows, is_shared.sum()))
+    dense[owners[kept], columns[kept]] = block["weights"].flatten().to_numpy()[kept]
+    cosines = dense @ dense.T
+    np.fill_diagonal(cosines, 0)
+    return cosines
+
+
+def _without_repeats(block: pa.RecordBatch) -> pa.RecordBatch:
+    """A vector that is filed twice in a block must not take two of another's places."""
+    return block.take(pc.index_in(block["id"].unique(), block["id"]))
+
+
+def _best_in_blocks(
+    batches: Iterator[pa.RecordBatch], size: int, block_size: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, block_size):
+            block = _without_repeats(batch.slice(start, block_size))
+            cosines = _cosines(block)
+            best = np.argpartition(-cosines, min(size, block.num_rows) - 1)[:, :size]
+            rows, places = np.nonzero(np.take_along_axis(cosines, best, 1))
+            others = best[rows, places]
+            columns = [block["id"].take(rows), block["id"].take(others), cosines[rows, others]]
+            yield pa.record_batch(columns, ["id", "neighbour", "similarity"])
+
 
 def nearest_neighbours(
-    weights: DataFrame, size: int, probes: int = 8, champions: int = 16, rescored: int = 4
+    weights: DataFrame, size: int, probes: int = 6, block_size: int = 256
 ) -> DataFrame:
-    """``(id, neighbour, rank, similarity)`` from positive ``(id, feature, weight)`` rows.
+    """``(id, neighbour, rank, similarity)``: for every vector, up to ``size`` that are near it.
 
-    Champion lists (Manning, Raghavan and Schütze, 2008): each vector takes its ``probes``
-    heaviest shared features, and meets the ``champions`` vectors in which each of these weighs
-    most. The ``rescored * size`` most promising get their exact cosine. Every vector is answered
-    with the same bounded work, however common its features are; raising the three settings
-    trades time for nearer neighbours, up to the exact answer.
+    ``weights`` has a positive ``weight`` per ``id`` and ``feature``, and the number of ``holders``
+    of that feature. Each vector is filed under its ``probes`` heaviest shared features, next to
+    the vectors in which that feature weighs alike, and consecutive blocks are compared by one
+    matrix product (sorted neighbourhoods; Hernández and Stolfo, 1995). The work per vector is the
+    same however common its features are. Similarities are exact, the choice of neighbours is not:
+    larger settings trade time for nearer ones.
     """
+    parts = f"int(ceil(holders / {_HOLDERS_PER_PART}))"
+    entry = f"struct(weight, xxhash64(feature) AS feature, if(holders > 1, {parts}, 0) AS parts)"
     vectors = materialize(
         weights.groupBy("id")
         .agg(
-            F.collect_list(F.struct("weight", F.xxhash64("feature").alias("feature"))).alias("parts"),
+            F.expr(f"sort_array(collect_list({entry}), false) AS entries"),
             F.expr("sqrt(sum(weight * weight)) AS norm"),
         )
         .selectExpr(
             "id",
-            "monotonically_increasing_id() AS vector",
-            "transform(parts, p -> struct(p.feature, p.weight / norm AS weight)) AS parts",
+            "norm",
+            "entries.feature AS features",
+            "transform(entries.weight, weight -> weight / norm) AS weights",
+            f"slice(filter(entries, entry -> entry.parts > 0), 1, {probes}) AS probes",
         )
     )
-    parts = vectors.selectExpr("id", "vector", "inline(parts)")
-    lists = materialize(
-        top_per_group(parts, ["feature"], [best_first("weight"), "id"], champions, "place")
-        .groupBy("feature")
-        .agg(F.expr("collect_list(struct(vector AS other, weight AS other_weight)) AS champions"))
-        .where("size(champions) > 1")
-    )
-    shared = parts.drop("id").join(lists, "feature", "left_semi")
     met = (
-        top_per_group(shared, ["vector"], [best_first("weight"), "feature"], probes, "place")
-        .join(lists, "feature")
-        .selectExpr("vector", "weight", "inline(champions)")
-        .where("vector != other")
-        .groupBy("vector", "other")
-        .agg(F.expr("sum(weight * other_weight) AS promise"))
-    )
-    promising = top_per_group(met, ["vector"], [F.desc("promise"), "other"], rescored * size, "place")
-    cosine = """aggregate(parts, 0D, (total, p) -> total + p.weight
-        * coalesce(get(weights, int(array_position(features, p.feature)) - 1), 0))"""
-    others = vectors.selectExpr(
-        "vector AS other", "id AS neighbour", "parts.feature AS features", "parts.weight AS weights"
-    )
-    scored = (
-        promising.join(others, "other")
-        .join(vectors, "vector")
-        .selectExpr("id", "neighbour", f"{cosine} AS similarity")
+        vectors.selectExpr("*", "inline(probes)")
+        .withColumn("part", F.expr("pmod(hash(id), parts)"))
+        .repartition("feature", "part")
+        .sortWithinPartitions("feature", "part", F.expr("round(-weight / norm, 9)"), "id")
+        .select("id", "features", "weights")
+        .mapInArrow(
+            partial(_best_in_blocks, size=size, block_size=block_size),
+            "id string, neighbour string, similarity double",
+        )
+        .repartition("id")
+        .groupBy("id", "neighbour")
+        .agg(F.expr("max(similarity) AS similarity"))
     )
-    nearest = top_per_group(scored, ["id"], [best_first("similarity"), "neighbour"], size, "rank")
+    nearest = top_per_group(met, ["id"], [best_first("similarity"), "neighbour"], size, "rank")
     return nearest.select("id", "neighbour", "rank", "similarity")

@@ -19,7 +19,7 @@ def top_per_group(
     ``size`` rows per task through the shuffle, however large it is.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= size)
+    return rows.withColumn(rank, position).where(f"{rank} <= {size}")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
@@ -27,7 +27,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFr
     return top_per_group(rows, key, [F.desc(sequence)], 1, "_recency").drop("_recency")
 
 
-def number_rows(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, in an ``order`` that has no ties.
 
     A window would sort each group in a single task. Here the rows are cut into sorted ranges
@@ -35,27 +35,26 @@ def number_rows(rows: DataFrame, group: str, order: Order, name: str) -> DataFra
     in one range is then shifted by the size of its parts in the ranges before.
     """
     ranged = materialize(
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _slot")
     )
-    so_far = Window.partitionBy(group).orderBy("_range")
+    rows_so_far = f"sum(size) OVER (PARTITION BY {', '.join(group)} ORDER BY _range)"
     shifts = materialize(
-        ranged.groupBy(group, "_range")
-        .agg(F.count("*").alias("size"), F.max("_slot").alias("last"))
-        .select(group, "_range", (F.sum("size").over(so_far) - F.col("last")).alias("_shift"))
-    )
-    return ranged.join(shifts, [group, "_range"]).select(
-        *rows.columns, F.expr("_slot + _shift").alias(name)
+        ranged.groupBy(*group, "_range")
+        .agg(F.expr("count(*) AS size"), F.expr("max(_slot) AS last"))
+        .selectExpr(*group, "_range", f"{rows_so_far} - last AS _shift")
     )
+    shifted = ranged.join(shifts, [*group, "_range"])
+    return shifted.selectExpr(*rows.columns, f"_slot + _shift AS {name}")
 
 
 def paginate(rows: DataFrame, group: str, order: Order, size: int) -> DataFrame:
     """Add ``page_no`` and ``page_row``, both from 1, cutting each group into pages of ``size``."""
     if size < 1:
         raise ValueError("A page holds at least one row.")
-    return number_rows(rows, group, order, "_position").select(
+    return number_rows(rows, [group], order, "_position").selectExpr(
         *rows.columns,
-        F.expr(f"(_position - 1) div {size} + 1 AS page_no"),
-        F.expr(f"int((_position - 1) % {size} + 1) AS page_row"),
+        f"(_position - 1) div {size} + 1 AS page_no",
+        f"int((_position - 1) % {size} + 1) AS page_row",
     )

@@ -1,14 +1,14 @@
 """Find what changed since the last sync, by comparing ``modified`` times with saved cursors."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated, having_key
-from filmloom.frames import union_all
-from filmloom.operators.documents import BUILDERS, rebuild
+from filmloom.frames import quoted, union_all
+from filmloom.operators.documents import build_collection, rebuild
 from filmloom.schemas import COLLECTIONS, LINK_TABLES, SOURCE_TABLE
 from filmloom.scratch import materialize
 
@@ -29,78 +29,85 @@ STATE_KEYS = {
     Cursor("genre", "genre"): "genre_index_modified",
 }
 
+FILM_CURSOR = Cursor("movies", "film_work")
+RELATIVE_CURSORS = tuple(Cursor("movies", table) for table in LINK_TABLES.values())
+
 # Microseconds since the epoch, by cursor. An absent or None position lies before all times.
 Positions = Mapping[Cursor, int | None]
 
 
-def read_positions(state: DataFrame) -> Positions:
-    """The positions held in a table of ``(state_key, modified)``; other keys are ignored."""
-    known = state.where(F.col("state_key").isin(*STATE_KEYS.values()))
-    saved = dict(known.select("state_key", F.unix_micros("modified")).collect())
+def read_positions(state: DataFrame, column: str = "modified") -> Positions:
+    """The positions held in a table with one row per ``state_key``; other keys are ignored."""
+    known = state.where(f"state_key IN ({quoted(STATE_KEYS.values())})")
+    saved = dict(known.selectExpr("state_key", f"unix_micros({column})").collect())
     return {cursor: saved.get(state_key) for cursor, state_key in STATE_KEYS.items()}
 
 
-def _instant(position: int | None) -> Column:
-    return F.timestamp_micros(F.lit(position).cast("long"))
+def _instant(position: int | None) -> str:
+    return f"timestamp_micros({'bigint(NULL)' if position is None else int(position)})"
 
 
-def is_changed(position: int | None) -> Column:
+def _is_changed(position: int | None) -> str:
     """Whether a row's ``modified`` is strictly later than a position. Scans push this down."""
-    if position is None:
-        return F.col("modified").isNotNull()
-    return F.col("modified") > _instant(position)
+    return "modified IS NOT NULL" if position is None else f"modified > {_instant(position)}"
 
 
 def changed_rows(catalogue: Catalogue, positions: Positions, cursor: Cursor) -> DataFrame:
     """The source rows that a cursor has yet to pass, all ties included."""
-    return catalogue[cursor.source_table].where(is_changed(positions.get(cursor)))
+    return catalogue[cursor.source_table].where(_is_changed(positions.get(cursor)))
+
+
+def changed_keys(
+    catalogue: Catalogue, positions: Positions, cursors: Iterable[Cursor] = STATE_KEYS
+) -> DataFrame:
+    """``(index_name, source_table, id, modified)`` for each cursor and row it has yet to pass."""
+    return union_all(
+        changed_rows(catalogue, positions, cursor).selectExpr(
+            f"'{cursor.index_name}' AS index_name",
+            f"'{cursor.source_table}' AS source_table",
+            "id",
+            "modified",
+        )
+        for cursor in cursors
+    )
 
 
 def backlog(
-    catalogue: Catalogue, positions: Positions, collections: Iterable[str] = COLLECTIONS
+    catalogue: Catalogue, positions: Positions, collections: Collection[str] = COLLECTIONS
 ) -> DataFrame:
     """One row per cursor of the collections: how many rows await it, and where it will stand."""
 
     def measure(cursor: Cursor) -> DataFrame:
         old = _instant(positions.get(cursor))
-        return changed_rows(catalogue, positions, cursor).agg(
-            F.lit(STATE_KEYS[cursor]).alias("state_key"),
-            F.lit(cursor.index_name).alias("index_name"),
-            F.lit(cursor.source_table).alias("source_table"),
-            old.alias("old_cursor"),
-            F.count("*").alias("changed_rows"),
-            F.coalesce(F.max("modified"), old).alias("new_cursor"),
+        return changed_rows(catalogue, positions, cursor).selectExpr(
+            f"'{STATE_KEYS[cursor]}' AS state_key",
+            f"'{cursor.index_name}' AS index_name",
+            f"'{cursor.source_table}' AS source_table",
+            f"{old} AS old_cursor",
+            "count(*) AS changed_rows",
+            f"coalesce(max(modified), {old}) AS new_cursor",
         )
 
     return union_all(measure(cursor) for cursor in STATE_KEYS if cursor.index_name in collections)
 
 
-def changed_relatives(catalogue: Catalogue, positions: Positions) -> DataFrame:
-    """``(source_table, id, modified)`` of the people and genres that movies have yet to follow."""
-    return union_all(
-        changed_rows(catalogue, positions, Cursor("movies", table)).select(
-            F.lit(table).alias("source_table"), "id", "modified"
-        )
-        for table in LINK_TABLES.values()
-    )
+def films_of_changed_relatives(catalogue: Catalogue, positions: Positions) -> DataFrame:
+    """``(source_table, id, film_work_id)`` for each link of a changed person or genre."""
 
+    def links_of(links: str, table: str) -> DataFrame:
+        changed = changed_rows(catalogue, positions, Cursor("movies", table))
+        return having_key(catalogue[links], f"{table}_id", changed).selectExpr(
+            f"'{table}' AS source_table", f"{table}_id AS id", "film_work_id"
+        )
 
-def _links_of_changed_relatives(catalogue: Catalogue, positions: Positions) -> DataFrame:
-    return union_all(
-        having_key(
-            catalogue[links],
-            f"{table}_id",
-            changed_rows(catalogue, positions, Cursor("movies", table)),
-        ).selectExpr(f"'{table}' AS source_table", f"{table}_id AS id", "film_work_id")
-        for links, table in LINK_TABLES.items()
-    )
+    return union_all(links_of(links, table) for links, table in LINK_TABLES.items())
 
 
 def changed_films(catalogue: Catalogue, positions: Positions) -> DataFrame:
     """The films to rebuild, once each: changed directly, or else through a person or genre."""
     reached = (
-        _links_of_changed_relatives(catalogue, positions)
-        .groupBy(F.col("film_work_id").alias("id"))
+        films_of_changed_relatives(catalogue, positions)
+        .groupBy(F.expr("film_work_id AS id"))
         .agg(
             F.expr("bool_or(source_table = 'person') AS by_person"),
             F.expr("bool_or(source_table = 'genre') AS by_genre"),
@@ -108,7 +115,7 @@ def changed_films(catalogue: Catalogue, positions: Positions) -> DataFrame:
     )
     return (
         dated(catalogue.film_work)
-        .withColumn("direct", is_changed(positions.get(Cursor("movies", "film_work"))))
+        .selectExpr("id", "modified", f"{_is_changed(positions.get(FILM_CURSOR))} AS direct")
         .join(reached, "id", "left")
         .selectExpr(
             "id",
@@ -124,30 +131,30 @@ def changed_films(catalogue: Catalogue, positions: Positions) -> DataFrame:
 def fanout(catalogue: Catalogue, positions: Positions) -> DataFrame:
     """Per changed person or genre: the synced films it reaches, and those that only it reaches."""
     relative = ["source_table", "id"]
-    film_position = positions.get(Cursor("movies", "film_work"))
-    synced = dated(catalogue.film_work).where(~is_changed(film_position))
-    links = _links_of_changed_relatives(catalogue, positions)
+    synced = dated(catalogue.film_work).where(f"NOT {_is_changed(positions.get(FILM_CURSOR))}")
+    links = films_of_changed_relatives(catalogue, positions)
     causes = having_key(links, "film_work_id", synced).distinct()
     sole_causes = (
         causes.groupBy("film_work_id")
-        .agg(F.count("*").alias("causes"), *(F.max(name).alias(name) for name in relative))
+        .agg(F.expr("count(*) AS causes"), *(F.expr(f"max({name}) AS {name}") for name in relative))
         .where("causes = 1")
     )
     counts = (
         union_all([causes, sole_causes])
         .groupBy(relative)
-        .agg(F.expr("count_if(causes IS NULL) AS films"), F.count("causes").alias("sole_cause"))
+        .agg(F.expr("count_if(causes IS NULL) AS films"), F.expr("count(causes) AS sole_cause"))
     )
-    return changed_relatives(catalogue, positions).join(counts, relative, "left").fillna(0)
+    changed = changed_keys(catalogue, positions, RELATIVE_CURSORS).drop("index_name")
+    return changed.join(counts, relative, "left").fillna(0)
 
 
 def changed_documents(catalogue: Catalogue, positions: Positions, index_name: str) -> DataFrame:
     """The whole new documents that a collection needs in order to catch up."""
     own = Cursor(index_name, SOURCE_TABLE[index_name])
     if positions.get(own) is None:
-        return BUILDERS[index_name](catalogue)
+        return build_collection(catalogue, index_name)
+    ids = changed_rows(catalogue, positions, own).select("id")
     if index_name == "movies":
-        ids = materialize(changed_films(catalogue, positions).select("id"))
-    else:
-        ids = changed_rows(catalogue, positions, own)
+        reached = films_of_changed_relatives(catalogue, positions).select("film_work_id")
+        ids = materialize(ids.union(reached).distinct())
     return rebuild(catalogue, index_name, ids)

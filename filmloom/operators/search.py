@@ -1,19 +1,4 @@
-"""Answer a table of search requests with joins against the term index.
-
-A request is ``(request_id, kind, index_name, field, query_text, must)``. Its kind is one of:
-
-- ``match``: any term of ``query_text`` in one top-level ``field``.
-- ``multi_match``: the same in several movie fields; the best unit gives the score.
-- ``fuzzy``: like ``multi_match``, and each term also stands for indexed terms spelt nearly alike.
-- ``query_string``: plain text in all top-level movie fields, or exactly an id or a title.
-- ``must``: every clause of ``must`` matches the document; the scores add up.
-- ``nested``: one entry of a nested list satisfies every clause; such entries are averaged.
-- ``term``: ``query_text`` exactly equals an id or a name. These are looked up, not scored.
-
-A request that is invalid has no hits and does not disturb the others.
-"""
-
-from collections import defaultdict
+"""Match and rank a whole batch of requests with joins against the term index."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,137 +6,21 @@ from pyspark.sql import functions as F
 from filmloom.frames import union_all
 from filmloom.functions import bm25
 from filmloom.functions.analysis import Analyzer
-from filmloom.functions.edits import edit_count
 from filmloom.operators.documents import Collections
-from filmloom.operators.indexing import FIELD, TERM, Fields, TermIndex, postings
+from filmloom.operators.fuzzy import widened
+from filmloom.operators.indexing import FIELD, TERM, TermIndex
 from filmloom.operators.ordering import top_per_group
-from filmloom.schemas import NAME_FIELD, TEXT_FIELDS
+from filmloom.operators.requests import analyse_requests, scored_requests
+from filmloom.schemas import NAME_FIELD
 from filmloom.scratch import materialize
 
-SCORED_KINDS = ("match", "multi_match", "fuzzy", "query_string", "must", "nested")
-MULTI_MATCH_FIELDS = ("actors_names", "writers_names", "title", "description", "genre.name")
-TOP_LEVEL_FIELDS = tuple(field for field in TEXT_FIELDS["movies"] if "." not in field)
-
 PAGE_SIZE = 10
-MAX_EXPANSIONS = 50
-
-# Up to this many different terms are written into the scan's filter, which lets it skip pages.
-_MAX_PUSHED_TERMS = 2_000
-
-# Fuzzy candidates are found through this many leading code points and then compared in full.
-_JOIN_KEY_LENGTH = 7
-
-_CLAUSE = ["request_id", "kind", "clauses", "clause_no"]
-
-
-def request_clauses(requests: DataFrame) -> DataFrame:
-    """One row per clause and field to search. ``clauses`` is how many clauses have to match."""
-    return (
-        requests.where(F.col("kind").isin(*SCORED_KINDS))
-        .selectExpr(
-            "request_id",
-            "kind",
-            "if(kind IN ('match', 'must', 'nested'), index_name, 'movies') AS index_name",
-            "if(kind IN ('must', 'nested'), must, array(struct(field, query_text))) AS must",
-        )
-        .selectExpr("*", "size(must) AS clauses", "posexplode(must) AS (clause_no, clause)")
-        .selectExpr(
-            *_CLAUSE,
-            "index_name",
-            f"""explode(CASE
-                WHEN kind IN ('multi_match', 'fuzzy') THEN array{MULTI_MATCH_FIELDS}
-                WHEN kind = 'query_string' THEN array{TOP_LEVEL_FIELDS}
-                WHEN contains(clause.field, '.') = (kind = 'nested') THEN array(clause.field)
-            END) AS field""",
-            "clause.query_text",
-        )
-    )
-
-
-def searched_fields(clauses: DataFrame) -> Fields:
-    """The declared text fields that some clause names; nothing else needs indexing."""
-    declared = [f"{name}/{field}" for name, fields in TEXT_FIELDS.items() for field in fields]
-    named = clauses.where(F.concat_ws("/", *FIELD).isin(declared)).select(FIELD).dropna().distinct()
-    fields = defaultdict(list)
-    for index_name, field in sorted(named.collect()):
-        fields[index_name].append(field)
-    return fields
-
-
-def query_terms(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The terms of every clause and field; a term's ``weight`` is how often the clause has it."""
-    terms = postings(request_clauses(requests), analyzer, "query_text")
-    return materialize(terms.selectExpr(*_CLAUSE, *TERM, "double(tf) AS weight"))
-
-
-def similar_terms(asked: DataFrame, vocabulary: DataFrame, limit: int = MAX_EXPANSIONS) -> DataFrame:
-    """For each asked term and field, the closest indexed terms within its allowance of typos.
-
-    Terms of one or two code points allow no typo, up to five one, and longer ones two. Terms
-    within two typos still agree in their first few code points after at most two deletions from
-    each, so joining on those deletions misses nothing and costs the same for any length.
-    """
-
-    def with_keys(terms: DataFrame, term: str) -> DataFrame:
-        return (
-            terms.withColumn("key", F.left(term, F.lit(_JOIN_KEY_LENGTH)))
-            .selectExpr(
-                *terms.columns,
-                "key",
-                "explode(sequence(0, length(key))) AS second",
-            )
-            .selectExpr("*", "explode(sequence(0, greatest(second - 1, 0))) AS first")
-            .selectExpr(
-                *terms.columns,
-                "concat(left(key, first - 1), substr(key, first + 1, second - first - 1),"
-                " substr(key, second + 1)) AS key",
-            )
-        )
-
-    asked = asked.selectExpr(*FIELD, "term AS query_term").distinct()
-    allowed = "CASE WHEN length(query_term) <= 2 THEN 0 WHEN length(query_term) <= 5 THEN 1 ELSE 2 END"
-    close = (
-        with_keys(vocabulary.select(TERM), "term")
-        .join(with_keys(asked, "query_term"), [*FIELD, "key"])
-        .where(f"abs(length(term) - length(query_term)) <= {allowed}")
-        .drop("key")
-        .distinct()
-        .withColumn("edits", F.explode(F.array(edit_count(F.col("query_term"), F.col("term")))))
-        .where(f"edits <= {allowed}")
-    )
-    return top_per_group(close, [*FIELD, "query_term"], ["edits", "term"], limit, "rank").selectExpr(
-        *FIELD,
-        "query_term",
-        "term",
-        "edits",
-        "1 - edits / least(length(term), length(query_term)) AS closeness",
-    )
-
-
-def fuzzy_terms(terms: DataFrame, index: TermIndex) -> DataFrame:
-    """The query terms of fuzzy requests, each as ``query_term`` beside its `similar_terms`."""
-    asked = terms.where("kind = 'fuzzy'")
-    return asked.withColumnRenamed("term", "query_term").join(
-        similar_terms(asked, index.terms), [*FIELD, "query_term"]
-    )
-
-
-def widen_fuzzy(terms: DataFrame, index: TermIndex) -> DataFrame:
-    """Replace each term of a fuzzy request by the indexed terms it stands for."""
-    widened = fuzzy_terms(terms, index).withColumn("weight", F.expr("weight * closeness"))
-    return terms.where("kind != 'fuzzy'").unionByName(widened.select(terms.columns))
 
 
 def contributions(terms: DataFrame, index: TermIndex) -> DataFrame:
     """What each query term adds to the score of each unit that holds it."""
-    weighted = materialize(terms.join(index.term_stats(), TERM))
-    rows = index.postings
-    wanted = [row.term for row in weighted.select("term").take(_MAX_PUSHED_TERMS + 1)]
-    if len(wanted) <= _MAX_PUSHED_TERMS:
-        rows = rows.where(F.col("term").isin(sorted(set(wanted))))
-    return rows.join(weighted, TERM).withColumn(
-        "contribution", F.expr("weight * idf") * bm25.saturation()
-    )
+    matches = index.postings.join(terms, TERM).join(index.term_stats(), TERM)
+    return matches.withColumn("contribution", F.expr("weight * idf") * bm25.saturation())
 
 
 def keyword_values(collections: Collections) -> DataFrame:
@@ -170,7 +39,7 @@ def exact_matches(requests: DataFrame, collections: Collections) -> DataFrame:
     """``(request_id, index_name, id)`` of every document that a ``term`` request names."""
     asked = requests.where("kind = 'term'").selectExpr("request_id", *FIELD, "query_text AS value")
     found = keyword_values(collections).join(asked, [*FIELD, "value"])
-    return found.select("request_id", "index_name", "id").distinct()
+    return found.select("request_id", "index_name", "id")
 
 
 def keyword_contributions(requests: DataFrame, movies: DataFrame) -> DataFrame:
@@ -179,60 +48,60 @@ def keyword_contributions(requests: DataFrame, movies: DataFrame) -> DataFrame:
     asked = requests.where("kind = 'query_string'").selectExpr(
         "request_id", "kind", "1 AS clauses", "0 AS clause_no", "query_text AS value"
     )
-    bearers = values.join(asked, "value", "left_semi").groupBy("field", "value").count()
-    sizes = values.groupBy("field").agg(F.count("*").alias("units"))
+    found = values.join(asked, "value")
+    sizes = values.groupBy("field").agg(F.expr("count(*) AS units"))
     # There are two keyword fields.
-    scores = bearers.join(F.broadcast(sizes), "field").select(
-        "field", "value", bm25.idf("count").alias("contribution")
-    )
-    return values.join(materialize(asked.join(scores, "value")), ["field", "value"])
+    bearers = found.groupBy("request_id", "field").count().join(F.broadcast(sizes), "field")
+    scores = bearers.select("request_id", "field", bm25.idf("count").alias("contribution"))
+    return found.join(scores, ["request_id", "field"])
 
 
 def document_scores(parts: DataFrame) -> DataFrame:
-    """Combine contributions into one ``score`` per request and hit, with a single shuffle.
+    """Combine contributions into one ``score`` per request and hit.
 
-    Clauses have to meet in one *place*: the document for ``must``, and otherwise the unit.
+    Clauses have to meet in one *place*: the document for ``must``, and otherwise the unit. Places
+    are scored first and then combined map-side, so a document may have any number of entries.
     """
-    hit = ["request_id", "kind", "index_name", "id"]
+    hit = ["request_id", "kind", "id"]
     place = "if(kind = 'must', '', concat_ws('/', field, element_id)) AS place"
     return (
         parts.selectExpr(*hit, "clauses", "clause_no", place, "contribution")
-        .repartition("request_id", "id")
-        .groupBy(*hit, "clauses", "place", "clause_no")
-        .agg(F.sum("contribution").alias("score"))
+        .repartition("request_id", "id", "place")
         .groupBy(*hit, "clauses", "place")
-        .agg(F.sum("score").alias("score"), F.count("*").alias("matched"))
+        .agg(F.expr("sum(contribution) AS score"), F.expr("count(DISTINCT clause_no) AS matched"))
         .where("matched = clauses")
         .groupBy(hit)
         .agg(F.expr("if(kind = 'nested', avg(score), max(score)) AS score"))
+        .drop("kind")
     )
 
 
 def all_hits(
     requests: DataFrame, analyzer: Analyzer, index: TermIndex, movies: DataFrame
 ) -> DataFrame:
-    """Every hit of a mixed batch of requests, from one scan of the postings."""
-    terms = widen_fuzzy(query_terms(requests, analyzer), index)
-    parts = [contributions(terms, index), keyword_contributions(requests, movies)]
+    """``(request_id, id, score)`` for every hit of a mixed batch, from one scan of the postings."""
+    terms = widened(analyse_requests(requests, analyzer).terms, index.terms)
+    parts = [contributions(terms, index.narrowed(terms)), keyword_contributions(requests, movies)]
     return document_scores(union_all(parts))
 
 
+def ranked_hits(hits: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Each request's best hits, ties by id, with their ``hit_rank``."""
+    return top_per_group(hits, ["request_id"], [bm25.best_first("score"), "id"], size, "hit_rank")
+
+
 def best_hits(hits: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """Each request's best hits, ties by id, with ``hit_rank`` and the exact ``total_hits``."""
-    hits = hits.select("request_id", "id", "score")
-    best = top_per_group(hits, ["request_id"], [bm25.best_first("score"), "id"], size, "hit_rank")
+    """The `ranked_hits`, each with its request's exact ``total_hits``."""
     # Counting scores, not rows, keeps the two branches alike, so Spark reuses their shuffle.
-    totals = hits.groupBy("request_id").agg(F.count("score").alias("total_hits"))
-    return best.join(totals, "request_id").select(
-        "request_id", "hit_rank", "id", "score", "total_hits"
-    )
+    totals = hits.groupBy("request_id").agg(F.expr("count(score) AS total_hits"))
+    best = ranked_hits(hits, size).join(totals, "request_id")
+    return best.select("request_id", "hit_rank", "id", "score", "total_hits")
 
 
 def result_pages(requests: DataFrame, best: DataFrame, collections: Collections) -> DataFrame:
     """Best hits with a name and rating to show. A request without hits gets one row of rank 0."""
-    asked = requests.where(F.col("kind").isin(*SCORED_KINDS)).select("request_id", "kind")
-    searched = request_clauses(requests).select("request_id", "index_name").distinct()
-    best = materialize(best.join(searched, "request_id"))
+    asked = scored_requests(requests).drop("must")
+    pages = materialize(asked.join(best, "request_id", "left").fillna(0, ["hit_rank", "total_hits"]))
     captions = union_all(
         documents.where("coalesce(_segment, 0) = 0").selectExpr(
             f"'{index_name}' AS index_name",
@@ -242,28 +111,20 @@ def result_pages(requests: DataFrame, best: DataFrame, collections: Collections)
         )
         for index_name, documents in collections.items()
     )
-    shown = captions.join(best, ["index_name", "id"])
-    return (
-        asked.join(shown, "request_id", "left")
-        .fillna(0, ["hit_rank", "total_hits"])
-        .select(*asked.columns, "hit_rank", "id", "score", "total_hits", "display_name", "imdb_rating")
-    )
+    shown = union_all([captions.join(pages, ["index_name", "id"]), pages.where("id IS NULL")])
+    return shown.select("request_id", "kind", *best.columns[1:], "display_name", "imdb_rating")
 
 
 def hits_like(examples: DataFrame, index: TermIndex, term_count: int) -> DataFrame:
     """For each ``(request_id, id)``, the other documents that hold its most telling terms."""
-    own = materialize(index.postings.join(examples, "id"))
-    telling = top_per_group(
-        own.join(index.term_stats(), TERM).withColumn("salience", F.expr("tf * idf")),
-        ["request_id"],
-        [bm25.best_first("salience"), "term"],
-        term_count,
-        "rank",
-    )
-    terms = telling.selectExpr("request_id", "id AS example", *TERM, "1D AS weight")
+    own = index.postings.join(examples, "id").join(index.term_stats(), TERM)
+    salient = own.withColumn("salience", F.expr("tf * idf"))
+    order = [bm25.best_first("salience"), "term"]
+    telling = top_per_group(salient, ["request_id"], order, term_count, "rank")
+    terms = materialize(telling.selectExpr("request_id", "id AS example", *TERM, "idf", "avgdl"))
     return (
-        contributions(terms, index)
+        index.postings.join(terms, TERM)
         .where("id != example")
         .groupBy("request_id", "id")
-        .agg(F.sum("contribution").alias("score"))
+        .agg(F.sum(F.col("idf") * bm25.saturation()).alias("score"))
     )

@@ -2,76 +2,77 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.frames import union_all
 from filmloom.scratch import materialize
 
 # The copies of one set are paired in blocks of about this many.
-_COPY_BLOCK = 500
+COPY_BLOCK = 500
 
 
 def _suffixed(rows: DataFrame, side: str, *keep: str) -> DataFrame:
     return rows.toDF(*(name if name in keep else f"{name}_{side}" for name in rows.columns))
 
 
-def _rare_members(members: DataFrame, share: Fraction, min_shared: int) -> DataFrame:
+def _rare_members(shared: DataFrame, sizes: DataFrame, share: Fraction, least: int) -> DataFrame:
     """The members that could be the rarest item their set has in common with a partner.
 
-    Each comes with its set's ``size``, a 64-bit ``signature`` of the set, and ``remaining``: how
-    many of the set's items are no rarer than this one. The windows see one row per set and
-    frequency, not one per item, so a huge set is never sorted.
+    Each comes with ``remaining``, the number of its set's items that are no rarer than it, and with
+    the set's ``size``, its number of ``shareable`` items and a 64-bit ``signature`` of those. The
+    windows see one row per set and frequency, not one per item, so a huge set is never sorted.
     """
-    repeated = materialize(members.groupBy("item").count().where("count > 1"))
-    counted = materialize(members.join(repeated, "item", "left"))
-    whole_set = Window.partitionBy("set")
     tiers = (
-        counted.groupBy("set", "count")
-        .agg(F.count("*").alias("items"), F.expr("bit_or(shiftleft(1L, hash(item))) AS bits"))
-        .select(
+        shared.groupBy("set", "count")
+        .agg(F.expr("count(*) AS items"), F.expr("bit_or(shiftleft(1L, hash(item))) AS bits"))
+        .selectExpr(
             "set",
             "count",
-            F.sum("items").over(whole_set.orderBy(F.desc_nulls_last("count"))).alias("remaining"),
-            F.sum("items").over(whole_set).alias("size"),
-            F.bit_or("bits").over(whole_set).alias("signature"),
+            "sum(items) OVER (PARTITION BY set ORDER BY count DESC) AS remaining",
+            "sum(items) OVER (PARTITION BY set) AS shareable",
+            "bit_or(bits) OVER (PARTITION BY set) AS signature",
         )
-        .where(f"count IS NOT NULL AND remaining >= {min_shared}")
+        .join(sizes, "set")
+        .where(f"remaining >= {least}")
         .where(f"remaining * {share.denominator} >= size * {share.numerator}")
     )
-    return materialize(counted.join(materialize(tiers), ["set", "count"]).drop("count"))
+    return materialize(shared.join(tiers, ["set", "count"]).drop("count"))
 
 
-def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
+def similar_sets(
+    members: DataFrame, sizes: DataFrame, threshold: float, min_shared: int = 1
+) -> DataFrame:
     """``(set_a, set_b, shared, jaccard)`` for every pair of sets that reaches both minimums.
 
-    ``members`` holds distinct ``(set, item)`` rows and is read several times. Sets are joined only
-    on their rarest items, where a qualifying pair must meet (prefix filtering; Xiao and others,
-    2008), so an item that most sets hold pairs nothing. Signatures that differ in too many bits
-    rule out most remaining candidates (Sandes and others, 2017). The rest are counted exactly.
+    ``members`` holds distinct ``(set, item)`` rows and ``sizes`` each set's ``size``. Sets are
+    joined only on their rarest items, where a qualifying pair must meet (prefix filtering; Xiao and
+    others, 2008), so an item that most sets hold pairs nothing. Signatures that differ in too many
+    bits rule out most remaining candidates (Sandes and others, 2017). The rest are counted exactly.
     """
     share = Fraction(str(threshold))
-    top, both = share.numerator, share.numerator + share.denominator
-    rare = _rare_members(members, share, min_shared)
 
-    def enough(shared: str, sizes: str = "size_a + size_b") -> str:
-        return f"({shared}) * {both} >= ({sizes}) * {top}"
+    def enough(overlap: str, both_sizes: str = "size_a + size_b") -> str:
+        scale = share.numerator + share.denominator
+        return f"({overlap}) * {scale} >= ({both_sizes}) * {share.numerator}"
 
-    candidates = (
+    repeated = materialize(members.groupBy("item").count().where("count > 1"))
+    shared = materialize(members.join(repeated, "item"))
+    rare = _rare_members(shared, sizes, share, min_shared)
+    candidates = materialize(
         _suffixed(rare.where(enough("remaining", "2 * size")), "a", "item")
         .join(_suffixed(rare, "b", "item"), "item")
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(enough("least(remaining_a, remaining_b)"))
-        .where(enough("(size_a + size_b - bit_count(signature_a ^ signature_b)) div 2"))
+        .where(enough("(shareable_a + shareable_b - bit_count(signature_a ^ signature_b)) div 2"))
         .selectExpr("set_a", "set_b", "size_a + size_b AS sizes")
         .distinct()
     )
     return (
-        materialize(candidates)
-        .join(_suffixed(members, "a", "item"), "set_a")
-        .join(_suffixed(members, "b", "item"), ["set_b", "item"])
+        candidates.join(shared.selectExpr("set AS set_a", "item"), "set_a")
+        .join(shared.selectExpr("set AS set_b", "item"), ["set_b", "item"])
         .groupBy("set_a", "set_b", "sizes")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.expr("count(*) AS shared"))
         .where(f"shared >= {min_shared} AND {enough('shared', 'sizes')}")
         .selectExpr(
             "least(set_a, set_b) AS set_a",
@@ -82,29 +83,30 @@ def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> D
     )
 
 
-def similar_rows(rows: DataFrame, threshold: float) -> DataFrame:
+def similar_rows(rows: DataFrame, threshold: float, copy_block: int = COPY_BLOCK) -> DataFrame:
     """``(id_a, id_b, jaccard)`` for all rows ``(id, items)`` whose lists overlap that strongly.
 
     Equal sets are compared once, however many rows have them. Pairs of sets become pairs of rows
     only at the end, block by block, so that many tasks share a large group of copies.
     """
     sets = materialize(
-        rows.withColumn("items", F.sort_array(F.array_distinct("items"))).withColumn(
-            "digest", F.expr("struct(xxhash64(items) AS high, xxhash64(1, items) AS low)")
+        rows.selectExpr("id", "sort_array(array_distinct(items)) AS items").selectExpr(
+            "*", "struct(xxhash64(items) AS high, xxhash64(1, items) AS low) AS digest"
         )
     )
     groups = materialize(
-        sets.groupBy("digest").agg(
-            F.min("id").alias("set"), F.ceil(F.count("*") / _COPY_BLOCK).cast("int").alias("blocks")
+        sets.groupBy("digest", F.expr("bigint(size(items)) AS size")).agg(
+            F.expr("min(id) AS set"), F.expr(f"int(ceil(count(*) / {copy_block})) AS blocks")
         )
     )
     distinct_sets = sets.withColumnRenamed("id", "set").join(groups, "set", "left_semi")
-    members = materialize(distinct_sets.select("set", F.explode("items").alias("item")))
+    members = distinct_sets.selectExpr("set", "explode(items) AS item")
     copies = sets.join(groups, "digest").selectExpr("set", "pmod(hash(id), blocks) AS block", "id")
     blocks = groups.selectExpr("set", "explode(sequence(0, blocks - 1)) AS block")
 
-    with_itself = groups.selectExpr("set AS set_a", "set AS set_b", "1D AS jaccard")
-    pairs = union_all([similar_sets(members, threshold), with_itself])
+    copied = copies.where("id != set").selectExpr("set AS set_a", "set AS set_b", "1D AS jaccard")
+    similar = similar_sets(members, groups.select("set", "size"), threshold)
+    pairs = union_all([similar, copied.distinct()])
     for side in "ab":
         pairs = pairs.join(_suffixed(blocks, side), f"set_{side}")
     pairs = pairs.repartition("set_a", "block_a")

@@ -4,3 +4,35 @@ Every job takes a session and the folder that holds the input tables, and return
 A job that stores something also takes a ``target`` folder; without one it writes to a fresh
 folder under ``spark.checkpoint.dir``. The ``sql`` folder states the same results as plain SQL.
 """
+
+from collections.abc import Callable
+from functools import wraps
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+from filmloom.session import apply_defaults
+
+Job = Callable[..., DataFrame]
+
+_declared: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """Declare a job: it runs with the library's default settings, and the command line lists it."""
+
+    @wraps(function)
+    def run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
+        apply_defaults(spark)
+        return function(spark, data_dir, *args, **options)
+
+    _declared[function.__name__] = run
+    return run
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job of this package, by name."""
+    for module in iter_modules(__path__):
+        import_module(f"{__name__}.{module.name}")
+    return dict(_declared)

@@ -2,101 +2,65 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from filmloom.catalogue import Catalogue, dated
-from filmloom.frames import repeat_rows, run_together, union_all
-from filmloom.functions.values import canonical_uuid, usable_rating
-from filmloom.operators.documents import build_collections, listed_credits, listed_genres
-from filmloom.schemas import LINK_TABLES, LISTED_ROLES, PLACEHOLDER, TEXT_FIELDS
-from filmloom.scratch import materialize, scratch_folder, write_table
+from filmloom.catalogue import dated
+from filmloom.frames import literal_rows, run_together, union_all
+from filmloom.functions.values import usable_rating
+from filmloom.operators.documents import film_links
+from filmloom.operators.indexing import FIELD
+from filmloom.operators.links import (
+    faulty_links,
+    split_by_key_form,
+    uncanonical_keys,
+    with_link_ends,
+)
+from filmloom.operators.units import catalogue_strings
+from filmloom.plans import job
+from filmloom.schemas import LINK_TABLES, MOVIE_LISTS, PLACEHOLDER, TEXT_FIELDS
+from filmloom.scratch import scratch_folder, write_table
 from filmloom.sources.tables import read_catalogue, table_path
 
 
-def _with_link_ends(catalogue: Catalogue, table: str, links: DataFrame) -> DataFrame:
-    """Add ``film_dated`` and ``target_dated``; each is null if that end of the link is unknown."""
-    target = LINK_TABLES[table]
-    for source, flag in (("film_work", "film_dated"), (target, "target_dated")):
-        ends = catalogue[source].selectExpr(f"id AS {source}_id", f"modified IS NOT NULL AS {flag}")
-        links = links.join(ends, f"{source}_id", "left")
-    return links
-
-
-def _strings(documents: DataFrame, field: str) -> str:
-    """SQL for all strings of a text field as one flat list."""
-    kind = documents.select(field).schema[0].dataType
-    if not isinstance(kind, ArrayType):
-        return f"array({field})"
-    return f"flatten({field})" if isinstance(kind.elementType, ArrayType) else field
-
-
+@job
 def audit_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text field: its values, and how many contain or are the placeholder N/A."""
-
-    def tally(index_name: str, documents: DataFrame) -> DataFrame:
-        def figures(field: str) -> str:
-            def matching(test: str) -> str:
-                return f"size(filter({_strings(documents, field)}, value -> {test}))"
-
-            containing = matching(f"contains(value, '{PLACEHOLDER}')")
-            return f"""struct(
-                '{field}' AS field,
-                coalesce(sum({matching("value IS NOT NULL")}), 0) AS checked,
-                coalesce(sum({containing}), 0) AS containing,
-                coalesce(sum({matching(f"value = {PLACEHOLDER!r}")}), 0) AS exactly,
-                count_if({containing} > 0) AS documents)"""
-
-        fields = ", ".join(map(figures, TEXT_FIELDS[index_name]))
-        totals = documents.selectExpr(f"array({fields}) AS fields")
-        return totals.selectExpr(f"'{index_name}' AS index_name", "inline(fields)")
-
-    collections = build_collections(read_catalogue(spark, data_dir))
-    return union_all(tally(index_name, documents) for index_name, documents in collections.items())
+    declared = [(name, field) for name, fields in TEXT_FIELDS.items() for field in fields]
+    strings = catalogue_strings(read_catalogue(spark, data_dir))
+    contains = f"contains(text, '{PLACEHOLDER}')"
+    return (
+        union_all([strings, literal_rows(spark, FIELD, declared)])
+        .groupBy(FIELD)
+        .agg(
+            F.expr("count(text) AS checked"),
+            F.expr(f"count_if({contains}) AS containing"),
+            F.expr(f"count_if(text = '{PLACEHOLDER}') AS exactly"),
+            F.expr(f"count(DISTINCT if({contains}, id, NULL)) AS documents"),
+        )
+    )
 
 
+@job
 def audit_links(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Account for every link row, and quarantine those that reach no movie, with the reason."""
     catalogue = read_catalogue(spark, data_dir)
-
-    def set_aside(table: str) -> DataFrame:
-        links = catalogue[table]
-        listed = f"role IN {LISTED_ROLES}" if "role" in links.columns else "true"
-        status = F.expr(
-            f"""CASE
-                WHEN film_work_id IS NULL OR {LINK_TABLES[table]}_id IS NULL THEN 'null_key'
-                WHEN film_dated IS NULL THEN 'unknown_film'
-                WHEN target_dated IS NULL THEN 'unknown_target'
-                WHEN NOT film_dated THEN 'undated_film'
-                WHEN {listed} THEN 'repeated'
-                ELSE 'other_role'
-            END"""
-        )
-        return (
-            _with_link_ends(catalogue, table, links.groupBy(links.columns).count())
-            .select(F.lit(table).alias("table_name"), *links.columns, status.alias("status"), "count")
-            .withColumn("count", F.expr("if(status = 'repeated', count - 1, count)"))
-            .where("count > 0")
-        )
-
-    quarantine = write_table(
-        repeat_rows(union_all(map(set_aside, LINK_TABLES)), "count"),
-        target or scratch_folder(spark, "quarantine"),
-    )
-    faulty = quarantine.groupBy("table_name", "status").count()
+    quarantine = write_table(faulty_links(catalogue), target or scratch_folder(spark, "quarantine"))
+    # Every row starts as ok, and each quarantined one moves from there to its own status.
+    moves = quarantine.selectExpr("table_name", "stack(2, status, 1, 'ok', -1) AS (status, rows)")
     totals = [
-        catalogue[table].selectExpr(f"'{table}' AS table_name", "'ok' AS status", "count(*) AS count")
+        catalogue[table].selectExpr(f"'{table}' AS table_name", "'ok' AS status", "1 AS rows")
         for table in LINK_TABLES
     ]
     return (
-        union_all([faulty, *totals, faulty.selectExpr("table_name", "'ok' AS status", "-count AS count")])
+        union_all([moves, *totals])
         .groupBy("table_name", "status")
-        .agg(F.sum("count").alias("link_rows"))
+        .agg(F.expr("sum(rows) AS link_rows"))
         .where("link_rows > 0")
     )
 
 
+@job
 def audit_collection_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acting and writing credits that only one of the movies and person collections states.
 
@@ -105,7 +69,7 @@ def audit_collection_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = read_catalogue(spark, data_dir)
     credits = catalogue.person_film_work.where("role IN ('actor', 'writer')").dropna()
     return (
-        _with_link_ends(catalogue, "person_film_work", credits)
+        with_link_ends(catalogue, "person_film_work", credits)
         .where("target_dated != coalesce(film_dated, false)")
         .selectExpr(
             "film_work_id AS film_id",
@@ -122,66 +86,40 @@ def audit_collection_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that lack a director, cast, writer, genre, title, description or usable rating."""
-    catalogue = read_catalogue(spark, data_dir)
-    lists = {"no_director": "director", "no_actors": "actor", "no_writers": "writer", "no_genre": "genre"}
-    entries = union_all(
-        [listed_credits(catalogue), listed_genres(catalogue).withColumn("role", F.lit("genre"))]
+    catalogue, lists = read_catalogue(spark, data_dir), ["director", "actors", "writers", "genre"]
+    gaps = (
+        film_links(catalogue, lists)
+        .groupBy(F.expr("film_work_id AS id"))
+        .agg(*(F.expr(f"bool_and(kind != '{MOVIE_LISTS[name]}') AS no_{name}") for name in lists))
     )
-    gaps = entries.groupBy(F.col("film_work_id").alias("id")).agg(
-        *(F.expr(f"bool_and(role != '{role}') AS {flag}") for flag, role in lists.items())
-    )
-
-    def blank(text: str) -> Column:
-        return F.coalesce(F.trim(text), F.lit("")).isin("", PLACEHOLDER).alias(f"no_{text}")
-
+    blanks = [
+        F.expr(f"coalesce(trim({text}), '') IN ('', '{PLACEHOLDER}') AS no_{text}")
+        for text in ("title", "description")
+    ]
     flags = (
         dated(catalogue.film_work)
         .join(gaps, "id", "left")
-        .select(
-            "id",
-            *lists,
-            blank("title"),
-            blank("description"),
-            usable_rating("rating").isNull().alias("no_rating"),
-        )
+        .select(*gaps.columns, *blanks, F.isnull(usable_rating("rating")).alias("no_rating"))
         .fillna(True)
     )
     return flags.where(" OR ".join(flags.columns[1:]))
 
 
+@job
 def cast_uuid_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the link tables with canonical UUID keys, and report each key that was not one.
 
     Rows with a malformed key are set aside, unchanged, in ``malformed_links``.
     """
-    catalogue = read_catalogue(spark, data_dir)
-    target = target or scratch_folder(spark, "links")
-    outputs, malformed, odd_keys = {}, [], []
-    for table, other in LINK_TABLES.items():
-        links = catalogue[table].withColumn("table_name", F.lit(table))
-        keys = {f"{source}_id": canonical_uuid(f"{source}_id") for source in ("film_work", other)}
-        broken = F.greatest(*(F.isnotnull(key) & uuid.isNull() for key, uuid in keys.items()))
-        outputs[table] = links.where(~broken).withColumns(keys).drop("table_name")
-        malformed.append(links.where(broken))
-        odd_keys.append(links.unpivot("table_name", list(keys), "column_name", "raw_key"))
-    outputs["malformed_links"] = union_all(malformed)
-    run_together(
-        spark,
-        [partial(rows.write.parquet, table_path(target, name)) for name, rows in outputs.items()],
-    )
-
-    report = materialize(
-        union_all(odd_keys)
-        .withColumn("canonical", canonical_uuid("raw_key"))
-        .where("NOT raw_key <=> canonical")
-        .groupBy("table_name", "column_name", "raw_key", "canonical")
-        .agg(F.count("*").alias("link_rows"))
-    )
-    ids = union_all(
-        catalogue[table].selectExpr(f"'{table}_id' AS column_name", "id AS canonical")
-        for table in ("film_work", *LINK_TABLES.values())
-    )
-    known = ids.join(report, ids.columns, "left_semi").withColumn("resolves", F.lit(True))
-    return report.join(known, ids.columns, "left").select(*report.columns, "resolves").fillna(False)
+    catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "links")
+    outputs, set_aside = {}, []
+    for table in LINK_TABLES:
+        outputs[table], malformed = split_by_key_form(catalogue, table)
+        set_aside.append(malformed.withColumn("table_name", F.lit(table)))
+    outputs["malformed_links"] = union_all(set_aside)
+    writes = [partial(write_table, rows, table_path(target, name)) for name, rows in outputs.items()]
+    report, *_ = run_together(spark, [partial(uncanonical_keys, catalogue), *writes])
+    return report

@@ -3,71 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import dated
 from filmloom.functions.values import usable_rating
-from filmloom.operators.documents import rebuild
-from filmloom.operators.facets import (
-    FACET_SIZE,
-    genre_counts,
-    largest_buckets,
-    movie_genres,
-    name_counts,
-)
+from filmloom.operators.credits import careers
+from filmloom.operators.documents import film_lists
+from filmloom.operators.entries import movie_genres
+from filmloom.operators.facets import FACET_SIZE, largest_buckets, name_counts
 from filmloom.operators.ordering import top_per_group
+from filmloom.plans import job
+from filmloom.schemas import NAME_LISTS
 from filmloom.scratch import materialize
 from filmloom.sources.tables import read_catalogue
 
 
+@job
 def facet_terms(spark: SparkSession, data_dir: str, size: int = FACET_SIZE) -> DataFrame:
     """The number of movies per genre name, most frequent first."""
-    counts = genre_counts(movie_genres(read_catalogue(spark, data_dir)))
-    return largest_buckets(counts, "genre_name", size=size)
+    counts = name_counts(read_catalogue(spark, data_dir), ["genre"])
+    return largest_buckets(counts, [], size).withColumnRenamed("name", "genre_name")
 
 
+@job
 def facet_people(spark: SparkSession, data_dir: str, size: int = FACET_SIZE) -> DataFrame:
     """The director, actor and writer names that the most movies have."""
-    return largest_buckets(name_counts(read_catalogue(spark, data_dir)), "name", ["field"], size)
+    counts = name_counts(read_catalogue(spark, data_dir), NAME_LISTS)
+    return largest_buckets(counts, ["field"], size)
 
 
+@job
 def genre_top_rated(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Each genre's best-rated movies. Directors are looked up for the winners only."""
     catalogue = read_catalogue(spark, data_dir)
-    rated = catalogue.film_work.where(usable_rating("rating").isNotNull())
-    entrants = movie_genres(catalogue).join(rated.select("id", "title", "rating"), "id")
-    order = [F.desc("rating"), F.asc_nulls_last("title"), "id"]
-    best = materialize(top_per_group(entrants, ["genre_id"], order, size, "movie_rank").drop("title"))
-    return best.join(rebuild(catalogue, "movies", best), "id").select(
-        "genre_id", "genre_name", "movie_rank", "id", "title", "imdb_rating", "director"
+    films = catalogue.film_work.select("id", "title", usable_rating("rating").alias("imdb_rating"))
+    entrants = movie_genres(catalogue).join(films.where("imdb_rating IS NOT NULL"), "id")
+    order = [F.desc("imdb_rating"), F.asc_nulls_last("title"), "id"]
+    best = materialize(top_per_group(entrants, ["genre_id"], order, size, "movie_rank"))
+    directors = film_lists(catalogue.narrowed("movies", best), ["director"])
+    movie = ["id", "title", "imdb_rating", "coalesce(director, array()) AS director"]
+    return best.join(directors, "id", "left").selectExpr(
+        "genre_id", "genre_name", "movie_rank", *movie
     )
 
 
+@job
 def person_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     """One career summary per person: their movies by role, mean rating and best movie."""
-    catalogue = read_catalogue(spark, data_dir)
-    roles = ("actor", "writer", "director")
-    counts = ["movies", *(f"as_{role}" for role in roles)]
-    movies = dated(catalogue.film_work).select(
-        F.col("id").alias("film_work_id"), "title", usable_rating("rating").alias("rating")
-    )
-    careers = (
-        catalogue.person_film_work.groupBy("person_id", "film_work_id")
-        .agg(*(F.expr(f"bool_or(role = '{role}') AS {role}") for role in roles))
-        .join(movies.drop("title"), "film_work_id")
-        .groupBy(F.col("person_id").alias("id"))
-        .agg(
-            F.count("*").alias("movies"),
-            *(F.count_if(role).alias(f"as_{role}") for role in roles),
-            F.avg("rating").alias("avg_rating"),
-            F.expr(
-                "(min(struct(-rating, film_work_id)) FILTER (WHERE rating IS NOT NULL)).film_work_id"
-            ).alias("best_id"),
-        )
-    )
-    titles = movies.selectExpr("film_work_id AS best_id", "title AS best_title")
-    return (
-        dated(catalogue.person)
-        .join(careers, "id", "left")
-        .join(titles, "best_id", "left")
-        .fillna(0, counts)
-        .select("id", "full_name", *counts, "avg_rating", "best_id", "best_title")
-    )
+    return careers(read_catalogue(spark, data_dir))

@@ -1,5 +1,6 @@
 """Jobs on the change logs, which record the deletes, link edits and late rows polling misses."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,110 +8,136 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import having_key
 from filmloom.frames import run_together, union_all
+from filmloom.functions.values import MINUTE
 from filmloom.operators import changelog
 from filmloom.operators.differences import document_differences
-from filmloom.operators.documents import build_collections, overview, rebuild
-from filmloom.operators.history import film_versions, missed_upserts
-from filmloom.plans.sync import sync_cycle
+from filmloom.operators.documents import overview
+from filmloom.operators.drift import expected_drift, measured_drift
+from filmloom.operators.history import film_versions, missed_upserts, polled_upserts
+from filmloom.plans import job
 from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES
 from filmloom.scratch import materialize, scratch_folder, write_table
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sources.tables import read_catalogue, read_change_set, read_table, table_path
-from filmloom.sync import backfilled_store
 
-# What it means for a stored collection that a full rebuild calls for an action.
-_DRIFT = {"create": "missing", "delete": "orphaned", "update": "stale"}
 
-
-def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str | None) -> DataFrame:
-    """Write the tables into one folder, and return their stored rows with a ``table_name``."""
+def _write_merged(
+    spark: SparkSession, data_dir: str, target: str | None, changes: DataFrame, tables: Sequence[str]
+) -> DataFrame:
+    """Write the tables after their net changes; return the stored rows with a ``table_name``."""
     target = target or scratch_folder(spark, "merged")
-    writes = [partial(write_table, rows, table_path(target, name)) for name, rows in tables.items()]
-    return union_all(
-        rows.withColumn("table_name", F.lit(name))
-        for name, rows in zip(tables, run_together(spark, writes))
-    )
+    change_set = changelog.ChangeSet(changelog.by_table(changes, tables))
+    merged = change_set.applied_to(read_catalogue(spark, data_dir))
+
+    def write(table: str) -> DataFrame:
+        stored = write_table(merged[table], table_path(target, table))
+        return stored.withColumn("table_name", F.lit(table))
+
+    return union_all(run_together(spark, [partial(write, table) for table in tables]))
 
 
-def merge_entity_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+@job
+def merge_entity_changes(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the film, person and genre tables as the log leaves them, and return their rows."""
-    changes = materialize(changelog.net_entity_changes(read_table(spark, data_dir, "entity_changes")))
-    merged = {
-        table: changelog.merge_entities(read_table(spark, data_dir, table), table, changes)
-        for table in ENTITY_TABLES
-    }
-    row = ["table_name", "id"]
+    log, row = read_table(spark, data_dir, "entity_changes"), ["table_name", "id"]
+    changes = materialize(changelog.net_entity_changes(log))
+    values = ["title", "description", "rating", "full_name", "name", "modified"]
     return (
-        _write_tables(spark, merged, target)
+        _write_merged(spark, data_dir, target, changes, ENTITY_TABLES)
         .join(changes.select(*row, "change_id"), row, "left")
-        .select(*row, "title", "description", "rating", "full_name", "name", "modified", "change_id")
+        .select(*row, *values, "change_id")
     )
 
 
+@job
 def merge_link_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the two link tables as the log leaves them, and count the copies of each link."""
     changes = materialize(changelog.net_link_changes(read_table(spark, data_dir, "link_changes")))
-    merged = {
-        table: changelog.merge_links(read_table(spark, data_dir, table), table, changes)
-        for table in LINK_TABLES
-    }
     return (
-        _write_tables(spark, merged, target)
+        _write_merged(spark, data_dir, target, changes, list(LINK_TABLES))
         .groupBy("table_name", "film_work_id", "person_id", "genre_id", "role")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.expr("count(*) AS copies"))
     )
 
 
+@job
 def sync_all_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring the collections fully up to date from the logs, and return the actions taken.
 
-    Only documents that a change reaches are rebuilt, and only those that differ are written.
+    Only documents that a change reaches are rebuilt, and only those that differ are written. An
+    empty ``target`` is backfilled first; one that is kept by polling is cured of its drift.
     """
     before = read_catalogue(spark, data_dir)
-    store = backfilled_store(before, target or scratch_folder(spark, "sync"))
-    changes = read_change_set(spark, data_dir)
-    after = changes.applied_to(before)
+    store = DocumentStore(spark, target or scratch_folder(spark, "sync"))
+    steps = [partial(store.filled, before), partial(read_change_set, spark, data_dir)]
+    _, changes = run_together(spark, steps)
+    ids = changelog.reached_documents(before, changes.tables)
 
     def update(index_name: str) -> tuple[DataFrame, DataFrame]:
-        ids = changes.reached(before, index_name)
-        old, new = having_key(store.read(index_name), "id", ids), rebuild(after, index_name, ids)
-        new = materialize(new)
+        old = having_key(store.read(index_name), "id", ids[index_name])
+        new = materialize(changes.rebuild(before, index_name, ids[index_name]))
         actions = materialize(document_differences(old, new, index_name).select("id", "action"))
-        store.upsert(index_name, having_key(new, "id", actions), actions.where("action = 'delete'"))
-        return new, actions.withColumn("index_name", F.lit(index_name))
+        deletes = actions.where("action = 'delete'")
+        written = store.upsert(index_name, having_key(new, "id", actions), replacing=deletes)
+        return written, actions.withColumn("index_name", F.lit(index_name))
 
-    rebuilt, actions = zip(*run_together(spark, [partial(update, name) for name in COLLECTIONS]))
-    documents = overview(dict(zip(COLLECTIONS, rebuilt)))
+    written, actions = zip(*run_together(spark, [partial(update, name) for name in COLLECTIONS]))
+    documents = overview(dict(zip(COLLECTIONS, written)))
     return documents.join(union_all(actions), ["index_name", "id"], "right")
 
 
+@job
 def sync_drift_audit(spark: SparkSession, data_dir: str, polled: str | None = None) -> DataFrame:
-    """The documents that polling has left missing, orphaned or stale, against a full rebuild.
+    """The documents that polling leaves missing, orphaned or stale after the logged edits.
 
-    ``polled`` is the folder of the collections to audit; without it `sync_cycle` makes them.
+    ``polled`` is the folder of the collections to audit. Without it, the answer is worked out for
+    the collections that `sync_cycle` leaves.
     """
+    before, changes = read_catalogue(spark, data_dir), read_change_set(spark, data_dir)
     if polled is None:
-        polled = scratch_folder(spark, "polled")
-        sync_cycle(spark, data_dir, polled)
-    stored = DocumentStore(spark, polled)
-    current = read_change_set(spark, data_dir).applied_to(read_catalogue(spark, data_dir))
-    return union_all(
-        document_differences(stored.read(index_name), documents, index_name).selectExpr(
-            f"'{index_name}' AS index_name",
-            "id",
-            "action AS problem",
-            "if(action = 'update', array_join(fields, ','), NULL) AS differing_fields",
-        )
-        for index_name, documents in build_collections(current).items()
-    ).replace(_DRIFT, subset="problem")
+        return expected_drift(before, changes)
+    return measured_drift(DocumentStore(spark, polled).read_all(), changes.applied_to(before))
+
+
+def _hourly_polled(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = read_table(spark, data_dir, "entity_changes")
+    return polled_upserts(read_catalogue(spark, data_dir), log)
 
 
+@job
 def sync_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that hourly polling cannot see, because the cursor has passed their ``modified``."""
-    log = read_table(spark, data_dir, "entity_changes")
-    return missed_upserts(read_catalogue(spark, data_dir), log)
+    return missed_upserts(_hourly_polled(spark, data_dir))
+
+
+@job
+def sync_rewind_gains(
+    spark: SparkSession, data_dir: str, minutes: Sequence[int] = (0, 1, 60, 1_440, 10_080, 43_200)
+) -> DataFrame:
+    """How many edits hourly polling would see if it rewound its cursors by so many minutes.
+
+    Loading a document again is harmless, so a rewind is the cheap cure for backdated rows. This
+    shows how far it pays to go; ``undated`` edits are beyond any rewind.
+    """
+    behind = "unix_micros(cursor_at) - unix_micros(modified)"
+    seen = f"modified IS NOT NULL AND ({behind} < rewind_minutes * {MINUTE}L) IS NOT FALSE"
+    return (
+        _hourly_polled(spark, data_dir)
+        .select("change_id", "table_name", "modified", "cursor_at")
+        .distinct()
+        .withColumn("rewind_minutes", F.explode(F.lit(list(minutes))))
+        .groupBy("table_name", "rewind_minutes")
+        .agg(
+            F.expr("count(*) AS edits"),
+            F.expr(f"count_if({seen}) AS seen"),
+            F.expr("count_if(modified IS NULL) AS undated"),
+        )
+    )
 
 
+@job
 def film_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each film's title, description and rating as dated versions, and return them."""
     films, log = (read_table(spark, data_dir, name) for name in ("film_work", "entity_changes"))

@@ -1,141 +1,126 @@
 """Jobs that analyse the text of the collections and maintain the term index."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import dated
+from filmloom.frames import run_together, union_all
 from filmloom.functions import bm25
-from filmloom.functions.analysis import raw_tokens, token_counts
-from filmloom.operators.documents import build_collections, build_movies, rebuild
-from filmloom.operators.facets import movie_genres
-from filmloom.operators.indexing import FIELD, UNIT, TermIndex, postings, text_units, unit_tokens
+from filmloom.functions.analysis import Tokenizer, raw_tokens
+from filmloom.operators.documents import film_lists
+from filmloom.operators.indexing import FIELD, TermIndex, catalogue_postings, postings
 from filmloom.operators.ordering import top_per_group
-from filmloom.schemas import TEXT_FIELDS
-from filmloom.scratch import materialize, scratch_folder
-from filmloom.sinks.index_store import IndexStore
-from filmloom.sources.tables import read_analyzer, read_catalogue, read_change_set
+from filmloom.operators.units import UNIT, catalogue_strings
+from filmloom.operators.vocabulary import significant_terms
+from filmloom.plans import job
+from filmloom.scratch import scratch_folder
+from filmloom.sinks.search_store import SearchStore
+from filmloom.sources.tables import read_analyzer, read_catalogue, read_change_set, read_table
 
 
-def _units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_units(build_collections(read_catalogue(spark, data_dir)))
+def _token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = catalogue_postings(read_catalogue(spark, data_dir), Tokenizer())
+    return rows.selectExpr(*UNIT, "term AS token", "tf AS occurrences", "dl AS unit_tokens")
 
 
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return postings(_units(spark, data_dir), read_analyzer(spark, data_dir))
+def _statistics(spark: SparkSession, data_dir: str) -> TermIndex:
+    catalogue, analyzer = read_catalogue(spark, data_dir), read_analyzer(spark, data_dir)
+    return TermIndex.of_statistics(catalogue_postings(catalogue, analyzer))
 
 
+@job
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-cased tokens of every text field of the three collections, counted per unit."""
-    return unit_tokens(_units(spark, data_dir))
+    return _token_table(spark, data_dir).drop("unit_tokens")
 
 
+@job
 def corpus_stop_filter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the token table without stop words, and report what each field loses."""
-    analyzer = read_analyzer(spark, data_dir)
-    marked = materialize(
-        _units(spark, data_dir).select(
-            *UNIT,
-            F.transform(
-                token_counts("text"),
-                lambda counted: F.struct(
-                    counted["term"].alias("token"),
-                    counted["tf"].alias("occurrences"),
-                    analyzer.stop_list(counted["term"]).alias("stop_list"),
-                ),
-            ).alias("tokens"),
-        )
+    """Write the token table without stop words, and report what each field loses.
+
+    That table is ``kept=true`` under ``target``; the stop words go to ``kept=false`` beside it.
+    """
+    target = target or scratch_folder(spark, "tokens")
+    stop_words = read_table(spark, data_dir, "stop_words").where("lang IN ('en', 'ru')")
+    marked = _token_table(spark, data_dir).join(stop_words.toDF("token", "lang"), "token", "left")
+    marked = marked.withColumn("kept", F.isnull("lang"))
+    marked.write.partitionBy("kept").parquet(target)
+
+    stored = spark.read.schema(marked.schema).parquet(target)
+    emptied = (
+        stored.where("NOT kept")
+        .groupBy(*UNIT, "unit_tokens")
+        .agg(F.expr("sum(occurrences) = unit_tokens AS emptied"))
     )
-    kept = marked.select(*UNIT, F.inline("tokens")).where("stop_list IS NULL").drop("stop_list")
-    kept.write.parquet(target or scratch_folder(spark, "tokens"))
     return (
-        marked.withColumn("emptied", F.forall("tokens.stop_list", F.isnotnull))
-        .selectExpr(*FIELD, "emptied", "posexplode(tokens) AS (at, token)")
-        .selectExpr(*FIELD, "emptied AND at = 0 AS emptied", "token.occurrences", "token.stop_list")
+        union_all([stored, emptied])
         .groupBy(FIELD)
         .agg(
-            F.sum("occurrences").alias("tokens"),
-            F.expr("sum(if(stop_list = 'en', occurrences, 0)) AS dropped_en"),
-            F.expr("sum(if(stop_list = 'ru', occurrences, 0)) AS dropped_ru"),
-            F.expr("sum(if(stop_list IS NULL, occurrences, 0)) AS kept"),
-            F.count_if("emptied").alias("emptied_units"),
+            F.expr("sum(occurrences) AS tokens"),
+            F.expr("sum(if(lang = 'en', occurrences, 0)) AS dropped_en"),
+            F.expr("sum(if(lang = 'ru', occurrences, 0)) AS dropped_ru"),
+            F.expr("sum(if(kept, occurrences, 0)) AS kept"),
+            F.expr("count_if(emptied) AS emptied_units"),
         )
     )
 
 
+@job
 def corpus_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct token with its index term, or with the stop list that drops it."""
-    written = _units(spark, data_dir).select(F.explode(raw_tokens("text")).alias("token"))
-    vocabulary = written.groupBy(F.lower("token").alias("token")).count()
+    strings = catalogue_strings(read_catalogue(spark, data_dir))
+    written = strings.select(F.explode(raw_tokens("text")).alias("token"))
+    vocabulary = written.groupBy(F.expr("lower(token) AS token")).count()
     traced = vocabulary.withColumn("traced", read_analyzer(spark, data_dir).trace("token"))
     return traced.selectExpr("token", "traced.*", "count AS occurrences")
 
 
+@job
 def corpus_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field and term: the units that hold it, its occurrences and its rarity weight."""
-    return TermIndex.of_statistics(_postings(spark, data_dir)).term_stats().drop("avgdl")
+    return _statistics(spark, data_dir).term_stats().drop("avgdl")
 
 
+@job
 def corpus_field_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, vocabulary and lengths of each searchable field."""
-    return TermIndex.of_statistics(_postings(spark, data_dir)).field_stats()
+    return _statistics(spark, data_dir).field_stats()
 
 
+@job
 def search_index_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Index all text of the three collections, and return the postings as stored."""
-    store = IndexStore(spark, target or scratch_folder(spark, "index"))
-    return store.build(_postings(spark, data_dir)).postings.drop("leads")
+    """Store the three collections with an index of all their text, and return its postings."""
+    target = target or scratch_folder(spark, "search")
+    store = SearchStore(spark, target, read_analyzer(spark, data_dir))
+    store.build(read_catalogue(spark, data_dir))
+    return store.index().postings.drop("leads")
 
 
+@job
 def search_index_update(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring the movies' index past the logged edits, and return the term counts that changed.
+    """Bring a stored index past the logged edits, and return the movies' term counts that changed.
 
-    Only movies that an edit reaches are analysed again. An index that does not exist yet is
-    first built from the tables as they were.
+    If ``target`` holds no index yet, one of the movies is first built from the tables as they were.
     """
-    catalogue, analyzer = read_catalogue(spark, data_dir), read_analyzer(spark, data_dir)
-    store = IndexStore(spark, target or scratch_folder(spark, "index"))
-
-    def analysed(movies: DataFrame) -> DataFrame:
-        return postings(text_units({"movies": movies}, {"movies": TEXT_FIELDS["movies"]}), analyzer)
-
-    if not store.exists():
-        store.build(analysed(build_movies(catalogue)))
-    changes = read_change_set(spark, data_dir)
-    ids = changes.reached(catalogue, "movies")
-    rebuilt = rebuild(changes.applied_to(catalogue), "movies", ids)
-    return store.update("movies", ids, analysed(rebuilt)).drop("index_name")
+    catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "search")
+    store = SearchStore(spark, target, read_analyzer(spark, data_dir))
+    steps = [partial(store.built, catalogue, ["movies"]), partial(read_change_set, spark, data_dir)]
+    _, changes = run_together(spark, steps)
+    return store.update(catalogue, changes).where("index_name = 'movies'").drop("index_name")
 
 
+@job
 def genre_significant_terms(
     spark: SparkSession, data_dir: str, size: int = 10, min_movies: int = 3
 ) -> DataFrame:
-    """The description terms that set each genre apart.
-
-    With p the share of a genre's movies that hold a term and q that of all movies, the score
-    (p - q) * p / q rewards both the absolute and the relative rise.
-    """
+    """The description terms that set each genre's movies apart from the whole catalogue."""
     catalogue = read_catalogue(spark, data_dir)
-    genres = movie_genres(catalogue).groupBy("id").agg(F.collect_list("genre_id").alias("genres"))
-    described = dated(catalogue.film_work).join(genres, "id", "left").select("genres", "description")
-    # A null genre stands for all movies, and a null term for any term.
-    counts = materialize(
-        postings(described, read_analyzer(spark, data_dir), "description")
-        .withColumn("genre_id", F.expr("explode(array_append(coalesce(genres, array()), NULL))"))
-        .withColumn("term", F.expr("explode(if(leads, array(term, NULL), array(term)))"))
-        .groupBy("genre_id", "term")
-        .count()
-    )
-    overall, by_genre = counts.where("genre_id IS NULL"), counts.where("genre_id IS NOT NULL")
-    movies = overall.where("term IS NULL").select("count").scalar()
-    candidates = (
-        by_genre.selectExpr("genre_id", "term", "count AS genre_df")
-        .where(F.col("genre_df") >= min_movies)
-        .join(by_genre.where("term IS NULL").selectExpr("genre_id", "count AS size"), "genre_id")
-        .join(overall.selectExpr("term", "count AS df"), "term")
-        .withColumns({"p": F.expr("genre_df / size"), "q": F.col("df") / movies})
-        .where("p > q")
-        .withColumn("score", F.expr("(p - q) * p / q"))
+    movies = dated(catalogue.film_work).join(film_lists(catalogue, ["genre"]), "id", "left")
+    described = movies.selectExpr("genre.id AS groups", "description AS text")
+    scored = significant_terms(postings(described, read_analyzer(spark, data_dir)), min_movies)
+    best = top_per_group(scored, ["group"], [bm25.best_first("score"), "term"], size, "term_rank")
+    return best.selectExpr(
+        "group AS genre_id", "term_rank", "term", "group_df AS genre_df", "df", "score"
     )
-    order = [bm25.best_first("score"), "term"]
-    best = top_per_group(candidates, ["genre_id"], order, size, "term_rank")
-    return best.select("genre_id", "term_rank", "term", "genre_df", "df", "score")

@@ -1,69 +1,72 @@
 """Jobs that build documents and views of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import dated
-from filmloom.frames import union_all
-from filmloom.operators.documents import (
-    build_genres,
-    build_movies,
-    build_people,
-    nested_entries,
-    whole_documents,
-)
+from filmloom.frames import run_together, union_all
+from filmloom.operators.documents import build_genres, build_movies, build_people
+from filmloom.operators.entries import nested_entries
 from filmloom.operators.ordering import number_rows
 from filmloom.operators.transforms import remove_placeholders
-from filmloom.schemas import NAME_FIELD, SOURCE_TABLE
+from filmloom.plans import job
+from filmloom.schemas import NAME_FIELD
 from filmloom.scratch import materialize, scratch_folder
 from filmloom.sinks.bulk_files import write_bulk_actions
 from filmloom.sinks.collections import DocumentStore
-from filmloom.sources.tables import read_catalogue, read_table
+from filmloom.sources.tables import read_catalogue
 from filmloom.sync import Transform
 
 
+@job
 def movie_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested, searchable document per dated film, with its genres and people."""
     return build_movies(read_catalogue(spark, data_dir))
 
 
+@job
 def person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per dated person, with all their films and the roles held in each."""
-    return whole_documents(build_people(read_catalogue(spark, data_dir)), "person")
+    return build_people(read_catalogue(spark, data_dir))
 
 
+@job
 def genre_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per dated genre, whether or not a film uses it."""
     return build_genres(read_catalogue(spark, data_dir))
 
 
+@job
 def nested_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the nested lists as its own row, so that entries can be matched singly."""
-    catalogue = read_catalogue(spark, data_dir)
-    return nested_entries(build_movies(catalogue), materialize(build_people(catalogue)))
+    return nested_entries(read_catalogue(spark, data_dir))
 
 
+@job
 def keyword_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in its collection by unanalysed name, and how many share the name."""
-    value = ["index_name", "raw_value"]
+    catalogue, value = read_catalogue(spark, data_dir), ["index_name", "raw_value"]
     names = union_all(
-        dated(read_table(spark, data_dir, table)).selectExpr(
-            f"'{index_name}' AS index_name", "id", f"{NAME_FIELD[index_name]} AS raw_value"
+        catalogue.document_rows(index_name).selectExpr(
+            f"'{index_name}' AS index_name", "id", f"{field} AS raw_value"
         )
-        for index_name, table in SOURCE_TABLE.items()
+        for index_name, field in NAME_FIELD.items()
     )
-    shared = materialize(names.groupBy(value).count().where("count > 1"))
-    return (
-        number_rows(names, "index_name", [F.asc_nulls_last("raw_value"), "id"], "sort_position")
-        .join(shared, value, "left")
-        .selectExpr(
-            *names.columns,
-            "sort_position",
-            "if(raw_value IS NULL, 0, coalesce(count, 1)) AS same_value",
-        )
+    order = [F.asc_nulls_last("raw_value"), "id"]
+    numbered, shared = run_together(
+        spark,
+        [
+            partial(number_rows, names, ["index_name"], order, "sort_position"),
+            partial(materialize, names.groupBy(value).count().where("count > 1")),
+        ],
+    )
+    return numbered.join(shared, value, "left").selectExpr(
+        *numbered.columns, "if(raw_value IS NULL, 0, coalesce(count, 1)) AS same_value"
     )
 
 
+@job
 def custom_transform(
     spark: SparkSession,
     data_dir: str,
@@ -72,17 +75,16 @@ def custom_transform(
 ) -> DataFrame:
     """Load the movies through the caller's transform; by default one that removes placeholders."""
     store = DocumentStore(spark, target or scratch_folder(spark, "transformed"))
-    movies = movie_documents(spark, data_dir)
+    movies = build_movies(read_catalogue(spark, data_dir))
     store.create("movies")
     store.upsert("movies", transform(movies) if transform else movies)
     return store.documents("movies")
 
 
+@job
 def sink_bulk_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the movies as JSON lines of bulk actions, and return the lines as written."""
     target = target or scratch_folder(spark, "bulk-actions")
-    write_bulk_actions(movie_documents(spark, data_dir), "movies", target)
-    return spark.read.text(target).select(
-        F.json_tuple("value", "_index", "_id").alias("index_name", "id"),
-        F.col("value").alias("line"),
-    )
+    write_bulk_actions(build_movies(read_catalogue(spark, data_dir)), "movies", target)
+    lines = spark.read.text(target)
+    return lines.selectExpr("json_tuple(value, '_index', '_id') AS (index_name, id)", "value AS line")

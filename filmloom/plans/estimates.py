@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import dated, having_key
 from filmloom.functions.values import usable_rating
-from filmloom.operators.facets import movie_genres
+from filmloom.operators.entries import movie_genres
+from filmloom.plans import job
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 
 # 2^14 registers give a standard error below 1%.
@@ -15,6 +16,7 @@ _HYPERLOGLOG_BITS = 14
 _PERCENTILE_ACCURACY = 1_000
 
 
+@job
 def approx_genre_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, the exact number of movies and an estimate of the different people in them."""
     catalogue = read_catalogue(spark, data_dir)
@@ -31,6 +33,7 @@ def approx_genre_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.join(people, "genre_id", "left").fillna(0)
 
 
+@job
 def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, the number of rated movies and estimates of their 10th, 50th and 90th percentile."""
     catalogue = read_catalogue(spark, data_dir)
@@ -45,6 +48,7 @@ def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_frequent_terms(spark: SparkSession, data_dir: str, share: float = 0.0015) -> DataFrame:
     """The terms that make up about ``share`` or more of all descriptions: likely stop words.
 

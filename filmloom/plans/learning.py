@@ -4,71 +4,71 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import dated, having_key
-from filmloom.frames import union_all
+from filmloom.catalogue import Catalogue, dated, having_key
 from filmloom.functions.analysis import Analyzer
 from filmloom.functions.values import usable_rating
 from filmloom.models.naive_bayes import NaiveBayes
 from filmloom.models.rating_model import RatingModel
 from filmloom.models.topics import fit_topics, tag_topics
 from filmloom.operators.credits import real_people
-from filmloom.operators.documents import listed_genres
-from filmloom.operators.indexing import postings
+from filmloom.operators.documents import film_genres, film_lists
+from filmloom.plans import job
 from filmloom.scratch import materialize, scratch_folder
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 
+# The films that are kept from training, so that predictions can be checked against them.
+_HELD_OUT = "right(id, 1) IN ('0', '1', '2')"
 
-def _held_out() -> Column:
-    """Whether a film is kept from training so that predictions can be checked against it."""
-    return F.substring("id", -1, 1).isin("0", "1", "2")
 
-
-def _film_terms(films: DataFrame, analyzer: Analyzer) -> DataFrame:
-    texts = films.select("id", F.concat_ws(" ", "title", "description").alias("text"))
-    return postings(texts, analyzer).select("id", "term")
+def _distinct_terms(analyzer: Analyzer) -> Column:
+    return analyzer.term_counts(F.concat_ws(" ", "title", "description"))["term"]
 
 
+@job
 def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn genres from titles and descriptions; suggest one for unlabelled and held-out films."""
     catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "model")
-    films = catalogue.film_work
-    links = having_key(listed_genres(catalogue), "film_work_id", films)
-    labels = materialize(links.selectExpr("film_work_id AS id", "id AS label").distinct())
-    terms = materialize(_film_terms(films, read_analyzer(spark, data_dir)))
-    NaiveBayes.fit(terms, labels.where(~_held_out())).save(target)
+    terms = _distinct_terms(read_analyzer(spark, data_dir)).alias("terms")
+    labelled = catalogue.film_work.join(film_lists(catalogue, ["genre"]), "id", "left")
+    films = materialize(labelled.select("id", F.expr("genre.id AS labels"), terms))
+    trains = F.expr(f"labels IS NOT NULL AND NOT {_HELD_OUT}")
+    NaiveBayes.fit(films.where(trains)).save(target)
+    predicted = NaiveBayes.load(spark, target).predict(films.where(~trains))
+    return predicted.selectExpr("id", "labels IS NOT NULL AS held_out", "label AS genre_id")
+
 
-    labelled = labels.select("id", F.lit(True).alias("held_out")).distinct()
-    asked = films.select("id").join(labelled, "id", "left").fillna(False)
-    asked = materialize(asked.where(~F.col("held_out") | _held_out()))
-    return NaiveBayes.load(spark, target).predict(asked, terms).withColumnRenamed("label", "genre_id")
+def _rating_features(catalogue: Catalogue, films: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """``(id, rating, kind, feature)`` for each distinct genre, person and term of the films."""
+    genres = film_genres(catalogue).selectExpr("film_work_id AS id", "kind", "id AS feature")
+    people = having_key(catalogue.person_film_work, "person_id", real_people(catalogue)).selectExpr(
+        "film_work_id", "if(role = 'director', 'director', 'person')", "person_id"
+    )
+    linked = films.select("id", "rating").join(genres.union(people).distinct(), "id")
+    worded = films.select("id", "rating", F.lit("term"), F.explode(_distinct_terms(analyzer)))
+    return linked.union(worded)
 
 
+@job
 def predict_rating(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn ratings from genres, people and text; estimate one for unrated and held-out films."""
     catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "model")
-    credits = having_key(catalogue.person_film_work, "person_id", real_people(catalogue))
-    linked = [
-        listed_genres(catalogue).selectExpr("film_work_id AS id", "'genre' AS kind", "id AS feature"),
-        credits.selectExpr(
-            "film_work_id AS id",
-            "if(role = 'director', 'director', 'person') AS kind",
-            "person_id AS feature",
-        ),
-    ]
-    terms = _film_terms(catalogue.film_work, read_analyzer(spark, data_dir))
-    worded = terms.selectExpr("id", "'term' AS kind", "term AS feature")
-    features = materialize(union_all(linked).distinct().unionByName(worded))
-
-    films = catalogue.film_work.select("id", usable_rating("rating").alias("rating"))
-    trains = F.isnotnull("rating") & ~_held_out()
-    asked = films.where(~trains).select("id", F.isnotnull("rating").alias("held_out"))
-    model = RatingModel.fit(films.where(trains), features)
+    # From here on, only the training films have a rating.
+    films = (
+        catalogue.film_work.withColumn("rating", usable_rating("rating"))
+        .withColumn("held_out", F.expr(f"rating IS NOT NULL AND {_HELD_OUT}"))
+        .withColumn("rating", F.expr("if(held_out, NULL, rating)"))
+    )
+    features = materialize(_rating_features(catalogue, films, read_analyzer(spark, data_dir)))
+    trains = F.isnotnull("rating")
+    model = RatingModel.fit(films.where(trains).select("id", "rating"), features.where(trains))
+    asked = films.where(~trains).select("id", "held_out")
     if model is None:
-        return asked.withColumn("predicted_rating", F.lit(None).cast("double"))
+        return asked.selectExpr("*", "double(NULL) AS predicted_rating")
     model.save(target)
-    return RatingModel.load(spark, target).predict(asked, features)
+    return RatingModel.load(spark, target).predict(asked, features.where(~trains))
 
 
+@job
 def description_topics(
     spark: SparkSession,
     data_dir: str,

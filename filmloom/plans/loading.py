@@ -1,22 +1,23 @@
 """Jobs that load the documents other producers have queued."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from filmloom.loader import REJECTS, Loader, check_messages, rejected_messages, with_superseded
-from filmloom.operators.documents import build_movies
+from filmloom.plans import job
 from filmloom.schemas import DOCUMENT_SCHEMAS
 from filmloom.scratch import materialize, scratch_folder
-from filmloom.sinks.keyed_table import KeyedTable
+from filmloom.sinks.tables import KeyedTable
 from filmloom.sources.tables import read_catalogue, read_table
 
 
+@job
 def sink_strict_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of each queued message under its collection's strict schema."""
-    return check_messages(read_table(spark, data_dir, "load_queue")).drop("doc")
+    return check_messages(read_table(spark, data_dir, "load_queue")).drop("doc").distinct()
 
 
+@job
 def sink_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every refused message with its error, and whether a later good one made up for it."""
     messages = materialize(check_messages(read_table(spark, data_dir, "load_queue")))
@@ -26,6 +27,7 @@ def sink_rejects(spark: SparkSession, data_dir: str, target: str | None = None)
     return report.read()
 
 
+@job
 def bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the queue's good documents, set the others aside, and return what is stored."""
     loader = Loader(spark, target or scratch_folder(spark, "load"))
@@ -33,17 +35,14 @@ def bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return loader.documents()
 
 
+@job
 def sink_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the queued movies into the catalogue's; tell for each if it is new, replaced or kept."""
     loader = Loader(spark, target or scratch_folder(spark, "upsert"))
-    store = loader.store
-    if store.table("movies").create().version() is None:
-        store.upsert("movies", build_movies(read_catalogue(spark, data_dir)))
-    before = store.read("movies").select("id", F.lit(True).alias("existed"))
-    loader.load(read_table(spark, data_dir, "load_queue").where("index_name = 'movies'"), ("movies",))
+    store = loader.store.filled(read_catalogue(spark, data_dir), ["movies"])
+    before = store.read("movies").selectExpr("id", "true AS existed")
+    loader.load(read_table(spark, data_dir, "load_queue").where("index_name = 'movies'"), ["movies"])
     after, fields = store.read("movies"), DOCUMENT_SCHEMAS["movies"].names
     kept = after.where("_seq_no IS NULL").selectExpr(*fields, "'kept' AS outcome")
     loaded = after.where("_seq_no IS NOT NULL").join(before, "id", "left")
-    return kept.unionByName(
-        loaded.selectExpr(*fields, "if(existed, 'replaced', 'inserted') AS outcome")
-    )
+    return kept.union(loaded.selectExpr(*fields, "if(existed, 'replaced', 'inserted') AS outcome"))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.operators.components import connected_components
 from filmloom.operators.credits import real_people, repeated_collaborations
-from filmloom.operators.graph import CreditGraph, connected_components
+from filmloom.operators.graph import CreditGraph
 from filmloom.operators.names import comparable_names, duplicate_groups, spelling_variants
+from filmloom.plans import job
 from filmloom.scratch import materialize
 from filmloom.sources.tables import read_catalogue, read_table
 
@@ -15,21 +17,25 @@ def _credit_graph(spark: SparkSession, data_dir: str) -> CreditGraph:
     return CreditGraph.of(catalogue.film_work, real_people(catalogue), catalogue.person_film_work)
 
 
+@job
 def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directors and actors who share two or more films, and how those films are rated."""
     return repeated_collaborations(read_catalogue(spark, data_dir))
 
 
+@job
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings of people's names that are one typo apart, with how many bear each."""
     return spelling_variants(comparable_names(read_table(spark, data_dir, "person")))
 
 
+@job
 def duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of person rows that are probably one person, with one id chosen for each group."""
     return duplicate_groups(read_catalogue(spark, data_dir))
 
 
+@job
 def credit_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each person, the island of people they are connected to through films, and its size."""
     graph = _credit_graph(spark, data_dir)
@@ -44,19 +50,20 @@ def credit_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.select("id", "component_id", "people", "films")
 
 
+@job
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's degrees of separation from the most credited one; null if unconnected."""
     graph = _credit_graph(spark, data_dir)
-    credits = graph.edges.groupBy(F.col("person").alias("node")).count()
-    ranked = graph.people().join(credits, "node", "left").orderBy(F.desc_nulls_last("count"), "id")
-    origin = materialize(ranked.limit(1))
+    credited = graph.people().join(graph.edges.groupBy("person").count(), "person", "left")
+    origin = materialize(credited.orderBy(F.desc_nulls_last("count"), "id").limit(1))
     return (
         graph.people()
-        .join(graph.distances(origin.select("node")), "node", "left")
+        .join(graph.distances(origin), "person", "left")
         .select("id", origin.select("id").scalar().alias("origin_id"), "distance")
     )
 
 
+@job
 def credit_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of films and people in the credit graph: a popularity signal for search."""
     graph = _credit_graph(spark, data_dir)

@@ -1,241 +1,238 @@
 """Jobs that answer the saved search requests.
 
-`top_hits` and `acceptance_checks` work from a stored index. The jobs for a single kind of request
-index on the fly, and only the fields and terms that their requests name.
+Given a ``target``, a job answers from the index stored there, and builds it if there is none.
+Without one, the jobs for a single kind of request index on the fly, and only the fields and terms
+that their requests name.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import dated
-from filmloom.frames import literal_rows, run_together, union_all
+from filmloom.frames import literal_rows, union_all
+from filmloom.functions.analysis import Analyzer
 from filmloom.functions.values import usable_rating
-from filmloom.operators import search
-from filmloom.operators.documents import (
-    BUILDERS,
-    build_collections,
-    build_movies,
-    listed_credits,
-    overview,
-    rebuild,
-)
-from filmloom.operators.facets import genre_counts, largest_buckets, movie_genres
-from filmloom.operators.indexing import Fields, TermIndex, postings, text_units
-from filmloom.schemas import (
-    COLLECTIONS,
-    PLACEHOLDER,
-    SOURCE_TABLE,
-    TEXT_FIELDS,
-)
+from filmloom.operators import fuzzy, search
+from filmloom.operators.documents import film_lists, overview, rebuild
+from filmloom.operators.entries import documented_links, movie_entries
+from filmloom.operators.facets import FACET_SIZE
+from filmloom.operators.indexing import TERM, TermIndex, catalogue_postings, postings
+from filmloom.operators.requests import TOP_LEVEL_FIELDS, analyse_requests
+from filmloom.operators.units import Fields, catalogue_strings
+from filmloom.plans import job
+from filmloom.schemas import COLLECTIONS, ENTRY_LISTS, PLACEHOLDER
 from filmloom.scratch import materialize, scratch_folder
-from filmloom.sinks.collections import DocumentStore
-from filmloom.sinks.index_store import IndexStore
+from filmloom.sinks.search_store import SearchStore
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 
+# The searches of the acceptance checks, as (check, kind, field, query_text).
+_CHECKED_SEARCHES = [
+    ("na_hits", "query_string", None, "N//A"),
+    ("fuzzy_camp", "fuzzy", None, "camp"),
+    ("nested_actor", "nested", "actors.name", "Camp"),
+]
+
 
-def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return read_table(spark, data_dir, "search_requests").where(F.col("kind") == kind)
+def _requests(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
+    requests = read_table(spark, data_dir, "search_requests")
+    return requests.where(f"kind = '{kind}'") if kind else requests
 
 
-def _terms_and_postings(
-    spark: SparkSession, data_dir: str, kind: str
-) -> tuple[DataFrame, DataFrame]:
-    """The query terms of one kind of request, and the postings of the fields they search."""
+def _analysed(
+    spark: SparkSession, data_dir: str, kind: str | None = None
+) -> tuple[Analyzer, DataFrame, Fields]:
+    """The analyzer, the query terms of one kind of request, and the fields they search."""
     analyzer = read_analyzer(spark, data_dir)
-    terms = search.query_terms(_requests(spark, data_dir, kind), analyzer)
-    # Without any valid clause the smallest field will do: nothing can match.
-    fields = search.searched_fields(terms) or {"genre": TEXT_FIELDS["genre"]}
-    collections = build_collections(read_catalogue(spark, data_dir), fields)
-    return terms, postings(text_units(collections, fields), analyzer)
+    terms, fields = analyse_requests(_requests(spark, data_dir, kind), analyzer)
+    # Without a single query term any field will do, since nothing can match.
+    return analyzer, terms, fields or {"movies": ["title"]}
 
 
-def _contributions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    terms, rows = _terms_and_postings(spark, data_dir, kind)
-    return search.contributions(terms, TermIndex.of_terms(rows, terms))
+def _contributions(spark: SparkSession, data_dir: str, kind: str, target: str | None) -> DataFrame:
+    catalogue = read_catalogue(spark, data_dir)
+    analyzer, terms, fields = _analysed(spark, data_dir, kind)
+    if target:
+        index = SearchStore(spark, target, analyzer).built(catalogue).index()
+    else:
+        rows = catalogue_postings(catalogue, analyzer, fields)
+        index = TermIndex.of(rows) if kind == "fuzzy" else TermIndex.of_terms(rows, terms)
+    if kind == "fuzzy":
+        terms = fuzzy.widened(terms, index.terms)
+    return search.contributions(terms, index.narrowed(terms) if target else index)
 
 
-def _best(parts: DataFrame) -> DataFrame:
-    return search.best_hits(search.document_scores(parts))
+def _best_hits(spark: SparkSession, data_dir: str, kind: str, target: str | None) -> DataFrame:
+    return search.best_hits(search.document_scores(_contributions(spark, data_dir, kind, target)))
 
 
-def _load_and_index(
-    spark: SparkSession, data_dir: str, target: str | None, fields: Fields
-) -> tuple[DocumentStore, TermIndex]:
-    """The collections and their index under ``target``; they are built unless they are there."""
+def _store(
+    spark: SparkSession, data_dir: str, target: str | None, collections: Collection[str]
+) -> SearchStore:
     target = target or scratch_folder(spark, "search")
-    store, index = DocumentStore(spark, target), IndexStore(spark, f"{target}/index")
-    if not index.exists():
-        catalogue = read_catalogue(spark, data_dir)
-
-        def load(index_name: str) -> None:
-            store.create(index_name)
-            store.upsert(index_name, BUILDERS[index_name](catalogue))
-
-        run_together(spark, [lambda name=name: load(name) for name in fields])
-        units = text_units({name: store.read(name) for name in fields}, fields)
-        index.build(postings(units, read_analyzer(spark, data_dir)))
-    return store, index.read()
+    store = SearchStore(spark, target, read_analyzer(spark, data_dir))
+    return store.built(read_catalogue(spark, data_dir), collections)
 
 
+@job
 def search_count_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents each collection has, and how many nested entries they hold."""
     catalogue = read_catalogue(spark, data_dir)
-    credits = listed_credits(catalogue).where("role != 'director'")
-    films = catalogue.person_film_work.where("film_work_id IS NOT NULL")
     entries = {
-        "movies": union_all(
-            [
-                credits.selectExpr("film_work_id AS id", "id AS entry", "role"),
-                movie_genres(catalogue).selectExpr("id", "genre_id AS entry"),
-            ]
-        ),
-        "person": films.selectExpr("person_id AS id", "film_work_id AS entry"),
+        "movies": movie_entries(catalogue, ENTRY_LISTS),
+        "person": documented_links(catalogue).drop("role").distinct(),
     }
-    documents = {name: dated(catalogue[table]) for name, table in SOURCE_TABLE.items()}
     counts = [
-        rows.selectExpr(f"'{name}' AS index_name", "count(*) AS documents", "0L AS entries")
-        for name, rows in documents.items()
+        catalogue.document_rows(name).selectExpr(f"'{name}' AS index_name", "count(*) AS documents")
+        for name in COLLECTIONS
     ] + [
-        rows.join(documents[name], "id", "left_semi")
-        .distinct()
-        .selectExpr(f"'{name}' AS index_name", "count(*) AS entries")
+        rows.selectExpr(f"'{name}' AS index_name", "count(*) AS entries")
         for name, rows in entries.items()
     ]
     return (
         union_all(counts)
+        .fillna(0)
         .groupBy("index_name")
-        .agg(F.sum("documents").alias("documents"), F.sum("entries").alias("nested_entries"))
+        .agg(F.expr("sum(documents) AS documents"), F.expr("sum(entries) AS nested_entries"))
     )
 
 
+@job
 def search_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up documents by an exact id, title or name. Only those found are built."""
     catalogue = read_catalogue(spark, data_dir)
-    sources = {name: dated(catalogue[table]) for name, table in SOURCE_TABLE.items()}
-    found = materialize(search.exact_matches(_requests(spark, data_dir, "term"), sources))
+    sources = {name: catalogue.document_rows(name) for name in COLLECTIONS}
+    found = materialize(search.exact_matches(_requests(spark, data_dir), sources))
     documents = overview({name: rebuild(catalogue, name, found) for name in COLLECTIONS})
-    return found.join(documents, ["index_name", "id"]).select("request_id", *documents.columns)
+    return found.join(documents, ["index_name", "id"]).selectExpr("request_id", *documents.columns)
 
 
-def search_match(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def search_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten best hits of each full-text request on one field, by BM25."""
-    return _best(_contributions(spark, data_dir, "match"))
+    return _best_hits(spark, data_dir, "match", target)
 
 
-def search_multi_match(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def search_multi_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten best movies for each request on five fields; a movie's best field gives its score."""
-    return _best(_contributions(spark, data_dir, "multi_match"))
+    return _best_hits(spark, data_dir, "multi_match", target)
+
 
+@job
+def search_fuzzy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The ten best movies for each request on five fields, tolerating typos in the query."""
+    return _best_hits(spark, data_dir, "fuzzy", target)
 
-def search_bool_must(spark: SparkSession, data_dir: str) -> DataFrame:
+
+@job
+def search_bool_must(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten best hits of each request whose clauses must all match; their scores add up."""
-    return _best(_contributions(spark, data_dir, "must"))
+    return _best_hits(spark, data_dir, "must", target)
 
 
-def search_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def search_nested(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten best documents in which one nested entry satisfies every clause of a request."""
-    return _best(_contributions(spark, data_dir, "nested"))
+    return _best_hits(spark, data_dir, "nested", target)
 
 
-def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def search_all_fields(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten best movies for free text, searched in every top-level text and keyword field."""
-    requests = _requests(spark, data_dir, "query_string")
-    keywords = search.keyword_contributions(requests, dated(read_table(spark, data_dir, "film_work")))
-    return _best(union_all([_contributions(spark, data_dir, "query_string"), keywords]))
+    texts = _contributions(spark, data_dir, "query_string", target)
+    if target:
+        movies = _store(spark, data_dir, target, COLLECTIONS).collections()["movies"]
+    else:
+        movies = read_catalogue(spark, data_dir).document_rows("movies")
+    keywords = search.keyword_contributions(_requests(spark, data_dir), movies)
+    return search.best_hits(search.document_scores(union_all([texts, keywords])))
 
 
-def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `search_multi_match`, but tolerating typos in the query."""
-    terms, rows = _terms_and_postings(spark, data_dir, "fuzzy")
-    index = TermIndex.of(rows)
-    return _best(search.contributions(search.widen_fuzzy(terms, index), index))
+@job
+def search_relevance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Explain `search_match`: what each query term adds to the score of each of its best hits."""
+    parts = _contributions(spark, data_dir, "match", target)
+    best = materialize(search.ranked_hits(search.document_scores(parts)))
+    figures = ["bigint(weight) AS query_tf", "tf", "dl", "df", "avgdl", "idf", "contribution"]
+    explained = parts.join(best, ["request_id", "id"], "left_semi")
+    return explained.selectExpr("request_id", "id", "term", *figures)
 
 
+@job
 def fuzzy_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed terms that each possibly misspelt query term stands for, with their weights."""
-    terms, rows = _terms_and_postings(spark, data_dir, "fuzzy")
-    return search.fuzzy_terms(terms, TermIndex.of_statistics(rows)).selectExpr(
+    analyzer, terms, fields = _analysed(spark, data_dir, "fuzzy")
+    strings = catalogue_strings(read_catalogue(spark, data_dir), fields)
+    vocabulary = postings(strings, analyzer).select(TERM).distinct()
+    return fuzzy.expansions(terms, vocabulary).selectExpr(
         "request_id", "query_term", "field", "term", "edits", "closeness AS weight"
     )
 
 
-def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain `search_match`: what each query term adds to the score of each of its best hits."""
-    parts = _contributions(spark, data_dir, "match")
-    return parts.join(_best(parts), ["request_id", "id"], "left_semi").selectExpr(
-        "request_id",
-        "id",
-        "term",
-        "bigint(weight) AS query_tf",
-        "tf",
-        "dl",
-        "df",
-        "avgdl",
-        "idf",
-        "contribution",
-    )
+@job
+def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each query term that finds nothing, the indexed term that was most likely meant."""
+    analyzer, terms, fields = _analysed(spark, data_dir)
+    rows = catalogue_postings(read_catalogue(spark, data_dir), analyzer, fields)
+    return fuzzy.suggestions(terms, TermIndex.of_statistics(rows).terms)
 
 
+@job
 def search_with_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of each five-field request, counted by genre name, with their mean rating."""
     catalogue = read_catalogue(spark, data_dir)
-    terms, rows = _terms_and_postings(spark, data_dir, "multi_match")
-    hits = rows.join(terms, ["field", "term"]).select("request_id", "id").distinct()
-    genres = movie_genres(catalogue).select("id", "genre_name").dropna().distinct()
+    analyzer, terms, fields = _analysed(spark, data_dir, "multi_match")
+    matches = postings(catalogue_strings(catalogue, fields), analyzer).join(terms, TERM)
+    movies = film_lists(catalogue, ["genre"]).join(catalogue.film_work, "id")
     return (
-        hits.join(genres.join(catalogue.film_work, "id"), "id")
+        matches.select("request_id", "id")
+        .distinct()
+        .join(movies.selectExpr("id", "rating", "array_distinct(genre.name) AS names"), "id")
+        .selectExpr("request_id", "rating", "explode(names) AS genre_name")
+        .where("genre_name IS NOT NULL")
         .groupBy("request_id", "genre_name")
-        .agg(F.count("*").alias("doc_count"), F.avg(usable_rating("rating")).alias("avg_rating"))
+        .agg(F.expr("count(*) AS doc_count"), F.avg(usable_rating("rating")).alias("avg_rating"))
     )
 
 
+@job
 def more_like_this(spark: SparkSession, data_dir: str, term_count: int = 25) -> DataFrame:
     """For each movie looked up by id, the ten whose descriptions best match its telling terms."""
-    movies = dated(read_table(spark, data_dir, "film_work"))
-    units = text_units({"movies": movies}, {"movies": ["description"]})
-    index = TermIndex.of(postings(units, read_analyzer(spark, data_dir)))
+    catalogue, analyzer = read_catalogue(spark, data_dir), read_analyzer(spark, data_dir)
+    index = TermIndex.of(catalogue_postings(catalogue, analyzer, {"movies": ["description"]}))
     lookups = _requests(spark, data_dir, "term").where("index_name = 'movies' AND field = 'id'")
     examples = lookups.selectExpr("request_id", "query_text AS id")
     return search.best_hits(search.hits_like(examples, index, term_count))
 
 
+@job
 def top_hits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Answer a mixed batch of requests from the stored index: a total and ten hits for each."""
-    store, index = _load_and_index(spark, data_dir, target, TEXT_FIELDS)
-    requests, collections = read_table(spark, data_dir, "search_requests"), store.read_all()
-    hits = search.all_hits(requests, read_analyzer(spark, data_dir), index, collections["movies"])
+    store = _store(spark, data_dir, target, COLLECTIONS)
+    requests, collections = _requests(spark, data_dir), store.collections()
+    hits = search.all_hits(requests, store.analyzer, store.index(), collections["movies"])
     return search.result_pages(requests, search.best_hits(hits), collections)
 
 
+@job
 def acceptance_checks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load and index the movies, then report what eight end-to-end checks observe in them."""
-    store, index = _load_and_index(spark, data_dir, target, {"movies": TEXT_FIELDS["movies"]})
-    movies = store.read("movies")
+    store = _store(spark, data_dir, target, ["movies"])
+    movies = store.collections()["movies"]
     requests = literal_rows(
-        spark,
-        ["request_id", "kind", "field", "query_text"],
-        [
-            ("na_hits", "query_string", None, "N//A"),
-            ("fuzzy_camp", "fuzzy", None, "camp"),
-            ("nested_actor", "nested", "actors.name", "Camp"),
-        ],
+        spark, ["request_id", "kind", "field", "query_text"], _CHECKED_SEARCHES
     ).selectExpr("*", "'movies' AS index_name", "array(struct(field, query_text)) AS must")
-    hits = materialize(search.all_hits(requests, read_analyzer(spark, data_dir), index, movies))
-
-    def hits_of(check: str) -> DataFrame:
-        return hits.where(F.col("request_id") == check)
-
-    shown_text = F.concat_ws("\n", *search.TOP_LEVEL_FIELDS, "genre.name")
-    genres = movies.select("id", F.explode("genre.name").alias("genre_name"))
-    observed = {
+    hits = materialize(search.all_hits(requests, store.analyzer, store.index(), movies))
+    hits_of = {check: hits.where(f"request_id = '{check}'") for check, *_ in _CHECKED_SEARCHES}
+    literal = F.concat_ws("\n", *TOP_LEVEL_FIELDS, "genre.name").contains(PLACEHOLDER)
+    genre_names = movies.selectExpr("explode(genre.name)").dropna().distinct()
+    observed = hits_of | {
         "all_movies": movies,
-        "na_hits": hits_of("na_hits"),
-        "na_literals": movies.where(shown_text.contains(PLACEHOLDER)).join(hits_of("na_hits"), "id"),
-        "fuzzy_camp": hits_of("fuzzy_camp"),
-        "nested_actor": hits_of("nested_actor"),
+        "na_literals": movies.where(literal).join(hits_of["na_hits"], "id"),
         "one_writer": movies.where("size(writers_names) = 1"),
         "no_director": movies.where("size(director) = 0"),
-        "genre_buckets": largest_buckets(genre_counts(genres), "genre_name"),
+        "genre_buckets": genre_names.limit(FACET_SIZE),
     }
     return union_all(
         rows.selectExpr(f"'{check}' AS check_name", "count(*) AS observed")

@@ -5,49 +5,61 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import dated
 from filmloom.functions.analysis import tokens
-from filmloom.operators.credits import real_links
-from filmloom.operators.indexing import TERM, TermIndex, postings, text_units
+from filmloom.operators.credits import real_people
+from filmloom.operators.graph import CreditGraph
+from filmloom.operators.indexing import TERM, TermIndex, catalogue_postings
 from filmloom.operators.neighbours import nearest_neighbours
-from filmloom.operators.ordering import top_per_group
 from filmloom.operators.set_similarity import similar_rows, similar_sets
+from filmloom.operators.vocabulary import term_contexts
+from filmloom.plans import job
 from filmloom.scratch import materialize
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 
 
+@job
 def films_sharing_cast(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, min_shared: int = 3
 ) -> DataFrame:
     """All pairs of films made by mostly the same people: sequels and double entries."""
-    links = real_links(read_catalogue(spark, data_dir))
-    casts = materialize(links.selectExpr("film_work_id AS set", "person_id AS item").distinct())
-    return similar_sets(casts, threshold, min_shared).toDF("film_a", "film_b", "shared", "jaccard")
+    catalogue = read_catalogue(spark, data_dir)
+    graph = CreditGraph.of(catalogue.film_work, real_people(catalogue), catalogue.person_film_work)
+    casts = graph.edges.toDF("set", "item")
+    sizes = casts.groupBy("set").agg(F.expr("count(*) AS size"))
+    pairs = similar_sets(casts, sizes, threshold, min_shared)
+    for side in "ab":
+        ids = graph.nodes.selectExpr(f"node AS set_{side}", f"id AS {side}")
+        pairs = pairs.join(ids, f"set_{side}")
+    return pairs.selectExpr("least(a, b) AS film_a", "greatest(a, b) AS film_b", "shared", "jaccard")
 
 
+@job
 def near_duplicate_films(
     spark: SparkSession, data_dir: str, threshold: float = 0.7, min_tokens: int = 10
 ) -> DataFrame:
     """All pairs of films whose descriptions have most of their three-word runs in common."""
-    films = read_table(spark, data_dir, "film_work")
-    runs = "transform(sequence(2, size(words) - 1), i -> xxhash64(words[i - 2], words[i - 1], words[i]))"
+    run = "xxhash64(words[end - 2], words[end - 1], words[end])"
     shingled = (
+        read_table(spark, data_dir, "film_work")
         # A generator keeps Spark from tokenising again for each use of the words.
-        films.select("id", F.explode(F.array(tokens("description"))).alias("words"))
-        .where(F.array_size("words") >= max(min_tokens, 3))
-        .selectExpr("id", f"{runs} AS items")
+        .select("id", F.explode(F.array(tokens("description"))).alias("words"))
+        .where(f"array_size(words) >= {max(min_tokens, 3)}")
+        .selectExpr("id", f"transform(sequence(2, size(words) - 1), end -> {run}) AS items")
     )
     return similar_rows(shingled, threshold).toDF("film_a", "film_b", "jaccard")
 
 
+@job
 def similar_movies(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """For each movie, a few others with a similar description, by the cosine of TF-IDF vectors."""
-    movies = dated(read_table(spark, data_dir, "film_work"))
-    units = text_units({"movies": movies}, {"movies": ["description"]})
-    index = TermIndex.of(postings(units, read_analyzer(spark, data_dir)))
-    weights = index.postings.join(materialize(index.term_stats()), TERM)
-    nearest = nearest_neighbours(weights.selectExpr("id", "term AS feature", "tf * idf AS weight"), size)
-    return nearest.toDF("id", "similar_id", "similar_rank", "similarity")
+    catalogue, analyzer = read_catalogue(spark, data_dir), read_analyzer(spark, data_dir)
+    index = TermIndex.of(catalogue_postings(catalogue, analyzer, {"movies": ["description"]}))
+    weights = index.postings.join(materialize(index.term_stats()), TERM).selectExpr(
+        "id", "term AS feature", "tf * idf AS weight", "df AS holders"
+    )
+    return nearest_neighbours(weights, size).toDF("id", "similar_id", "similar_rank", "similarity")
 
 
+@job
 def related_terms(
     spark: SparkSession,
     data_dir: str,
@@ -58,30 +70,10 @@ def related_terms(
 ) -> DataFrame:
     """For each term, those that are used most alike, to widen a search beyond spelling variants.
 
-    A term is described by the ``contexts`` terms that stand within ``reach`` words of it more
-    often than chance would have it, weighted by how often and by how much (local mutual
-    information). Terms with similar descriptions are related, even if they never meet.
+    Terms are related if the same words stand around them, even if they never meet.
     """
-    films = dated(read_table(spark, data_dir, "film_work"))
+    movies = dated(read_table(spark, data_dir, "film_work"))
     terms = read_analyzer(spark, data_dir).terms(F.concat_ws(" ", "title", "description"))
-    meetings = materialize(
-        films.select(terms.alias("terms"))
-        .selectExpr(f"inline(transform(terms, (term, at) -> (term AS a, slice(terms, at + 2, {reach}) AS after)))")
-        .selectExpr("a", "explode(after) AS b")
-        .where("a != b")
-        .selectExpr("inline(array((a AS term, b AS context), (b AS term, a AS context)))")
-        .groupBy("term", "context")
-        .count()
-    )
-    totals = materialize(meetings.groupBy("term").agg(F.sum("count").cast("double").alias("total")))
-    everything = totals.agg(F.sum("total")).scalar()
-    telling = (
-        meetings.where(F.col("count") >= min_meetings)
-        .join(totals, "term")
-        .join(totals.toDF("context", "context_total"), "context")
-        .withColumn("lift", F.col("count") * everything / F.expr("total * context_total"))
-        .where("lift > 1")
-        .selectExpr("term AS id", "context AS feature", "count * ln(lift) AS weight")
-    )
-    weights = top_per_group(telling, ["id"], [F.desc("weight"), "feature"], contexts, "place")
-    return nearest_neighbours(weights, size).toDF("term", "related_term", "related_rank", "similarity")
+    vectors = term_contexts(movies.select(terms.alias("terms")), reach, min_meetings, contexts)
+    related = nearest_neighbours(vectors, size)
+    return related.toDF("term", "related_term", "related_rank", "similarity")

@@ -1,7 +1,8 @@
 """The jobs' results stated as plain DuckDB SQL over the input tables, to check the jobs against.
 
 The statements favour the obvious formulation over the fast one. A line ``-- uses: a, b`` names
-the other statements that one selects from.
+the other statements that one selects from. A name such as ``postings_after_changes`` stands for
+the statement ``postings`` over the tables as ``after_changes`` redefines them.
 """
 
 import re
@@ -10,11 +11,14 @@ from importlib.resources import files
 
 
 def _text(name: str) -> str:
+    rerun, _, state = name.partition("_after_")
+    if state:
+        return f"{_text(f'after_{state}')}SELECT * FROM ({statement(rerun)})\n"
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def _uses(name: str) -> list[str]:
-    listed = re.search(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
+    listed = re.match(r"-- uses: (.+)", _text(name))
     return listed.group(1).split(", ") if listed else []
 
 

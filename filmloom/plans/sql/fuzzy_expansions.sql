@@ -1,22 +1,7 @@
--- uses: query_terms, corpus_term_stats
--- DuckDB's distances count bytes, so both terms are first respelt with one byte per code point.
-WITH pairs AS (
-    SELECT request_id, q.term AS query_term, s.field, s.term,
-           CASE WHEN length(q.term) <= 2 THEN 0 WHEN length(q.term) <= 5 THEN 1 ELSE 2 END AS allowed,
-           array_to_string([chr(32 + instr(q.term, c)::INTEGER) FOR c IN split(q.term, '')], '') AS a,
-           array_to_string([chr(32 + instr(q.term, c)::INTEGER) FOR c IN split(s.term, '')], '') AS b
-    FROM search_requests JOIN query_terms q USING (query_text)
-    JOIN corpus_term_stats s ON abs(length(s.term) - length(q.term)) <= 2
-    WHERE kind = 'fuzzy' AND s.index_name = 'movies'
-      AND s.field IN ('actors_names', 'writers_names', 'title', 'description', 'genre.name')
-), measured AS (
-    SELECT *, least(levenshtein(a, b), list_min(flatten([[
-        damerau_levenshtein(a[:i - 1], b[:j - 1]) + 1 + damerau_levenshtein(a[i + 2:], b[j + 2:])
-        FOR j IN range(1, length(b)) IF a[i:i + 1] = reverse(b[j:j + 1])]
-        FOR i IN range(1, length(a))])))::INTEGER AS edits
-    FROM pairs WHERE damerau_levenshtein(a, b) <= allowed
-)
-SELECT request_id, query_term, field, term, edits,
-       1 - edits / least(length(term), length(query_term)) AS weight
-FROM measured WHERE edits <= allowed
-QUALIFY row_number() OVER (PARTITION BY request_id, query_term, field ORDER BY edits, term) <= 50
+-- uses: query_terms, close_terms
+SELECT request_id, query_term, c.field, c.term, edits,
+       1 - edits / least(length(c.term), length(query_term)) AS weight
+FROM search_requests JOIN query_terms q USING (query_text) JOIN close_terms c ON query_term = q.term
+WHERE kind = 'fuzzy'
+  AND c.field IN ('actors_names', 'writers_names', 'title', 'description', 'genre.name')
+QUALIFY row_number() OVER (PARTITION BY request_id, query_term, c.field ORDER BY edits, c.term) <= 50

@@ -1,17 +1,8 @@
--- uses: source_rows
-WITH upserts AS (
-    SELECT DISTINCT change_id, table_name, id, modified, floor(epoch_us(committed_at) / 3.6e9) AS poll
-    FROM entity_changes WHERE op = 'upsert' AND table_name IN ('film_work', 'person', 'genre')
-), polled AS (
-    SELECT *, greatest(
-        (SELECT max(modified) FROM source_rows s WHERE s.table_name = u.table_name),
-        (SELECT max(modified) FROM upserts e WHERE e.table_name = u.table_name AND e.poll < u.poll)
-    ) AS cursor_at
-    FROM upserts u
-), seen AS (
-    SELECT * FROM polled WHERE modified > coalesce(cursor_at, '-infinity')
+-- uses: polled_upserts
+WITH seen AS (
+    SELECT * FROM polled_upserts WHERE modified > coalesce(cursor_at, '-infinity')
 )
 SELECT change_id, table_name, id, modified, cursor_at,
        EXISTS (FROM seen s WHERE s.table_name = p.table_name AND s.id = p.id
                              AND s.change_id > p.change_id) AS healed
-FROM polled p ANTI JOIN seen USING (change_id)
+FROM polled_upserts p ANTI JOIN seen USING (change_id)

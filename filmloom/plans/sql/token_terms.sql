@@ -1,8 +1,9 @@
--- uses: corpus_tokens, query_tokens
+-- uses: corpus_tokens, query_tokens, edit_tokens
 -- The analysis chain as staged rewrites. While English rules apply, Y marks a consonant y.
 WITH marked AS (
     SELECT token, regexp_replace(token, '(^|[aeiouy])y', '\1Y', 'g') AS w
-    FROM (SELECT token FROM corpus_tokens UNION SELECT token FROM query_tokens)
+    FROM (SELECT token FROM corpus_tokens UNION SELECT token FROM query_tokens
+          UNION SELECT token FROM edit_tokens)
 ), plural AS (
     SELECT token, regexp_replace(w, '(ss|i)es$|([^s])s$', '\1\2') AS w FROM marked
 ), inflection AS (

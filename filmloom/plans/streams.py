@@ -5,6 +5,7 @@ To run a stream on live files instead, call ``start`` on its class in `filmloom.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmloom.plans import job
 from filmloom.scratch import scratch_folder
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 from filmloom.streaming.documents import ChangeSync, QueueLoad, UpsertSync
@@ -17,37 +18,43 @@ def _root(spark: SparkSession, target: str | None) -> str:
     return target or scratch_folder(spark, "stream")
 
 
+@job
 def sync_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The collections after a backfill and a stream of dated film, person and genre upserts."""
-    job = UpsertSync(spark, _root(spark, target), read_catalogue(spark, data_dir))
-    return replay(job, data_dir)
+    catalogue = read_catalogue(spark, data_dir)
+    return replay(UpsertSync(spark, _root(spark, target), catalogue), data_dir)
 
 
+@job
 def stream_sync_all_changes(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The collections after a backfill and streams of all entity edits, link edits and deletes."""
-    job = ChangeSync(spark, _root(spark, target), read_catalogue(spark, data_dir))
-    return replay(job, data_dir)
+    catalogue = read_catalogue(spark, data_dir)
+    return replay(ChangeSync(spark, _root(spark, target), catalogue), data_dir)
 
 
+@job
 def stream_bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The documents stored after validating and upserting the load queue as a stream."""
     return replay(QueueLoad(spark, _root(spark, target)), data_dir)
 
 
+@job
 def stream_genre_facet(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The number of movies per genre name, before and after a stream of genre link edits."""
-    job = GenreFacet(spark, _root(spark, target), read_catalogue(spark, data_dir))
-    return replay(job, data_dir)
+    catalogue = read_catalogue(spark, data_dir)
+    return replay(GenreFacet(spark, _root(spark, target), catalogue), data_dir)
 
 
+@job
 def stream_term_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The term statistics of titles and descriptions after a stream of film edits and deletes."""
     films, analyzer = read_table(spark, data_dir, "film_work"), read_analyzer(spark, data_dir)
     return replay(TermStatistics(spark, _root(spark, target), films, analyzer), data_dir)
 
 
+@job
 def stream_search_alerts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -56,16 +63,19 @@ def stream_search_alerts(
     return replay(SearchAlerts(spark, _root(spark, target), saved, analyzer), data_dir)
 
 
+@job
 def stream_change_lag(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The hourly volume of the change feed, and how far its ``modified`` times trail commits."""
     return replay(ChangeLag(spark, _root(spark, target)), data_dir)
 
 
+@job
 def stream_edit_bursts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each row's rapid edits as bursts, after each of which one rebuild would be enough."""
     return replay(EditBursts(spark, _root(spark, target)), data_dir)
 
 
+@job
 def stream_unnoticed_link_edits(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

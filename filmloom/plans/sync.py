@@ -1,15 +1,18 @@
 """Jobs that keep the collections current by polling ``modified`` times."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from filmloom.catalogue import Catalogue
 from filmloom.operators import polling
 from filmloom.operators.documents import overview, rebuild, whole_documents
 from filmloom.operators.ordering import paginate
+from filmloom.plans import job
 from filmloom.scratch import materialize, scratch_folder
 from filmloom.sinks.bulk_files import write_batches
 from filmloom.sinks.collections import DocumentStore
-from filmloom.sinks.cursors import CursorStore
+from filmloom.sinks.cursors import CursorStore, Progress
 from filmloom.sinks.search_server import Connection, Outbox, SearchServer
 from filmloom.sources.tables import read_catalogue, read_change_set, read_table
 from filmloom.sync import Sync, run_service
@@ -19,12 +22,9 @@ def _given_positions(spark: SparkSession, data_dir: str) -> polling.Positions:
     return polling.read_positions(read_table(spark, data_dir, "sync_state"))
 
 
-def _adopt_cursors(spark: SparkSession, data_dir: str, target: str) -> CursorStore:
-    """The target's own cursors. A target that has none takes over those in ``sync_state``."""
-    cursors = CursorStore(spark, f"{target}/cursors")
-    if cursors.table.version() is None:
-        cursors.save(_given_positions(spark, data_dir))
-    return cursors
+def _continued_cursors(spark: SparkSession, data_dir: str, target: str) -> CursorStore:
+    """The target's own cursors. A target that has none goes on from those in ``sync_state``."""
+    return CursorStore(spark, f"{target}/cursors", read_table(spark, data_dir, "sync_state"))
 
 
 def _sync_collection(
@@ -32,11 +32,12 @@ def _sync_collection(
 ) -> DataFrame:
     target = target or scratch_folder(spark, "sync")
     store = DocumentStore(spark, target)
-    sync = Sync(store, _adopt_cursors(spark, data_dir, target))
+    sync = Sync(store, _continued_cursors(spark, data_dir, target))
     cycle = sync.run_cycle(read_catalogue(spark, data_dir), [index_name])
-    return whole_documents(store.read(index_name).where(F.col("_cycle") == cycle), index_name)
+    return whole_documents(store.read(index_name).where(f"_cycle = {cycle}"), index_name)
 
 
+@job
 def sync_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the whole catalogue into the three collections, save the cursors, show what is stored."""
     target = target or scratch_folder(spark, "backfill")
@@ -45,21 +46,25 @@ def sync_backfill(spark: SparkSession, data_dir: str, target: str | None = None)
     return overview(store.read_all())
 
 
+@job
 def sync_movies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert and return the movies that changed, directly or through a person or genre."""
     return _sync_collection(spark, data_dir, target, "movies")
 
 
+@job
 def sync_people(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert and return the documents of the people whose own row changed."""
     return _sync_collection(spark, data_dir, target, "person")
 
 
+@job
 def sync_genres(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert and return the documents of the genres that changed."""
     return _sync_collection(spark, data_dir, target, "genre")
 
 
+@job
 def sync_cycle(
     spark: SparkSession,
     data_dir: str,
@@ -73,75 +78,97 @@ def sync_cycle(
     ``last_cycle`` tells which cycle last rebuilt each document. Polling sees neither deletes,
     link edits nor backdated rows, so their documents stay as the first cycle left them.
     """
-    target = target or scratch_folder(spark, "service")
-    before = read_catalogue(spark, data_dir)
-    catalogues = iter([before, read_change_set(spark, data_dir).applied_to(before)])
+
+    def states() -> Iterator[Catalogue]:
+        before = read_catalogue(spark, data_dir)
+        yield before
+        yield read_change_set(spark, data_dir).applied_to(before).snapshot()
+
+    target, catalogues = target or scratch_folder(spark, "service"), states()
     state = state or f"{target}/cursors"
     run_service(spark, lambda: next(catalogues), target, state, batch_size, pause_seconds, cycles=2)
-    return overview(DocumentStore(spark, target).read_all(), last_cycle="_cycle")
+    stored = overview(DocumentStore(spark, target).read_all(), "_cycle")
+    return stored.withColumnRenamed("_cycle", "last_cycle")
 
 
+@job
 def sync_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A recovery drill: stop between loading the movies and saving their cursors, then restart."""
     target = target or scratch_folder(spark, "resume")
-    store = DocumentStore(spark, target)
-    cursors = _adopt_cursors(spark, data_dir, target)
-    store.create("movies")
-    Sync(store, cursors).load(read_catalogue(spark, data_dir), cursors.positions(), "movies", 1)
-
-    run_service(spark, lambda: read_catalogue(spark, data_dir), target, cursors.table.path, cycles=1)
+    store, cursors = DocumentStore(spark, target), _continued_cursors(spark, data_dir, target)
+    start = cursors.load()
+    cursors.save(start)
+    stopping = Sync(store, cursors)
+    stopping.load(read_catalogue(spark, data_dir), start.positions, "movies", start.cycle + 1)
+
+    restarted = Sync(DocumentStore(spark, target), CursorStore(spark, cursors.table.path))
+    restarted.run_cycle(read_catalogue(spark, data_dir))
     return overview(store.read_all())
 
 
+@job
 def publish_to_search_server(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    connection: Connection | None = None,
+    server: Connection | str | None = None,
 ) -> DataFrame:
     """Send the changed documents to a search server, and return a receipt for each.
 
-    Without a ``connection`` nothing is sent: the requests are written to an outbox under
-    ``target``, and the receipts say ``spooled``.
+    ``server`` is a URL or a `Connection`. Without one nothing is sent: the requests are written
+    to an outbox under ``target``, and the receipts say ``spooled``.
     """
     target = target or scratch_folder(spark, "publish")
+    connection = Connection(server) if isinstance(server, str) else server
     sink = SearchServer(spark, connection, target) if connection else Outbox(spark, target)
-    Sync(sink, _adopt_cursors(spark, data_dir, target)).run_cycle(read_catalogue(spark, data_dir))
+    sync = Sync(sink, _continued_cursors(spark, data_dir, target))
+    sync.run_cycle(read_catalogue(spark, data_dir))
     return sink.receipts.read()
 
 
+@job
+def scan_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that each of the five cursors has yet to pass: the next sync's input."""
+    return polling.changed_keys(read_catalogue(spark, data_dir), _given_positions(spark, data_dir))
+
+
+@job
 def sync_cursors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The backlog and next value of each cursor; the values are stored as a new state table."""
     catalogue = read_catalogue(spark, data_dir)
     backlog = materialize(polling.backlog(catalogue, _given_positions(spark, data_dir)))
     cursors = CursorStore(spark, target or scratch_folder(spark, "cursors"))
-    cursors.save(polling.read_positions(backlog.withColumnRenamed("new_cursor", "modified")))
+    cursors.save(Progress(polling.read_positions(backlog, "new_cursor")))
     return backlog
 
 
+@job
 def union_changed_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that the next sync will rebuild, with the kinds of change that reach each."""
     return polling.changed_films(read_catalogue(spark, data_dir), _given_positions(spark, data_dir))
 
 
+@job
 def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many already synced films each changed person or genre forces to be rebuilt."""
     return polling.fanout(read_catalogue(spark, data_dir), _given_positions(spark, data_dir))
 
 
+@job
 def page_changes(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """The changed people and genres in pages, oldest first. Ties span pages and are never lost."""
-    catalogue = read_catalogue(spark, data_dir)
-    changed = polling.changed_relatives(catalogue, _given_positions(spark, data_dir))
-    return paginate(changed, "source_table", ["modified", "id"], page_size)
+    catalogue, positions = read_catalogue(spark, data_dir), _given_positions(spark, data_dir)
+    changed = polling.changed_keys(catalogue, positions, polling.RELATIVE_CURSORS)
+    return paginate(changed.drop("index_name"), "source_table", ["modified", "id"], page_size)
 
 
+@job
 def batch_changes(
     spark: SparkSession, data_dir: str, target: str | None = None, batch_size: int = 500
 ) -> DataFrame:
     """Export the changed movies, oldest first, as bounded files, and return their manifest."""
-    catalogue = read_catalogue(spark, data_dir)
+    catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "batches")
     changed = polling.changed_films(catalogue, _given_positions(spark, data_dir))
     changed = materialize(changed.select("id", "modified"))
-    target = target or scratch_folder(spark, "batches")
-    return write_batches(rebuild(catalogue, "movies", changed), changed, "movies", target, batch_size)
+    movies = rebuild(catalogue, "movies", changed)
+    return write_batches(movies, changed, "movies", target, batch_size)

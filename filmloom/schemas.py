@@ -72,6 +72,11 @@ LINK_TABLES = {"person_film_work": "person", "genre_film_work": "genre"}
 # The roles that a movie document lists; any other role shows only in person documents.
 LISTED_ROLES = ("director", "actor", "writer")
 
+# Each list of a movie document, and the kind of link that fills it: a genre or a role.
+ENTRY_LISTS = {"genre": "genre", "actors": "actor", "writers": "writer"}
+NAME_LISTS = {"director": "director", "actors_names": "actor", "writers_names": "writer"}
+MOVIE_LISTS = ENTRY_LISTS | NAME_LISTS
+
 # What the catalogue's editors type where a value is unknown.
 PLACEHOLDER = "N/A"
 

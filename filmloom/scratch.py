@@ -1,15 +1,16 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so they outlive executors."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.files import OwnFolder
+from filmloom.session import runs_on_one_machine
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -19,7 +20,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="filmloom-"))
     return context.getCheckpointDir()
@@ -66,13 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Like `materialize`, and also the value of one aggregate, taken during the same write."""
+def materialize_measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and also the value of one SQL aggregate, taken during the same write."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
     return stored, observation.get["measure"]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and also the number of rows."""
-    return materialize_measured(rows, F.count(F.lit(1)))
+    return materialize_measured(rows, "count(1)")

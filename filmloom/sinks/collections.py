@@ -1,15 +1,19 @@
 """The three document collections, stored as strictly typed tables keyed by id."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
+from filmloom.catalogue import Catalogue
+from filmloom.frames import run_together
 from filmloom.functions.strict import RefusedDocuments, type_faults
-from filmloom.operators.documents import Collections, whole_documents
+from filmloom.operators.documents import Collections, build_collection, whole_documents
 from filmloom.schemas import COLLECTIONS, DOCUMENT_SCHEMAS, LONG, record
-from filmloom.sinks.keyed_table import KeyedTable
+from filmloom.sinks.tables import KeyedTable
 
 # Kept beside a document but no part of it: the sync cycle or queue message that wrote it, and
 # for a document stored in several rows, which of them this is.
@@ -38,7 +42,7 @@ class DocumentSink(Protocol):
     def create(self, index_name: str) -> None:
         """Create a collection if it is absent, and keep an existing one."""
 
-    def upsert(self, index_name: str, documents: DataFrame) -> None:
+    def upsert(self, index_name: str, documents: DataFrame) -> object:
         """Insert the documents, or wholly replace those with their ids."""
 
 
@@ -61,10 +65,27 @@ class DocumentStore:
         self.table(index_name).create()
 
     def upsert(
-        self, index_name: str, documents: DataFrame, replacing: DataFrame | None = None
-    ) -> None:
-        """Insert or wholly replace documents; ids in ``replacing`` without one are deleted."""
-        self.table(index_name).upsert(conform(documents, index_name), replacing)
+        self,
+        index_name: str,
+        documents: DataFrame,
+        replacing: DataFrame | None = None,
+        version: int | None = None,
+    ) -> DataFrame:
+        """Insert or wholly replace documents, and return just these as stored.
+
+        The ids in ``replacing`` that get no document are deleted.
+        """
+        return self.table(index_name).upsert(conform(documents, index_name), replacing, version)
+
+    def filled(self, catalogue: Catalogue, collections: Collection[str] = COLLECTIONS) -> Self:
+        """This store, after loading whole those collections that were never written to."""
+
+        def fill(index_name: str) -> None:
+            if self.table(index_name).create().version() is None:
+                self.upsert(index_name, build_collection(catalogue, index_name))
+
+        run_together(self.spark, [partial(fill, index_name) for index_name in collections])
+        return self
 
     def read(self, index_name: str) -> DataFrame:
         """A collection's rows as stored, with their bookkeeping columns."""

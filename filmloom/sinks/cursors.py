@@ -1,40 +1,51 @@
 """The saved progress of a sync."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from filmloom.frames import literal_rows
 from filmloom.operators.polling import STATE_KEYS, Positions, read_positions
 from filmloom.schemas import INSTANT, TEXT, record
-from filmloom.sinks.keyed_table import KeyedTable
+from filmloom.sinks.tables import AppendTable
 
 _SCHEMA = record(state_key=TEXT, modified=INSTANT, cycle=IntegerType())
 
 
-class CursorStore:
-    """A table with one row per cursor: where it stands, and the cycle that put it there."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, ["state_key"])
+class Progress(NamedTuple):
+    """Where the cursors stand, and the number of the last cycle that moved any."""
 
-    def read(self) -> DataFrame:
-        """The saved rows."""
-        return self.table.read()
+    positions: Positions
+    cycle: int = 0
 
-    def positions(self) -> Positions:
-        """Where each cursor stands."""
-        return read_positions(self.read())
 
-    def last_cycle(self) -> int:
-        """The latest cycle that moved a cursor, or 0."""
-        return max((row.cycle for row in self.read().select("cycle").collect()), default=0)
-
-    def save(self, positions: Positions, cycle: int = 0) -> None:
-        """Move the given cursors, all or none of them, and leave the others alone."""
-        rows = [(STATE_KEYS[cursor], position, cycle) for cursor, position in positions.items()]
-        self.table.upsert(
-            literal_rows(self.table.spark, _SCHEMA.names, rows).withColumn(
-                "modified", F.expr("timestamp_micros(bigint(modified))")
+class CursorStore:
+    """A table with one row per cursor, which is always saved whole.
+
+    Until the first save, the cursors are those in ``initial``: the state table of an earlier
+    sync, which is never written to.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+        self.table = AppendTable(spark, path, _SCHEMA)
+        self.initial = initial
+
+    def load(self) -> Progress:
+        """The progress last saved."""
+        if self.table.version() is None:
+            return Progress({} if self.initial is None else read_positions(self.initial))
+        rows = self.table.read().selectExpr("*", "unix_micros(modified) AS position").collect()
+        saved = {row.state_key: row.position for row in rows}
+        return Progress({cursor: saved[key] for cursor, key in STATE_KEYS.items()}, rows[0].cycle)
+
+    def save(self, progress: Progress) -> None:
+        """Store all five cursors at once."""
+        rows = [(key, progress.positions.get(cursor)) for cursor, key in STATE_KEYS.items()]
+        self.table.replace(
+            literal_rows(self.table.spark, ["state_key", "position"], rows).selectExpr(
+                "state_key",
+                "timestamp_micros(bigint(position)) AS modified",
+                f"{progress.cycle} AS cycle",
             )
         )

@@ -21,7 +21,7 @@ from filmloom.schemas import DOCUMENT_SCHEMAS, DOUBLE, NAME_FIELD, TEXT, record
 from filmloom.scratch import materialize
 from filmloom.sinks.bulk_files import document_source, json_line
 from filmloom.sinks.collections import conform
-from filmloom.sinks.keyed_table import KeyedTable
+from filmloom.sinks.tables import KeyedTable
 
 ANALYZER = "ru_en"
 
@@ -113,7 +113,8 @@ class Connection:
         content_type = "application/x-ndjson" if path == "_bulk" else "application/json"
         headers = {"Content-Type": content_type, **self.headers}
         address = f"{self.url.rstrip('/')}/{path}"
-        status, answer = self.exchange(Request(address, body.encode() or None, headers, method=method))
+        request = Request(address, body.encode() or None, headers, method=method)
+        status, answer = self.exchange(request)
         if status in _BUSY:
             raise ConnectionError(f"The search server is busy ({status}).")
         return status, answer.decode()

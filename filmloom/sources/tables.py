@@ -1,8 +1,10 @@
 """Input tables stored as ``<folder>/<name>.parquet``, read with their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.catalogue import CATALOGUE_TABLES, Catalogue
+from filmloom.catalogue import Catalogue
 from filmloom.functions.analysis import Analyzer
 from filmloom.operators.changelog import ChangeSet
 from filmloom.schemas import TABLE_SCHEMAS
@@ -20,7 +22,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_catalogue(spark: SparkSession, folder: str) -> Catalogue:
     """The five catalogue tables."""
-    return Catalogue(**{name: read_table(spark, folder, name) for name in CATALOGUE_TABLES})
+    return Catalogue(partial(read_table, spark, folder))
 
 
 def read_change_set(spark: SparkSession, folder: str) -> ChangeSet:

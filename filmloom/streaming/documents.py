@@ -3,67 +3,66 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue
-from filmloom.frames import empty_frame, run_together, union_all
+from filmloom.catalogue import CATALOGUE_TABLES, Catalogue
+from filmloom.frames import run_together, union_all
 from filmloom.loader import Loader
-from filmloom.operators.changelog import ChangeSet, net_entity_changes
-from filmloom.operators.documents import overview, rebuild
-from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES, TABLE_SCHEMAS
-from filmloom.scratch import materialize
-from filmloom.sinks.keyed_table import KeyedTable
+from filmloom.operators.changelog import (
+    IS_ENTITY_CHANGE,
+    IS_LINK_CHANGE,
+    ChangeSet,
+    by_table,
+    reached_documents,
+)
+from filmloom.operators.documents import overview
+from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES
+from filmloom.sinks.collections import DocumentStore
 from filmloom.streaming.job import StreamJob
-from filmloom.sync import backfilled_store
 
 
 class ChangeSync(StreamJob):
     """Keeps the collections equal to a full rebuild under entity edits, link edits and deletes.
 
-    The catalogue is never copied or rewritten. The job stores the net changes so far and lays
-    them over the catalogue to rebuild the documents that a batch reaches. Deletes are stored like
-    any change, so an older upsert or insert that arrives after one revives nothing.
+    The catalogue is never copied or rewritten. The job lays the changes so far over it to rebuild
+    the documents that a batch reaches. Deletes are remembered like any change, so an older upsert
+    or insert that arrives after one revives nothing.
     """
 
     logs = ("entity_changes", "link_changes")
+    changing_tables = CATALOGUE_TABLES
 
     def __init__(self, spark: SparkSession, root: str, catalogue: Catalogue):
         super().__init__(spark, root)
         self.catalogue = catalogue
-        self.store = backfilled_store(catalogue, root)
-        self.entities = KeyedTable(
-            spark, f"{root}/entity_changes", TABLE_SCHEMAS["entity_changes"], ["table_name", "id"]
-        )
-        self.links = KeyedTable(
-            spark, f"{root}/link_changes", TABLE_SCHEMAS["link_changes"], ["change_id"]
-        )
+        self.store = DocumentStore(spark, root).filled(catalogue)
 
     def prepare(self, entity_log: DataFrame, link_log: DataFrame) -> DataFrame:
-        table = F.col("table_name")
-        return union_all(
-            [entity_log.where(table.isin(*ENTITY_TABLES)), link_log.where(table.isin(*LINK_TABLES))]
-        )
+        return union_all([entity_log.where(IS_ENTITY_CHANGE), link_log.where(IS_LINK_CHANGE)])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = ChangeSet.from_logs(batch, batch)
-        run_together(
-            self.spark,
-            [
-                partial(self.entities.upsert_newer, arrived.entities, "change_id"),
-                partial(self.links.upsert, arrived.links),
-            ],
-        )
-        self._rebuild(arrived, ChangeSet.from_logs(self.entities.read(), self.links.read()))
-
-    def _rebuild(self, arrived: ChangeSet, so_far: ChangeSet) -> None:
-        current = so_far.applied_to(self.catalogue)
+        earlier, batch = self.remember(batch, version)
+        # The journal holds the rows of all logs, and each reduction picks out its own.
+        so_far = [earlier.union(batch)] * len(self.logs)
+        steps = [partial(ChangeSet.from_logs, *so_far), partial(self._reached, earlier, batch)]
+        changes, ids = run_together(self.spark, steps)
 
         def refresh(index_name: str) -> None:
-            ids = arrived.reached(current, index_name)
-            self.store.upsert(index_name, rebuild(current, index_name, ids), replacing=ids)
+            documents = changes.rebuild(self.catalogue, index_name, ids[index_name])
+            self.store.upsert(index_name, documents, replacing=ids[index_name])
 
         run_together(self.spark, [partial(refresh, index_name) for index_name in COLLECTIONS])
 
+    def _reached(self, earlier: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
+        """Follow the batch along every link that ever existed, which spares merging the links."""
+        inserts = by_table(earlier.where("op = 'insert'"), self.changing_tables)
+        links = {
+            table: self.catalogue[table].union(rows.select(self.catalogue[table].columns))
+            for table, rows in inserts.items()
+            if table in LINK_TABLES
+        }
+        changes = by_table(batch, self.changing_tables)
+        return reached_documents(self.catalogue.replacing(**links), changes)
+
     def result(self) -> DataFrame:
         return overview(self.store.read_all())
 
@@ -72,14 +71,10 @@ class UpsertSync(ChangeSync):
     """Follows what polling is meant to see, dated upserts of entities, but misses no late one."""
 
     logs = ("entity_changes",)
+    changing_tables = ENTITY_TABLES
 
     def prepare(self, entity_log: DataFrame) -> DataFrame:
-        return entity_log.where("op = 'upsert' AND modified IS NOT NULL")
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        no_links = empty_frame(self.spark, self.links.schema)
-        self.entities.upsert_newer(net_entity_changes(batch), "change_id")
-        self._rebuild(ChangeSet(batch, no_links), ChangeSet(materialize(self.entities.read()), no_links))
+        return entity_log.where(f"{IS_ENTITY_CHANGE} AND op = 'upsert' AND modified IS NOT NULL")
 
 
 class QueueLoad(StreamJob):

@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.schemas import TABLE_SCHEMAS
-from filmloom.scratch import scratch_folder, scratch_scope
+from filmloom.scratch import scratch_scope
+from filmloom.session import apply_defaults
+from filmloom.sinks.tables import AppendTable
+
+# By default Spark skips a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, log: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files of a log as they appear anywhere below ``folder``, as a stream."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[log]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[log])
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/*")
 
 
 class StreamJob(ABC):
@@ -31,6 +37,7 @@ class StreamJob(ABC):
     logs: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_defaults(spark)
         self.spark, self.root = spark, root
 
     @abstractmethod
@@ -45,16 +52,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables hold now."""
 
+    def remember(self, batch: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """Add a batch to the job's journal; return the rows of all earlier batches, and its own.
+
+        A late change can only be judged against those that arrived before it. Keeping them as a
+        table makes that a join, and lets the history outgrow any executor.
+        """
+        journal = AppendTable(self.spark, f"{self.root}/journal", batch.schema)
+        stored = journal.append(batch, version)
+        return journal.read(version - 1), stored
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the recorded progress; stop when caught up, or poll every ``interval``."""
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            # Storing the batch runs the stream's part of the plan exactly once. The rest runs in
-            # the job's own session, where adaptive execution is on and the batch's size is known.
             with scratch_scope():
-                path = scratch_folder(self.spark, "batch")
-                batch.write.parquet(path)
-                self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id + 1)
+                self.apply(batch, batch_id + 1)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

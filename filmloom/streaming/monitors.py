@@ -6,13 +6,28 @@ from pyspark.sql import functions as F
 from filmloom.frames import union_all
 from filmloom.functions.values import HOUR, MINUTE, slot_start
 from filmloom.schemas import INSTANT, LONG, TEXT, record
-from filmloom.sinks.keyed_table import KeyedTable
+from filmloom.scratch import materialize
+from filmloom.sinks.tables import KeyedTable
 from filmloom.streaming.job import StreamJob
 
 LATE_AFTER = MINUTE
 BURST_GAP = 10 * MINUTE
 NOTICE_WITHIN = 5 * MINUTE
 
+_HOURS = record(
+    table_name=TEXT,
+    hour_start=INSTANT,
+    changes=LONG,
+    deletes=LONG,
+    undated=LONG,
+    late=LONG,
+    max_lag_micros=LONG,
+)
+_BURSTS = record(
+    table_name=TEXT, id=TEXT, first_at=INSTANT, last_at=INSTANT, changes=LONG, last_change_id=LONG
+)
+_FLAGS = record(change_id=LONG, committed_at=INSTANT, table_name=TEXT, op=TEXT, film_work_id=TEXT)
+
 
 class ChangeLag(StreamJob):
     """Per table and hour: the number of changes, and how far ``modified`` trails the commit."""
@@ -21,9 +36,7 @@ class ChangeLag(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        figures = dict.fromkeys(["changes", "deletes", "undated", "late", "max_lag_micros"], LONG)
-        schema = record(table_name=TEXT, hour_start=INSTANT, **figures)
-        self.hours = KeyedTable(spark, f"{root}/hours", schema, ["table_name", "hour_start"])
+        self.hours = KeyedTable(spark, f"{root}/hours", _HOURS, ["table_name", "hour_start"])
 
     def prepare(self, entity_log: DataFrame) -> DataFrame:
         lag = "if(op = 'upsert', unix_micros(committed_at) - unix_micros(modified), NULL) AS lag"
@@ -33,11 +46,11 @@ class ChangeLag(StreamJob):
             .dropDuplicates(["change_id"])
             .groupBy("table_name", "hour_start")
             .agg(
-                F.count("*").alias("changes"),
+                F.expr("count(*) AS changes"),
                 F.expr("count_if(op = 'delete') AS deletes"),
                 F.expr("count_if(op = 'upsert' AND lag IS NULL) AS undated"),
                 F.expr(f"count_if(lag > {LATE_AFTER}) AS late"),
-                F.max("lag").alias("max_lag_micros"),
+                F.expr("max(lag) AS max_lag_micros"),
             )
         )
 
@@ -60,15 +73,7 @@ class EditBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = record(
-            table_name=TEXT,
-            id=TEXT,
-            first_at=INSTANT,
-            last_at=INSTANT,
-            changes=LONG,
-            last_change_id=LONG,
-        )
-        self.bursts = KeyedTable(spark, f"{root}/bursts", schema, ["table_name", "id"])
+        self.bursts = KeyedTable(spark, f"{root}/bursts", _BURSTS, ["table_name", "id"])
 
     def prepare(self, entity_log: DataFrame) -> DataFrame:
         return entity_log.selectExpr(
@@ -80,75 +85,77 @@ class EditBursts(StreamJob):
         ).dropDuplicates(["last_change_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        row = self.bursts.key
-
-        def united(spans: DataFrame) -> DataFrame:
-            figures = {"first_at": F.min, "last_at": F.max, "changes": F.sum, "last_change_id": F.max}
-            totals = [combine(name).alias(name) for name, combine in figures.items()]
-            return spans.groupBy(*row, "group").agg(*totals).drop("group")
-
-        fresh = united(batch.withColumn("group", slot_start("first_at", BURST_GAP)))
-        known = self.bursts.read(version - 1).join(fresh, row, "left_semi")
-        in_order = Window.partitionBy(row).orderBy("first_at")
-        reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        slotted = batch.withColumn("group", slot_start("first_at", BURST_GAP))
+        fresh = materialize(self._united(slotted))
+        known = self.bursts.read(version - 1).join(fresh, self.bursts.key, "left_semi")
+        in_order = Window.partitionBy(self.bursts.key).orderBy("first_at")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        opens = F.expr(f"unix_micros(first_at) - unix_micros(reach) > {BURST_GAP}")
         spans = (
             known.unionByName(fresh)
-            .withColumn("opens", F.unix_micros("first_at") - F.unix_micros(reach) > BURST_GAP)
-            .withColumn("group", F.count_if("opens").over(in_order))
+            .withColumn("reach", F.max("last_at").over(before))
+            .withColumn("group", F.count_if(opens).over(in_order))
         )
-        self.bursts.upsert(united(spans), version=version)
+        self.bursts.upsert(self._united(spans), version=version)
+
+    def _united(self, spans: DataFrame) -> DataFrame:
+        united = spans.groupBy(*self.bursts.key, "group").agg(
+            F.expr("min(first_at) AS first_at"),
+            F.expr("max(last_at) AS last_at"),
+            F.expr("sum(changes) AS changes"),
+            F.expr("max(last_change_id) AS last_change_id"),
+        )
+        return united.drop("group")
 
     def result(self) -> DataFrame:
         return self.bursts.read()
 
 
+def _join_film_edits(link_edits: DataFrame, edits: DataFrame, how: str) -> DataFrame:
+    """Join link edits with the edits of their film that lie within `NOTICE_WITHIN`.
+
+    A film's edits in one slot of that length notice one unbroken stretch of time. Each stretch is
+    joined on the slots it touches, so a link edit meets at most three, however busy its film is.
+    """
+    stretches = (
+        edits.where("edited_at IS NOT NULL")
+        .groupBy(F.expr("film_work_id AS film"), F.expr(f"floor(edited_at / {NOTICE_WITHIN}) AS own"))
+        .agg(
+            F.expr(f"min(edited_at) - {NOTICE_WITHIN} AS earliest"),
+            F.expr(f"max(edited_at) + {NOTICE_WITHIN} AS latest"),
+        )
+        .selectExpr("*", "explode(array(own - 1, own, own + 1)) AS slot")
+    )
+    notices = f"""film_work_id = film
+        AND floor(unix_micros(committed_at) / {NOTICE_WITHIN}) = slot
+        AND unix_micros(committed_at) BETWEEN earliest AND latest"""
+    return link_edits.join(stretches, F.expr(notices), how)
+
+
 class UnnoticedLinkEdits(StreamJob):
     """Flags link edits with no dated edit of their film within `NOTICE_WITHIN` of them.
 
-    Film edits are kept as one span per film and slot of that length, and a link edit looks only at
-    its own slot and the two beside it. A flag is withdrawn when the film's edit arrives late.
+    A flag is withdrawn when the film's edit arrives late.
     """
 
     logs = ("entity_changes", "link_changes")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        spans = record(film_work_id=TEXT, first_at=LONG, last_at=LONG)
-        self.film_edits = KeyedTable(spark, f"{root}/film_edits", spans, spans.names)
-        flags = record(change_id=LONG, committed_at=INSTANT, table_name=TEXT, op=TEXT, film_work_id=TEXT)
-        self.unnoticed = KeyedTable(spark, f"{root}/unnoticed", flags, ["change_id"])
+        self.unnoticed = KeyedTable(spark, f"{root}/unnoticed", _FLAGS, ["change_id"])
 
     def prepare(self, entity_log: DataFrame, link_log: DataFrame) -> DataFrame:
         film_edits = entity_log.where(
             "table_name = 'film_work' AND op = 'upsert' AND modified IS NOT NULL"
         ).selectExpr("id AS film_work_id", "unix_micros(committed_at) AS edited_at")
-        return union_all([film_edits, link_log.select(self.unnoticed.schema.names)])
+        return union_all([film_edits, link_log.select(_FLAGS.names)])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        spans = (
-            batch.where("edited_at IS NOT NULL")
-            .groupBy("film_work_id", F.expr(f"floor(edited_at / {NOTICE_WITHIN})"))
-            .agg(F.min("edited_at").alias("first_at"), F.max("edited_at").alias("last_at"))
-        )
+        earlier, batch = self.remember(batch, version)
         link_edits = batch.where("edited_at IS NULL").drop("edited_at").distinct()
-        self.film_edits.upsert(spans)
-        flagged = self._join(link_edits, self.film_edits.read(), "left_anti")
-        self.unnoticed.upsert(flagged, self._join(self.unnoticed.read(), spans, "left_semi"))
-
-    @staticmethod
-    def _join(link_edits: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-        near = spans.selectExpr(
-            "film_work_id AS film",
-            f"first_at - {NOTICE_WITHIN} AS earliest",
-            f"last_at + {NOTICE_WITHIN} AS latest",
-        ).selectExpr(
-            "*",
-            f"explode(sequence(floor(earliest / {NOTICE_WITHIN}), floor(latest / {NOTICE_WITHIN}))) AS slot",
-        )
-        notices = f"""film_work_id = film
-            AND floor(unix_micros(committed_at) / {NOTICE_WITHIN}) = slot
-            AND unix_micros(committed_at) BETWEEN earliest AND latest"""
-        return link_edits.join(near, F.expr(notices), how)
+        raised = _join_film_edits(link_edits, earlier.union(batch), "left_anti")
+        withdrawn = _join_film_edits(self.unnoticed.read(), batch, "left_semi")
+        self.unnoticed.upsert(raised, replacing=withdrawn)
 
     def result(self) -> DataFrame:
         return self.unnoticed.read()

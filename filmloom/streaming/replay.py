@@ -1,32 +1,42 @@
 """Feed archived logs through a streaming job, to catch up on history or to rehearse restarts."""
 
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from filmloom import files
+from filmloom.frames import run_together
 from filmloom.sources.tables import read_table
 from filmloom.streaming.job import StreamJob, read_arrivals
 
 DELIVERIES = 3
 
 
-def _deliveries(log: DataFrame, count: int) -> list[DataFrame]:
-    """The log cut into consecutive stretches of each file, where rows stand in arrival order."""
-    position = F.col("_metadata.row_index")
-    length = (log.select(position).agg(F.max("row_index")).first()[0] or 0) + 1
-    return [log.where(F.floor(position * count / length) == number) for number in range(count)]
+def _write_deliveries(log: DataFrame, folder: str, count: int) -> None:
+    """Cut a log into consecutive stretches of each file, where rows stand in arrival order."""
+    numbered = log.selectExpr("*", "_metadata.row_index AS position")
+    length = numbered.selectExpr("coalesce(max(position), 0) + 1").first()[0]
+    cut = numbered.selectExpr(*log.columns, f"position * {count} div {length} AS delivery")
+    cut.write.partitionBy("delivery").parquet(folder)
 
 
 def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Pass the job's logs to it in several deliveries, and return its result.
+    """Pass every row of the job's logs to it, in several deliveries, and return its result.
 
     The stream stops after each delivery and resumes from its recorded progress for the next.
     """
-    spark = job.spark
-    parts = {log: _deliveries(read_table(spark, data_dir, log), deliveries) for log in job.logs}
-    inboxes = {log: f"{job.root}/inbox/{log}" for log in job.logs}
+    spark, run = job.spark, uuid4().hex
+    waiting, inbox = f"{job.root}/waiting/{run}", f"{job.root}/inbox"
+
+    def cut(log: str) -> None:
+        _write_deliveries(read_table(spark, data_dir, log), f"{waiting}/{log}", deliveries)
+
+    run_together(spark, [partial(cut, log) for log in job.logs])
     for number in range(deliveries):
-        for log, inbox in inboxes.items():
-            parts[log][number].write.mode("append").parquet(inbox)
-        streams = [read_arrivals(spark, inbox, log) for log, inbox in inboxes.items()]
+        for log in job.logs:
+            if files.exists(spark, delivery := f"{waiting}/{log}/delivery={number}"):
+                files.publish(spark, delivery, f"{inbox}/{log}/{run}-{number}")
+        streams = [read_arrivals(spark, f"{inbox}/{log}", log) for log in job.logs]
         job.start(*streams).awaitTermination()
     return job.result()

@@ -1,29 +1,28 @@
 """Streams that keep search figures current and match edits against saved searches."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated, having_key
 from filmloom.functions.analysis import Analyzer
-from filmloom.operators.changelog import merge_entities, net_entity_changes
-from filmloom.operators.facets import genre_counts, movie_genres
-from filmloom.operators.indexing import count_terms, postings, text_units
-from filmloom.operators.ordering import latest_per_key
-from filmloom.operators.search import query_terms
-from filmloom.schemas import LONG, TABLE_SCHEMAS, TEXT, record
-from filmloom.sinks.counters import add_to_counters
-from filmloom.sinks.keyed_table import KeyedTable
+from filmloom.operators.changelog import IS_ENTITY_CHANGE, IS_LINK_CHANGE, before_and_after
+from filmloom.operators.facets import name_counts
+from filmloom.operators.indexing import count_terms, postings
+from filmloom.operators.requests import analyse_requests
+from filmloom.schemas import LONG, TEXT, record
+from filmloom.sinks.tables import CounterTable, KeyedTable
 from filmloom.streaming.job import StreamJob
 
-FILM_TEXTS = ("title", "description")
+FILM_TEXTS = ["title", "description"]
+
+_NOT_DELETED = "op IS DISTINCT FROM 'delete'"
 
 
 class GenreFacet(StreamJob):
     """Keeps the number of movies per genre name current as genre links come and go.
 
-    A batch recounts only the films it touches, before and after, and applies the difference.
+    A batch looks only at the films it touches: a name's count moves when one of them gains its
+    first link to a genre of that name, or loses its last.
     """
 
     logs = ("link_changes",)
@@ -31,28 +30,30 @@ class GenreFacet(StreamJob):
     def __init__(self, spark: SparkSession, root: str, catalogue: Catalogue):
         super().__init__(spark, root)
         self.catalogue = catalogue
-        self.link = catalogue.genre_film_work.columns
-        self.changes = KeyedTable(spark, f"{root}/links", TABLE_SCHEMAS["link_changes"], self.link)
         counts = record(genre_name=TEXT, old_count=LONG, doc_count=LONG)
-        self.facet = KeyedTable(spark, f"{root}/facet", counts, ["genre_name"])
-        start = genre_counts(movie_genres(catalogue))
-        self.facet.upsert(start.withColumn("old_count", F.col("doc_count")), version=0)
+        self.facet = CounterTable(spark, f"{root}/facet", counts, ["genre_name"])
+        if self.facet.version() is None:
+            start = name_counts(catalogue, ["genre"])
+            self.facet.add(start.selectExpr("*", "name AS genre_name", "doc_count AS old_count"))
 
     def prepare(self, link_log: DataFrame) -> DataFrame:
-        return link_log.where("table_name = 'genre_film_work' AND op IN ('insert', 'delete')")
+        changes = link_log.where(f"{IS_LINK_CHANGE} AND table_name = 'genre_film_work'")
+        return changes.select("change_id", "op", "film_work_id", "genre_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.changes.upsert_newer(latest_per_key(batch, self.link, "change_id"), "change_id", version)
-        touched = batch.selectExpr("film_work_id AS id")
-        after, before = (self._counts(touched, v) for v in (version, version - 1))
-        add_to_counters(self.facet, after, before, version)
-
-    def _counts(self, films: DataFrame, version: int) -> DataFrame:
-        changes = self.changes.read(version)
-        untouched = self.catalogue.genre_film_work.join(changes, self.link, "left_anti")
-        links = untouched.unionByName(changes.where("op = 'insert'").select(self.link))
-        catalogue = replace(self.catalogue, genre_film_work=links).narrowed("movies", films)
-        return genre_counts(movie_genres(catalogue))
+        earlier, batch = self.remember(batch, version)
+        given = self.catalogue.genre_film_work
+        touched = batch.selectExpr("film_work_id AS id").distinct()
+        past = [having_key(rows, "film_work_id", touched) for rows in (given, earlier)]
+        links = before_and_after(*past, batch, given.columns, _NOT_DELETED)
+        moves = (
+            links.join(self.catalogue.genre, F.expr("genre_id = id AND name IS NOT NULL"))
+            .groupBy("film_work_id", F.expr("name AS genre_name"))
+            .agg(F.expr("int(bool_or(after)) - int(bool_or(before) IS TRUE) AS move"))
+            .where("move != 0")
+            .join(dated(self.catalogue.film_work), F.expr("film_work_id = id"))
+        )
+        self.facet.add(moves.groupBy("genre_name").agg(F.expr("sum(move) AS doc_count")), version)
 
     def result(self) -> DataFrame:
         return self.facet.read()
@@ -69,25 +70,32 @@ class TermStatistics(StreamJob):
     def __init__(self, spark: SparkSession, root: str, films: DataFrame, analyzer: Analyzer):
         super().__init__(spark, root)
         self.films, self.analyzer = films, analyzer
-        self.changes = KeyedTable(spark, f"{root}/films", TABLE_SCHEMAS["entity_changes"], ["id"])
         counts = record(field=TEXT, term=TEXT, df=LONG, total_tf=LONG)
-        self.statistics = KeyedTable(spark, f"{root}/term_stats", counts, ["field", "term"])
-        self.statistics.upsert(self._counts(films), version=0)
+        self.statistics = CounterTable(spark, f"{root}/term_stats", counts, ["field", "term"])
+        if self.statistics.version() is None:
+            self.statistics.add(self._counts(dated(films).selectExpr("1 AS sign", *FILM_TEXTS)))
 
     def prepare(self, entity_log: DataFrame) -> DataFrame:
-        return entity_log.where("table_name = 'film_work'")
+        changes = entity_log.where(f"{IS_ENTITY_CHANGE} AND table_name = 'film_work'")
+        return changes.select("change_id", "op", "id", "modified", *FILM_TEXTS)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.changes.upsert_newer(net_entity_changes(batch), "change_id", version)
-        after, before = (
-            having_key(merge_entities(self.films, "film_work", self.changes.read(v)), "id", batch)
-            for v in (version, version - 1)
+        earlier, batch = self.remember(batch, version)
+        touched = batch.select("id").distinct()
+        past = [having_key(rows, "id", touched) for rows in (self.films, earlier)]
+        texts = f"if({_NOT_DELETED} AND modified IS NOT NULL, ({', '.join(FILM_TEXTS)}), NULL)"
+        signed = (
+            before_and_after(*past, batch, ["id"], texts)
+            .where("NOT before <=> after")
+            .selectExpr("stack(2, -1, before, 1, after) AS (sign, texts)")
+            .select("sign", "texts.*")
         )
-        add_to_counters(self.statistics, self._counts(after), self._counts(before), version)
+        self.statistics.add(self._counts(signed), version)
 
-    def _counts(self, films: DataFrame) -> DataFrame:
-        units = text_units({"movies": dated(films)}, {"movies": FILM_TEXTS})
-        return count_terms(postings(units, self.analyzer))
+    def _counts(self, signed: DataFrame) -> DataFrame:
+        texts = signed.unpivot("sign", FILM_TEXTS, "field", "text")
+        units = texts.selectExpr("'movies' AS index_name", "*")
+        return count_terms(postings(units, self.analyzer), "sign")
 
     def result(self) -> DataFrame:
         return self.statistics.read()
@@ -105,20 +113,24 @@ class SearchAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, requests: DataFrame, analyzer: Analyzer):
         super().__init__(spark, root)
         self.analyzer = analyzer
-        self.wanted = query_terms(requests.where("kind = 'match' AND index_name = 'movies'"), analyzer)
+        saved = requests.where("kind = 'match' AND index_name = 'movies'")
+        self.wanted = analyse_requests(saved, analyzer).terms
         alerts = record(request_id=LONG, id=TEXT, first_change_id=LONG, matching_changes=LONG)
         self.alerts = KeyedTable(spark, f"{root}/alerts", alerts, ["request_id", "id"])
 
     def prepare(self, entity_log: DataFrame) -> DataFrame:
         edits = entity_log.where("table_name = 'film_work' AND op = 'upsert'")
-        texts = edits.unpivot(["change_id", "id"], list(FILM_TEXTS), "field", "text")
+        texts = edits.unpivot(["change_id", "id"], FILM_TEXTS, "field", "text")
         return (
             postings(texts, self.analyzer)
             .join(self.wanted, ["field", "term"])
             .select("request_id", "id", "change_id")
             .dropDuplicates(["request_id", "change_id"])
             .groupBy("request_id", "id")
-            .agg(F.min("change_id").alias("first_change_id"), F.count("*").alias("matching_changes"))
+            .agg(
+                F.expr("min(change_id) AS first_change_id"),
+                F.expr("count(*) AS matching_changes"),
+            )
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:

@@ -7,7 +7,7 @@ built, so a row edited during a run stays ahead of its cursor.
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count, islice
@@ -18,27 +18,22 @@ from pyspark.sql import functions as F
 from filmloom.catalogue import Catalogue
 from filmloom.frames import run_together
 from filmloom.operators.documents import whole_documents
-from filmloom.operators.polling import (
-    STATE_KEYS,
-    Positions,
-    backlog,
-    changed_documents,
-    read_positions,
-)
+from filmloom.operators.polling import Positions, backlog, changed_documents, read_positions
 from filmloom.schemas import COLLECTIONS
 from filmloom.scratch import scratch_scope
+from filmloom.session import apply_defaults
 from filmloom.sinks.collections import DocumentSink, DocumentStore
-from filmloom.sinks.cursors import CursorStore
+from filmloom.sinks.cursors import CursorStore, Progress
 
 log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _advances(catalogue: Catalogue, positions: Positions, collections: Iterable[str]) -> Positions:
-    """The new positions of those cursors that have rows waiting."""
-    moving = backlog(catalogue, positions, collections).where("changed_rows > 0")
-    found = read_positions(moving.withColumnRenamed("new_cursor", "modified"))
+def _advances(catalogue: Catalogue, positions: Positions, names: Collection[str]) -> Positions:
+    """The new positions of those cursors of the named collections that have rows waiting."""
+    moving = backlog(catalogue, positions, names).where("changed_rows > 0")
+    found = read_positions(moving, "new_cursor")
     return {cursor: position for cursor, position in found.items() if position is not None}
 
 
@@ -56,52 +51,42 @@ class Sync:
             documents = changed_documents(catalogue, positions, index_name)
             if transform := self.transforms.get(index_name):
                 documents = transform(whole_documents(documents, index_name))
+            self.sink.create(index_name)
             self.sink.upsert(index_name, documents.withColumn("_cycle", F.lit(cycle)))
 
     def backfill(self, catalogue: Catalogue) -> None:
         """Load every document, whatever the cursors say, and then save all five."""
-        cycle = self.cursors.last_cycle() + 1
+        cycle = self.cursors.load().cycle + 1
         advances = _advances(catalogue, {}, COLLECTIONS)
-        for index_name in COLLECTIONS:
-            self.sink.create(index_name)
-        run_together(
-            catalogue.film_work.sparkSession,
-            [partial(self.load, catalogue, {}, index_name, cycle) for index_name in COLLECTIONS],
-        )
-        self.cursors.save(dict.fromkeys(STATE_KEYS) | advances, cycle)
+        loads = [partial(self.load, catalogue, {}, index_name, cycle) for index_name in COLLECTIONS]
+        run_together(self.cursors.table.spark, loads)
+        self.cursors.save(Progress(advances, cycle))
 
     def run_cycle(
         self,
         catalogue: Catalogue,
-        collections: Iterable[str] = COLLECTIONS,
+        collections: Collection[str] = COLLECTIONS,
         cycle: int | None = None,
     ) -> int:
         """Sync the collections in turn from the saved cursors, and return the cycle's number.
 
-        A collection without changes is not written to.
+        A collection without changes is created if absent, but not written to.
         """
-        cycle = cycle or self.cursors.last_cycle() + 1
-        positions = self.cursors.positions()
+        positions, last_cycle = self.cursors.load()
+        cycle = cycle or last_cycle + 1
         advances = _advances(catalogue, positions, collections)
         for index_name in collections:
-            self.sink.create(index_name)
             moved = {c: position for c, position in advances.items() if c.index_name == index_name}
             log.info("cycle %d: %s has changes in %d tables", cycle, index_name, len(moved))
-            if moved:
-                self.load(catalogue, positions, index_name, cycle)
-                self.cursors.save(moved, cycle)
+            if not moved:
+                self.sink.create(index_name)
+                continue
+            self.load(catalogue, positions, index_name, cycle)
+            positions = {**positions, **moved}
+            self.cursors.save(Progress(positions, cycle))
         return cycle
 
 
-def backfilled_store(catalogue: Catalogue, root: str) -> DocumentStore:
-    """The collections under ``root``, which are first loaded unless a sync has finished there."""
-    spark = catalogue.film_work.sparkSession
-    store, cursors = DocumentStore(spark, root), CursorStore(spark, f"{root}/cursors")
-    if cursors.table.version() is None:
-        Sync(store, cursors).backfill(catalogue)
-    return store
-
-
 def run_service(
     spark: SparkSession,
     source: Callable[[], Catalogue],
@@ -117,9 +102,10 @@ def run_service(
     ``source`` is called at the start of each cycle for the catalogue as it then stands.
     ``target`` is any sink, or a folder that gets ``batch_size`` documents to a file.
     """
+    apply_defaults(spark)
     sink = DocumentStore(spark, target, batch_size) if isinstance(target, str) else target
     sync = Sync(sink, CursorStore(spark, state), transforms or {})
-    first = sync.cursors.last_cycle() + 1
+    first = sync.cursors.load().cycle + 1
     for cycle in islice(count(first), cycles):
         if cycle > first:
             time.sleep(pause_seconds)
