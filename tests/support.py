@@ -1,18 +1,46 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from filmloom.plans.sql import statement
 from filmloom.schemas import TABLE_SCHEMAS
+from filmloom.session import local_session
+
+
+def short_lived_session(checkpoint_dir: str) -> SparkSession:
+    """A local session whose JVM favours a quick start, as the tests' inputs are tiny."""
+    java_options = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    return local_session(
+        settings={
+            "spark.checkpoint.dir": checkpoint_dir,
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={checkpoint_dir}",
+            "spark.sql.shuffle.partitions": "8",
+        }
+    )
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Run a block with some session settings changed."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -34,32 +62,52 @@ def table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def _arrow_table(schema: StructType, given: Iterable[tuple | dict]) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def write_rows(path: Path, name: str, given: Iterable[tuple | dict]) -> None:
+    """Write a Parquet file with the schema of the named input table."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(TABLE_SCHEMAS[name], given), path)
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     """Write all input tables into a folder; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in TABLE_SCHEMAS.items():
-        given = tables.get(name, [])
-        records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+    for name in TABLE_SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
-def rows(frame: DataFrame) -> list[dict]:
+def frame(spark: SparkSession, columns: str, given: Iterable[tuple | dict]) -> DataFrame:
+    """A DataFrame of the given rows; ``columns`` is a schema such as ``"id string, n int"``."""
+    return spark.createDataFrame(_arrow_table(StructType.fromDDL(columns), given))
+
+
+def rows(result: DataFrame) -> list[dict]:
     """A DataFrame's rows as plain values."""
-    return frame.toArrow().to_pylist()
+    return result.toArrow().to_pylist()
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """Some or all columns of a DataFrame as sorted tuples, or one column as sorted values."""
+    found = [tuple(row[name] for name in columns or row) for row in rows(result)]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
 
 
-def by_id(frame: DataFrame, key: str = "id") -> dict:
+def by_id(result: DataFrame, key: str = "id") -> dict:
     """A DataFrame's rows by a column that must be unique."""
-    records = rows(frame)
+    records = rows(result)
     keyed = {row[key]: row for row in records}
     assert len(keyed) == len(records), f"{key} is not unique"
     return keyed
 
 
 def _sort_key(row: dict) -> tuple:
-    values = [v.astimezone(UTC) if isinstance(v, datetime) else v for v in row.values()]
-    return repr([v for v in values if not isinstance(v, float)]), repr(values)
+    cells = [v.astimezone(UTC) if isinstance(v, datetime) else v for v in row.values()]
+    return repr([v for v in cells if not isinstance(v, float)]), repr(cells)
 
 
 def _same(a: object, b: object) -> bool:
