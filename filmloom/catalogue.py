@@ -58,6 +58,10 @@ class Catalogue:
         """The source rows that become a collection's documents."""
         return dated(self[SOURCE_TABLE[index_name]])
 
+    def movie_keys(self) -> DataFrame:
+        """The ``film_work_id`` of each film that becomes a document."""
+        return dated(self.film_work).selectExpr("id AS film_work_id")
+
     def replacing(self, **tables: DataFrame) -> "Catalogue":
         """This catalogue with other rows in the named tables."""
         return Catalogue(lambda table: tables[table] if table in tables else self[table])
@@ -66,6 +70,10 @@ class Catalogue:
         """Just what is needed to build one collection's documents with the given ids."""
         return Catalogue(lambda table: feeding(self[table], table, index_name, ids))
 
+    def without_repeats(self) -> "Catalogue":
+        """This catalogue with each link once. Copies collapse map-side, before any join."""
+        return Catalogue(lambda name: self[name].distinct() if name in LINK_TABLES else self[name])
+
     def snapshot(self) -> "Catalogue":
         """A scratch copy, for a catalogue that is costly to read and will be read often."""
         writes = [partial(materialize, self[table]) for table in CATALOGUE_TABLES]

@@ -71,7 +71,8 @@ def _sync(arguments: argparse.Namespace) -> None:
         connection = Connection(target, batch_size=arguments.batch_size or Connection.batch_size)
         target = SearchServer(spark, connection, arguments.state)
     state = f"{arguments.state}/cursors"
-    run_service(spark, source, target, state, arguments.batch_size, arguments.pause, arguments.cycles)
+    pace = {"pause_seconds": arguments.pause, "cycles": arguments.cycles}
+    run_service(spark, source, target, state, arguments.batch_size, **pace)
 
 
 def _parser() -> argparse.ArgumentParser:

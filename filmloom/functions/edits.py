@@ -21,7 +21,7 @@ def _within_one(a: str, b: str) -> str:
 
 
 def within_one_edit(a: str, b: str) -> Column:
-    """Whether two text columns are equal or one typo apart. Spark's distance counts a swap twice."""
+    """Whether two text columns are equal or one typo apart. Spark alone counts a swap as two."""
     return F.expr(_within_one(a, b))
 
 

@@ -41,7 +41,12 @@ _DERIVED_SUFFIXES = {
 _FINAL_SUFFIXES = dict.fromkeys(
     "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), ""
 )
-_LONGEST_SUFFIX = 7
+
+# These steps in order, each with its suffixes longest first and the measure a stem must keep.
+_SUFFIX_STEPS = [
+    (tuple(sorted(rules, key=len, reverse=True)), rules, measure)
+    for rules, measure in ((_DOUBLE_SUFFIXES, 1), (_DERIVED_SUFFIXES, 1), (_FINAL_SUFFIXES, 2))
+]
 
 
 def _shape(word: str) -> str:
@@ -81,13 +86,14 @@ def _strip_inflection(word: str) -> str:
     return stem + "e" if _is_short(stem) else stem
 
 
-def _replace_suffix(word: str, suffixes: dict[str, str], least_measure: int) -> str:
-    """Try the longest suffix that fits; if too little would remain, no shorter one is tried."""
-    for cut in range(max(len(word) - _LONGEST_SUFFIX, 0), len(word) - 1):
-        if (suffix := word[cut:]) in suffixes:
-            stem = word[:cut]
-            allowed = suffix != "ion" or stem.endswith(("s", "t"))
-            return stem + suffixes[suffix] if allowed and _measure(stem) >= least_measure else word
+def _replace_suffixes(word: str) -> str:
+    """Each step tries the longest suffix that fits; if too little would remain, no shorter one."""
+    for suffixes, replacements, least_measure in _SUFFIX_STEPS:
+        if word.endswith(suffixes):
+            suffix = next(filter(word.endswith, suffixes))
+            stem = word.removesuffix(suffix)
+            if (suffix != "ion" or stem.endswith(("s", "t"))) and _measure(stem) >= least_measure:
+                word = stem + replacements[suffix]
     return word
 
 
@@ -98,9 +104,7 @@ def english_stem(word: str) -> str:
     word = _strip_inflection(word)
     if word.endswith("y") and "v" in _shape(word[:-1]):
         word = word[:-1] + "i"
-    word = _replace_suffix(word, _DOUBLE_SUFFIXES, 1)
-    word = _replace_suffix(word, _DERIVED_SUFFIXES, 1)
-    word = _replace_suffix(word, _FINAL_SUFFIXES, 2)
+    word = _replace_suffixes(word)
     if word.endswith("e") and _measure(word[:-1]) and not _is_short(word[:-1]):
         word = word[:-1]
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
@@ -140,7 +144,7 @@ _VOWEL_THEN_OTHER = re.compile("[аеиоуыэюя][^аеиоуыэюя]")
 def russian_stem(word: str) -> str:
     """Snowball's Russian stem, with ё read as е. Only what follows the first vowel can go."""
     word = word.replace("ё", "е")
-    if not (first_vowel := _VOWEL.search(word)):
+    if word.isascii() or not (first_vowel := _VOWEL.search(word)):
         return word
     head, tail = word[: first_vowel.end()], word[first_vowel.end() :]
     tail = tail[: len(tail) - _INFLECTION.match(tail[::-1]).end()]

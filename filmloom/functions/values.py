@@ -16,12 +16,14 @@ _CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12
 
 def usable_rating(rating: str) -> Column:
     """The rating if it lies on the scale, else null."""
-    return F.expr(f"if({rating} >= {LOWEST_RATING} AND {rating} <= {HIGHEST_RATING}, {rating}, NULL)")
+    on_scale = f"{rating} >= {LOWEST_RATING} AND {rating} <= {HIGHEST_RATING}"
+    return F.expr(f"if({on_scale}, {rating}, NULL)")
 
 
 def slot_start(instant: str, width: int) -> Column:
     """An instant cut down to a multiple of ``width`` microseconds, whatever the session's zone."""
-    return F.expr(f"timestamp_micros(unix_micros({instant}) - pmod(unix_micros({instant}), {width}))")
+    micros = f"unix_micros({instant})"
+    return F.expr(f"timestamp_micros({micros} - pmod({micros}, {width}))")
 
 
 def canonical_uuid(key: str) -> Column:

@@ -32,7 +32,7 @@ class NaiveBayes:
         counts = materialize(
             labelled.selectExpr("label", "explode(terms) AS term").groupBy("term", "label").count()
         )
-        weight = f"log1p(seen.count / overall * everything / {SMOOTHING})"
+        weight = f"log1p(seen.count / overall * everything / {SMOOTHING}) AS weight"
         return cls(
             labelled.groupBy("label").agg(
                 F.expr("ln(count(*)) AS prior"),
@@ -41,7 +41,7 @@ class NaiveBayes:
             counts.groupBy("term")
             .agg(F.expr("sum(count) AS overall"), F.expr("collect_list((label, count)) AS counts"))
             .withColumn("everything", counts.agg(F.sum("count")).scalar())
-            .selectExpr("term", f"transform(counts, seen -> (seen.label, {weight} AS weight)) AS votes"),
+            .selectExpr("term", f"transform(counts, seen -> (seen.label, {weight})) AS votes"),
         )
 
     def save(self, folder: str) -> None:
@@ -59,7 +59,7 @@ class NaiveBayes:
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the likeliest ``label`` that shares one of a row's ``terms``, or else the commonest."""
+        """Add the likeliest ``label`` that shares any of a row's ``terms``, else the commonest."""
         # Every known term also casts a vote of 1 for no label, which counts these terms.
         known_terms = "max(if(label IS NULL, weight, NULL)) OVER (PARTITION BY id)"
         likelihood = "round(prior + known_terms * unseen + weight, 9)"
@@ -75,4 +75,5 @@ class NaiveBayes:
             .agg(F.expr(f"min_by(label, (-{likelihood}, label)) AS label"))
         )
         commonest = self.labels.selectExpr("min_by(label, (-prior, label))").scalar()
-        return rows.join(likeliest, "id", "left").withColumn("label", F.coalesce("label", commonest))
+        labelled = rows.join(likeliest, "id", "left")
+        return labelled.withColumn("label", F.coalesce("label", commonest))

@@ -47,7 +47,7 @@ class RatingModel:
 
     @classmethod
     def fit(cls, films: DataFrame, features: DataFrame) -> "RatingModel | None":
-        """Learn from ``(id, rating)`` and their ``(id, rating, kind, feature)``; None without any."""
+        """Learn from ``(id, rating)`` and ``(id, rating, kind, feature)``; None without films."""
         mean = films.agg(F.avg("rating")).first()[0]
         if mean is None:
             return None

@@ -1,45 +1,107 @@
-"""Themes in unlabelled text, by latent Dirichlet allocation."""
+"""Themes in unlabelled text, from which terms keep each other's company.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+A description is too short to reveal a theme on its own. So Spark counts, in one pass over all
+texts, how often the commonest terms stand near each other, and the themes are the non-negative
+factors of that matrix (Yan and others, 2013). Its size is fixed, whatever the size of the corpus.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The model is a matrix of topics by the most frequent terms, which every task receives.
-VOCABULARY_SIZE = 5_000
+from filmloom.operators.vocabulary import neighbouring_terms
+from filmloom.scratch import materialize
 
-# Online training updates the model this often, each time from a fresh draw of about this many texts.
-UPDATES = 30
-TEXTS_PER_UPDATE = 4_000
+# Themes are made of this many commonest terms, counted within this many words of each other.
+VOCABULARY_SIZE = 2_000
+REACH = 5
 
-_LABEL_TERMS = 5
+_UPDATES = 200
+_LEAST_WEIGHT = 1e-3
+_LABEL_TERMS = 4
+_TINY = 1e-12
 
 
-def fit_topics(texts: DataFrame, topics: int, seed: int = 0) -> PipelineModel:
-    """Learn topics from rows with a non-empty list of ``terms``."""
-    counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    lda = LDA(
-        k=topics,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, TEXTS_PER_UPDATE / texts.count()),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
+def _meeting_counts(texts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The commonest terms, and how often each two of them meet."""
+    vocabulary = materialize(
+        texts.selectExpr("explode(terms) AS term")
+        .groupBy("term")
+        .count()
+        .orderBy(F.desc("count"), "term")
+        .limit(VOCABULARY_SIZE)
+        .selectExpr("term", "row_number() OVER (ORDER BY term) - 1 AS number")
+    )
+    terms = [row.term for row in sorted(vocabulary.collect(), key=lambda row: row.number)]
+    cells = (
+        neighbouring_terms(texts, REACH)
+        .join(vocabulary.toDF("a", "row"), "a")
+        .join(vocabulary.toDF("b", "column"), "b")
+        .groupBy("row", "column")
+        .count()
+        .toArrow()
     )
-    return Pipeline(stages=[counts, lda]).fit(texts)
-
-
-def tag_topics(model: PipelineModel, texts: DataFrame, min_share: float) -> DataFrame:
-    """``(id, topic_no, topic_label, share)`` for each text's main topic and others of some weight."""
-    counts, lda = model.stages
-    vocabulary, term_weights = counts.vocabulary, lda.topicsMatrix().toArray().T
-    labels = [", ".join(vocabulary[i] for i in (-row).argsort()[:_LABEL_TERMS]) for row in term_weights]
-    return (
-        model.transform(texts)
-        .select("id", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("id", "array_max(shares) AS main", "posexplode_outer(shares) AS (topic_no, share)")
-        .where(F.col("share") >= F.least("main", F.lit(min_share)))
-        .select("id", "topic_no", F.get(F.lit(labels), "topic_no").alias("topic_label"), "share")
+    counts = np.zeros((len(terms), len(terms)))
+    counts[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["count"].to_numpy()
+    return terms, counts + counts.T
+
+
+def _affinities(counts: np.ndarray) -> np.ndarray:
+    """How much more often two terms meet than chance would have it.
+
+    Any two words of one language beat chance, so each term's usual lift is taken off. Otherwise
+    the languages would be the strongest themes.
+    """
+    totals = counts.sum(axis=1) + _TINY
+    lift = np.log((counts + _TINY) * totals.sum() / np.outer(totals, totals))
+    usual = (counts * lift).sum(axis=1) / totals
+    excess = lift - np.add.outer(usual, usual) / 2
+    return np.sqrt(np.maximum(counts - 1, 0) * np.maximum(excess, 0))
+
+
+def _factors(affinities: np.ndarray, topics: int, seed: int) -> np.ndarray:
+    """A term-by-topic matrix whose product with itself is near the affinities."""
+    factors = np.random.default_rng(seed).random((len(affinities), topics))
+    for _ in range(_UPDATES):
+        ratio = affinities @ factors / (factors @ (factors.T @ factors) + _TINY)
+        factors *= (1 + ratio) / 2
+    return factors * affinities.any(axis=1, keepdims=True)
+
+
+def fit_topics(texts: DataFrame, topics: int, seed: int = 0) -> DataFrame:
+    """``(topic_no, topic_label, term, weight)``, from rows with a list of ``terms`` in order."""
+    terms, counts = _meeting_counts(texts)
+    strengths = _factors(_affinities(counts), topics, seed).T ** 2
+    weights = strengths / (strengths.sum(axis=1, keepdims=True) + _TINY)
+    labels = [", ".join(terms[n] for n in (-row).argsort()[:_LABEL_TERMS]) for row in weights]
+    topic_nos, term_nos = np.nonzero(weights >= _LEAST_WEIGHT)
+    model = {
+        "topic_no": pa.array(topic_nos, pa.int32()),
+        "topic_label": pa.array(labels, pa.string()).take(topic_nos),
+        "term": pa.array(terms, pa.string()).take(term_nos),
+        "weight": weights[topic_nos, term_nos],
+    }
+    return texts.sparkSession.createDataFrame(pa.table(model))
+
+
+def tag_topics(model: DataFrame, texts: DataFrame, min_share: float) -> DataFrame:
+    """``(id, topic_no, topic_label, share)`` for each text's main topic and others of some weight.
+
+    A text without any of the model's terms gets one row with nulls.
+    """
+    tags = (
+        texts.selectExpr("id", "explode(terms) AS term")
+        .join(model, "term")
+        .groupBy("id", "topic_no")
+        .agg(F.expr("sum(weight) AS score"))
+        .selectExpr(
+            "id",
+            "topic_no",
+            "score / sum(score) OVER (PARTITION BY id) AS share",
+            "score = max(score) OVER (PARTITION BY id) AS is_main",
+        )
+        .where(f"is_main OR share >= {min_share}")
+        .join(model.select("topic_no", "topic_label").distinct(), "topic_no")
     )
+    return texts.join(tags, "id", "left").select("id", "topic_no", "topic_label", "share")

@@ -36,8 +36,8 @@ def _as_stars(frames: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFram
             np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
             while not np.array_equal(leader, leader[leader]):
                 leader = leader[leader]
-        centres = by_rank[leader]
-        yield pd.DataFrame({"node": nodes[by_rank], "centre": nodes[centres], "rank": ranks[centres]})
+        nodes, ranks = nodes[by_rank], ranks[by_rank]
+        yield pd.DataFrame({"node": nodes, "centre": nodes[leader], "rank": ranks[leader]})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ def real_people(catalogue: Catalogue) -> DataFrame:
     return catalogue.person.where(f"full_name IS DISTINCT FROM '{PLACEHOLDER}'")
 
 
-def real_links(catalogue: Catalogue) -> DataFrame:
-    """The links between an existing film and a real person, repeats included."""
-    links = having_key(catalogue.person_film_work, "person_id", real_people(catalogue))
+def real_credits(catalogue: Catalogue) -> DataFrame:
+    """The distinct links between an existing film and a real person."""
+    links = having_key(catalogue.person_film_work.distinct(), "person_id", real_people(catalogue))
     return having_key(links, "film_work_id", catalogue.film_work)
 
 
@@ -59,7 +59,7 @@ def repeated_collaborations(catalogue: Catalogue) -> DataFrame:
     film is not expanded into pairs, but looked up for the pairs that the other films give. A
     film with a vast number of both directors and actors then costs no more than its credits.
     """
-    credits = materialize(real_links(catalogue).where("role IN ('director', 'actor')").distinct())
+    credits = materialize(real_credits(catalogue).where("role IN ('director', 'actor')"))
     directors, actors = (
         credits.where(f"role = '{role}'").selectExpr("film_work_id", f"person_id AS {role}_id")
         for role in ("director", "actor")
@@ -73,7 +73,8 @@ def repeated_collaborations(catalogue: Catalogue) -> DataFrame:
         .where("film_work_id != largest.film_work_id")
         .join(actors, "film_work_id")
         .where("director_id != actor_id")
-        .groupBy("director_id", "actor_id", "largest.film_work_id", F.expr("largest.rating AS last"))
+        .withColumn("last", F.col("largest.rating"))
+        .groupBy("director_id", "actor_id", "largest.film_work_id", "last")
         .agg(
             F.expr("count(*) AS films"),
             F.expr("count(rating) AS rated"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmloom.schemas import DOCUMENT_SCHEMAS
 
-_ACTION = "CASE WHEN count(old) = 0 THEN 'create' WHEN count(new) = 0 THEN 'delete' ELSE 'update' END"
+_ACTION = "if(count(old) = 0, 'create', if(count(new) = 0, 'delete', 'update'))"
 
 
 def document_differences(old: DataFrame, new: DataFrame, index_name: str) -> DataFrame:

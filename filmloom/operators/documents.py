@@ -15,7 +15,7 @@ Collections = Mapping[str, DataFrame]
 
 
 def film_credits(catalogue: Catalogue, roles: Collection[str] = LISTED_ROLES) -> DataFrame:
-    """``(film_work_id, kind, id, name)`` for each link to an existing person in one of the roles."""
+    """``(film_work_id, kind, id, name)`` for each link to an existing person in these roles."""
     links = catalogue.person_film_work.where(f"role IN ({quoted(roles)})")
     return links.join(catalogue.person, F.expr("person_id = id")).selectExpr(
         "film_work_id", "role AS kind", "id", "full_name AS name"
@@ -58,7 +58,8 @@ def film_lists(catalogue: Catalogue, lists: Collection[str] = MOVIE_LISTS) -> Da
 
 def build_movies(catalogue: Catalogue) -> DataFrame:
     """One document per dated film, with its genres and people. Lists may be empty, never null."""
-    values = {name: f"coalesce({name}, array())" for name in MOVIE_LISTS} | {"imdb_rating": "rating"}
+    values = {name: f"coalesce({name}, array())" for name in MOVIE_LISTS}
+    values["imdb_rating"] = "rating"
     fields = [f"{values.get(name, name)} AS {name}" for name in DOCUMENT_SCHEMAS["movies"].names]
     return dated(catalogue.film_work).join(film_lists(catalogue), "id", "left").selectExpr(*fields)
 

@@ -19,8 +19,8 @@ def movie_entries(catalogue: Catalogue, lists: Collection[str]) -> DataFrame:
         f"WHEN '{kind}' THEN array({quoted(name for name in lists if MOVIE_LISTS[name] == kind)})"
         for kind in sorted({MOVIE_LISTS[name] for name in lists})
     )
-    links = having_key(film_links(catalogue, lists), "film_work_id", dated(catalogue.film_work))
-    return links.distinct().selectExpr(
+    links = film_links(catalogue.without_repeats(), lists)
+    return links.join(catalogue.movie_keys(), "film_work_id").selectExpr(
         "film_work_id AS id",
         f"explode(CASE kind {lists_by_kind} END) AS list_name",
         "id AS element_id",
@@ -60,8 +60,10 @@ def nested_entries(catalogue: Catalogue, limit: int = HEAVY_ROWS) -> DataFrame:
 
     def any_lists(entries_of: Callable[[Catalogue], DataFrame], key: str) -> DataFrame:
         ordinary, heavy = split_heavy_credits(catalogue, key, limit)
-        long_lists = [number_rows(entries_of(heavy), parent, ["element_id"], "place")] if heavy else []
-        return union_all([short_lists(entries_of(ordinary)), *long_lists])
+        numbered = [short_lists(entries_of(ordinary))]
+        if heavy is not None:
+            numbered.append(number_rows(entries_of(heavy), parent, ["element_id"], "place"))
+        return union_all(numbered)
 
     casts = any_lists(lambda part: movie_entries(part, ["actors", "writers"]), "film_work_id")
     genres = short_lists(movie_entries(catalogue, ["genre"]))

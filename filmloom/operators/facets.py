@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, dated, having_key
+from filmloom.catalogue import Catalogue
 from filmloom.operators.documents import film_links
 from filmloom.operators.ordering import top_per_group
 from filmloom.schemas import MOVIE_LISTS
@@ -15,7 +15,7 @@ FACET_SIZE = 100
 
 def name_counts(catalogue: Catalogue, lists: Collection[str]) -> DataFrame:
     """Movies per list (``field``) and ``name`` in it. Namesakes count a movie once."""
-    links = having_key(film_links(catalogue, lists), "film_work_id", dated(catalogue.film_work))
+    links = film_links(catalogue, lists).join(catalogue.movie_keys(), "film_work_id")
     return (
         links.where("name IS NOT NULL")
         .groupBy(F.expr("kind AS field"), "name")

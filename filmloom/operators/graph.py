@@ -65,7 +65,7 @@ class CreditGraph:
         films = films.selectExpr("'film' AS node_type", "id")
         nodes = number_nodes(films.union(people.selectExpr("'person' AS node_type", "id")))
         for kind, key in (("person", "person_id"), ("film", "film_work_id")):
-            ends = nodes.where(f"node_type = '{kind}'").selectExpr(f"id AS {key}", f"node AS {kind}")
+            ends = nodes.where(f"node_type = '{kind}'").select("id", "node").toDF(key, kind)
             links = links.join(ends, key)
         return cls(nodes, materialize(links.select("film", "person").distinct()))
 

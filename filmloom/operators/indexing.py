@@ -27,6 +27,9 @@ from filmloom.scratch import materialize
 FIELD = ["index_name", "field"]
 TERM = [*FIELD, "term"]
 
+# Stored postings carry this as ``term_hash`` and are sorted by it, which is quicker than by term.
+TERM_HASH = "hash(term)"
+
 # Up to this many different terms are written into a scan's filter, which lets it skip pages.
 MAX_PUSHED_TERMS = 2_000
 
@@ -89,13 +92,20 @@ class TermIndex:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TermIndex":
-        """A throwaway index that analyses the text behind ``rows`` once."""
-        stored = materialize(rows)
-        return cls(stored, count_terms(stored), count_lengths(stored))
+        """Count the terms and lengths of some postings in one pass. The postings are not stored."""
+        # A unit's leading posting is counted a second time, under its length.
+        counts = materialize(
+            rows.selectExpr("*", "explode(if(leads, array(NULL, dl), array(NULL))) AS length")
+            .groupBy(*FIELD, "length", F.expr("if(length IS NULL, term, NULL) AS term"))
+            .agg(F.expr("count(*) AS units"), F.expr("sum(tf) AS total_tf"))
+        )
+        terms = counts.where("length IS NULL").selectExpr(*TERM, "units AS df", "total_tf")
+        lengths = counts.where("length IS NOT NULL").selectExpr(*FIELD, "length AS dl", "units")
+        return cls(rows, terms, lengths)
 
     @classmethod
     def of_terms(cls, rows: DataFrame, wanted: DataFrame) -> "TermIndex":
-        """Like `of`, but holding only the ``wanted`` terms. Of other units it keeps the length."""
+        """A throwaway index of only the ``wanted`` terms. Of other units it keeps the length."""
         marks = wanted.selectExpr(*TERM, "true AS wanted").distinct()
         details = [f"if(wanted, {n}, NULL) AS {n}" for n in ("id", "element_id", "term", "tf")]
         stored = materialize(
@@ -107,25 +117,20 @@ class TermIndex:
         return cls(held, count_terms(held), count_lengths(stored))
 
     @classmethod
-    def of_statistics(cls, rows: DataFrame) -> "TermIndex":
-        """Count terms and lengths in one pass without storing postings, for corpus reports."""
-        # A unit's leading posting is counted a second time, under its length.
-        counts = materialize(
-            rows.selectExpr("*", "explode(if(leads, array(NULL, dl), array(NULL))) AS length")
-            .groupBy(*FIELD, "length", F.expr("if(length IS NULL, term, NULL) AS term"))
-            .agg(F.expr("count(*) AS units"), F.expr("sum(tf) AS total_tf"))
-        )
-        terms = counts.where("length IS NULL").selectExpr(*TERM, "units AS df", "total_tf")
-        lengths = counts.where("length IS NOT NULL").selectExpr(*FIELD, "length AS dl", "units")
-        return cls(rows, terms, lengths)
+    def of_descriptions(cls, catalogue: Catalogue, analyzer: Tokenizer) -> "TermIndex":
+        """A throwaway index of the movies' descriptions."""
+        stored = materialize(catalogue_postings(catalogue, analyzer, {"movies": ["description"]}))
+        return cls(stored, count_terms(stored), count_lengths(stored))
 
     def narrowed(self, wanted: DataFrame, limit: int = MAX_PUSHED_TERMS) -> "TermIndex":
-        """This index with its scans filtered to the ``wanted`` terms, if they are few enough."""
-        few = [row.term for row in wanted.select("term").distinct().take(limit + 1)]
-        if len(few) > limit:
+        """A stored index with its scans filtered to the ``wanted`` terms, if they are few."""
+        hashes = [str(row[0]) for row in wanted.selectExpr(TERM_HASH).distinct().take(limit + 1)]
+        if not 0 < len(hashes) <= limit:
             return self
-        is_wanted = F.col("term").isin(few)
-        return TermIndex(self.postings.where(is_wanted), self.terms.where(is_wanted), self.lengths)
+        listed = f"IN ({', '.join(hashes)})"
+        rows = self.postings.where(f"term_hash {listed}")
+        terms = self.terms.where(f"{TERM_HASH} {listed}")
+        return TermIndex(rows, terms, self.lengths)
 
     def field_sizes(self) -> DataFrame:
         """Per field: ``units``, ``total_terms``, ``avgdl`` and ``max_dl``."""

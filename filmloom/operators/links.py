@@ -51,7 +51,7 @@ def _key_columns(table: str) -> list[str]:
 
 
 def split_by_key_form(catalogue: Catalogue, table: str) -> tuple[DataFrame, DataFrame]:
-    """A link table with canonical UUID keys, and apart from it the rows that have a malformed key."""
+    """A link table with canonical UUID keys, and apart from it the rows with a malformed key."""
     keys = {key: canonical_uuid(key) for key in _key_columns(table)}
     malformed = F.greatest(*(F.isnotnull(key) & F.isnull(uuid) for key, uuid in keys.items()))
     return catalogue[table].where(~malformed).withColumns(keys), catalogue[table].where(malformed)

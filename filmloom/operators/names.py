@@ -32,7 +32,8 @@ def spelling_variants(named: DataFrame) -> DataFrame:
     meetings = keys.toDF("key", "a").hint("merge").join(keys.toDF("key", "b"), "key")
     pairs = meetings.where("a < b").select("a", "b").distinct()
     for side, spelling in (("a", "x"), ("b", "y")):
-        pairs = pairs.join(names.selectExpr(f"node AS {side}", f"(name, people) AS {spelling}"), side)
+        spellings = names.selectExpr(f"node AS {side}", f"(name, people) AS {spelling}")
+        pairs = pairs.join(spellings, side)
     return pairs.where(within_one_edit("x.name", "y.name")).selectExpr(
         "least(x, y).name AS name_a",
         "greatest(x, y).name AS name_b",

@@ -132,8 +132,8 @@ def fanout(catalogue: Catalogue, positions: Positions) -> DataFrame:
     """Per changed person or genre: the synced films it reaches, and those that only it reaches."""
     relative = ["source_table", "id"]
     synced = dated(catalogue.film_work).where(f"NOT {_is_changed(positions.get(FILM_CURSOR))}")
-    links = films_of_changed_relatives(catalogue, positions)
-    causes = having_key(links, "film_work_id", synced).distinct()
+    links = films_of_changed_relatives(catalogue, positions).distinct()
+    causes = having_key(links, "film_work_id", synced)
     sole_causes = (
         causes.groupBy("film_work_id")
         .agg(F.expr("count(*) AS causes"), *(F.expr(f"max({name}) AS {name}") for name in relative))

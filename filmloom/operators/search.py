@@ -19,7 +19,7 @@ PAGE_SIZE = 10
 
 def contributions(terms: DataFrame, index: TermIndex) -> DataFrame:
     """What each query term adds to the score of each unit that holds it."""
-    matches = index.postings.join(terms, TERM).join(index.term_stats(), TERM)
+    matches = index.postings.join(materialize(terms.join(index.term_stats(), TERM)), TERM)
     return matches.withColumn("contribution", F.expr("weight * idf") * bm25.saturation())
 
 
@@ -101,7 +101,8 @@ def best_hits(hits: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 def result_pages(requests: DataFrame, best: DataFrame, collections: Collections) -> DataFrame:
     """Best hits with a name and rating to show. A request without hits gets one row of rank 0."""
     asked = scored_requests(requests).drop("must")
-    pages = materialize(asked.join(best, "request_id", "left").fillna(0, ["hit_rank", "total_hits"]))
+    answered = asked.join(best, "request_id", "left")
+    pages = materialize(answered.fillna(0, ["hit_rank", "total_hits"]))
     captions = union_all(
         documents.where("coalesce(_segment, 0) = 0").selectExpr(
             f"'{index_name}' AS index_name",

@@ -11,7 +11,7 @@ HEAVY_ROWS = 10_000
 
 
 def heavy_keys(rows: DataFrame, column: str, limit: int = HEAVY_ROWS) -> DataFrame | None:
-    """``(id, count)`` for the values of a column with more than ``limit`` rows, if there are any."""
+    """``(id, count)`` for a column's values with more than ``limit`` rows, if there are any."""
     keys = rows.selectExpr(f"{column} AS id").where("id IS NOT NULL")
     heavy, found = materialize_counted(keys.groupBy("id").count().where(f"count > {limit}"))
     return heavy if found else None

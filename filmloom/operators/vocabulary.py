@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.ordering import top_per_group
-from filmloom.scratch import materialize
+from filmloom.scratch import materialize, materialize_measured
 
 
 def significant_terms(rows: DataFrame, min_texts: int) -> DataFrame:
@@ -34,32 +34,38 @@ def significant_terms(rows: DataFrame, min_texts: int) -> DataFrame:
     )
 
 
-def term_contexts(texts: DataFrame, reach: int, min_meetings: int, size: int) -> DataFrame:
-    """Describe each term by the company it keeps, from rows with a list of ``terms`` in order.
-
-    A term's vector holds the ``size`` terms that stand within ``reach`` words of it most strikingly
-    often: by how often, times by how much more than chance (local mutual information). The result
-    is ``(id, feature, weight, holders)``, as the search for nearest neighbours takes it.
-    """
-    shifted = [f"slice(terms, {step + 1}, size(terms)) AS at{step}" for step in range(reach + 1)]
+def neighbouring_terms(texts: DataFrame, reach: int) -> DataFrame:
+    """``(a, b)`` each time a term is followed within ``reach`` places by another, in ``terms``."""
     places = [f"at{step}" for step in range(reach + 1)]
-    pairs = materialize(
+    shifted = [f"slice(terms, {step}, size(terms)) AS {at}" for step, at in enumerate(places, 1)]
+    return (
         texts.selectExpr(*shifted)
         .selectExpr(f"inline(arrays_zip({', '.join(places)})) AS ({', '.join(places)})")
         .selectExpr("at0 AS a", f"explode(array({', '.join(places[1:])})) AS b")
         .where("a != b")
-        .groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-        .count()
     )
+
+
+def term_contexts(texts: DataFrame, reach: int, size: int) -> DataFrame:
+    """Describe each term by the company it keeps, from rows with a list of ``terms`` in order.
+
+    A context weighs by how often it meets the term and, above all, by its lift: how much more
+    often than chance (pointwise mutual information). A term's vector holds its ``size`` weightiest
+    contexts, as ``(id, feature, weight, holders)``.
+    """
+    either_way = [F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b")]
+    pairs = materialize(neighbouring_terms(texts, reach).groupBy(either_way).count())
     meetings = pairs.selectExpr("stack(2, a, b, b, a) AS (id, feature)", "count")
-    totals = materialize(meetings.groupBy("id").agg(F.expr("double(sum(count)) AS total")))
+    totals, everything = materialize_measured(
+        meetings.groupBy("id").agg(F.expr("sum(count) AS total")), "coalesce(sum(total), 0)"
+    )
     telling = (
-        meetings.where(f"count >= {min_meetings}")
+        meetings.where("count > 1")
         .join(totals, "id")
         .join(totals.toDF("feature", "feature_total"), "feature")
-        .withColumn("everything", totals.agg(F.sum("total")).scalar())
-        .selectExpr("id", "feature", "count * ln(count * everything / total / feature_total) AS weight")
-        .where("weight > 0")
+        .withColumn("lift", F.expr(f"ln(count / total * {everything} / feature_total)"))
+        .where("lift > 0")
+        .selectExpr("id", "feature", "ln(count) * lift * lift AS weight")
     )
     vectors = materialize(top_per_group(telling, ["id"], [F.desc("weight"), "feature"], size, "at"))
     holders = materialize(vectors.groupBy("feature").agg(F.expr("count(*) AS holders")))

@@ -120,6 +120,6 @@ def cast_uuid_keys(spark: SparkSession, data_dir: str, target: str | None = None
         outputs[table], malformed = split_by_key_form(catalogue, table)
         set_aside.append(malformed.withColumn("table_name", F.lit(table)))
     outputs["malformed_links"] = union_all(set_aside)
-    writes = [partial(write_table, rows, table_path(target, name)) for name, rows in outputs.items()]
+    writes = [partial(write_table, outputs[name], table_path(target, name)) for name in outputs]
     report, *_ = run_together(spark, [partial(uncanonical_keys, catalogue), *writes])
     return report

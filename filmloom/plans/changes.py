@@ -22,7 +22,11 @@ from filmloom.sources.tables import read_catalogue, read_change_set, read_table,
 
 
 def _write_merged(
-    spark: SparkSession, data_dir: str, target: str | None, changes: DataFrame, tables: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    changes: DataFrame,
+    tables: Sequence[str],
 ) -> DataFrame:
     """Write the tables after their net changes; return the stored rows with a ``table_name``."""
     target = target or scratch_folder(spark, "merged")
@@ -108,7 +112,7 @@ def _hourly_polled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def sync_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits that hourly polling cannot see, because the cursor has passed their ``modified``."""
+    """The edits that hourly polling cannot see, as the cursor has passed their modified time."""
     return missed_upserts(_hourly_polled(spark, data_dir))
 
 

@@ -27,7 +27,7 @@ def _token_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _statistics(spark: SparkSession, data_dir: str) -> TermIndex:
     catalogue, analyzer = read_catalogue(spark, data_dir), read_analyzer(spark, data_dir)
-    return TermIndex.of_statistics(catalogue_postings(catalogue, analyzer))
+    return TermIndex.of(catalogue_postings(catalogue, analyzer))
 
 
 @job
@@ -95,7 +95,7 @@ def search_index_build(spark: SparkSession, data_dir: str, target: str | None =
     target = target or scratch_folder(spark, "search")
     store = SearchStore(spark, target, read_analyzer(spark, data_dir))
     store.build(read_catalogue(spark, data_dir))
-    return store.index().postings.drop("leads")
+    return store.index().postings.drop("leads", "term_hash")
 
 
 @job

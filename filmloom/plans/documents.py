@@ -86,5 +86,5 @@ def sink_bulk_export(spark: SparkSession, data_dir: str, target: str | None = No
     """Export the movies as JSON lines of bulk actions, and return the lines as written."""
     target = target or scratch_folder(spark, "bulk-actions")
     write_bulk_actions(build_movies(read_catalogue(spark, data_dir)), "movies", target)
-    lines = spark.read.text(target)
-    return lines.selectExpr("json_tuple(value, '_index', '_id') AS (index_name, id)", "value AS line")
+    address = "json_tuple(value, '_index', '_id') AS (index_name, id)"
+    return spark.read.text(target).selectExpr(address, "value AS line")

@@ -35,7 +35,7 @@ def approx_genre_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per genre, the number of rated movies and estimates of their 10th, 50th and 90th percentile."""
+    """Per genre, the number of rated movies and their estimated 10th, 50th and 90th percentile."""
     catalogue = read_catalogue(spark, data_dir)
     rated = catalogue.film_work.where(usable_rating("rating").isNotNull())
     percentiles = F.percentile_approx("rating", [0.1, 0.5, 0.9], _PERCENTILE_ACCURACY)

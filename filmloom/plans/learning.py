@@ -1,6 +1,5 @@
 """Jobs that learn from the catalogue in order to fill its gaps."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +12,23 @@ from filmloom.models.topics import fit_topics, tag_topics
 from filmloom.operators.credits import real_people
 from filmloom.operators.documents import film_genres, film_lists
 from filmloom.plans import job
-from filmloom.scratch import materialize, scratch_folder
+from filmloom.scratch import materialize, scratch_folder, write_table
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 
 # The films that are kept from training, so that predictions can be checked against them.
 _HELD_OUT = "right(id, 1) IN ('0', '1', '2')"
 
 
-def _distinct_terms(analyzer: Analyzer) -> Column:
-    return analyzer.term_counts(F.concat_ws(" ", "title", "description"))["term"]
+def _distinct_terms() -> Column:
+    """A film's terms. Stop words stay, as the models learn for themselves what says nothing."""
+    return Analyzer().term_counts(F.concat_ws(" ", "title", "description"))["term"]
 
 
 @job
 def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn genres from titles and descriptions; suggest one for unlabelled and held-out films."""
     catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "model")
-    terms = _distinct_terms(read_analyzer(spark, data_dir)).alias("terms")
+    terms = _distinct_terms().alias("terms")
     labelled = catalogue.film_work.join(film_lists(catalogue, ["genre"]), "id", "left")
     films = materialize(labelled.select("id", F.expr("genre.id AS labels"), terms))
     trains = F.expr(f"labels IS NOT NULL AND NOT {_HELD_OUT}")
@@ -37,14 +37,14 @@ def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None
     return predicted.selectExpr("id", "labels IS NOT NULL AS held_out", "label AS genre_id")
 
 
-def _rating_features(catalogue: Catalogue, films: DataFrame, analyzer: Analyzer) -> DataFrame:
+def _rating_features(catalogue: Catalogue, films: DataFrame) -> DataFrame:
     """``(id, rating, kind, feature)`` for each distinct genre, person and term of the films."""
     genres = film_genres(catalogue).selectExpr("film_work_id AS id", "kind", "id AS feature")
     people = having_key(catalogue.person_film_work, "person_id", real_people(catalogue)).selectExpr(
         "film_work_id", "if(role = 'director', 'director', 'person')", "person_id"
     )
     linked = films.select("id", "rating").join(genres.union(people).distinct(), "id")
-    worded = films.select("id", "rating", F.lit("term"), F.explode(_distinct_terms(analyzer)))
+    worded = films.select("id", "rating", F.lit("term"), F.explode(_distinct_terms()))
     return linked.union(worded)
 
 
@@ -58,7 +58,7 @@ def predict_rating(spark: SparkSession, data_dir: str, target: str | None = None
         .withColumn("held_out", F.expr(f"rating IS NOT NULL AND {_HELD_OUT}"))
         .withColumn("rating", F.expr("if(held_out, NULL, rating)"))
     )
-    features = materialize(_rating_features(catalogue, films, read_analyzer(spark, data_dir)))
+    features = materialize(_rating_features(catalogue, films))
     trains = F.isnotnull("rating")
     model = RatingModel.fit(films.where(trains).select("id", "rating"), features.where(trains))
     asked = films.where(~trains).select("id", "held_out")
@@ -73,15 +73,12 @@ def description_topics(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    topics: int = 20,
+    topics: int = 40,
     min_share: float = 0.2,
 ) -> DataFrame:
     """Discover themes in the descriptions, and tag each movie with its own as an extra facet."""
     movies = dated(read_table(spark, data_dir, "film_work"))
-    analysed = movies.select("id", read_analyzer(spark, data_dir).terms("description").alias("terms"))
-    texts = materialize(analysed).where("size(terms) > 0")
-    if texts.isEmpty():
-        return texts.selectExpr("id", "0 AS topic_no", "'' AS topic_label", "0D AS share")
-    target = target or scratch_folder(spark, "model")
-    fit_topics(texts, topics).save(target)
-    return tag_topics(PipelineModel.load(target), texts, min_share)
+    terms = read_analyzer(spark, data_dir).terms("description")
+    texts = materialize(movies.select("id", terms.alias("terms")))
+    model = write_table(fit_topics(texts, topics), target or scratch_folder(spark, "model"))
+    return tag_topics(model, texts, min_share)

@@ -37,11 +37,12 @@ def bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 @job
 def sink_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the queued movies into the catalogue's; tell for each if it is new, replaced or kept."""
+    """Upsert the queued movies into the catalogue's; tell which are new, replaced or kept."""
     loader = Loader(spark, target or scratch_folder(spark, "upsert"))
     store = loader.store.filled(read_catalogue(spark, data_dir), ["movies"])
     before = store.read("movies").selectExpr("id", "true AS existed")
-    loader.load(read_table(spark, data_dir, "load_queue").where("index_name = 'movies'"), ["movies"])
+    queue = read_table(spark, data_dir, "load_queue")
+    loader.load(queue.where("index_name = 'movies'"), ["movies"])
     after, fields = store.read("movies"), DOCUMENT_SCHEMAS["movies"].names
     kept = after.where("_seq_no IS NULL").selectExpr(*fields, "'kept' AS outcome")
     loaded = after.where("_seq_no IS NOT NULL").join(before, "id", "left")

@@ -10,12 +10,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.catalogue import having_key
 from filmloom.frames import literal_rows, union_all
 from filmloom.functions.analysis import Analyzer
 from filmloom.functions.values import usable_rating
 from filmloom.operators import fuzzy, search
-from filmloom.operators.documents import film_lists, overview, rebuild
-from filmloom.operators.entries import documented_links, movie_entries
+from filmloom.operators.documents import film_lists, overview, person_links, rebuild
+from filmloom.operators.entries import movie_entries
 from filmloom.operators.facets import FACET_SIZE
 from filmloom.operators.indexing import TERM, TermIndex, catalogue_postings, postings
 from filmloom.operators.requests import TOP_LEVEL_FIELDS, analyse_requests
@@ -54,9 +55,10 @@ def _contributions(spark: SparkSession, data_dir: str, kind: str, target: str |
     analyzer, terms, fields = _analysed(spark, data_dir, kind)
     if target:
         index = SearchStore(spark, target, analyzer).built(catalogue).index()
+    elif kind == "fuzzy":
+        index = TermIndex.of(materialize(catalogue_postings(catalogue, analyzer, fields)))
     else:
-        rows = catalogue_postings(catalogue, analyzer, fields)
-        index = TermIndex.of(rows) if kind == "fuzzy" else TermIndex.of_terms(rows, terms)
+        index = TermIndex.of_terms(catalogue_postings(catalogue, analyzer, fields), terms)
     if kind == "fuzzy":
         terms = fuzzy.widened(terms, index.terms)
     return search.contributions(terms, index.narrowed(terms) if target else index)
@@ -78,9 +80,10 @@ def _store(
 def search_count_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents each collection has, and how many nested entries they hold."""
     catalogue = read_catalogue(spark, data_dir)
+    films = person_links(catalogue).drop("role").distinct()
     entries = {
         "movies": movie_entries(catalogue, ENTRY_LISTS),
-        "person": documented_links(catalogue).drop("role").distinct(),
+        "person": having_key(films, "id", catalogue.document_rows("person")),
     }
     counts = [
         catalogue.document_rows(name).selectExpr(f"'{name}' AS index_name", "count(*) AS documents")
@@ -175,7 +178,7 @@ def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each query term that finds nothing, the indexed term that was most likely meant."""
     analyzer, terms, fields = _analysed(spark, data_dir)
     rows = catalogue_postings(read_catalogue(spark, data_dir), analyzer, fields)
-    return fuzzy.suggestions(terms, TermIndex.of_statistics(rows).terms)
+    return fuzzy.suggestions(terms, TermIndex.of(rows).terms)
 
 
 @job
@@ -200,7 +203,7 @@ def search_with_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def more_like_this(spark: SparkSession, data_dir: str, term_count: int = 25) -> DataFrame:
     """For each movie looked up by id, the ten whose descriptions best match its telling terms."""
     catalogue, analyzer = read_catalogue(spark, data_dir), read_analyzer(spark, data_dir)
-    index = TermIndex.of(catalogue_postings(catalogue, analyzer, {"movies": ["description"]}))
+    index = TermIndex.of_descriptions(catalogue, analyzer)
     lookups = _requests(spark, data_dir, "term").where("index_name = 'movies' AND field = 'id'")
     examples = lookups.selectExpr("request_id", "query_text AS id")
     return search.best_hits(search.hits_like(examples, index, term_count))

@@ -7,7 +7,7 @@ from filmloom.catalogue import dated
 from filmloom.functions.analysis import tokens
 from filmloom.operators.credits import real_people
 from filmloom.operators.graph import CreditGraph
-from filmloom.operators.indexing import TERM, TermIndex, catalogue_postings
+from filmloom.operators.indexing import TERM, TermIndex
 from filmloom.operators.neighbours import nearest_neighbours
 from filmloom.operators.set_similarity import similar_rows, similar_sets
 from filmloom.operators.vocabulary import term_contexts
@@ -29,7 +29,8 @@ def films_sharing_cast(
     for side in "ab":
         ids = graph.nodes.selectExpr(f"node AS set_{side}", f"id AS {side}")
         pairs = pairs.join(ids, f"set_{side}")
-    return pairs.selectExpr("least(a, b) AS film_a", "greatest(a, b) AS film_b", "shared", "jaccard")
+    films = ["least(a, b) AS film_a", "greatest(a, b) AS film_b"]
+    return pairs.selectExpr(*films, "shared", "jaccard")
 
 
 @job
@@ -52,7 +53,7 @@ def near_duplicate_films(
 def similar_movies(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """For each movie, a few others with a similar description, by the cosine of TF-IDF vectors."""
     catalogue, analyzer = read_catalogue(spark, data_dir), read_analyzer(spark, data_dir)
-    index = TermIndex.of(catalogue_postings(catalogue, analyzer, {"movies": ["description"]}))
+    index = TermIndex.of_descriptions(catalogue, analyzer)
     weights = index.postings.join(materialize(index.term_stats()), TERM).selectExpr(
         "id", "term AS feature", "tf * idf AS weight", "df AS holders"
     )
@@ -61,12 +62,7 @@ def similar_movies(spark: SparkSession, data_dir: str, size: int = 5) -> DataFra
 
 @job
 def related_terms(
-    spark: SparkSession,
-    data_dir: str,
-    size: int = 10,
-    reach: int = 5,
-    min_meetings: int = 2,
-    contexts: int = 50,
+    spark: SparkSession, data_dir: str, size: int = 10, reach: int = 5, contexts: int = 50
 ) -> DataFrame:
     """For each term, those that are used most alike, to widen a search beyond spelling variants.
 
@@ -74,6 +70,6 @@ def related_terms(
     """
     movies = dated(read_table(spark, data_dir, "film_work"))
     terms = read_analyzer(spark, data_dir).terms(F.concat_ws(" ", "title", "description"))
-    vectors = term_contexts(movies.select(terms.alias("terms")), reach, min_meetings, contexts)
+    vectors = term_contexts(movies.select(terms.alias("terms")), reach, contexts)
     related = nearest_neighbours(vectors, size)
     return related.toDF("term", "related_term", "related_rank", "similarity")

@@ -39,7 +39,7 @@ def _sync_collection(
 
 @job
 def sync_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the whole catalogue into the three collections, save the cursors, show what is stored."""
+    """Load the whole catalogue into the collections, save the cursors and show what is stored."""
     target = target or scratch_folder(spark, "backfill")
     store = DocumentStore(spark, target)
     Sync(store, CursorStore(spark, f"{target}/cursors")).backfill(read_catalogue(spark, data_dir))

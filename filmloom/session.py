@@ -6,6 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 JOB_DEFAULTS = {
+    # Needed for right results. Spark 4.1 may plan a union of shuffle joins as already partitioned,
+    # run it unpartitioned once a shuffle is reused, and so tear the groups that follow apart.
+    "spark.sql.unionOutputPartitioning": "false",
     # Split a hot join key early, and even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
@@ -14,6 +17,8 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Links and text compress well, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Look up each term of a search in the pages' statistics, not just the range they span.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
 }
 
 CLUSTER_DEFAULTS = {

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, IntegerType
 
 from filmloom import files
 from filmloom.catalogue import Catalogue, having_key
@@ -17,6 +17,7 @@ from filmloom.operators.documents import Collections, build_collection
 from filmloom.operators.indexing import (
     FIELD,
     TERM,
+    TERM_HASH,
     TermIndex,
     count_lengths,
     count_terms,
@@ -28,7 +29,13 @@ from filmloom.scratch import materialize
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sinks.tables import CounterTable, KeyedTable
 
-_POSTINGS = record(**dict.fromkeys(UNIT, TEXT), term=TEXT, tf=LONG, dl=LONG, leads=BooleanType())
+_POSTINGS = record(
+    **dict.fromkeys([*UNIT, "term"], TEXT),
+    tf=LONG,
+    dl=LONG,
+    leads=BooleanType(),
+    term_hash=IntegerType(),
+)
 _TERMS = record(index_name=TEXT, field=TEXT, term=TEXT, df=LONG, total_tf=LONG)
 _LENGTHS = record(index_name=TEXT, field=TEXT, dl=LONG, units=LONG)
 
@@ -36,16 +43,18 @@ _LENGTHS = record(index_name=TEXT, field=TEXT, dl=LONG, units=LONG)
 class SearchStore:
     """Documents, postings, term statistics and field statistics in tables under ``root``.
 
-    Postings stay partitioned by document, so a common term is spread over all files. Each file
-    is sorted by term, so a scan for some terms skips the other pages. A version of the store
-    counts once a marker for it follows the writes to all tables: a reader never sees an update
-    in part, and an interrupted one can simply be run again.
+    Postings stay partitioned by document, so a common term is spread over all files. Within a
+    file a term's postings lie together, so a scan for some terms skips the other pages. A version
+    of the store counts once a marker for it follows the writes to all tables: a reader never sees
+    an update in part, and an interrupted one can simply be run again.
     """
 
     def __init__(self, spark: SparkSession, root: str, analyzer: Analyzer):
         self.spark, self.root, self.analyzer = spark, root, analyzer
         self.documents = DocumentStore(spark, f"{root}/documents")
-        self.postings = KeyedTable(spark, f"{root}/postings", _POSTINGS, UNIT, sort_by=["term"])
+        self.postings = KeyedTable(
+            spark, f"{root}/postings", _POSTINGS, UNIT, sort_by=["term_hash"]
+        )
         self.terms = CounterTable(spark, f"{root}/term_stats", _TERMS, TERM)
         self.lengths = CounterTable(spark, f"{root}/field_stats", _LENGTHS, [*FIELD, "dl"])
 
@@ -77,7 +86,7 @@ class SearchStore:
 
         loaded = run_together(self.spark, [partial(load, name) for name in collections])
         units = document_units(dict(zip(collections, loaded)))
-        stored = self.postings.upsert(postings(units, self.analyzer), version=0)
+        stored = self.postings.upsert(self._analysed(units), version=0)
         run_together(self.spark, self._counter_moves(stored, "1", version=0))
         self._commit(0, collections)
 
@@ -102,7 +111,7 @@ class SearchStore:
 
         old = {name: having_key(rows, "id", ids[name]) for name, rows in held.items()}
         new = dict(zip(held, run_together(self.spark, [partial(reload, name) for name in held])))
-        moved = materialize(postings(_altered_units(old, new), self.analyzer))
+        moved = materialize(self._analysed(_altered_units(old, new)))
         gained, lost = moved.where("sign > 0"), moved.where("sign < 0 AND leads")
         write_postings = partial(self.postings.upsert, gained, lost, version)
         run_together(self.spark, [write_postings, *self._counter_moves(moved, "sign", version)])
@@ -116,6 +125,9 @@ class SearchStore:
             .where("old_tf != new_tf")
         )
 
+    def _analysed(self, units: DataFrame) -> DataFrame:
+        return postings(units, self.analyzer).selectExpr("*", f"{TERM_HASH} AS term_hash")
+
     def _counter_moves(self, rows: DataFrame, sign: str, version: int) -> list[partial]:
         return [
             partial(self.terms.add, count_terms(rows, sign), version),

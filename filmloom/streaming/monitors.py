@@ -119,7 +119,8 @@ def _join_film_edits(link_edits: DataFrame, edits: DataFrame, how: str) -> DataF
     """
     stretches = (
         edits.where("edited_at IS NOT NULL")
-        .groupBy(F.expr("film_work_id AS film"), F.expr(f"floor(edited_at / {NOTICE_WITHIN}) AS own"))
+        .withColumn("own", F.expr(f"floor(edited_at / {NOTICE_WITHIN})"))
+        .groupBy(F.expr("film_work_id AS film"), "own")
         .agg(
             F.expr(f"min(edited_at) - {NOTICE_WITHIN} AS earliest"),
             F.expr(f"max(edited_at) + {NOTICE_WITHIN} AS latest"),

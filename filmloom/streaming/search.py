@@ -51,7 +51,7 @@ class GenreFacet(StreamJob):
             .groupBy("film_work_id", F.expr("name AS genre_name"))
             .agg(F.expr("int(bool_or(after)) - int(bool_or(before) IS TRUE) AS move"))
             .where("move != 0")
-            .join(dated(self.catalogue.film_work), F.expr("film_work_id = id"))
+            .join(self.catalogue.movie_keys(), "film_work_id")
         )
         self.facet.add(moves.groupBy("genre_name").agg(F.expr("sum(move) AS doc_count")), version)
 

@@ -78,7 +78,7 @@ ODD_ROWS = {
         *[relink(900_001, at(25, 1), "insert", "odd-2", person_id="odd-a", role="writer")] * 2,
         relink(900_005, at(1), "delete", "odd-1", person_id="odd-a"),
         relink(900_006, at(2), "delete", None),
-        relink(900_007, at(3), "delete", "odd-6", genre_id="odd-x", person_id="stray", role="stray"),
+        relink(900_007, at(3), "delete", "odd-6", genre_id="odd-x", person_id="stray", role="too"),
         relink(900_008, at(4), "insert", "odd-3", genre_id="odd-y"),
         relink(900_009, at(5), "upsert", "odd-4", genre_id="odd-x"),
         relink(900_010, at(6), "insert", "odd-4", table_name="studio_film_work"),
@@ -103,7 +103,9 @@ ODD_ROWS = {
     ],
     "search_requests": [
         request(901, "must", must=[("title", "twin"), None]),
-        request(902, "must", must=[("title", "twin"), ("title", "twin twin"), ("description", "two")]),
+        request(
+            902, "must", must=[("title", "twin"), ("title", "twin twin"), ("description", "two")]
+        ),
         request(903, "must", must=[("genre.name", "twin")]),
         request(904, "nested", must=[("title", "twin")]),
         request(905, "nested", must=[("actors.name", "mara"), ("actors.name", "QUILL")]),

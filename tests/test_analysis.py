@@ -50,7 +50,8 @@ def test_stems_are_never_empty_or_longer(word):
 
 
 def _applied(spark, function, texts):
-    result = frame(spark, "id int, text string", enumerate(texts)).withColumn("out", function("text"))
+    numbered = frame(spark, "id int, text string", enumerate(texts))
+    result = numbered.withColumn("out", function("text"))
     found = by_id(result)
     return [found[number]["out"] for number in range(len(texts))]
 
@@ -76,7 +77,8 @@ def test_stop_words_are_dropped_before_their_own_stemmer(spark):
 
 
 def test_tokens_with_one_term_add_up(spark):
-    counts = _applied(spark, Analyzer(frozenset({"a"})).term_counts, [None, "Stars a star, camp", ""])
+    analyzer = Analyzer(frozenset({"a"}))
+    counts = _applied(spark, analyzer.term_counts, [None, "Stars a star, camp", ""])
     assert counts == [[], [dict(term="camp", tf=1, dl=3), dict(term="star", tf=2, dl=3)], []]
 
 

@@ -27,4 +27,5 @@ def test_an_unknown_option_is_refused(small_dir):
 
 def test_the_service_syncs_a_folder(spark, small_dir, target):
     main(["sync", small_dir, target, "--state", target, "--cycles", "2", "--pause", "0"])
-    assert values(DocumentStore(spark, target).documents("movies"), "id") == ["f1", "f2", "f3", "f4"]
+    movies = DocumentStore(spark, target).documents("movies")
+    assert values(movies, "id") == ["f1", "f2", "f3", "f4"]

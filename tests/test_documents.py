@@ -119,5 +119,6 @@ def test_quarantine_holds_each_link_that_reaches_no_movie(spark, small_dir, targ
 def test_links_are_written_with_canonical_keys(spark, tmp_path, target):
     links = [(KEY.upper(), None, "a"), (f"{{{KEY}}}", KEY.replace("-", ""), "b"), (KEY, " ", "c")]
     cast_uuid_keys(spark, write_tables(tmp_path, person_film_work=links), target)
-    assert values(read_table(spark, target, "person_film_work")) == [(KEY, None, "a"), (KEY, KEY, "b")]
+    written = read_table(spark, target, "person_film_work")
+    assert values(written) == [(KEY, None, "a"), (KEY, KEY, "b")]
     assert values(spark.read.parquet(f"{target}/malformed_links.parquet"), "role") == ["c"]

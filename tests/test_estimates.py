@@ -25,7 +25,8 @@ def test_people_per_genre(spark, folder):
     known, casts = {row["id"] for row in table(folder, "person")}, defaultdict(set)
     for link in table(folder, "person_film_work"):
         casts[link["film_work_id"]].add(link["person_id"])
-    found, genres = by_id(estimates.approx_genre_people(spark, folder), "genre_id"), _movies_by_genre(folder)
+    found = by_id(estimates.approx_genre_people(spark, folder), "genre_id")
+    genres = _movies_by_genre(folder)
     assert found.keys() == genres.keys()
     for genre, movies in genres.items():
         people = len(known & set().union(*(casts[movie["id"]] for movie in movies)))

@@ -10,6 +10,7 @@ from filmloom.operators.indexing import catalogue_postings, postings
 from filmloom.operators.ordering import number_rows
 from filmloom.operators.skew import repeat_rows
 from filmloom.operators.units import document_units
+from filmloom.plans import all_jobs
 from filmloom.scratch import materialize
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 from tests.support import assert_same_rows, frame, settings, stated, values
@@ -78,3 +79,20 @@ def test_history_does_not_depend_on_the_blocks(spark, catalogue, odd_dir, block_
 def test_a_large_count_is_repeated_in_chunks(spark):
     counts = frame(spark, "key string, n bigint", [("a", 1), ("b", 4), ("c", 9)])
     assert "".join(values(repeat_rows(counts, "n", chunk=4), "key")) == "a" + "b" * 4 + "c" * 9
+
+
+# With these settings even tiny tables get the plans of large ones: shuffle joins, split where hot.
+LARGE_TABLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+@pytest.mark.parametrize(
+    "name", ["change_fanout", "movie_documents", "search_count_all", "search_with_facets"]
+)
+def test_results_hold_without_broadcasts(spark, odd_dir, name):
+    with settings(spark, LARGE_TABLE_PLANS):
+        assert_same_rows(all_jobs()[name](spark, odd_dir), stated(odd_dir, name))

@@ -61,7 +61,8 @@ def test_held_out_answers_have_no_influence(spark, odd_dir, tmp_path, job):
         if job is predict_rating and _is_held_out(film["id"]) and _is_rated(film):
             film["rating"] = 0.0
     for link in tables["genre_film_work"]:
-        if job is predict_genres and _is_held_out(link["film_work_id"]) and link["genre_id"] in genres:
+        is_answer = _is_held_out(link["film_work_id"]) and link["genre_id"] in genres
+        if job is predict_genres and is_answer:
             link["genre_id"] = "odd-x"
     altered = values(job(spark, write_tables(tmp_path, **tables)))
     assert altered == [pytest.approx(row) for row in values(job(spark, odd_dir))]
@@ -79,7 +80,11 @@ def test_films_without_any_features(spark, tmp_path, job, answer):
 
 def test_planted_themes_are_found(spark, tmp_path):
     draw = random.Random(0)
-    themes = ["sheriff saloon ranch outlaw gold", "rocket planet orbit robot laser", "ведьм лес клад зам"]
+    themes = [
+        "sheriff saloon ranch outlaw gold",
+        "rocket planet orbit robot laser",
+        "ведьм лес клад зам",
+    ]
     films = [
         (f"{theme}-{number}", None, " ".join(["film", *draw.choices(words.split(), k=8)]), None, T1)
         for theme, words in enumerate(themes)

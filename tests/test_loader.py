@@ -45,8 +45,10 @@ def test_each_message_gets_its_gravest_verdict(spark):
 def test_escapes_are_decoded_and_the_last_of_repeated_keys_counts(spark, target):
     docs = [
         '{"id": "x", "\\u0069d": "a", "title": 1, "title": "\\u0451\\n\\ud83c\\udfac"}',
-        '{"id": "b", "actors": 1, "actors": [{"name": [], "name": "n"}], "title": "t", "title": null}',
-        '{"id": "c", "imdb_rating": {"deep": [1]}, "imdb_rating": 7, "director": "d", "director": []}',
+        '{"id": "b", "actors": 1, "actors": [{"name": [], "name": "n"}],'
+        ' "title": "t", "title": null}',
+        '{"id": "c", "imdb_rating": {"deep": [1]}, "imdb_rating": 7,'
+        ' "director": "d", "director": []}',
     ]
     loader = Loader(spark, target)
     loader.load(frame(spark, QUEUE, [(n, "movies", doc) for n, doc in enumerate(docs)]), ["movies"])

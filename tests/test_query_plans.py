@@ -54,7 +54,7 @@ def test_reports_gather_no_lists(spark, small_dir, plan_of, job):
 
 def test_the_latest_change_is_picked_before_the_shuffle(spark, small_dir, plan_of):
     log = read_table(spark, small_dir, "entity_changes")
-    assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_per_key(log, ["id"], "change_id")))
+    assert "row_number(), 1, Partial" in plan_of(latest_per_key(log, ["id"], "change_id"))
 
 
 def test_chosen_settings_win_over_the_defaults(spark):

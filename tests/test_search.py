@@ -21,7 +21,8 @@ def indexed(spark, small, small_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def pages(spark, small_dir, indexed):
-    return values(search.top_hits(spark, small_dir, indexed), "request_id", "hit_rank", "id", "score")
+    answers = search.top_hits(spark, small_dir, indexed)
+    return values(answers, "request_id", "hit_rank", "id", "score")
 
 
 @pytest.mark.parametrize(
@@ -78,7 +79,7 @@ def test_the_written_token_table_has_no_stop_words(spark, small_dir, target):
 
 def _assert_index_is(store, folder, state):
     index = store.index()
-    assert_same_rows(index.postings.drop("leads"), stated(folder, f"postings{state}"))
+    assert_same_rows(index.postings.drop("leads", "term_hash"), stated(folder, f"postings{state}"))
     assert_same_rows(index.term_stats().drop("avgdl"), stated(folder, f"corpus_term_stats{state}"))
     assert_same_rows(index.field_stats(), stated(folder, f"corpus_field_stats{state}"))
 

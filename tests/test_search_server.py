@@ -43,7 +43,8 @@ def test_only_a_missing_collection_is_created(status, methods):
 
 def test_lost_connections_and_busy_answers_are_retried():
     put_off = json.dumps({"items": [{"index": {"status": 429}}]}).encode()
-    exchange, requests = scripted(ConnectionResetError(), (503, b""), (200, put_off), (200, ACCEPTED))
+    answers = [ConnectionResetError(), (503, b""), (200, put_off), (200, ACCEPTED)]
+    exchange, requests = scripted(*answers)
     assert Connection(URL, exchange=exchange).post_entries(["action\nsource"]) == [None]
     assert [request.data for request in requests] == [b"action\nsource\n"] * 4
 
@@ -65,7 +66,8 @@ def test_a_refused_document_does_not_stop_the_rest(spark, small_dir, target):
         return 200, json.dumps({"items": [{"index": result} for result in results]}).encode()
 
     server = Connection(URL, batch_size=2, exchange=exchange)
-    outcomes = dict(values(publish_to_search_server(spark, small_dir, target, server), "id", "outcome"))
+    receipts = publish_to_search_server(spark, small_dir, target, server)
+    outcomes = dict(values(receipts, "id", "outcome"))
     assert outcomes == dict.fromkeys(["f1", "f4", "g2", "p3", "p5"], "indexed") | {"f2": "refused"}
 
 

@@ -76,9 +76,13 @@ def test_similar_movies_are_exactly_scored_and_nearly_the_nearest(spark, request
 
 
 def test_terms_in_the_same_company_are_related(spark, tmp_path):
-    scenes = {"dusty town {} rides horse": ("sheriff", "marshal"), "дальний {} летит": ("зонд", "шаттл")}
+    scenes = {
+        "dusty town {} rides horse": ("sheriff", "marshal"),
+        "дальний {} летит": ("зонд", "шаттл"),
+    }
     texts = [scene.format(word) for scene, words in scenes.items() for word in words] * 3
     films = [(str(number), None, text, None, T1) for number, text in enumerate([*texts, None, "x"])]
-    related = related_terms(spark, write_tables(tmp_path, film_work=films)).where("related_rank = 1")
+    folder = write_tables(tmp_path, film_work=films)
+    related = related_terms(spark, folder).where("related_rank = 1")
     nearest = dict(values(related, "term", "related_term"))
     assert all((nearest[a], nearest[b]) == (b, a) for a, b in scenes.values())

@@ -60,7 +60,8 @@ def test_a_run_may_stop_before_each_save(spark, sync, small, small_dir, target):
     for saves, index_name in enumerate(COLLECTIONS):
         with pytest.raises(KeyboardInterrupt):
             Sync(DyingStore(spark, target, dies_after=index_name), sync.cursors).run_cycle(small)
-        waiting = {c.index_name for c, p in sync.cursors.load().positions.items() if p == _micros(T2)}
+        positions = sync.cursors.load().positions
+        waiting = {cursor.index_name for cursor in positions if positions[cursor] == _micros(T2)}
         assert waiting == set(COLLECTIONS[saves:])
     sync.run_cycle(small)
     assert _saved(sync.cursors) == CAUGHT_UP
@@ -86,7 +87,8 @@ def test_syncing_one_collection_leaves_the_other_cursors(spark, sync, small_dir,
 
 def test_a_second_backfill_changes_nothing(spark, sync, small_dir, target):
     for _ in range(2):
-        assert_same_rows(sync_backfill(spark, small_dir, target), stated(small_dir, "sync_backfill"))
+        stored = sync_backfill(spark, small_dir, target)
+        assert_same_rows(stored, stated(small_dir, "sync_backfill"))
         assert _saved(sync.cursors) == CAUGHT_UP
 
 

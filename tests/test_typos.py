@@ -24,7 +24,8 @@ def distance(a: str, b: str) -> int:
 def _words(seed: int, count: int, longest: int) -> list[str]:
     draw = random.Random(seed)
     letters = "aя\U0001f3ac"
-    return sorted({"".join(draw.choices(letters, k=draw.randint(1, longest))) for _ in range(count)})
+    words = ("".join(draw.choices(letters, k=draw.randint(1, longest))) for _ in range(count))
+    return sorted(set(words))
 
 
 def test_edit_count_is_exact_up_to_two(spark):
@@ -35,7 +36,8 @@ def test_edit_count_is_exact_up_to_two(spark):
 
 def test_no_close_term_is_missed(spark):
     asked, known = _words(2, 40, 11), _words(3, 900, 11)
-    tables = (frame(spark, TERMS, [("movies", "title", w) for w in side]) for side in (asked, known))
+    sides = ([("movies", "title", word) for word in side] for side in (asked, known))
+    tables = (frame(spark, TERMS, side) for side in sides)
     assert values(close_terms(*tables), "query_term", "term", "edits") == [
         (query, term, edits)
         for query, term in product(asked, known)
