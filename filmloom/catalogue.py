@@ -4,9 +4,9 @@ from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filmloom.frames import run_together
+from filmloom.keys import Keys, having_key, listed_if_few
 from filmloom.schemas import ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE, TABLE_SCHEMAS
 from filmloom.scratch import materialize
 
@@ -18,17 +18,7 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where("modified IS NOT NULL")
 
 
-def having_key(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose ``column`` equals the ``id`` of some row of ``ids``."""
-    return rows.join(ids.selectExpr("id AS _key"), F.expr(f"{column} = _key"), "left_semi")
-
-
-def lacking_key(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows that `having_key` leaves out."""
-    return rows.join(ids.selectExpr("id AS _key"), F.expr(f"{column} = _key"), "left_anti")
-
-
-def feeding(rows: DataFrame, table: str, index_name: str, ids: DataFrame) -> DataFrame:
+def feeding(rows: DataFrame, table: str, index_name: str, ids: Keys) -> DataFrame:
     """Those rows of a table that the documents with the given ids can be built from."""
     source = SOURCE_TABLE[index_name]
     key = "id" if table == source else f"{source}_id"
@@ -66,9 +56,17 @@ class Catalogue:
         """This catalogue with other rows in the named tables."""
         return Catalogue(lambda table: tables[table] if table in tables else self[table])
 
-    def narrowed(self, index_name: str, ids: DataFrame) -> "Catalogue":
-        """Just what is needed to build one collection's documents with the given ids."""
-        return Catalogue(lambda table: feeding(self[table], table, index_name, ids))
+    def narrowed(self, index_name: str, ids: Keys) -> "Catalogue":
+        """Just what is needed to build one collection's documents with the given ids.
+
+        For a short list of movies the people are looked up too, so that no table is read whole.
+        """
+        part = Catalogue(lambda table: feeding(self[table], table, index_name, ids))
+        if index_name == "movies" and isinstance(ids, list):
+            cast = listed_if_few(part.person_film_work.selectExpr("person_id AS id"))
+            if isinstance(cast, list):
+                return part.replacing(person=having_key(self.person, "id", cast))
+        return part
 
     def without_repeats(self) -> "Catalogue":
         """This catalogue with each link once. Copies collapse map-side, before any join."""

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or keep collections in sync as a service."""
+"""The command line: list the jobs, run one, or run the polling service or a stream."""
 
 import argparse
 import inspect
@@ -16,8 +16,23 @@ from filmloom.session import local_session
 from filmloom.sinks.search_server import Connection, SearchServer
 from filmloom.sources.jdbc import Database
 from filmloom.sources.tables import read_catalogue
+from filmloom.streaming.documents import ChangeSync, QueueLoad, UpsertSync
+from filmloom.streaming.monitors import ChangeLag, EditBursts, UnnoticedLinkEdits
+from filmloom.streaming.search import GenreFacet, SearchAlerts, TermStatistics
 from filmloom.sync import run_service
 
+STREAMS = {
+    "all_changes": ChangeSync,
+    "upserts": UpsertSync,
+    "load_queue": QueueLoad,
+    "genre_facet": GenreFacet,
+    "term_stats": TermStatistics,
+    "search_alerts": SearchAlerts,
+    "change_lag": ChangeLag,
+    "edit_bursts": EditBursts,
+    "unnoticed_link_edits": UnnoticedLinkEdits,
+}
+
 # JDBC properties that are read from the environment, to keep them out of process listings.
 _DATABASE_VARIABLES = {"user": "FILMLOOM_DB_USER", "password": "FILMLOOM_DB_PASSWORD"}
 
@@ -75,6 +90,13 @@ def _sync(arguments: argparse.Namespace) -> None:
     run_service(spark, source, target, state, arguments.batch_size, **pace)
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    kind = STREAMS[arguments.stream]
+    job = kind.from_folder(_session(arguments), arguments.target, arguments.data_dir)
+    job.follow(arguments.inbox, arguments.interval, arguments.batch_bytes).awaitTermination()
+    job.result().show(truncate=40)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmloom", description=filmloom.__doc__)
     parser.add_argument(
@@ -102,6 +124,15 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--pause", type=float, default=60, help="seconds between cycles")
     sync.add_argument("--cycles", type=int, help="stop after this many cycles")
     sync.set_defaults(command=_sync)
+
+    follow = commands.add_parser("follow", help="run a stream on log files as they arrive")
+    follow.add_argument("stream", choices=STREAMS, metavar="STREAM", help=", ".join(STREAMS))
+    follow.add_argument("data_dir", metavar="DATA_DIR", help="the tables before any logged change")
+    follow.add_argument("inbox", metavar="INBOX", help="a folder with one subfolder per log")
+    follow.add_argument("target", metavar="TARGET", help="the folder for results and progress")
+    follow.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
+    follow.add_argument("--batch-bytes", type=int, help="the most input to take in one batch")
+    follow.set_defaults(command=_follow)
     return parser
 
 

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, feeding, having_key, lacking_key
+from filmloom.catalogue import Catalogue, feeding
 from filmloom.frames import quoted, run_together, same_values, union_all
+from filmloom.keys import having_key, lacking_key
 from filmloom.operators.documents import build_collection
 from filmloom.operators.ordering import latest_per_key
 from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE

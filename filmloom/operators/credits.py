@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, dated, having_key
+from filmloom.catalogue import Catalogue, dated
 from filmloom.functions.values import usable_rating
+from filmloom.keys import having_key
 from filmloom.schemas import PLACEHOLDER
 from filmloom.scratch import materialize
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
+from filmloom.keys import Keys
 from filmloom.operators.skew import HEAVY_ROWS, heavy_keys
 from filmloom.schemas import DOCUMENT_SCHEMAS, LISTED_ROLES, MOVIE_LISTS, NAME_LISTS
 
@@ -137,7 +138,7 @@ def build_collection(catalogue: Catalogue, index_name: str) -> DataFrame:
     return _BUILDERS[index_name](catalogue)
 
 
-def rebuild(catalogue: Catalogue, index_name: str, ids: DataFrame) -> DataFrame:
+def rebuild(catalogue: Catalogue, index_name: str, ids: Keys) -> DataFrame:
     """The documents with the given ids. Other links are dropped before anything is grouped."""
     return build_collection(catalogue.narrowed(index_name, ids), index_name)
 

@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.catalogue import Catalogue, lacking_key
+from filmloom.catalogue import Catalogue
 from filmloom.frames import run_together, union_all
+from filmloom.keys import lacking_key
 from filmloom.operators import polling
 from filmloom.operators.changelog import ChangeSet, reached_documents
 from filmloom.operators.differences import document_differences

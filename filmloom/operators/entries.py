@@ -5,8 +5,9 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, dated, having_key
+from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
+from filmloom.keys import having_key
 from filmloom.operators.documents import film_links, person_links, roles_per_film
 from filmloom.operators.ordering import number_rows
 from filmloom.operators.skew import HEAVY_ROWS, split_heavy_credits

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, having_key, lacking_key
+from filmloom.catalogue import Catalogue
 from filmloom.frames import union_all
 from filmloom.functions.values import HOUR, slot_start
+from filmloom.keys import having_key, lacking_key
 from filmloom.operators.changelog import IS_ENTITY_CHANGE
 from filmloom.schemas import ENTITY_TABLES
 from filmloom.scratch import materialize

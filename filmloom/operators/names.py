@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, having_key
+from filmloom.catalogue import Catalogue
 from filmloom.functions.edits import normalised_name, within_one_edit
+from filmloom.keys import having_key
 from filmloom.operators.components import connected_components, number_nodes
 from filmloom.scratch import materialize
 

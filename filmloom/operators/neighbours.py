@@ -1,7 +1,14 @@
-"""Approximate nearest neighbours among sparse vectors, by cosine."""
+"""Approximate nearest neighbours among sparse vectors, by cosine.
 
-from collections.abc import Iterator
+Each vector is filed under its heaviest shared features, next to the vectors in which that feature
+weighs alike, and consecutive blocks are compared by one matrix product (sorted neighbourhoods;
+Hernández and Stolfo, 1995). The work per vector is the same however common its features are.
+"""
+
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,61 +16,81 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.frames import run_together
 from filmloom.functions.bm25 import best_first
 from filmloom.operators.ordering import top_per_group
 from filmloom.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+
+class Width(NamedTuple):
+    """Under how many features a vector is filed, and how many vectors it meets under each."""
+
+    probes: int
+    block_size: int
+
+
+WIDTHS = (Width(6, 256), Width(12, 1_024), Width(24, 4_096))
+
+# A search is judged by this many vectors, for which all others are compared.
+_JUDGES = 64
+
 # The vectors filed under one feature are shared among tasks in parts of about this many.
 _HOLDERS_PER_PART = 50_000
 
+_VECTOR = ["id", "features", "weights"]
 
-def _cosines(block: pa.RecordBatch) -> np.ndarray:
-    """The exact cosines between a block's vectors, with zeros where a vector meets itself."""
+
+def _best_pairs(block: pa.RecordBatch, askers: int, size: int) -> pa.RecordBatch:
+    """For each of a block's first ``askers`` vectors, the most similar others in the block."""
     owners = pc.list_parent_indices(block["features"]).to_numpy()
     features = block["features"].flatten().dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(features) > 1
     columns, kept = (is_shared.cumsum() - 1)[features], is_shared[features]
     dense = np.zeros((block.num_rows, is_shared.sum()))
     dense[owners[kept], columns[kept]] = block["weights"].flatten().to_numpy()[kept]
-    cosines = dense @ dense.T
+    cosines = dense[:askers] @ dense.T
     np.fill_diagonal(cosines, 0)
-    return cosines
+
+    best = np.argpartition(-cosines, min(size, block.num_rows) - 1)[:, :size]
+    rows, places = np.nonzero(np.take_along_axis(cosines, best, 1))
+    others = best[rows, places]
+    pairs = [block["id"].take(rows), block["id"].take(others), cosines[rows, others]]
+    return pa.record_batch(pairs, ["id", "neighbour", "similarity"])
 
 
 def _without_repeats(block: pa.RecordBatch) -> pa.RecordBatch:
-    """A vector that is filed twice in a block must not take two of another's places."""
+    """A vector that is in a block twice must not take two of another's places."""
     return block.take(pc.index_in(block["id"].unique(), block["id"]))
 
 
-def _best_in_blocks(
-    batches: Iterator[pa.RecordBatch], size: int, block_size: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, block_size):
-            block = _without_repeats(batch.slice(start, block_size))
-            cosines = _cosines(block)
-            best = np.argpartition(-cosines, min(size, block.num_rows) - 1)[:, :size]
-            rows, places = np.nonzero(np.take_along_axis(cosines, best, 1))
-            others = best[rows, places]
-            columns = [block["id"].take(rows), block["id"].take(others), cosines[rows, others]]
-            yield pa.record_batch(columns, ["id", "neighbour", "similarity"])
+def _per_block(
+    vectors: DataFrame, block_size: int, compare: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> DataFrame:
+    def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_size):
+                yield compare(batch.slice(start, block_size))
 
+    pairs = "id string, neighbour string, similarity double"
+    return vectors.select(_VECTOR).mapInArrow(compare_blocks, pairs)
 
-def nearest_neighbours(
-    weights: DataFrame, size: int, probes: int = 6, block_size: int = 256
-) -> DataFrame:
-    """``(id, neighbour, rank, similarity)``: for every vector, up to ``size`` that are near it.
 
-    ``weights`` has a positive ``weight`` per ``id`` and ``feature``, and the number of ``holders``
-    of that feature. Each vector is filed under its ``probes`` heaviest shared features, next to
-    the vectors in which that feature weighs alike, and consecutive blocks are compared by one
-    matrix product (sorted neighbourhoods; Hernández and Stolfo, 1995). The work per vector is the
-    same however common its features are. Similarities are exact, the choice of neighbours is not:
-    larger settings trade time for nearer ones.
-    """
-    parts = f"int(ceil(holders / {_HOLDERS_PER_PART}))"
-    entry = f"struct(weight, xxhash64(feature) AS feature, if(holders > 1, {parts}, 0) AS parts)"
-    vectors = materialize(
+def _nearest(pairs: DataFrame, size: int) -> DataFrame:
+    ranked = top_per_group(pairs, ["id"], [best_first("similarity"), "neighbour"], size, "rank")
+    return ranked.select("id", "neighbour", "rank", "similarity")
+
+
+def _total(pairs: DataFrame) -> float:
+    return pairs.selectExpr("coalesce(sum(similarity), 0)").first()[0]
+
+
+def _unit_vectors(weights: DataFrame) -> DataFrame:
+    """One row per vector, heaviest feature first; ``parts`` is 0 for a feature of its own."""
+    parts = f"if(holders > 1, int(ceil(holders / {_HOLDERS_PER_PART})), 0)"
+    entry = f"struct(weight, xxhash64(feature) AS feature, {parts} AS parts)"
+    return materialize(
         weights.groupBy("id")
         .agg(
             F.expr(f"sort_array(collect_list({entry}), false) AS entries"),
@@ -71,25 +98,59 @@ def nearest_neighbours(
         )
         .selectExpr(
             "id",
-            "norm",
             "entries.feature AS features",
             "transform(entries.weight, weight -> weight / norm) AS weights",
-            f"slice(filter(entries, entry -> entry.parts > 0), 1, {probes}) AS probes",
+            "entries.parts",
         )
     )
-    met = (
-        vectors.selectExpr("*", "inline(probes)")
-        .withColumn("part", F.expr("pmod(hash(id), parts)"))
-        .repartition("feature", "part")
-        .sortWithinPartitions("feature", "part", F.expr("round(-weight / norm, 9)"), "id")
-        .select("id", "features", "weights")
-        .mapInArrow(
-            partial(_best_in_blocks, size=size, block_size=block_size),
-            "id string, neighbour string, similarity double",
-        )
-        .repartition("id")
-        .groupBy("id", "neighbour")
-        .agg(F.expr("max(similarity) AS similarity"))
+
+
+def _search(vectors: DataFrame, size: int, width: Width) -> DataFrame:
+    shared = "filter(arrays_zip(features, weights, parts), entry -> entry.parts > 0)"
+    filed = (
+        vectors.selectExpr("*", f"inline(slice({shared}, 1, {width.probes})) AS (probe, weight, n)")
+        .withColumn("part", F.expr("pmod(hash(id), n)"))
+        .repartition("probe", "part")
+        .sortWithinPartitions("probe", "part", F.expr("round(-weight, 9)"), "id")
     )
-    nearest = top_per_group(met, ["id"], [best_first("similarity"), "neighbour"], size, "rank")
-    return nearest.select("id", "neighbour", "rank", "similarity")
+
+    def compare(block: pa.RecordBatch) -> pa.RecordBatch:
+        return _best_pairs(_without_repeats(block), len(block), size)
+
+    met = _per_block(filed, width.block_size, compare).repartition("id")
+    pairs = met.groupBy("id", "neighbour").agg(F.expr("max(similarity) AS similarity"))
+    return materialize(_nearest(pairs, size))
+
+
+def _judges(vectors: DataFrame, size: int) -> tuple[list[str], float]:
+    """Some vectors picked by hash, and the summed similarity of their truly nearest neighbours."""
+    judges = vectors.orderBy(F.xxhash64("id")).limit(_JUDGES).select(_VECTOR).toArrow()
+
+    def compare(block: pa.RecordBatch) -> pa.RecordBatch:
+        together = pa.concat_batches([*judges.cast(block.schema).to_batches(), block])
+        return _best_pairs(_without_repeats(together), len(judges), size)
+
+    met = _per_block(vectors, WIDTHS[0].block_size, compare)
+    return judges["id"].to_pylist(), _total(_nearest(met, size))
+
+
+def nearest_neighbours(
+    weights: DataFrame, size: int, quality: float = 0.87, widths: Sequence[Width] = WIDTHS
+) -> DataFrame:
+    """``(id, neighbour, rank, similarity)``: for every vector, up to ``size`` that are near it.
+
+    ``weights`` has a positive ``weight`` per ``id`` and ``feature``, and the number of ``holders``
+    of that feature. Similarities are exact, the choice of neighbours is not. So the true nearest
+    neighbours of a few vectors are found too, and the search is widened until it gives these at
+    least ``quality`` times their true sum of similarities.
+    """
+    vectors = _unit_vectors(weights)
+    first = [partial(_judges, vectors, size), partial(_search, vectors, size, widths[0])]
+    (judges, attainable), found = run_together(weights.sparkSession, first)
+    wider = iter(widths[1:])
+    while (attained := _total(found.where(F.col("id").isin(judges)))) < quality * attainable:
+        if (width := next(wider, None)) is None:
+            log.warning("The widest search has a quality of only %.2f.", attained / attainable)
+            break
+        found = _search(vectors, size, width)
+    return found

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, dated, having_key
+from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
+from filmloom.keys import having_key, listed_if_few
 from filmloom.operators.documents import build_collection, rebuild
 from filmloom.schemas import COLLECTIONS, LINK_TABLES, SOURCE_TABLE
 from filmloom.scratch import materialize
@@ -95,7 +96,7 @@ def films_of_changed_relatives(catalogue: Catalogue, positions: Positions) -> Da
     """``(source_table, id, film_work_id)`` for each link of a changed person or genre."""
 
     def links_of(links: str, table: str) -> DataFrame:
-        changed = changed_rows(catalogue, positions, Cursor("movies", table))
+        changed = listed_if_few(changed_rows(catalogue, positions, Cursor("movies", table)))
         return having_key(catalogue[links], f"{table}_id", changed).selectExpr(
             f"'{table}' AS source_table", f"{table}_id AS id", "film_work_id"
         )
@@ -157,4 +158,4 @@ def changed_documents(catalogue: Catalogue, positions: Positions, index_name: st
     if index_name == "movies":
         reached = films_of_changed_relatives(catalogue, positions).select("film_work_id")
         ids = materialize(ids.union(reached).distinct())
-    return rebuild(catalogue, index_name, ids)
+    return rebuild(catalogue, index_name, listed_if_few(ids))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, having_key, lacking_key
+from filmloom.catalogue import Catalogue
+from filmloom.keys import having_key, lacking_key
 from filmloom.scratch import materialize_counted
 
 # The most rows of one key that are gathered or sorted in one place.

@@ -8,8 +8,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from filmloom.catalogue import Catalogue, dated, having_key
-from filmloom.frames import quoted, union_all
+from filmloom.catalogue import Catalogue, dated
+from filmloom.frames import quoted, spread, union_all
+from filmloom.keys import having_key
 from filmloom.operators.documents import Collections, film_lists
 from filmloom.operators.entries import documented_links, movie_entries, person_entries
 from filmloom.schemas import ENTRY_LISTS, LISTED_ROLES, MOVIE_LISTS, TEXT_FIELDS
@@ -64,7 +65,7 @@ def _own_strings(catalogue: Catalogue, fields: Fields) -> list[DataFrame]:
     """The fields that are plain columns of the source rows."""
     own = fields_where(fields, lambda field: field != _ROLES and _list_of(field) not in MOVIE_LISTS)
     return [
-        catalogue.document_rows(index_name)
+        spread(catalogue.document_rows(index_name))
         .unpivot("id", names, "field", "text")
         .selectExpr(f"'{index_name}' AS index_name", "id", "field", "'' AS element_id", "text")
         for index_name, names in own.items()

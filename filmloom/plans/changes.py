@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import having_key
 from filmloom.frames import run_together, union_all
 from filmloom.functions.values import MINUTE
+from filmloom.keys import having_key
 from filmloom.operators import changelog
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import overview

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import dated
-from filmloom.frames import run_together, union_all
+from filmloom.frames import run_together, spread, union_all
 from filmloom.functions import bm25
 from filmloom.functions.analysis import Tokenizer, raw_tokens
 from filmloom.operators.documents import film_lists
@@ -117,7 +117,7 @@ def genre_significant_terms(
 ) -> DataFrame:
     """The description terms that set each genre's movies apart from the whole catalogue."""
     catalogue = read_catalogue(spark, data_dir)
-    movies = dated(catalogue.film_work).join(film_lists(catalogue, ["genre"]), "id", "left")
+    movies = spread(dated(catalogue.film_work)).join(film_lists(catalogue, ["genre"]), "id", "left")
     described = movies.selectExpr("genre.id AS groups", "description AS text")
     scored = significant_terms(postings(described, read_analyzer(spark, data_dir)), min_movies)
     best = top_per_group(scored, ["group"], [bm25.best_first("score"), "term"], size, "term_rank")

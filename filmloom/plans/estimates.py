@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import dated, having_key
+from filmloom.catalogue import dated
 from filmloom.functions.values import usable_rating
+from filmloom.keys import having_key
 from filmloom.operators.entries import movie_genres
 from filmloom.plans import job
-from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
+from filmloom.sources.tables import read_analyzer, read_catalogue, read_film_texts
 
 # 2^14 registers give a standard error below 1%.
 _HYPERLOGLOG_BITS = 14
@@ -55,7 +56,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, share: float = 0.0
     The sketch errs by at most 3.5 times the number of all terms divided by its capacity, which
     is chosen to keep that below a fifth of the threshold.
     """
-    movies = dated(read_table(spark, data_dir, "film_work"))
+    movies = dated(read_film_texts(spark, data_dir))
     terms = F.explode(read_analyzer(spark, data_dir).terms("description"))
     frequent = f"approx_top_k(term, {round(2 / share)}, {round(15 / share)})"
     return (

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, dated, having_key
+from filmloom.catalogue import Catalogue, dated
 from filmloom.functions.analysis import Analyzer
 from filmloom.functions.values import usable_rating
+from filmloom.keys import having_key
 from filmloom.models.naive_bayes import NaiveBayes
 from filmloom.models.rating_model import RatingModel
 from filmloom.models.topics import fit_topics, tag_topics
@@ -13,7 +14,7 @@ from filmloom.operators.credits import real_people
 from filmloom.operators.documents import film_genres, film_lists
 from filmloom.plans import job
 from filmloom.scratch import materialize, scratch_folder, write_table
-from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
+from filmloom.sources.tables import read_analyzer, read_catalogue, read_film_texts
 
 # The films that are kept from training, so that predictions can be checked against them.
 _HELD_OUT = "right(id, 1) IN ('0', '1', '2')"
@@ -29,7 +30,8 @@ def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None
     """Learn genres from titles and descriptions; suggest one for unlabelled and held-out films."""
     catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "model")
     terms = _distinct_terms().alias("terms")
-    labelled = catalogue.film_work.join(film_lists(catalogue, ["genre"]), "id", "left")
+    genres = film_lists(catalogue, ["genre"])
+    labelled = read_film_texts(spark, data_dir).join(genres, "id", "left")
     films = materialize(labelled.select("id", F.expr("genre.id AS labels"), terms))
     trains = F.expr(f"labels IS NOT NULL AND NOT {_HELD_OUT}")
     NaiveBayes.fit(films.where(trains)).save(target)
@@ -54,7 +56,8 @@ def predict_rating(spark: SparkSession, data_dir: str, target: str | None = None
     catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "model")
     # From here on, only the training films have a rating.
     films = (
-        catalogue.film_work.withColumn("rating", usable_rating("rating"))
+        read_film_texts(spark, data_dir)
+        .withColumn("rating", usable_rating("rating"))
         .withColumn("held_out", F.expr(f"rating IS NOT NULL AND {_HELD_OUT}"))
         .withColumn("rating", F.expr("if(held_out, NULL, rating)"))
     )
@@ -77,8 +80,8 @@ def description_topics(
     min_share: float = 0.2,
 ) -> DataFrame:
     """Discover themes in the descriptions, and tag each movie with its own as an extra facet."""
-    movies = dated(read_table(spark, data_dir, "film_work"))
+    movies = dated(read_film_texts(spark, data_dir))
     terms = read_analyzer(spark, data_dir).terms("description")
-    texts = materialize(movies.select("id", terms.alias("terms")))
+    texts = materialize(movies.select("id", terms.alias("terms"))).where("size(terms) > 0")
     model = write_table(fit_topics(texts, topics), target or scratch_folder(spark, "model"))
     return tag_topics(model, texts, min_share)

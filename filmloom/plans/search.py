@@ -10,10 +10,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import having_key
 from filmloom.frames import literal_rows, union_all
 from filmloom.functions.analysis import Analyzer
 from filmloom.functions.values import usable_rating
+from filmloom.keys import having_key, listed_if_few
 from filmloom.operators import fuzzy, search
 from filmloom.operators.documents import film_lists, overview, person_links, rebuild
 from filmloom.operators.entries import movie_entries
@@ -106,7 +106,8 @@ def search_term(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = read_catalogue(spark, data_dir)
     sources = {name: catalogue.document_rows(name) for name in COLLECTIONS}
     found = materialize(search.exact_matches(_requests(spark, data_dir), sources))
-    documents = overview({name: rebuild(catalogue, name, found) for name in COLLECTIONS})
+    ids = listed_if_few(found)
+    documents = overview({name: rebuild(catalogue, name, ids) for name in COLLECTIONS})
     return found.join(documents, ["index_name", "id"]).selectExpr("request_id", *documents.columns)
 
 

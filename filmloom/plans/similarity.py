@@ -13,7 +13,7 @@ from filmloom.operators.set_similarity import similar_rows, similar_sets
 from filmloom.operators.vocabulary import term_contexts
 from filmloom.plans import job
 from filmloom.scratch import materialize
-from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
+from filmloom.sources.tables import read_analyzer, read_catalogue, read_film_texts
 
 
 @job
@@ -40,7 +40,7 @@ def near_duplicate_films(
     """All pairs of films whose descriptions have most of their three-word runs in common."""
     run = "xxhash64(words[end - 2], words[end - 1], words[end])"
     shingled = (
-        read_table(spark, data_dir, "film_work")
+        read_film_texts(spark, data_dir)
         # A generator keeps Spark from tokenising again for each use of the words.
         .select("id", F.explode(F.array(tokens("description"))).alias("words"))
         .where(f"array_size(words) >= {max(min_tokens, 3)}")
@@ -68,7 +68,7 @@ def related_terms(
 
     Terms are related if the same words stand around them, even if they never meet.
     """
-    movies = dated(read_table(spark, data_dir, "film_work"))
+    movies = dated(read_film_texts(spark, data_dir))
     terms = read_analyzer(spark, data_dir).terms(F.concat_ws(" ", "title", "description"))
     vectors = term_contexts(movies.select(terms.alias("terms")), reach, contexts)
     related = nearest_neighbours(vectors, size)

@@ -1,28 +1,30 @@
 """Jobs that replay the archived logs through the streams, with restarts, and return the outcome.
 
-To run a stream on live files instead, call ``start`` on its class in `filmloom.streaming`.
+To run a stream on live files instead, use the command ``follow``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.plans import job
 from filmloom.scratch import scratch_folder
-from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 from filmloom.streaming.documents import ChangeSync, QueueLoad, UpsertSync
+from filmloom.streaming.job import StreamJob
 from filmloom.streaming.monitors import ChangeLag, EditBursts, UnnoticedLinkEdits
 from filmloom.streaming.replay import replay
 from filmloom.streaming.search import GenreFacet, SearchAlerts, TermStatistics
 
 
-def _root(spark: SparkSession, target: str | None) -> str:
-    return target or scratch_folder(spark, "stream")
+def _replayed(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, target: str | None
+) -> DataFrame:
+    root = target or scratch_folder(spark, "stream")
+    return replay(kind.from_folder(spark, root, data_dir), data_dir)
 
 
 @job
 def sync_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The collections after a backfill and a stream of dated film, person and genre upserts."""
-    catalogue = read_catalogue(spark, data_dir)
-    return replay(UpsertSync(spark, _root(spark, target), catalogue), data_dir)
+    return _replayed(UpsertSync, spark, data_dir, target)
 
 
 @job
@@ -30,28 +32,25 @@ def stream_sync_all_changes(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The collections after a backfill and streams of all entity edits, link edits and deletes."""
-    catalogue = read_catalogue(spark, data_dir)
-    return replay(ChangeSync(spark, _root(spark, target), catalogue), data_dir)
+    return _replayed(ChangeSync, spark, data_dir, target)
 
 
 @job
 def stream_bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The documents stored after validating and upserting the load queue as a stream."""
-    return replay(QueueLoad(spark, _root(spark, target)), data_dir)
+    return _replayed(QueueLoad, spark, data_dir, target)
 
 
 @job
 def stream_genre_facet(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The number of movies per genre name, before and after a stream of genre link edits."""
-    catalogue = read_catalogue(spark, data_dir)
-    return replay(GenreFacet(spark, _root(spark, target), catalogue), data_dir)
+    return _replayed(GenreFacet, spark, data_dir, target)
 
 
 @job
 def stream_term_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The term statistics of titles and descriptions after a stream of film edits and deletes."""
-    films, analyzer = read_table(spark, data_dir, "film_work"), read_analyzer(spark, data_dir)
-    return replay(TermStatistics(spark, _root(spark, target), films, analyzer), data_dir)
+    return _replayed(TermStatistics, spark, data_dir, target)
 
 
 @job
@@ -59,20 +58,19 @@ def stream_search_alerts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """One alert per saved search and film for which a matching edit streamed in."""
-    saved, analyzer = read_table(spark, data_dir, "search_requests"), read_analyzer(spark, data_dir)
-    return replay(SearchAlerts(spark, _root(spark, target), saved, analyzer), data_dir)
+    return _replayed(SearchAlerts, spark, data_dir, target)
 
 
 @job
 def stream_change_lag(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The hourly volume of the change feed, and how far its ``modified`` times trail commits."""
-    return replay(ChangeLag(spark, _root(spark, target)), data_dir)
+    return _replayed(ChangeLag, spark, data_dir, target)
 
 
 @job
 def stream_edit_bursts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each row's rapid edits as bursts, after each of which one rebuild would be enough."""
-    return replay(EditBursts(spark, _root(spark, target)), data_dir)
+    return _replayed(EditBursts, spark, data_dir, target)
 
 
 @job
@@ -80,4 +78,4 @@ def stream_unnoticed_link_edits(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The link edits that came without an edit of their film, and which polling would miss."""
-    return replay(UnnoticedLinkEdits(spark, _root(spark, target)), data_dir)
+    return _replayed(UnnoticedLinkEdits, spark, data_dir, target)

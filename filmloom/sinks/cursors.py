@@ -35,8 +35,8 @@ class CursorStore:
         """The progress last saved."""
         if self.table.version() is None:
             return Progress({} if self.initial is None else read_positions(self.initial))
-        rows = self.table.read().selectExpr("*", "unix_micros(modified) AS position").collect()
-        saved = {row.state_key: row.position for row in rows}
+        rows = self.table.read().selectExpr("state_key", "unix_micros(modified)", "cycle").collect()
+        saved = {state_key: position for state_key, position, _ in rows}
         return Progress({cursor: saved[key] for cursor, key in STATE_KEYS.items()}, rows[0].cycle)
 
     def save(self, progress: Progress) -> None:

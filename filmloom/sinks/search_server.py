@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from filmloom import files
 from filmloom.operators.documents import whole_documents
+from filmloom.retry import RETRY_SECONDS, retrying
 from filmloom.schemas import DOCUMENT_SCHEMAS, DOUBLE, NAME_FIELD, TEXT, record
 from filmloom.scratch import materialize
 from filmloom.sinks.bulk_files import document_source, json_line
@@ -85,6 +86,8 @@ def http_exchange(request: Request) -> tuple[int, bytes]:
             return answer.status, answer.read()
     except HTTPError as refusal:
         return refusal.code, refusal.read()
+    except (OSError, HTTPException) as failure:
+        raise ConnectionError(f"No answer from the search server: {failure}") from failure
 
 
 @dataclass(frozen=True)
@@ -94,21 +97,9 @@ class Connection:
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 500
-    retry_seconds: float = 300
+    retry_seconds: float = RETRY_SECONDS
     exchange: Callable[[Request], tuple[int, bytes]] = http_exchange
 
-    def _retrying(self, attempt: Callable[[], object]):
-        deadline, pause = time.monotonic() + self.retry_seconds, 0.1
-        while True:
-            try:
-                return attempt()
-            except (OSError, HTTPException):
-                remaining = deadline - time.monotonic()
-                if remaining <= 0:
-                    raise
-                time.sleep(min(pause, remaining))
-                pause *= 2
-
     def _call(self, method: str, path: str, body: str = "") -> tuple[int, str]:
         content_type = "application/x-ndjson" if path == "_bulk" else "application/json"
         headers = {"Content-Type": content_type, **self.headers}
@@ -129,7 +120,7 @@ class Connection:
             if status != HTTPStatus.OK and "resource_already_exists" not in answer:
                 raise RuntimeError(f"Could not create {index_name}: {status} {answer}")
 
-        self._retrying(attempt)
+        retrying(attempt, self.retry_seconds)
 
     def post_entries(self, entries: list[str]) -> list[str | None]:
         """Send one bulk request; return each entry's error, or None where it was accepted."""
@@ -143,7 +134,7 @@ class Connection:
                 raise ConnectionError("The search server put off part of a bulk request.")
             return [json.dumps(r["error"]) if "error" in r else None for r in results]
 
-        return self._retrying(attempt)
+        return retrying(attempt, self.retry_seconds)
 
     def post_partition(self, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Send a task's entries in batches and yield a receipt for each."""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from filmloom import files
-from filmloom.catalogue import Catalogue, having_key
+from filmloom.catalogue import Catalogue
 from filmloom.frames import run_together
 from filmloom.functions.analysis import Analyzer
+from filmloom.keys import having_key
 from filmloom.operators.changelog import ChangeSet, reached_documents
 from filmloom.operators.documents import Collections, build_collection
 from filmloom.operators.indexing import (

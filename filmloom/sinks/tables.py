@@ -174,13 +174,14 @@ class KeyedTable(AppendTable):
         return StructType([*self.schema, *record(_deleted=BooleanType(), _version=LONG)])
 
     def _combine(self, folders: list[_Folder]) -> DataFrame:
-        """Hide the rows whose key comes again later. Few later keys mean no shuffle at all."""
-        stored = super()._combine(folders)
+        """Hide the rows whose key comes again later. With few such keys no row is shuffled."""
+        scan = super()._combine
         if len(folders) < 2:
-            return stored
-        later = super()._combine(folders[1:]).alias("later")
-        hidden = f"{same_values('stored', 'later', self.key)} AND stored._version < later._version"
-        return stored.alias("stored").join(later, F.expr(hidden), "left_anti")
+            return scan(folders)
+        later = scan(folders[1:]).groupBy(*self.key).agg(F.expr("max(_version) AS latest"))
+        hidden = F.expr(f"{same_values('older', 'later', self.key)} AND _version < latest")
+        older = scan(folders[:-1]).alias("older").join(later.alias("later"), hidden, "left_anti")
+        return older.union(scan(folders[-1:]))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("_deleted IS NULL").drop("_deleted", "_version")

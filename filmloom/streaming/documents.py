@@ -1,6 +1,7 @@
 """Streams that keep the document collections current."""
 
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from filmloom.operators.changelog import (
 from filmloom.operators.documents import overview
 from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES
 from filmloom.sinks.collections import DocumentStore
+from filmloom.sources.tables import read_catalogue
 from filmloom.streaming.job import StreamJob
 
 
@@ -36,6 +38,10 @@ class ChangeSync(StreamJob):
         self.catalogue = catalogue
         self.store = DocumentStore(spark, root).filled(catalogue)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        return cls(spark, root, read_catalogue(spark, data_dir))
+
     def prepare(self, entity_log: DataFrame, link_log: DataFrame) -> DataFrame:
         return union_all([entity_log.where(IS_ENTITY_CHANGE), link_log.where(IS_LINK_CHANGE)])
 

@@ -6,6 +6,7 @@ either with writes that are idempotent or by numbering its table versions after
 """
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +41,11 @@ class StreamJob(ABC):
         apply_defaults(spark)
         self.spark, self.root = spark, root
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        """The job, given whatever tables it starts from out of ``data_dir``."""
+        return cls(spark, root)
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming frame whose batches go to `apply`."""
@@ -78,3 +84,12 @@ class StreamJob(ABC):
             .foreachBatch(apply_batch)
             .start()
         )
+
+    def follow(
+        self, inbox: str, interval: str | None = None, max_batch_bytes: int | None = None
+    ) -> StreamingQuery:
+        """`start` on the files that arrive in the subfolders of ``inbox`` named after the logs."""
+        streams = [
+            read_arrivals(self.spark, f"{inbox}/{log}", log, max_batch_bytes) for log in self.logs
+        ]
+        return self.start(*streams, interval=interval)

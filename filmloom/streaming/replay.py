@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from filmloom import files
 from filmloom.frames import run_together
 from filmloom.sources.tables import read_table
-from filmloom.streaming.job import StreamJob, read_arrivals
+from filmloom.streaming.job import StreamJob
 
 DELIVERIES = 3
 
@@ -37,6 +37,5 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
         for log in job.logs:
             if files.exists(spark, delivery := f"{waiting}/{log}/delivery={number}"):
                 files.publish(spark, delivery, f"{inbox}/{log}/{run}-{number}")
-        streams = [read_arrivals(spark, f"{inbox}/{log}", log) for log in job.logs]
-        job.start(*streams).awaitTermination()
+        job.follow(inbox).awaitTermination()
     return job.result()

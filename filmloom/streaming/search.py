@@ -1,16 +1,21 @@
 """Streams that keep search figures current and match edits against saved searches."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.catalogue import Catalogue, dated, having_key
+from filmloom.catalogue import Catalogue, dated
+from filmloom.frames import spread
 from filmloom.functions.analysis import Analyzer
+from filmloom.keys import having_key
 from filmloom.operators.changelog import IS_ENTITY_CHANGE, IS_LINK_CHANGE, before_and_after
 from filmloom.operators.facets import name_counts
 from filmloom.operators.indexing import count_terms, postings
 from filmloom.operators.requests import analyse_requests
 from filmloom.schemas import LONG, TEXT, record
 from filmloom.sinks.tables import CounterTable, KeyedTable
+from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 from filmloom.streaming.job import StreamJob
 
 FILM_TEXTS = ["title", "description"]
@@ -36,6 +41,10 @@ class GenreFacet(StreamJob):
             start = name_counts(catalogue, ["genre"])
             self.facet.add(start.selectExpr("*", "name AS genre_name", "doc_count AS old_count"))
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        return cls(spark, root, read_catalogue(spark, data_dir))
+
     def prepare(self, link_log: DataFrame) -> DataFrame:
         changes = link_log.where(f"{IS_LINK_CHANGE} AND table_name = 'genre_film_work'")
         return changes.select("change_id", "op", "film_work_id", "genre_id")
@@ -73,7 +82,13 @@ class TermStatistics(StreamJob):
         counts = record(field=TEXT, term=TEXT, df=LONG, total_tf=LONG)
         self.statistics = CounterTable(spark, f"{root}/term_stats", counts, ["field", "term"])
         if self.statistics.version() is None:
-            self.statistics.add(self._counts(dated(films).selectExpr("1 AS sign", *FILM_TEXTS)))
+            start = spread(dated(films)).selectExpr("1 AS sign", *FILM_TEXTS)
+            self.statistics.add(self._counts(start))
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        films = read_table(spark, data_dir, "film_work")
+        return cls(spark, root, films, read_analyzer(spark, data_dir))
 
     def prepare(self, entity_log: DataFrame) -> DataFrame:
         changes = entity_log.where(f"{IS_ENTITY_CHANGE} AND table_name = 'film_work'")
@@ -118,6 +133,11 @@ class SearchAlerts(StreamJob):
         alerts = record(request_id=LONG, id=TEXT, first_change_id=LONG, matching_changes=LONG)
         self.alerts = KeyedTable(spark, f"{root}/alerts", alerts, ["request_id", "id"])
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        requests = read_table(spark, data_dir, "search_requests")
+        return cls(spark, root, requests, read_analyzer(spark, data_dir))
+
     def prepare(self, entity_log: DataFrame) -> DataFrame:
         edits = entity_log.where("table_name = 'film_work' AND op = 'upsert'")
         texts = edits.unpivot(["change_id", "id"], FILM_TEXTS, "field", "text")

@@ -5,7 +5,9 @@ import pytest
 from filmloom.cli import main
 from filmloom.plans import all_jobs
 from filmloom.sinks.collections import DocumentStore
-from tests.support import values
+from filmloom.streaming.documents import QueueLoad
+from tests.small_catalogue import TABLES
+from tests.support import values, write_rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -29,3 +31,12 @@ def test_the_service_syncs_a_folder(spark, small_dir, target):
     main(["sync", small_dir, target, "--state", target, "--cycles", "2", "--pause", "0"])
     movies = DocumentStore(spark, target).documents("movies")
     assert values(movies, "id") == ["f1", "f2", "f3", "f4"]
+
+
+def test_a_stream_catches_up_in_bounded_batches(spark, small_dir, tmp_path, target):
+    for number, message in enumerate(TABLES["load_queue"][2:4]):
+        write_rows(tmp_path / "load_queue" / f"{number}.parquet", "load_queue", [message])
+    main(["follow", "load_queue", small_dir, str(tmp_path), target, "--batch-bytes", "1"])
+    job = QueueLoad(spark, target)
+    assert values(job.result(), "id") == ["f1", "g1"]
+    assert job.loader.rejects.version() == 1

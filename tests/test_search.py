@@ -6,10 +6,12 @@ import pytest
 
 from filmloom.plans import search
 from filmloom.plans.corpus import corpus_stop_filter
+from filmloom.schemas import TABLE_SCHEMAS
 from filmloom.sinks.search_store import SearchStore
 from filmloom.sinks.tables import CounterTable
 from filmloom.sources.tables import read_analyzer, read_change_set
-from tests.support import assert_same_rows, stated, values
+from tests.small_catalogue import request
+from tests.support import assert_same_rows, stated, table, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +68,29 @@ def test_acceptance_checks(spark, small_dir, indexed):
     }
 
 
+def test_acceptance_checks_on_odd_rows(spark, odd_dir, tmp_path):
+    searches = [
+        request(0, "query_string", "N//A"),
+        request(1, "fuzzy", "camp"),
+        request(2, "nested", must=[("actors.name", "Camp")]),
+    ]
+    tables = {name: table(odd_dir, name) for name in TABLE_SCHEMAS} | {"search_requests": searches}
+    hits = stated(write_tables(tmp_path, **tables), "all_hits")
+    na, fuzzy, nested = ({hit["id"] for hit in hits if hit["request_id"] == n} for n in range(3))
+    texts = [row for row in stated(odd_dir, "text_values") if row["index_name"] == "movies"]
+    movies = stated(odd_dir, "movie_documents")
+    assert dict(values(search.acceptance_checks(spark, odd_dir))) == {
+        "all_movies": len(movies),
+        "na_hits": len(na),
+        "na_literals": len(na & {row["id"] for row in texts if "N/A" in (row["value"] or "")}),
+        "fuzzy_camp": len(fuzzy),
+        "nested_actor": len(nested),
+        "one_writer": sum(len(movie["writers_names"]) == 1 for movie in movies),
+        "no_director": sum(not movie["director"] for movie in movies),
+        "genre_buckets": len(stated(odd_dir, "facet_terms")),
+    }
+
+
 @pytest.mark.parametrize("job", [search.search_fuzzy, search.search_all_fields])
 def test_single_kinds_can_use_the_stored_index(spark, small_dir, indexed, job):
     assert_same_rows(job(spark, small_dir, indexed), stated(small_dir, job.__name__))

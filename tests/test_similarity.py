@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from filmloom.operators.neighbours import Width, nearest_neighbours
 from filmloom.operators.set_similarity import similar_rows, similar_sets
 from filmloom.plans.similarity import related_terms, similar_movies
 from tests.small_catalogue import T1
@@ -75,6 +76,22 @@ def test_similar_movies_are_exactly_scored_and_nearly_the_nearest(spark, request
     assert achieved >= 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
+def test_a_search_that_is_too_narrow_is_widened(spark, caplog):
+    draw = np.random.default_rng(0)
+    matrix = draw.random((60, 12)) * (draw.random((60, 12)) < 0.5)
+    given = [(str(r), str(c), matrix[r, c], 60) for r, c in zip(*matrix.nonzero())]
+    weights = frame(spark, "id string, feature string, weight double, holders int", given)
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    attainable = np.sort(unit @ unit.T)[:, -4:-1].sum()
+
+    def quality(*widths):
+        return sum(values(nearest_neighbours(weights, 3, widths=widths), "similarity")) / attainable
+
+    assert quality(Width(1, 2), Width(12, 500)) == pytest.approx(1)
+    assert "quality" not in caplog.text
+    assert f"quality of only {quality(Width(1, 2)):.2f}" in caplog.text
+
+
 def test_terms_in_the_same_company_are_related(spark, tmp_path):
     scenes = {
         "dusty town {} rides horse": ("sheriff", "marshal"),

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from filmloom.session import CLUSTER_DEFAULTS
 from filmloom.sources.tables import read_analyzer, read_table
 from filmloom.streaming.documents import ChangeSync, QueueLoad, UpsertSync
-from filmloom.streaming.job import StreamJob, read_arrivals
+from filmloom.streaming.job import StreamJob
 from filmloom.streaming.monitors import ChangeLag, EditBursts, UnnoticedLinkEdits
 from filmloom.streaming.replay import replay
 from filmloom.streaming.search import GenreFacet, SearchAlerts, TermStatistics
@@ -30,8 +30,7 @@ STATEMENTS = {
 
 
 def _catch_up(job: StreamJob, inbox: Path) -> None:
-    streams = [read_arrivals(job.spark, str(inbox / log), log) for log in job.logs]
-    job.start(*streams).awaitTermination()
+    job.follow(str(inbox)).awaitTermination()
 
 
 def _rough_ride(new_job, inbox: Path) -> list[dict]:

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from filmloom import keys
 from filmloom.functions.strict import RefusedDocuments
-from filmloom.operators.documents import overview
+from filmloom.operators.documents import build_movies, overview
 from filmloom.plans.changes import sync_all_changes, sync_drift_audit
 from filmloom.plans.sync import sync_backfill, sync_cycle, sync_genres
 from filmloom.schemas import COLLECTIONS
@@ -48,12 +49,15 @@ class DyingStore(DocumentStore):
             raise KeyboardInterrupt
 
 
-def test_a_cycle_loads_what_changed_and_the_next_writes_nothing(sync, small):
+@pytest.mark.parametrize("listed_keys", [0, 4, 100])
+def test_a_cycle_loads_what_changed_and_the_next_nothing(sync, small, monkeypatch, listed_keys):
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", listed_keys)
     for _ in range(2):
         sync.run_cycle(small)
         assert [sync.sink.table(name).version() for name in COLLECTIONS] == [0, 0, 0]
         assert _saved(sync.cursors) == CAUGHT_UP
     assert values(overview(sync.sink.read_all()), "id") == ["f1", "f2", "f4", "g2", "p3", "p5"]
+    assert_same_rows(sync.sink.documents("movies"), build_movies(small).where("id != 'f3'"))
 
 
 def test_a_run_may_stop_before_each_save(spark, sync, small, small_dir, target):
