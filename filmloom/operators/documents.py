@@ -71,27 +71,28 @@ def person_links(catalogue: Catalogue) -> DataFrame:
     return links.withColumnRenamed("person_id", "id")
 
 
-def roles_per_film(links: DataFrame, *key: str) -> DataFrame:
-    """Gather `person_links` into one sorted ``role`` list per film, with repeats and nulls."""
-    # Lists skip null values, so a role travels inside a struct.
-    roles = F.expr("sort_array(collect_list(struct(role))).role AS role")
-    return links.groupBy(*key, "film_work_id").agg(roles)
+def films_per_person(links: DataFrame, *key: str) -> DataFrame:
+    """Gather `person_links` into ``films``: each film in order with all its roles, nulls first.
 
-
-def _films_per_person(links: DataFrame, *key: str) -> DataFrame:
-    films = F.expr("sort_array(collect_list(struct(film_work_id AS id, role))) AS films")
-    return roles_per_film(links, *key).groupBy(*key).agg(films)
-
-
-def _with_films(people: DataFrame, links: DataFrame) -> DataFrame:
-    return people.join(_films_per_person(links, "id"), "id", "left").selectExpr(
-        "id", "full_name", "coalesce(films, array()) AS films"
+    The links are sorted as one list that is then cut where the film changes, which saves a second
+    aggregation by film.
+    """
+    film_changes = "NOT get(links, at).id <=> get(links, at - 1).id"
+    roles = "transform(sequence(cuts[n - 1], cuts[n] - 1), at -> links[at].role)"
+    film = f"struct(links[cuts[n - 1]].id AS id, {roles} AS role)"
+    return (
+        links.groupBy(*key)
+        .agg(F.expr("sort_array(collect_list(struct(film_work_id AS id, role))) AS links"))
+        .selectExpr("*", f"filter(sequence(0, size(links)), at -> {film_changes}) AS cuts")
+        .selectExpr(*key, f"transform(sequence(1, size(cuts) - 1), n -> {film}) AS films")
     )
 
 
 def build_people(catalogue: Catalogue) -> DataFrame:
     """One document per dated person: their films, and every role held in each."""
-    return _with_films(dated(catalogue.person), person_links(catalogue))
+    films = films_per_person(person_links(catalogue), "id")
+    people = dated(catalogue.person).join(films, "id", "left")
+    return people.selectExpr("id", "full_name", "coalesce(films, array()) AS films")
 
 
 def build_people_in_segments(catalogue: Catalogue, segment_links: int = HEAVY_ROWS) -> DataFrame:
@@ -105,7 +106,7 @@ def build_people_in_segments(catalogue: Catalogue, segment_links: int = HEAVY_RO
     people, links = dated(catalogue.person), person_links(catalogue)
     prolific = heavy_keys(links, "id", segment_links)
     if prolific is None:
-        return _with_films(people, links.repartition("id")).selectExpr("*", "int(NULL) AS _segment")
+        return build_people(catalogue).selectExpr("*", "int(NULL) AS _segment")
 
     split = prolific.selectExpr("id", f"int(ceil(count / {segment_links})) AS segments")
     key = ["id", "segment"]
@@ -115,7 +116,7 @@ def build_people_in_segments(catalogue: Catalogue, segment_links: int = HEAVY_RO
     return (
         people.join(split, "id", "left")
         .selectExpr("*", "explode(sequence(0L, coalesce(segments, 1) - 1)) AS segment")
-        .join(_films_per_person(links.repartition(*key), *key), key, "left")
+        .join(films_per_person(links, *key), key, "left")
         .selectExpr(
             "id",
             "if(segment = 0, full_name, NULL) AS full_name",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
 from filmloom.keys import having_key
-from filmloom.operators.documents import film_links, person_links, roles_per_film
+from filmloom.operators.documents import film_links, person_links
 from filmloom.operators.ordering import number_rows
 from filmloom.operators.skew import HEAVY_ROWS, split_heavy_credits
 from filmloom.schemas import MOVIE_LISTS
@@ -42,8 +42,12 @@ def documented_links(catalogue: Catalogue) -> DataFrame:
 
 def person_entries(catalogue: Catalogue) -> DataFrame:
     """``(id, list_name, element_id, role)`` for each film of every person's document."""
-    return roles_per_film(documented_links(catalogue), "id").selectExpr(
-        "id", "'films' AS list_name", "film_work_id AS element_id", "role"
+    # Lists skip null values, so a role travels inside a struct.
+    return (
+        documented_links(catalogue)
+        .groupBy("id", "film_work_id")
+        .agg(F.expr("sort_array(collect_list(struct(role))).role AS role"))
+        .selectExpr("id", "'films' AS list_name", "film_work_id AS element_id", "role")
     )
 
 

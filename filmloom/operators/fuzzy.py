@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.frames import quoted
 from filmloom.functions.edits import edit_count
 from filmloom.operators.indexing import FIELD, TERM
 from filmloom.operators.ordering import top_per_group
+from filmloom.operators.requests import MULTI_MATCH_FIELDS
 from filmloom.scratch import materialize
 
 # A fuzzy query term stands for this many terms of a field: the closest ones.
@@ -56,7 +58,8 @@ def close_terms(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def expansions(terms: DataFrame, vocabulary: DataFrame, limit: int = MAX_EXPANSIONS) -> DataFrame:
     """The terms of fuzzy requests, each as ``query_term`` beside every ``term`` it stands for."""
     asked, key = terms.where("kind = 'fuzzy'"), [*FIELD, "query_term"]
-    close = close_terms(asked, vocabulary.select(TERM))
+    searched = vocabulary.where(f"field IN ({quoted(MULTI_MATCH_FIELDS)})")
+    close = close_terms(asked, searched.select(TERM))
     closest = top_per_group(close, key, ["edits", "term"], limit, "rank").selectExpr(
         *key, "term", "edits", "1 - edits / least(length(term), length(query_term)) AS closeness"
     )

@@ -67,19 +67,19 @@ def catalogue_postings(
     )
 
 
-def count_terms(rows: DataFrame, sign: str = "1") -> DataFrame:
+def count_terms(rows: DataFrame, times: str = "1") -> DataFrame:
     """Per field and term, the units that hold it (``df``) and its occurrences (``total_tf``).
 
-    ``sign`` may name a column that is -1 for postings to subtract.
+    ``times`` may name a column that says how often a row counts, such as -1 to subtract it.
     """
     return rows.groupBy(TERM).agg(
-        F.expr(f"sum({sign}) AS df"), F.expr(f"sum({sign} * tf) AS total_tf")
+        F.expr(f"sum({times}) AS df"), F.expr(f"sum({times} * tf) AS total_tf")
     )
 
 
-def count_lengths(rows: DataFrame, sign: str = "1") -> DataFrame:
+def count_lengths(rows: DataFrame, times: str = "1") -> DataFrame:
     """Per field and length, the number of ``units``. Unlike a maximum, this can be subtracted."""
-    return rows.where("leads").groupBy(*FIELD, "dl").agg(F.expr(f"sum({sign}) AS units"))
+    return rows.where("leads").groupBy(*FIELD, "dl").agg(F.expr(f"sum({times}) AS units"))
 
 
 @dataclass(frozen=True)
@@ -105,16 +105,17 @@ class TermIndex:
 
     @classmethod
     def of_terms(cls, rows: DataFrame, wanted: DataFrame) -> "TermIndex":
-        """A throwaway index of only the ``wanted`` terms. Of other units it keeps the length."""
+        """A throwaway index of only the ``wanted`` terms. Other units are counted by length."""
         marks = wanted.selectExpr(*TERM, "true AS wanted").distinct()
         details = [f"if(wanted, {n}, NULL) AS {n}" for n in ("id", "element_id", "term", "tf")]
         stored = materialize(
             rows.join(marks, TERM, "left")
             .where("wanted OR leads")
-            .selectExpr(*FIELD, *details, "dl", "leads")
+            .groupBy(*FIELD, *map(F.expr, details), "dl", "leads")
+            .count()
         )
         held = stored.where("term IS NOT NULL")
-        return cls(held, count_terms(held), count_lengths(stored))
+        return cls(held, count_terms(held), count_lengths(stored, "count"))
 
     @classmethod
     def of_descriptions(cls, catalogue: Catalogue, analyzer: Tokenizer) -> "TermIndex":

@@ -70,11 +70,14 @@ def corpus_stop_filter(spark: SparkSession, data_dir: str, target: str | None =
 @job
 def corpus_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct token with its index term, or with the stop list that drops it."""
-    strings = catalogue_strings(read_catalogue(spark, data_dir))
-    written = strings.select(F.explode(raw_tokens("text")).alias("token"))
-    vocabulary = written.groupBy(F.expr("lower(token) AS token")).count()
+    strings = catalogue_strings(read_catalogue(spark, data_dir)).groupBy("text").count()
+    vocabulary = (
+        strings.select("count", F.explode(raw_tokens("text")).alias("token"))
+        .groupBy(F.expr("lower(token) AS token"))
+        .agg(F.expr("sum(count) AS occurrences"))
+    )
     traced = vocabulary.withColumn("traced", read_analyzer(spark, data_dir).trace("token"))
-    return traced.selectExpr("token", "traced.*", "count AS occurrences")
+    return traced.select("token", "traced.*", "occurrences")
 
 
 @job

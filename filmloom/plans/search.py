@@ -18,7 +18,7 @@ from filmloom.operators import fuzzy, search
 from filmloom.operators.documents import film_lists, overview, person_links, rebuild
 from filmloom.operators.entries import movie_entries
 from filmloom.operators.facets import FACET_SIZE
-from filmloom.operators.indexing import TERM, TermIndex, catalogue_postings, postings
+from filmloom.operators.indexing import FIELD, TERM, TermIndex, catalogue_postings, postings
 from filmloom.operators.requests import TOP_LEVEL_FIELDS, analyse_requests
 from filmloom.operators.units import Fields, catalogue_strings
 from filmloom.plans import job
@@ -168,8 +168,8 @@ def fuzzy_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed terms that each possibly misspelt query term stands for, with their weights."""
     analyzer, terms, fields = _analysed(spark, data_dir, "fuzzy")
     strings = catalogue_strings(read_catalogue(spark, data_dir), fields)
-    vocabulary = postings(strings, analyzer).select(TERM).distinct()
-    return fuzzy.expansions(terms, vocabulary).selectExpr(
+    vocabulary = postings(strings.select(*FIELD, "text").distinct(), analyzer)
+    return fuzzy.expansions(terms, vocabulary.select(TERM).distinct()).selectExpr(
         "request_id", "query_term", "field", "term", "edits", "closeness AS weight"
     )
 
@@ -187,7 +187,11 @@ def search_with_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of each five-field request, counted by genre name, with their mean rating."""
     catalogue = read_catalogue(spark, data_dir)
     analyzer, terms, fields = _analysed(spark, data_dir, "multi_match")
-    matches = postings(catalogue_strings(catalogue, fields), analyzer).join(terms, TERM)
+    # No score is needed, so the credits of people whose name matches nothing can be left out.
+    names = postings(catalogue.person, analyzer, "full_name").join(terms, "term", "left_semi")
+    named = materialize(names.select("id"))
+    strings = catalogue_strings(catalogue.narrowed("person", named), fields)
+    matches = postings(strings, analyzer).join(terms, TERM)
     movies = film_lists(catalogue, ["genre"]).join(catalogue.film_work, "id")
     return (
         matches.select("request_id", "id")
