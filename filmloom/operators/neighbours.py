@@ -1,12 +1,14 @@
 """Approximate nearest neighbours among sparse vectors, by cosine.
 
-Each vector is filed under its heaviest shared features, next to the vectors in which that feature
-weighs alike, and consecutive blocks are compared by one matrix product (sorted neighbourhoods;
-Hernández and Stolfo, 1995). The work per vector is the same however common its features are.
+Each vector is filed under its heaviest shared features, in order of that feature's weight, and
+consecutive blocks are compared by one matrix product. A vector thus meets those in which a feature
+weighs alike, as it does in near copies (sorted neighbourhoods; Hernández and Stolfo, 1995), and
+also those in which it weighs most (champion lists; Manning, Raghavan and Schütze, 2008). The work
+per vector is the same however common its features are.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -25,13 +27,13 @@ log = logging.getLogger(__name__)
 
 
 class Width(NamedTuple):
-    """Under how many features a vector is filed, and how many vectors it meets under each."""
+    """Under how many features a vector is filed, and how many vectors a block holds."""
 
     probes: int
     block_size: int
 
 
-WIDTHS = (Width(6, 256), Width(12, 1_024), Width(24, 4_096))
+WIDTHS = (Width(6, 128), Width(10, 512), Width(20, 2_048))
 
 # A search is judged by this many vectors, for which all others are compared.
 _JUDGES = 64
@@ -40,6 +42,9 @@ _JUDGES = 64
 _HOLDERS_PER_PART = 50_000
 
 _VECTOR = ["id", "features", "weights"]
+_PAIRS = "id string, neighbour string, similarity double"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def _best_pairs(block: pa.RecordBatch, askers: int, size: int) -> pa.RecordBatch:
@@ -65,16 +70,27 @@ def _without_repeats(block: pa.RecordBatch) -> pa.RecordBatch:
     return block.take(pc.index_in(block["id"].unique(), block["id"]))
 
 
-def _per_block(
-    vectors: DataFrame, block_size: int, compare: Callable[[pa.RecordBatch], pa.RecordBatch]
-) -> DataFrame:
-    def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_size):
-                yield compare(batch.slice(start, block_size))
+def _blocks(batches: Batches, block_size: int) -> Batches:
+    for batch in batches:
+        for start in range(0, batch.num_rows, block_size):
+            yield batch.slice(start, block_size)
+
+
+def _compare_filed(batches: Batches, size: int, block_size: int) -> Batches:
+    """Compare each block, together with the first vectors of the feature that runs into it."""
+    champions = []
+    for block in _blocks(batches, block_size):
+        block = pa.concat_batches([*champions, block])
+        yield _best_pairs(_without_repeats(block), len(block), size)
+        unfinished = block.filter(pc.equal(block["probe"], block["probe"][-1]))
+        champions = [unfinished.slice(0, block_size // 4)]
+
 
-    pairs = "id string, neighbour string, similarity double"
-    return vectors.select(_VECTOR).mapInArrow(compare_blocks, pairs)
+def _compare_with(judges: pa.Table, batches: Batches, size: int) -> Batches:
+    """Compare a few vectors with all others."""
+    for block in _blocks(batches, 4 * _JUDGES):
+        block = pa.concat_batches([*judges.cast(block.schema).to_batches(), block])
+        yield _best_pairs(_without_repeats(block), len(judges), size)
 
 
 def _nearest(pairs: DataFrame, size: int) -> DataFrame:
@@ -112,12 +128,10 @@ def _search(vectors: DataFrame, size: int, width: Width) -> DataFrame:
         .withColumn("part", F.expr("pmod(hash(id), n)"))
         .repartition("probe", "part")
         .sortWithinPartitions("probe", "part", F.expr("round(-weight, 9)"), "id")
+        .select(*_VECTOR, "probe")
     )
-
-    def compare(block: pa.RecordBatch) -> pa.RecordBatch:
-        return _best_pairs(_without_repeats(block), len(block), size)
-
-    met = _per_block(filed, width.block_size, compare).repartition("id")
+    compare = partial(_compare_filed, size=size, block_size=width.block_size)
+    met = filed.mapInArrow(compare, _PAIRS).repartition("id")
     pairs = met.groupBy("id", "neighbour").agg(F.expr("max(similarity) AS similarity"))
     return materialize(_nearest(pairs, size))
 
@@ -125,12 +139,7 @@ def _search(vectors: DataFrame, size: int, width: Width) -> DataFrame:
 def _judges(vectors: DataFrame, size: int) -> tuple[list[str], float]:
     """Some vectors picked by hash, and the summed similarity of their truly nearest neighbours."""
     judges = vectors.orderBy(F.xxhash64("id")).limit(_JUDGES).select(_VECTOR).toArrow()
-
-    def compare(block: pa.RecordBatch) -> pa.RecordBatch:
-        together = pa.concat_batches([*judges.cast(block.schema).to_batches(), block])
-        return _best_pairs(_without_repeats(together), len(judges), size)
-
-    met = _per_block(vectors, WIDTHS[0].block_size, compare)
+    met = vectors.select(_VECTOR).mapInArrow(partial(_compare_with, judges, size=size), _PAIRS)
     return judges["id"].to_pylist(), _total(_nearest(met, size))
 
 

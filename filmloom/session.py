@@ -29,6 +29,8 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session has a local master."""
@@ -37,7 +39,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give the session those default settings that nobody has chosen a value for."""
-    defaults = JOB_DEFAULTS if runs_on_one_machine(spark) else JOB_DEFAULTS | CLUSTER_DEFAULTS
+    cores = spark.sparkContext.defaultParallelism
+    if runs_on_one_machine(spark):
+        defaults = JOB_DEFAULTS | {_SHUFFLE_PARTITIONS: str(cores)}
+    else:
+        defaults = JOB_DEFAULTS | CLUSTER_DEFAULTS | {_SHUFFLE_PARTITIONS: str(max(200, 4 * cores))}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -54,7 +60,7 @@ def local_session(
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "4m",
-        "spark.sql.shuffle.partitions": str(cores),
+        _SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
