@@ -59,7 +59,7 @@ class Catalogue:
     def narrowed(self, index_name: str, ids: Keys) -> "Catalogue":
         """Just what is needed to build one collection's documents with the given ids.
 
-        For a short list of movies the people are looked up too, so that no table is read whole.
+        For a short list of movies the people are looked up too, rather than read whole.
         """
         part = Catalogue(lambda table: feeding(self[table], table, index_name, ids))
         if index_name == "movies" and isinstance(ids, list):

@@ -5,13 +5,14 @@ import inspect
 import json
 import logging
 import os
+import sys
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 import filmloom
-from filmloom.plans import all_jobs
+from filmloom.plans import Job, all_jobs
 from filmloom.session import local_session
 from filmloom.sinks.search_server import Connection, SearchServer
 from filmloom.sources.jdbc import Database
@@ -54,18 +55,22 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or local_session()
 
 
+def _options_of(job: Job) -> list[str]:
+    return list(inspect.signature(job).parameters)[2:]
+
+
 def _list(arguments: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        if not arguments.job:
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
-        elif name == arguments.job:
-            options = list(inspect.signature(job).parameters)[2:]
-            print(f"{inspect.getdoc(job)}\n\nOptions: {', '.join(options) or 'none'}")
+    jobs = all_jobs()
+    if job := jobs.get(arguments.job):
+        lines = [inspect.getdoc(job), "", f"Options: {', '.join(_options_of(job)) or 'none'}"]
+    else:
+        lines = [f"{name:28} {inspect.getdoc(jobs[name]).splitlines()[0]}" for name in jobs]
+    sys.stdout.write("\n".join([*lines, ""]))
 
 
 def _run(arguments: argparse.Namespace) -> None:
     job, options = all_jobs()[arguments.job], dict(arguments.options)
-    if unknown := options.keys() - list(inspect.signature(job).parameters)[2:]:
+    if unknown := options.keys() - _options_of(job):
         raise SystemExit(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
     result = job(_session(arguments), arguments.data_dir, **options)
     if arguments.output:
@@ -85,9 +90,16 @@ def _sync(arguments: argparse.Namespace) -> None:
     if target.startswith(("http://", "https://")):
         connection = Connection(target, batch_size=arguments.batch_size or Connection.batch_size)
         target = SearchServer(spark, connection, arguments.state)
-    state = f"{arguments.state}/cursors"
-    pace = {"pause_seconds": arguments.pause, "cycles": arguments.cycles}
-    run_service(spark, source, target, state, arguments.batch_size, **pace)
+    run_service(
+        spark,
+        source,
+        target,
+        state=f"{arguments.state}/cursors",
+        batch_size=arguments.batch_size,
+        pause_seconds=arguments.pause,
+        cycles=arguments.cycles,
+        rewind_minutes=arguments.rewind_minutes,
+    )
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -123,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--batch-size", type=int, help="documents per file or bulk request")
     sync.add_argument("--pause", type=float, default=60, help="seconds between cycles")
     sync.add_argument("--cycles", type=int, help="stop after this many cycles")
+    sync.add_argument(
+        "--rewind-minutes", type=int, default=0, help="also reload rows this far behind the cursors"
+    )
     sync.set_defaults(command=_sync)
 
     follow = commands.add_parser("follow", help="run a stream on log files as they arrive")

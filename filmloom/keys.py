@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from filmloom.frames import quoted
 
-# Up to this many ids are written into a filter.
-MAX_LISTED_KEYS = 2_000
+# Up to this many ids are written into a filter. Longer lists are slow to plan, and some databases
+# refuse them.
+MAX_LISTED_KEYS = 1_000
 
 # Rows with an ``id``, or the list that `listed_if_few` made of them.
 Keys = DataFrame | list[str]

@@ -11,10 +11,6 @@ from filmloom.operators.changelog import IS_ENTITY_CHANGE
 from filmloom.schemas import ENTITY_TABLES
 from filmloom.scratch import materialize
 
-# A film's changes are ordered in blocks of this many change ids, and so of at most this many rows.
-BLOCK_SIZE = 100_000
-
-_FIRST_BLOCK = -(2**63)
 _CONTENT = "struct(title, description, rating)"
 _IN_BLOCK = "OVER (PARTITION BY id, block ORDER BY change_id)"
 _ALL_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -54,25 +50,23 @@ def _block_summaries(events: DataFrame) -> DataFrame:
     )
 
 
-def film_versions(films: DataFrame, log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def film_versions(films: DataFrame, log: DataFrame) -> DataFrame:
     """One row per run of changes during which a film's content stayed the same.
 
     A change is a *turn* if the content it leaves, null after a delete, differs from the content
     before. A turn with content opens a version, and the film's next turn closes it. So that one
-    much-edited film is not sorted by one task, turns are found within blocks of the log, and
-    only one summary row per film and block is ordered across blocks.
+    much-edited film is not sorted by one task, turns are found within equal blocks of the log,
+    and only one summary row per film and block is ordered across blocks.
     """
     changes = log.where(f"{IS_ENTITY_CHANGE} AND table_name = 'film_work'").selectExpr(
-        "id",
-        "change_id",
-        "committed_at",
-        f"if(op = 'upsert', {_CONTENT}, NULL) AS content",
-        f"change_id div {block_size} AS block",
+        "id", "change_id", "committed_at", f"if(op = 'upsert', {_CONTENT}, NULL) AS content"
     )
-    given = films.selectExpr("id", f"{_CONTENT} AS content", f"{_FIRST_BLOCK}L AS block")
+    in_blocks = changes.distinct().repartitionByRange("id", "change_id")
+    in_blocks = in_blocks.withColumn("block", F.spark_partition_id())
+    given = films.selectExpr("id", f"{_CONTENT} AS content", "-1 AS block")
     edited = changes.select("id").distinct()
     events = materialize(
-        union_all([changes.distinct(), having_key(given, "id", edited)])
+        union_all([in_blocks, having_key(given, "id", edited)])
         .selectExpr(
             "*",
             f"row_number() {_IN_BLOCK} = 1 AS is_first",

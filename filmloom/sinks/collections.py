@@ -73,7 +73,7 @@ class DocumentStore:
     ) -> DataFrame:
         """Insert or wholly replace documents, and return just these as stored.
 
-        The ids in ``replacing`` that get no document are deleted.
+        An id may come only once. The ids in ``replacing`` that get no document are deleted.
         """
         return self.table(index_name).upsert(conform(documents, index_name), replacing, version)
 

@@ -123,10 +123,17 @@ class Connection:
         retrying(attempt, self.retry_seconds)
 
     def post_entries(self, entries: list[str]) -> list[str | None]:
-        """Send one bulk request; return each entry's error, or None where it was accepted."""
+        """Send a bulk request; return each entry's error, or None where it was accepted.
+
+        A request that the server finds too large is halved, down to the document at fault.
+        """
 
         def attempt() -> list[str | None]:
             status, answer = self._call("POST", "_bulk", "\n".join([*entries, ""]))
+            if status == HTTPStatus.REQUEST_ENTITY_TOO_LARGE:
+                if not (half := len(entries) // 2):
+                    return ["The document is too large for the server."]
+                return self.post_entries(entries[:half]) + self.post_entries(entries[half:])
             if status != HTTPStatus.OK:
                 raise RuntimeError(f"The bulk request failed: {status} {answer}")
             results = [item["index"] for item in json.loads(answer)["items"]]

@@ -92,9 +92,11 @@ class SearchStore:
         self._commit(0, collections)
 
     def built(self, catalogue: Catalogue, collections: Collection[str] = COLLECTIONS) -> Self:
-        """This store, which is first built unless it has been."""
+        """This store, which is first built unless it has been. It must hold the collections."""
         if self.version() is None:
             self.build(catalogue, collections)
+        elif lacking := set(collections) - self.collections().keys():
+            raise ValueError(f"The index at {self.root} lacks {', '.join(sorted(lacking))}.")
         return self
 
     def update(self, catalogue: Catalogue, changes: ChangeSet) -> DataFrame:

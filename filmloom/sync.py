@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue
 from filmloom.frames import run_together
+from filmloom.functions.values import MINUTE
 from filmloom.operators.documents import whole_documents
 from filmloom.operators.polling import Positions, backlog, changed_documents, read_positions
 from filmloom.schemas import COLLECTIONS
@@ -37,13 +38,24 @@ def _advances(catalogue: Catalogue, positions: Positions, names: Collection[str]
     return {cursor: position for cursor, position in found.items() if position is not None}
 
 
+def _furthest(*candidates: Positions) -> Positions:
+    """Each cursor's latest position, so that none ever moves back."""
+    known = [pair for positions in candidates for pair in positions.items() if pair[1] is not None]
+    return dict(sorted(known))
+
+
 @dataclass(frozen=True)
 class Sync:
-    """Keeps a sink in step with a catalogue. ``transforms`` rework a collection before its load."""
+    """Keeps a sink in step with a catalogue.
+
+    ``transforms`` rework a collection before its load. With ``rewind_minutes`` each cycle starts
+    that far behind the cursors, which catches rows that commit some time after they are dated.
+    """
 
     sink: DocumentSink
     cursors: CursorStore
     transforms: Mapping[str, Transform] = field(default_factory=dict)
+    rewind_minutes: int = 0
 
     def load(self, catalogue: Catalogue, positions: Positions, index_name: str, cycle: int) -> None:
         """Upsert one collection's changed documents, without touching the cursors."""
@@ -74,15 +86,18 @@ class Sync:
         """
         positions, last_cycle = self.cursors.load()
         cycle = cycle or last_cycle + 1
-        advances = _advances(catalogue, positions, collections)
+        rewind = self.rewind_minutes * MINUTE
+        start = {c: position - rewind for c, position in positions.items() if position is not None}
+        advances = _advances(catalogue, start, collections)
         for index_name in collections:
             moved = {c: position for c, position in advances.items() if c.index_name == index_name}
-            log.info("cycle %d: %s has changes in %d tables", cycle, index_name, len(moved))
+            changed = ", ".join(cursor.source_table for cursor in moved) or "nothing"
+            log.info("cycle %d, %s: %s changed", cycle, index_name, changed)
             if not moved:
                 self.sink.create(index_name)
                 continue
-            self.load(catalogue, positions, index_name, cycle)
-            positions = {**positions, **moved}
+            self.load(catalogue, start, index_name, cycle)
+            positions = _furthest(positions, moved)
             self.cursors.save(Progress(positions, cycle))
         return cycle
 
@@ -96,6 +111,7 @@ def run_service(
     pause_seconds: float = 0,
     cycles: int | None = None,
     transforms: Mapping[str, Transform] | None = None,
+    rewind_minutes: int = 0,
 ) -> None:
     """Sync movies, people and genres, cycle after cycle; for ever unless ``cycles`` is given.
 
@@ -104,7 +120,7 @@ def run_service(
     """
     apply_defaults(spark)
     sink = DocumentStore(spark, target, batch_size) if isinstance(target, str) else target
-    sync = Sync(sink, CursorStore(spark, state), transforms or {})
+    sync = Sync(sink, CursorStore(spark, state), transforms or {}, rewind_minutes)
     first = sync.cursors.load().cycle + 1
     for cycle in islice(count(first), cycles):
         if cycle > first:

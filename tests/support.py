@@ -54,7 +54,7 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 def stated(folder: str, name: str) -> list[dict]:
     """The rows of one of the library's SQL statements."""
-    return connect(folder).execute(statement(name)).to_arrow_table().to_pylist()
+    return connect(folder).sql(statement(name)).to_arrow_table().to_pylist()
 
 
 def table(folder: str, name: str) -> list[dict]:

@@ -15,6 +15,15 @@ from filmloom.scratch import materialize
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 from tests.support import assert_same_rows, frame, settings, stated, values
 
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+# With these settings even tiny tables get the plans of large ones: shuffle joins, split where hot.
+LARGE_TABLE_PLANS = NO_COALESCING | {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 @pytest.fixture(scope="module")
 def catalogue(spark, odd_dir):
@@ -56,23 +65,24 @@ def test_crowded_films_are_indexed_credit_by_credit(spark, catalogue, odd_dir):
 
 
 def test_long_lists_are_numbered_by_many_tasks(spark, catalogue, odd_dir):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, NO_COALESCING):
         assert_same_rows(nested_entries(catalogue, limit=8), stated(odd_dir, "nested_elements"))
 
 
 def test_numbering_runs_on_across_ranges(spark):
     given = spark.range(3_000).selectExpr("least(id % 10, 2) AS team", "-id AS score")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, NO_COALESCING):
         numbered = number_rows(given, ["team"], ["score"], "place")
     plain = "bigint(row_number() OVER (PARTITION BY team ORDER BY score)) AS place"
     assert len(numbered.inputFiles()) > 8
     assert values(numbered) == values(given.selectExpr("*", plain))
 
 
-@pytest.mark.parametrize("block_size", [1, 3, 40])
-def test_history_does_not_depend_on_the_blocks(spark, catalogue, odd_dir, block_size):
+@pytest.mark.parametrize("blocks", ["2", "7", "60"])
+def test_history_does_not_depend_on_the_blocks(spark, catalogue, odd_dir, blocks):
     log = read_table(spark, odd_dir, "entity_changes")
-    versions = film_versions(catalogue.film_work, log, block_size)
+    with settings(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": blocks}):
+        versions = film_versions(catalogue.film_work, log)
     assert_same_rows(versions, stated(odd_dir, "film_history"))
 
 
@@ -81,15 +91,6 @@ def test_a_large_count_is_repeated_in_chunks(spark):
     assert "".join(values(repeat_rows(counts, "n", chunk=4), "key")) == "a" + "b" * 4 + "c" * 9
 
 
-# With these settings even tiny tables get the plans of large ones: shuffle joins, split where hot.
-LARGE_TABLE_PLANS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
-
 @pytest.mark.parametrize(
     "name", ["change_fanout", "movie_documents", "search_count_all", "search_with_facets"]
 )

@@ -68,7 +68,7 @@ def test_acceptance_checks(spark, small_dir, indexed):
     }
 
 
-def test_acceptance_checks_on_odd_rows(spark, odd_dir, tmp_path):
+def test_acceptance_checks_on_odd_rows(spark, odd_dir, tmp_path, target):
     searches = [
         request(0, "query_string", "N//A"),
         request(1, "fuzzy", "camp"),
@@ -79,7 +79,7 @@ def test_acceptance_checks_on_odd_rows(spark, odd_dir, tmp_path):
     na, fuzzy, nested = ({hit["id"] for hit in hits if hit["request_id"] == n} for n in range(3))
     texts = [row for row in stated(odd_dir, "text_values") if row["index_name"] == "movies"]
     movies = stated(odd_dir, "movie_documents")
-    assert dict(values(search.acceptance_checks(spark, odd_dir))) == {
+    assert dict(values(search.acceptance_checks(spark, odd_dir, target))) == {
         "all_movies": len(movies),
         "na_hits": len(na),
         "na_literals": len(na & {row["id"] for row in texts if "N/A" in (row["value"] or "")}),
@@ -89,6 +89,8 @@ def test_acceptance_checks_on_odd_rows(spark, odd_dir, tmp_path):
         "no_director": sum(not movie["director"] for movie in movies),
         "genre_buckets": len(stated(odd_dir, "facet_terms")),
     }
+    with pytest.raises(ValueError, match="lacks genre, person"):
+        search.top_hits(spark, odd_dir, target)
 
 
 @pytest.mark.parametrize("job", [search.search_fuzzy, search.search_all_fields])

@@ -49,6 +49,14 @@ def test_lost_connections_and_busy_answers_are_retried():
     assert [request.data for request in requests] == [b"action\nsource\n"] * 4
 
 
+def test_only_the_oversized_document_is_refused():
+    too_large, accepted = (413, b""), (200, ACCEPTED)
+    exchange, requests = scripted(too_large, accepted, too_large, too_large, accepted)
+    errors = Connection(URL, exchange=exchange).post_entries(["a", "huge", "b"])
+    assert [error is not None for error in errors] == [False, True, False]
+    assert requests[-1].data == b"b\n"
+
+
 def test_retrying_ends_with_its_time():
     exchange, _ = scripted(*[ConnectionRefusedError()] * 10)
     with pytest.raises(ConnectionRefusedError):

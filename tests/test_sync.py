@@ -89,6 +89,13 @@ def test_syncing_one_collection_leaves_the_other_cursors(spark, sync, small_dir,
     assert [time for _, time in _saved(sync.cursors)] == [T3, T2, T2, T2, T2]
 
 
+def test_a_rewind_catches_backdated_rows_and_moves_no_cursor_back(sync, small):
+    without_latest = small.replacing(genre=small.genre.where("id != 'g2'"))
+    Sync(sync.sink, sync.cursors, rewind_minutes=24 * 60 + 1).run_cycle(without_latest, ["genre"])
+    assert values(sync.sink.documents("genre"), "id") == ["g1", "g3"]
+    assert {time for _, time in _saved(sync.cursors)} == {T2}
+
+
 def test_a_second_backfill_changes_nothing(spark, sync, small_dir, target):
     for _ in range(2):
         stored = sync_backfill(spark, small_dir, target)
