@@ -99,7 +99,7 @@ def _check_messages(index_names: pd.Series, texts: pd.Series) -> pd.DataFrame:
 def check_json(index_name: Column | str, text: Column | str) -> Column:
     """``(doc_id, verdict)`` for a JSON document sent to a collection.
 
-    Spark's own JSON readers cannot judge this: they skip unknown fields, turn numbers into
+    Spark's own JSON readers cannot decide this: they skip unknown fields, turn numbers into
     strings and ignore text after the closing brace.
     """
     return F.pandas_udf(_check_messages, record(doc_id=TEXT, verdict=TEXT))(index_name, text)

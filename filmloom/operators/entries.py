@@ -11,7 +11,7 @@ from filmloom.keys import having_key
 from filmloom.operators.documents import film_links, person_links
 from filmloom.operators.ordering import number_rows
 from filmloom.operators.skew import HEAVY_ROWS, split_heavy_credits
-from filmloom.schemas import MOVIE_LISTS
+from filmloom.schemas import COLLECTIONS, ENTRY_LISTS, MOVIE_LISTS
 
 
 def movie_entries(catalogue: Catalogue, lists: Collection[str]) -> DataFrame:
@@ -51,6 +51,20 @@ def person_entries(catalogue: Catalogue) -> DataFrame:
     )
 
 
+def documents_and_entries(catalogue: Catalogue) -> DataFrame:
+    """``(index_name, id, is_entry)``: a row for each document, and one for each nested entry."""
+    films = person_links(catalogue).drop("role").distinct()
+    parts = [
+        *((name, catalogue.document_rows(name), False) for name in COLLECTIONS),
+        ("movies", movie_entries(catalogue, ENTRY_LISTS), True),
+        ("person", having_key(films, "id", dated(catalogue.person)), True),
+    ]
+    return union_all(
+        rows.selectExpr(f"'{name}' AS index_name", "id", f"{is_entry} AS is_entry")
+        for name, rows, is_entry in parts
+    )
+
+
 def nested_entries(catalogue: Catalogue, limit: int = HEAVY_ROWS) -> DataFrame:
     """The entries of all nested lists, each with its ``list_position`` from 0.
 

@@ -22,10 +22,10 @@ def with_link_ends(catalogue: Catalogue, table: str, links: DataFrame) -> DataFr
 def faulty_links(catalogue: Catalogue) -> DataFrame:
     """The rows of both link tables that add nothing to a movie, with the reason as ``status``.
 
-    Equal rows are counted and judged once, and only then turned back into single rows.
+    Equal rows are counted and classified once, and only then turned back into single rows.
     """
 
-    def judged(table: str) -> DataFrame:
+    def classified(table: str) -> DataFrame:
         links = catalogue[table]
         listed = f"role IN ({quoted(LISTED_ROLES)})" if "role" in links.columns else "true"
         status = f"""CASE
@@ -43,7 +43,7 @@ def faulty_links(catalogue: Catalogue) -> DataFrame:
             .where("count > 0")
         )
 
-    return repeat_rows(union_all(map(judged, LINK_TABLES)), "count")
+    return repeat_rows(union_all(map(classified, LINK_TABLES)), "count")
 
 
 def _key_columns(table: str) -> list[str]:

@@ -35,8 +35,8 @@ class Width(NamedTuple):
 
 WIDTHS = (Width(6, 128), Width(10, 512), Width(20, 2_048))
 
-# A search is judged by this many vectors, for which all others are compared.
-_JUDGES = 64
+# A search is measured on this many control vectors, which are compared with all others.
+_CONTROLS = 64
 
 # The vectors filed under one feature are shared among tasks in parts of about this many.
 _HOLDERS_PER_PART = 50_000
@@ -86,11 +86,11 @@ def _compare_filed(batches: Batches, size: int, block_size: int) -> Batches:
         champions = [unfinished.slice(0, block_size // 4)]
 
 
-def _compare_with(judges: pa.Table, batches: Batches, size: int) -> Batches:
+def _compare_with(controls: pa.Table, batches: Batches, size: int) -> Batches:
     """Compare a few vectors with all others."""
-    for block in _blocks(batches, 4 * _JUDGES):
-        block = pa.concat_batches([*judges.cast(block.schema).to_batches(), block])
-        yield _best_pairs(_without_repeats(block), len(judges), size)
+    for block in _blocks(batches, 4 * _CONTROLS):
+        block = pa.concat_batches([*controls.cast(block.schema).to_batches(), block])
+        yield _best_pairs(_without_repeats(block), len(controls), size)
 
 
 def _nearest(pairs: DataFrame, size: int) -> DataFrame:
@@ -136,11 +136,11 @@ def _search(vectors: DataFrame, size: int, width: Width) -> DataFrame:
     return materialize(_nearest(pairs, size))
 
 
-def _judges(vectors: DataFrame, size: int) -> tuple[list[str], float]:
+def _controls(vectors: DataFrame, size: int) -> tuple[list[str], float]:
     """Some vectors picked by hash, and the summed similarity of their truly nearest neighbours."""
-    judges = vectors.orderBy(F.xxhash64("id")).limit(_JUDGES).select(_VECTOR).toArrow()
-    met = vectors.select(_VECTOR).mapInArrow(partial(_compare_with, judges, size=size), _PAIRS)
-    return judges["id"].to_pylist(), _total(_nearest(met, size))
+    controls = vectors.orderBy(F.xxhash64("id")).limit(_CONTROLS).select(_VECTOR).toArrow()
+    met = vectors.select(_VECTOR).mapInArrow(partial(_compare_with, controls, size=size), _PAIRS)
+    return controls["id"].to_pylist(), _total(_nearest(met, size))
 
 
 def nearest_neighbours(
@@ -154,10 +154,10 @@ def nearest_neighbours(
     least ``quality`` times their true sum of similarities.
     """
     vectors = _unit_vectors(weights)
-    first = [partial(_judges, vectors, size), partial(_search, vectors, size, widths[0])]
-    (judges, attainable), found = run_together(weights.sparkSession, first)
+    first = [partial(_controls, vectors, size), partial(_search, vectors, size, widths[0])]
+    (controls, attainable), found = run_together(weights.sparkSession, first)
     wider = iter(widths[1:])
-    while (attained := _total(found.where(F.col("id").isin(judges)))) < quality * attainable:
+    while (attained := _total(found.where(F.col("id").isin(controls)))) < quality * attainable:
         if (width := next(wider, None)) is None:
             log.warning("The widest search has a quality of only %.2f.", attained / attainable)
             break

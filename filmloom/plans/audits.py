@@ -9,6 +9,7 @@ from filmloom.catalogue import dated
 from filmloom.frames import literal_rows, run_together, union_all
 from filmloom.functions.values import usable_rating
 from filmloom.operators.documents import film_links
+from filmloom.operators.entries import documents_and_entries
 from filmloom.operators.indexing import FIELD
 from filmloom.operators.links import (
     faulty_links,
@@ -108,6 +109,22 @@ def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.where(" OR ".join(flags.columns[1:]))
 
 
+@job
+def audit_document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count documents by their number of nested entries, in powers of ten, and name the largest.
+
+    Search servers limit the nested entries of a document, so this shows which will be refused.
+    """
+    rows = documents_and_entries(read_catalogue(spark, data_dir))
+    sizes = rows.groupBy("index_name", "id").agg(F.expr("count_if(is_entry) AS entries"))
+    size_class = "if(entries = 0, 0, bigint(power(10, length(string(entries)) - 1))) AS at_least"
+    return sizes.groupBy("index_name", F.expr(size_class)).agg(
+        F.expr("count(*) AS documents"),
+        F.expr("max(entries) AS most_entries"),
+        F.expr("min_by(id, (-entries, id)) AS largest_id"),
+    )
+
+
 @job
 def cast_uuid_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the link tables with canonical UUID keys, and report each key that was not one.

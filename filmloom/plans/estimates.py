@@ -8,6 +8,7 @@ from filmloom.functions.values import usable_rating
 from filmloom.keys import having_key
 from filmloom.operators.entries import movie_genres
 from filmloom.plans import job
+from filmloom.scratch import materialize_measured
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_film_texts
 
 # 2^14 registers give a standard error below 1%.
@@ -16,6 +17,9 @@ _HYPERLOGLOG_BITS = 14
 # A percentile's rank is off by at most the number of values divided by this.
 _PERCENTILE_ACCURACY = 1_000
 
+# The tasks' term sketches are first merged in this many groups, so no task has to merge them all.
+_SKETCH_GROUPS = 500
+
 
 @job
 def approx_genre_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +57,22 @@ def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str, share: float = 0.0015) -> DataFrame:
     """The terms that make up about ``share`` or more of all descriptions: likely stop words.
 
-    The sketch errs by at most 3.5 times the number of all terms divided by its capacity, which
-    is chosen to keep that below a fifth of the threshold.
+    A sketch errs by at most 7 times the number of its terms divided by its capacity, which is
+    chosen to keep the summed errors below a quarter of the threshold.
     """
     movies = dated(read_film_texts(spark, data_dir))
     terms = F.explode(read_analyzer(spark, data_dir).terms("description"))
-    frequent = f"approx_top_k(term, {round(2 / share)}, {round(15 / share)})"
-    return (
+    capacity = round(30 / share)
+    summaries, total = materialize_measured(
         movies.select(terms.alias("term"))
-        .selectExpr(f"{frequent} AS frequent", "count(*) AS total_terms")
-        .selectExpr("inline(frequent) AS (term, occurrences)", "total_terms")
-        .where(F.col("occurrences") >= share * F.col("total_terms"))
+        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k(term, {capacity}, {capacity}) AS top"), F.expr("count(*) AS n")),
+        "coalesce(sum(n), 0)",
+    )
+    return (
+        summaries.selectExpr("inline(top) AS (term, count)")
+        .groupBy("term")
+        .agg(F.expr("sum(count) AS occurrences"), F.expr(f"{total}L AS total_terms"))
+        .where(f"occurrences >= {share} * total_terms")
     )

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from filmloom.frames import literal_rows, union_all
 from filmloom.functions.analysis import Analyzer
 from filmloom.functions.values import usable_rating
-from filmloom.keys import having_key, listed_if_few
+from filmloom.keys import listed_if_few
 from filmloom.operators import fuzzy, search
-from filmloom.operators.documents import film_lists, overview, person_links, rebuild
-from filmloom.operators.entries import movie_entries
+from filmloom.operators.documents import film_lists, overview, rebuild
+from filmloom.operators.entries import documents_and_entries
 from filmloom.operators.facets import FACET_SIZE
 from filmloom.operators.indexing import FIELD, TERM, TermIndex, catalogue_postings, postings
 from filmloom.operators.requests import TOP_LEVEL_FIELDS, analyse_requests
 from filmloom.operators.units import Fields, catalogue_strings
 from filmloom.plans import job
-from filmloom.schemas import COLLECTIONS, ENTRY_LISTS, PLACEHOLDER
+from filmloom.schemas import COLLECTIONS, PLACEHOLDER
 from filmloom.scratch import materialize, scratch_folder
 from filmloom.sinks.search_store import SearchStore
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
@@ -79,24 +79,11 @@ def _store(
 @job
 def search_count_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents each collection has, and how many nested entries they hold."""
-    catalogue = read_catalogue(spark, data_dir)
-    films = person_links(catalogue).drop("role").distinct()
-    entries = {
-        "movies": movie_entries(catalogue, ENTRY_LISTS),
-        "person": having_key(films, "id", catalogue.document_rows("person")),
-    }
-    counts = [
-        catalogue.document_rows(name).selectExpr(f"'{name}' AS index_name", "count(*) AS documents")
-        for name in COLLECTIONS
-    ] + [
-        rows.selectExpr(f"'{name}' AS index_name", "count(*) AS entries")
-        for name, rows in entries.items()
-    ]
-    return (
-        union_all(counts)
-        .fillna(0)
-        .groupBy("index_name")
-        .agg(F.expr("sum(documents) AS documents"), F.expr("sum(entries) AS nested_entries"))
+    declared = literal_rows(spark, ["index_name"], [(name,) for name in COLLECTIONS])
+    rows = union_all([documents_and_entries(read_catalogue(spark, data_dir)), declared])
+    return rows.groupBy("index_name").agg(
+        F.expr("count_if(NOT is_entry) AS documents"),
+        F.expr("count_if(is_entry) AS nested_entries"),
     )
 
 

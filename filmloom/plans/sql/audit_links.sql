@@ -5,7 +5,7 @@ WITH links AS (
     UNION ALL
     SELECT 'genre_film_work', film_work_id, genre_id, NULL, genre_id IN (SELECT id FROM genre), true
     FROM genre_film_work
-), judged AS (
+), classified AS (
     SELECT table_name, CASE
         WHEN film_work_id IS NULL OR target IS NULL THEN 'null_key'
         WHEN id IS NULL THEN 'unknown_film'
@@ -16,4 +16,4 @@ WITH links AS (
         ELSE 'repeated' END AS status
     FROM links LEFT JOIN film_work ON id = film_work_id
 )
-SELECT *, count(*) AS link_rows FROM judged GROUP BY ALL
+SELECT *, count(*) AS link_rows FROM classified GROUP BY ALL

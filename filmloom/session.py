@@ -1,6 +1,5 @@
 """The Spark settings that the jobs are written for."""
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,12 +14,20 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash rather than sort a join whose partitions were all measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Most aggregations here have more groups than Spark's small front table holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Links and text compress well, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Look up each term of a search in the pages' statistics, not just the range they span.
     "spark.sql.parquet.pushdown.inFilterThreshold": "200",
 }
 
+LOCAL_DEFAULTS = {
+    # One machine holds little data, so a hot key is worth splitting sooner and finer.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 CLUSTER_DEFAULTS = {
     # The streams remember every change id, which would outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +48,7 @@ def apply_defaults(spark: SparkSession) -> None:
     """Give the session those default settings that nobody has chosen a value for."""
     cores = spark.sparkContext.defaultParallelism
     if runs_on_one_machine(spark):
-        defaults = JOB_DEFAULTS | {_SHUFFLE_PARTITIONS: str(cores)}
+        defaults = JOB_DEFAULTS | LOCAL_DEFAULTS | {_SHUFFLE_PARTITIONS: str(cores)}
     else:
         defaults = JOB_DEFAULTS | CLUSTER_DEFAULTS | {_SHUFFLE_PARTITIONS: str(max(200, 4 * cores))}
     for key, value in defaults.items():
@@ -53,17 +60,17 @@ def local_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on this machine, suited to running many short jobs."""
-    cores = cores or os.cpu_count()
     local = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "4m",
-        _SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("filmloom")
-    return builder.config(map=JOB_DEFAULTS | local | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores or '*'}]").appName("filmloom")
+    spark = builder.config(map=local | dict(settings or {})).getOrCreate()
+    apply_defaults(spark)
+    return spark

@@ -61,7 +61,7 @@ class StreamJob(ABC):
     def remember(self, batch: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """Add a batch to the job's journal; return the rows of all earlier batches, and its own.
 
-        A late change can only be judged against those that arrived before it. Keeping them as a
+        A late change has to be weighed against those that arrived before it. Keeping them as a
         table makes that a join, and lets the history outgrow any executor.
         """
         journal = AppendTable(self.spark, f"{self.root}/journal", batch.schema)

@@ -6,6 +6,7 @@ from filmloom.schemas import TABLE_SCHEMAS
 from filmloom.sources.tables import read_catalogue
 from tests import small_catalogue
 from tests.odd_rows import ODD_ROWS
+from tests.random_catalogue import random_tables
 from tests.support import short_lived_session, table, write_tables
 
 
@@ -31,6 +32,12 @@ def odd_dir(tiny_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **tables)
 
 
+@pytest.fixture(scope="session")
+def random_dir(tmp_path_factory):
+    """A small catalogue in which nulls, ties and repeats are the rule."""
+    return write_tables(tmp_path_factory.mktemp("random"), **random_tables(seed=3))
+
+
 @pytest.fixture(scope="session")
 def small_dir(tmp_path_factory):
     """A catalogue small enough to work out results by hand."""
