@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
-from filmloom.keys import Keys
+from filmloom.keys import Keys, having_key, lacking_key
 from filmloom.operators.skew import HEAVY_ROWS, heavy_keys
 from filmloom.schemas import DOCUMENT_SCHEMAS, LISTED_ROLES, MOVIE_LISTS, NAME_LISTS
 
@@ -88,27 +88,12 @@ def films_per_person(links: DataFrame, *key: str) -> DataFrame:
     )
 
 
-def build_people(catalogue: Catalogue) -> DataFrame:
-    """One document per dated person: their films, and every role held in each."""
-    films = films_per_person(person_links(catalogue), "id")
-    people = dated(catalogue.person).join(films, "id", "left")
-    return people.selectExpr("id", "full_name", "coalesce(films, array()) AS films")
+def _in_one_row(people: DataFrame, links: DataFrame) -> DataFrame:
+    with_films = people.join(films_per_person(links, "id"), "id", "left")
+    return with_films.selectExpr("id", "full_name", "coalesce(films, array()) AS films")
 
 
-def build_people_in_segments(catalogue: Catalogue, segment_links: int = HEAVY_ROWS) -> DataFrame:
-    """The documents of `build_people` as they are stored: a very long one in several rows.
-
-    One placeholder person can hold a large share of all links, more than fits a task or a row.
-    The rows of such a document are numbered by ``_segment``: each has some of the films, and the
-    first has the name. For everybody else ``_segment`` is null and the row is the document.
-    Equal documents are always split alike, so they can be compared row by row.
-    """
-    people, links = dated(catalogue.person), person_links(catalogue)
-    prolific = heavy_keys(links, "id", segment_links)
-    if prolific is None:
-        return build_people(catalogue).selectExpr("*", "int(NULL) AS _segment")
-
-    split = prolific.selectExpr("id", f"int(ceil(count / {segment_links})) AS segments")
+def _in_segments(people: DataFrame, links: DataFrame, split: DataFrame) -> DataFrame:
     key = ["id", "segment"]
     links = links.join(split, "id", "left").selectExpr(
         *links.columns, "pmod(xxhash64(film_work_id), coalesce(segments, 1)) AS segment"
@@ -126,6 +111,47 @@ def build_people_in_segments(catalogue: Catalogue, segment_links: int = HEAVY_RO
     )
 
 
+def _reunited(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("id").agg(
+        F.expr("max(full_name) AS full_name"),
+        F.expr("sort_array(flatten(collect_list(films))) AS films"),
+    )
+
+
+def _people_to_split(links: DataFrame, segment_links: int) -> DataFrame | None:
+    """``(id, segments)`` for the people with more links than one segment takes, if any."""
+    if (prolific := heavy_keys(links, "id", segment_links)) is None:
+        return None
+    return prolific.selectExpr("id", f"int(ceil(count / {segment_links})) AS segments")
+
+
+def build_people_in_segments(catalogue: Catalogue, segment_links: int = HEAVY_ROWS) -> DataFrame:
+    """The documents of `build_people` as they are stored: a very long one in several rows.
+
+    One placeholder person can hold a large share of all links, more than fits a task or a row.
+    The rows of such a document are numbered by ``_segment``: each has some of the films, and the
+    first has the name. For everybody else ``_segment`` is null and the row is the document.
+    Equal documents are always split alike, so they can be compared row by row.
+    """
+    people, links = dated(catalogue.person), person_links(catalogue)
+    if (split := _people_to_split(links, segment_links)) is None:
+        return _in_one_row(people, links).selectExpr("*", "int(NULL) AS _segment")
+    return _in_segments(people, links, split)
+
+
+def build_people(catalogue: Catalogue, segment_links: int = HEAVY_ROWS) -> DataFrame:
+    """One document per dated person: their films, and every role held in each.
+
+    Many tasks build a very long document in segments; one only has to put these together.
+    """
+    people, links = dated(catalogue.person), person_links(catalogue)
+    if (split := _people_to_split(links, segment_links)) is None:
+        return _in_one_row(people, links)
+    ordinary = _in_one_row(lacking_key(people, "id", split), lacking_key(links, "id", split))
+    segments = _in_segments(having_key(people, "id", split), having_key(links, "id", split), split)
+    return ordinary.union(_reunited(segments))
+
+
 def build_genres(catalogue: Catalogue) -> DataFrame:
     """One document per dated genre, used or not."""
     return dated(catalogue.genre).select("id", "name")
@@ -149,14 +175,7 @@ def whole_documents(rows: DataFrame, index_name: str) -> DataFrame:
     fields = DOCUMENT_SCHEMAS[index_name].names
     if index_name != "person":
         return rows.select(fields)
-    reunited = (
-        rows.where("_segment IS NOT NULL")
-        .groupBy("id")
-        .agg(
-            F.expr("max(full_name) AS full_name"),
-            F.expr("sort_array(flatten(collect_list(films))) AS films"),
-        )
-    )
+    reunited = _reunited(rows.where("_segment IS NOT NULL"))
     return rows.where("_segment IS NULL").select(fields).union(reunited)
 
 

@@ -1,12 +1,13 @@
 """The entries of the documents' lists as rows, taken from the tables without building documents."""
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
-from filmloom.frames import quoted, union_all
+from filmloom.frames import quoted, run_together, union_all
 from filmloom.keys import having_key
 from filmloom.operators.documents import film_links, person_links
 from filmloom.operators.ordering import number_rows
@@ -84,9 +85,10 @@ def nested_entries(catalogue: Catalogue, limit: int = HEAVY_ROWS) -> DataFrame:
             numbered.append(number_rows(entries_of(heavy), parent, ["element_id"], "place"))
         return union_all(numbered)
 
-    casts = any_lists(lambda part: movie_entries(part, ["actors", "writers"]), "film_work_id")
+    casts = partial(any_lists, partial(movie_entries, lists=["actors", "writers"]), "film_work_id")
+    films = partial(any_lists, person_entries, "person_id")
     genres = short_lists(movie_entries(catalogue, ["genre"]))
-    return union_all([casts, genres, any_lists(person_entries, "person_id")]).selectExpr(
+    return union_all([genres, *run_together(genres.sparkSession, [casts, films])]).selectExpr(
         "if(list_name = 'films', 'person', 'movies') AS index_name",
         *parent,
         "place - 1 AS list_position",

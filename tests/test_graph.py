@@ -67,8 +67,8 @@ def test_components_of_chains_and_hubs_that_span_partitions(spark):
 
 def test_collaboration_distance(spark, odd_dir, around, real_ids):
     origin = min(real_ids, key=lambda key: (-len(around.get(("person", key), ())), key))
-    steps = {key: n // 2 for (kind, key), n in _steps_from(("person", origin), around).items()
-             if kind == "person"}
+    reached = _steps_from(("person", origin), around)
+    steps = {key: hops // 2 for (kind, key), hops in reached.items() if kind == "person"}
     found = values(people.collaboration_distance(spark, odd_dir))
     assert found == [(key, origin, steps.get(key)) for key in real_ids]
 

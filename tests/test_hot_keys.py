@@ -3,7 +3,7 @@
 import pytest
 
 from filmloom.operators.differences import document_differences
-from filmloom.operators.documents import build_people_in_segments, whole_documents
+from filmloom.operators.documents import build_people, build_people_in_segments, whole_documents
 from filmloom.operators.entries import nested_entries
 from filmloom.operators.history import film_versions
 from filmloom.operators.indexing import catalogue_postings, postings
@@ -41,8 +41,10 @@ def test_no_row_holds_all_films_of_a_prolific_person(segments):
     assert 2 * longest < max(values(most, "sum(n)"))
 
 
-def test_segments_add_up_to_the_documents(segments, odd_dir):
-    assert_same_rows(whole_documents(segments, "person"), stated(odd_dir, "person_documents"))
+def test_segments_add_up_to_the_documents(catalogue, segments, odd_dir):
+    expected = stated(odd_dir, "person_documents")
+    assert_same_rows(whole_documents(segments, "person"), expected)
+    assert_same_rows(build_people(catalogue, segment_links=5), expected)
 
 
 def test_segments_are_indexed_like_whole_documents(spark, segments, odd_dir):

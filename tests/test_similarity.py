@@ -1,7 +1,8 @@
 """Set joins and nearest neighbours against brute force."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from filmloom.operators.neighbours import Width, nearest_neighbours
 from filmloom.operators.set_similarity import similar_rows, similar_sets
+from filmloom.operators.vocabulary import term_contexts
 from filmloom.plans.similarity import related_terms, similar_movies
 from tests.small_catalogue import T1
 from tests.support import frame, stated, values, write_tables
@@ -103,3 +105,19 @@ def test_terms_in_the_same_company_are_related(spark, tmp_path):
     related = related_terms(spark, folder).where("related_rank = 1")
     nearest = dict(values(related, "term", "related_term"))
     assert all((nearest[a], nearest[b]) == (b, a) for a, b in scenes.values())
+
+
+def test_contexts_are_weighed_by_frequency_and_lift(spark):
+    draw = random.Random(3)
+    texts = [draw.choices("aabcdefgя", k=draw.randrange(9)) for _ in range(40)]
+    near = [(a, b) for text in texts for at, a in enumerate(text) for b in text[at + 1 : at + 3]]
+    meetings = Counter(pair for a, b in near if a != b for pair in ((a, b), (b, a)))
+    totals, expected = Counter(a for a, _ in meetings.elements()), {}
+    for (a, b), count in meetings.items():
+        lift = math.log(count * totals.total() / (totals[a] * totals[b]))
+        if count > 1 and lift > 0:
+            expected[a, b] = math.log(count) * lift**2
+
+    given = frame(spark, "terms array<string>", [(text,) for text in [*texts, None]])
+    found = values(term_contexts(given, reach=2, size=20), "id", "feature", "weight")
+    assert {(a, b): weight for a, b, weight in found} == pytest.approx(expected)
