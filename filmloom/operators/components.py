@@ -23,6 +23,16 @@ def number_nodes(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
+def merge_leaders(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join groups along the edges ``(a, b)``; ``leader`` is the lowest member of a node's group."""
+    while (apart := leader[a] != leader[b]).any():
+        a, b = leader[a[apart]], leader[b[apart]]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+    return leader
+
+
 def _as_stars(frames: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     """Tie each node to the one of lowest random rank that these edges alone connect it with."""
     for group in batched(frames, _BATCHES_AT_ONCE):
@@ -30,12 +40,7 @@ def _as_stars(frames: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFram
         ranks = pd.util.hash_array(nodes + (seed << 48)).view(np.int64)
         by_rank = ranks.argsort()
         a, b = by_rank.argsort()[ends].reshape(-1, 2).T
-        leader = np.arange(len(nodes))
-        while (apart := leader[a] != leader[b]).any():
-            a, b = leader[a[apart]], leader[b[apart]]
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(leader, leader[leader]):
-                leader = leader[leader]
+        leader = merge_leaders(np.arange(len(nodes)), a, b)
         nodes, ranks = nodes[by_rank], ranks[by_rank]
         yield pd.DataFrame({"node": nodes, "centre": nodes[leader], "rank": ranks[leader]})
 

@@ -51,20 +51,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Besides cutting lineage this helps joins twice. Spark sees the table's true size, so it
     broadcasts it only if it is small. And if it is large, both sides of the join are plain
     shuffles, the only shape in which adaptive execution splits a hot key.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    return write_table(rows, scratch_folder(rows.sparkSession, "table"), compression)
 
 
 def materialize_measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:

@@ -38,20 +38,27 @@ CLUSTER_DEFAULTS = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Shuffles start this wide on a cluster, and Spark merges partitions to suit the bytes it measures.
+WIDE_SHUFFLES = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384"}
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session has a local master."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Give the session those default settings that nobody has chosen a value for."""
-    cores = spark.sparkContext.defaultParallelism
+def default_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that suit the session's master. A chosen shuffle width is never overruled."""
     if runs_on_one_machine(spark):
-        defaults = JOB_DEFAULTS | LOCAL_DEFAULTS | {_SHUFFLE_PARTITIONS: str(cores)}
-    else:
-        defaults = JOB_DEFAULTS | CLUSTER_DEFAULTS | {_SHUFFLE_PARTITIONS: str(max(200, 4 * cores))}
-    for key, value in defaults.items():
+        cores = spark.sparkContext.defaultParallelism
+        return JOB_DEFAULTS | LOCAL_DEFAULTS | {_SHUFFLE_PARTITIONS: str(cores)}
+    width_is_chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
+    return JOB_DEFAULTS | CLUSTER_DEFAULTS | ({} if width_is_chosen else WIDE_SHUFFLES)
+
+
+def apply_defaults(spark: SparkSession, extra: Mapping[str, str] | None = None) -> None:
+    """Give the session those default and ``extra`` settings that nobody has chosen a value for."""
+    for key, value in (default_settings(spark) | dict(extra or {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

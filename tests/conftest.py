@@ -25,6 +25,11 @@ def medium_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory):
     """The smallest generated catalogue, with the odd rows added."""
