@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filmloom.llm.corpus import read_corpus_table
 from filmloom.llm.decontamination import drop_contaminated
 from filmloom.llm.pii import redact_personal_data
-from filmloom.llm.queries import packing_report, toxicity_model
+from filmloom.llm.queries import toxicity_model, training_sequences
 from filmloom.llm.simhash import drop_near_duplicates
 from filmloom.scratch import materialize
 
@@ -38,8 +38,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences whose lengths are powers of two."""
-    return packing_report(docs)
+    """Cut the documents into sequences of token ids whose lengths are powers of two."""
+    return training_sequences(docs)
 
 
 STAGES = [

@@ -47,8 +47,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
 
 
-def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in the sequences of up to 2,048 tokens."""
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as sequences of up to 2,048 token ``ids``, with origins and checksums."""
     sequences = pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=1)
     return sequences.selectExpr(
         "doc_id",
@@ -59,6 +59,7 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
         "sequence_id",
         "0L AS offset",
         "batch",
+        "ids",
     )
 
 
@@ -171,7 +172,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences whose lengths are powers of two."""
-    return packing_report(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return training_sequences(docs, tokenizer_dir).drop("ids")
 
 
 def stored_tokens(
