@@ -25,38 +25,31 @@ class CgkTables:
             return random.integers(0, 1 << 64, shape, np.uint64) | np.uint64(1)
 
         self.count = count
-        self.steps = _STEPS_PER_SYMBOL * longest
-        self._coins = odd_numbers(self.steps, count)
+        self._coins = odd_numbers(_STEPS_PER_SYMBOL * longest, count)
         self._weights = odd_numbers(samples + 1, count)
         # One sample from each equal stretch, so that the samples rarely hit the same symbol.
         self._sampled = (np.arange(samples)[:, None] + random.random((samples, count))) / samples
 
-    def walk(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """By step, start and table: the position in ``symbols``, which are 64-bit hashes."""
+    def embed(self, windows: np.ndarray) -> np.ndarray:
+        """By step, window and table: what the walk writes, which is 0 once it has left the window.
+
+        ``windows`` has one row of symbols per window. They are 64-bit hashes, and 0 is padding.
+        """
+        padded = np.pad(windows, ((0, 0), (0, 1)))
+        starts = np.arange(0, padded.size, padded.shape[1])
         here = np.repeat(starts[:, None], self.count, axis=1)
-        path = np.empty((_STEPS_PER_SYMBOL * length, *here.shape), np.int32)
-        for step, coins in enumerate(self._coins[: len(path)]):
-            path[step] = here
-            here += (symbols.take(here, mode="clip") * coins).view(np.int64) < 0
-        return path
+        written = np.empty((_STEPS_PER_SYMBOL * windows.shape[1], *here.shape), np.uint64)
+        for symbols, coins in zip(written, self._coins):
+            symbols[:] = padded.take(here)
+            here += (symbols * coins).view(np.int64) < 0
+        return written
 
-    def keys(
-        self,
-        symbols: np.ndarray,
-        path: np.ndarray,
-        walks: np.ndarray,
-        ends: np.ndarray,
-        length: int,
-    ) -> np.ndarray:
-        """By walk and table: the key of a window of ``length`` symbols, padded from its end on."""
-        tables = np.arange(self.count)
-        keys = self._weights[-1] * np.uint64(length)
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """By window and table: a hash of its length and its embedding's sampled coordinates."""
+        embedded, tables = self.embed(windows), np.arange(self.count)
+        keys = self._weights[-1] * np.uint64(windows.shape[1])
         for shares, weights in zip(self._sampled, self._weights):
-            steps = (shares * _STEPS_PER_SYMBOL * length).astype(int)
-            positions = path[steps, walks[:, None], tables]
-            keys = keys + symbols.take(positions, mode="clip") * (
-                positions < ends[:, None]
-            ) * weights
+            keys = keys + embedded[(shares * len(embedded)).astype(int), :, tables].T * weights
         return keys
 
 

@@ -4,15 +4,15 @@ Items and item-sized windows of the documents get locality-sensitive keys from t
 their words. Where keys collide, the exact edit distance decides. The tables are doubled until they
 reach the target recall on randomly edited copies of the items.
 
-A window is embedded only if enough of its word pairs occur anywhere in the benchmark. An edit
+A window is embedded only if enough of its word pairs occur in items of its size. An edit
 destroys two pairs at most, so this loses no match, and it spares most of the corpus the walks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,9 @@ from filmloom.scratch import materialize, materialize_measured
 
 _TABLE_COUNTS = (16, 32, 64, 128, 256, 512, 1024)
 _RECALL_TRIALS = 1000
-_PATH_CELLS = 1 << 22
+_CELLS_AT_ONCE = 1 << 21
 _SEED = 0
+_LENGTH_BITS = 32
 
 _MATCHES = "array<struct<item_id: long, item_words: long, edits: long, end_word: long>>"
 _MATCH_TYPE = pa.struct(dict.fromkeys(["item_id", "item_words", "edits", "end_word"], pa.int64()))
@@ -63,14 +64,6 @@ class Search:
         return int(length * self.max_edit_share + 1e-9)
 
 
-class _Size(NamedTuple):
-    """An item length; a match has ``shared_pairs`` of its word pairs within ``reach`` words."""
-
-    length: int
-    reach: int
-    shared_pairs: int
-
-
 def _plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, without regard to case."""
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
@@ -88,23 +81,18 @@ def _edited(symbols: list[int], edits: int, random: np.random.Generator) -> list
     return (copy + fresh[edits:])[: len(symbols)]
 
 
-def _in_chunks(starts: np.ndarray, tables: CgkTables) -> list[np.ndarray]:
-    size = max(_PATH_CELLS // (tables.steps * tables.count), 1)
+def _in_chunks(starts: np.ndarray, length: int, tables: CgkTables) -> list[np.ndarray]:
+    size = max(_CELLS_AT_ONCE // (length * tables.count), 1)
     return [starts[first : first + size] for first in range(0, len(starts), size)]
 
 
 def _whole_keys(tables: CgkTables, sequences: list[list[int]]) -> np.ndarray:
     """By sequence and table: the key of the whole sequence."""
     lengths = np.array([len(sequence) for sequence in sequences])
-    symbols = np.concatenate([np.array(sequence, np.uint64) for sequence in sequences])
-    bounds = bounds_of(lengths)
     keys = np.empty((len(sequences), tables.count), np.uint64)
     for length in np.unique(lengths).tolist():
-        for chosen in _in_chunks(np.flatnonzero(lengths == length), tables):
-            path = tables.walk(symbols, bounds[chosen], length)
-            keys[chosen] = tables.keys(
-                symbols, path, np.arange(len(chosen)), bounds[chosen + 1], length
-            )
+        for chosen in _in_chunks(np.flatnonzero(lengths == length), length, tables):
+            keys[chosen] = tables.keys(np.array([sequences[n] for n in chosen], np.uint64))
     return keys
 
 
@@ -121,17 +109,42 @@ def _enough_tables(items: list[list[int]], search: Search) -> CgkTables:
     raise ValueError(f"{count} tables reach a recall of only {recall}; use fewer samples per key.")
 
 
-class _HashFilter:
-    """A set of hashes that may wrongly say yes for about one in 16, but never wrongly says no."""
+class _PairFilter:
+    """Knows the lengths of the items that hold a word pair: maybe too many, but never too few."""
 
-    def __init__(self, hashes: np.ndarray):
-        bits = max(len(hashes).bit_length() + 4, 18)
+    def __init__(self, items: Words):
+        bits = max(len(items).bit_length() + 2, 18)
         self._shift = np.uint64(64 - bits)
-        self._present = np.zeros(1 << bits, bool)
-        self._present[hashes >> self._shift] = True
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return self._present[(hashes >> self._shift).view(np.int64)]
+        self._lengths = np.zeros(1 << bits, np.uint32)
+        marks = (1 << items.counts % _LENGTH_BITS).astype(np.uint32)
+        np.bitwise_or.at(self._lengths, self._slots(items), marks[items.owners[:-1]])
+        self._most_stutters = items.sums(np.diff(items.ids, prepend=-1) == 0).max()
+
+    def _slots(self, words: Words) -> np.ndarray:
+        return (sequence_hashes(words.hashes, 2) >> self._shift).view(np.int64)
+
+    def windows(
+        self, words: Words, edits_by_length: Mapping[int, int]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each item length, the words at which a passage within so many edits can start."""
+        marks = self._lengths[self._slots(words)]
+        known = np.flatnonzero(marks)
+        # Where one word is said over and over, a match can use only a few pairs from either end.
+        stutters_before, few = bounds_of(np.diff(words.ids) == 0), self._most_stutters
+        first, end = stutters_before.take([known - few, known + few + 1], mode="clip")
+        known = known[end - first <= 2 * few]
+        marks = marks[known]
+        pairs_with = cache(lambda bit: known[(marks >> bit & 1).astype(bool)])
+        for length, edits in edits_by_length.items():
+            needed, reach = length - 1 - 2 * edits, length - 1 + edits
+            if not needed:
+                yield length, np.arange(len(words))
+                continue
+            pairs = pairs_with(length % _LENGTH_BITS)
+            earliest = np.maximum(pairs[needed - 1 :] - reach + 1, 0)
+            choices = np.maximum(pairs[: len(earliest)] - earliest + 1, 0)
+            if choices.any():
+                yield length, np.unique(ranges(earliest, choices))
 
 
 class _ItemIndex:
@@ -142,14 +155,9 @@ class _ItemIndex:
         usable = np.flatnonzero(words.counts >= search.min_item_words)
         spans = [slice(*words.bounds[item : item + 2]) for item in usable]
         spelled = words.lookup(words.vocabulary)
-        self._search = search
         self._ids = items["item_id"].take(usable).to_pylist()
         self._words = [spelled[span].tolist() for span in spans]
-        self._sizes = [
-            _Size(length, length + edits - 1, length - 1 - 2 * edits)
-            for length in np.unique(words.counts[usable]).tolist()
-            for edits in [search.max_edits(length)]
-        ]
+        self._max_edits = {len(item): search.max_edits(len(item)) for item in self._words}
         if not spans:
             return
         sequences = [words.hashes[span].tolist() for span in spans]
@@ -157,45 +165,25 @@ class _ItemIndex:
         keys = _whole_keys(self._tables, sequences).ravel()
         order = np.argsort(keys)
         self._keys, self._item_of_key = keys[order], (order // self._tables.count).astype(np.int32)
-        self._known_keys = _HashFilter(keys)
-        self._known_pairs = _HashFilter(sequence_hashes(words.hashes, 2))
-
-    def _possible_starts(self, pairs_before: np.ndarray) -> np.ndarray:
-        """The words from which on known pairs are as dense as a match of any size needs them."""
-        density = min(size.shared_pairs / size.reach for size in self._sizes)
-        shortest = self._sizes[0].reach
-        padded = np.pad(pairs_before, (0, shortest), "edge")
-        surplus = padded - density * np.arange(len(padded))
-        best_later = np.maximum.accumulate(surplus[::-1])[::-1]
-        return np.flatnonzero(best_later[shortest:-1] >= surplus[: -shortest - 1] - 1e-6)
+        self._pairs = _PairFilter(words)
 
     def _collisions(self, words: Words) -> Iterator[np.ndarray]:
         """``item * len(words) + start`` for the windows that share a key with an item."""
-        pairs_before = bounds_of(self._known_pairs.may_hold(sequence_hashes(words.hashes, 2)))
-        for starts in _in_chunks(self._possible_starts(pairs_before), self._tables):
-            text_ends = words.bounds[np.searchsorted(words.bounds, starts, "right")]
-            lengths, reaches, needed = np.array(self._sizes).T[:, :, None]
-            pairs = pairs_before[np.minimum(starts + reaches, text_ends - 1)] - pairs_before[starts]
-            fits = pairs >= needed
-            useful, sizes = fits.any(axis=0), fits.any(axis=1)
-            if not useful.any():
-                continue
-            starts, text_ends, lengths = starts[useful], text_ends[useful], lengths[
-                sizes, 0
-            ].tolist()
-            path = self._tables.walk(words.hashes, starts, lengths[-1])
-            for length, walks in zip(lengths, map(np.flatnonzero, fits[sizes][:, useful])):
-                ends = np.minimum(starts[walks] + length, text_ends[walks])
-                keys = self._tables.keys(words.hashes, path, walks, ends, length)
-                rows, items = self._look_up(keys)
-                yield np.unique(items.astype(np.int64) * len(words) + starts[walks[rows]])
-
-    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the item of every collision in a matrix of keys."""
-        rows, tables = np.nonzero(self._known_keys.may_hold(keys))
-        firsts = np.searchsorted(self._keys, keys[rows, tables])
-        counts = np.searchsorted(self._keys, keys[rows, tables], "right") - firsts
-        return np.repeat(rows, counts), self._item_of_key[ranges(firsts, counts)]
+        for length, possible in self._pairs.windows(words, self._max_edits):
+            for starts in _in_chunks(possible, length, self._tables):
+                text_ends = words.bounds[np.searchsorted(words.bounds, starts, "right")]
+                places = starts[:, None] + np.arange(length)
+                windows = words.hashes.take(places, mode="clip") * (places < text_ends[:, None])
+                rows, items = self._look_up(windows)
+                yield np.unique(items * len(words) + starts[rows])
+
+    def _look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the item of every collision."""
+        keys = self._tables.keys(windows).ravel()
+        firsts = np.searchsorted(self._keys, keys)
+        counts = np.searchsorted(self._keys, keys, "right") - firsts
+        rows = np.arange(len(keys)).repeat(counts) // self._tables.count
+        return rows, self._item_of_key[ranges(firsts, counts)].astype(np.int64)
 
     def _closest(self, words: Words, item: int, text: int, starts: np.ndarray) -> tuple[int, int]:
         """The least edit distance around the colliding windows, and where that match ends."""
@@ -213,7 +201,7 @@ class _ItemIndex:
         """For each text, its verified matches."""
         found = [[] for _ in range(len(texts))]
         words = _plain_words(texts)
-        if self._sizes and (collisions := list(self._collisions(words))):
+        if self._words and (collisions := list(self._collisions(words))):
             items, starts = np.divmod(np.unique(np.concatenate(collisions)), len(words))
             owners = np.searchsorted(words.bounds, starts, "right") - 1
             windows = zip(items.tolist(), owners.tolist(), starts.tolist())
@@ -221,7 +209,7 @@ class _ItemIndex:
                 edits, end = self._closest(
                     words, item, text, np.array([start for *_, start in group])
                 )
-                if edits <= self._search.max_edits(length := len(self._words[item])):
+                if edits <= self._max_edits[length := len(self._words[item])]:
                     found[text].append((self._ids[item], length, edits, end))
         return pa.array(found, pa.list_(_MATCH_TYPE))
 
@@ -242,9 +230,8 @@ def _matches_in_shard(items: DataFrame, search: Search) -> Column:
 
 
 def _matches_by_shard(benchmark: DataFrame, search: Search) -> Iterator[Column]:
-    distinct = benchmark.groupBy(whole_text().alias("text")).agg(
-        F.min("item_id").cast("long").alias("item_id")
-    )
+    first_id = F.min("item_id").cast("long").alias("item_id")
+    distinct = benchmark.groupBy(whole_text().alias("text")).agg(first_id)
     items, size = materialize_measured(distinct, "sum(octet_length(text))")
     shards = max(math.ceil((size or 0) / search.shard_bytes), 1)
     for shard in range(shards):

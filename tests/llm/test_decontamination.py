@@ -86,6 +86,14 @@ def test_case_punctuation_and_position_do_not_hide_an_item(spark):
     ]
 
 
+def test_items_are_found_in_and_beside_long_runs_of_one_word(spark):
+    items = [(1, "no no no no no no"), (2, "no no no said the judge"), (3, "no no no yes no no")]
+    docs = documents(spark, [(1, "well " + "no " * 500 + "said the judge")])
+    assert values(find_leaks(docs, benchmark(spark, items)), "item_id", "edits") == [
+        (1, 0), (2, 0), (3, 1)
+    ]
+
+
 def test_dropping_keeps_all_other_rows_and_columns(spark):
     docs = documents(
         spark, [(1, ITEM), (1, ITEM), (2, None), (3, "fine"), (3, "fine"), (None, ITEM)]
