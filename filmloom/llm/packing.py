@@ -36,9 +36,8 @@ def _decompose(
         numbered += digits.sum(axis=0)
 
         bounds = bounds_of(lengths)
-        buffers = [
-            None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))
-        ]
+        byte_bounds = (4 * bounds).astype(np.int32)
+        buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(ids.astype("<u4"))]
         yield pa.record_batch(
             {
                 "doc_id": doc_ids[owners],

@@ -22,8 +22,7 @@ from filmloom.llm.quality_views import content_view, metadata_view
 from filmloom.scratch import materialize
 
 _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
-# One labelled document in so many is kept out of the views' training, to calibrate and combine
-# them.
+# One labelled document in so many does not train the views, but calibrates and combines them.
 _CALIBRATION_EVERY = 3
 _NEWTON_STEPS = 50
 
@@ -120,15 +119,13 @@ class _View:
     def __init__(self, name: str, width: int, examples: pa.Table, settings: CoTraining):
         self._name, self._width, self._settings = name, width, settings
         calibrates = examples["draw"].to_numpy() % _CALIBRATION_EVERY == 1
-        self._training, self._calibration = examples.filter(~calibrates), examples.filter(
-            calibrates
-        )
+        self._training = examples.filter(~calibrates)
+        self._calibration = examples.filter(calibrates)
         self.calibration_labels = self._calibration["label"].to_numpy()
 
     def _matrix(self, rows: pa.Table) -> np.ndarray:
-        return pc.list_flatten(rows[self._name]).to_numpy().astype(float).reshape(
-            len(rows), self._width
-        )
+        cells = pc.list_flatten(rows[self._name]).to_numpy().astype(float)
+        return cells.reshape(len(rows), self._width)
 
     def calibration_opinions(self, model: Logistic) -> np.ndarray:
         return model.log_odds(self._matrix(self._calibration))
@@ -165,14 +162,9 @@ def _surest(
     for teacher, pupil in _OTHER_VIEW.items():
         for label, quota in quotas.items():
             own, other = (F.col(f"{name}_odds") * (2 * label - 1) for name in (teacher, pupil))
-            best = judged.where((own >= sure) & (other > -sure)).orderBy(
-                own.desc(), "doc_id"
-            ).limit(quota)
-            chosen.append(
-                best.select(
-                    *pool.columns, F.lit(teacher).alias("teacher"), F.lit(label).alias("label")
-                )
-            )
+            confident = judged.where((own >= sure) & (other > -sure))
+            best = confident.orderBy(own.desc(), "doc_id").limit(quota).select(pool.columns)
+            chosen.append(best.withColumns({"teacher": F.lit(teacher), "label": F.lit(label)}))
     return union_all(chosen).toArrow().sort_by("doc_id")
 
 

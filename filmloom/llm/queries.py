@@ -90,9 +90,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity."""
     docs = identified(read_corpus_table(spark, data_dir, "documents"))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    return toxicity_model(spark, data_dir).score(docs).select(
-        "doc_id", _held_out(), "score", predicted
-    )
+    scores = toxicity_model(spark, data_dir).score(docs)
+    return scores.select("doc_id", _held_out(), "score", predicted)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,13 +141,8 @@ def near_duplicate_groups(
     )
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(close_links(distinct, max_distance))
-    members = materialize(
-        distinct.join(
-            components.toDF("fingerprint", "component"), "fingerprint", "left"
-        ).withColumn(
-            "component", F.coalesce("component", "fingerprint")
-        )
-    )
+    linked = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+    members = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = materialize(
         members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     )
@@ -168,7 +163,6 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     keepers = materialize(groups.where("doc_id = component_id").select("doc_id"))
     packed = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
-    repeats = Window.partitionBy("doc_id", "row.text").orderBy(
-        F.col("row").dropFields("text").cast("string")
-    )
+    other_columns = F.col("row").dropFields("text").cast("string")
+    repeats = Window.partitionBy("doc_id", "row.text").orderBy(other_columns)
     return packed.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")

@@ -54,9 +54,8 @@ def _write_shards(
         name = f"shards/{TaskContext.get().partitionId():07}-{number:05}-{uuid4().hex}.zst"
         doc_ids, doc_tokens, n_tokens = [], [], 0
         system.create_dir(f"{folder}/shards")
-        with system.open_output_stream(
-            f"{folder}/{name}", compression=None, buffer_size=BLOCK_BYTES
-        ) as file:
+        path = f"{folder}/{name}"
+        with system.open_output_stream(path, compression=None, buffer_size=BLOCK_BYTES) as file:
             frames = FrameWriter(file, level)
             for doc_id, ids in chain([first], documents):
                 frames.write(ids.tobytes())

@@ -34,11 +34,9 @@ THRESHOLD = 0.3
 _FOLDS = 3
 _STEM_LETTERS = range(3, 9)
 _MINED_ENTRIES = 1000
-# A mined entry occurs in toxic documents this often at least, and multiplies their odds by this
-# much.
+# At least this share of a mined entry's uses is toxic, and it multiplies the odds by this much.
 _MIN_TOXIC_SHARE, _MIN_ODDS_RATIO = 0.3, 8
-# The least log-likelihood ratio of an entry in each mined lexicon, from the surest to the most
-# doubtful.
+# The least log-likelihood ratio of an entry in each mined lexicon, the surest one first.
 _EVIDENCE_LEVELS = (150, 60, 25, 12)
 _ANY_TERM = "*"
 
@@ -132,13 +130,11 @@ class ToxicityModel:
         if self.trees is None:
             return docs.withColumn(column, F.lit(self.constant))
         margin, probability = f"margin_{uuid4().hex}", f"probability_{uuid4().hex}"
-        featured = docs.withColumn(
-            margin, array_to_vector(toxicity_features("text", self.lexicons))
-        )
-        columns = {
-            self.calibration.featuresCol: margin, self.calibration.predictionCol: probability
-        }
-        scored = self.calibration.transform(_with_margin(featured, self.trees, margin), columns)
+        features = array_to_vector(toxicity_features("text", self.lexicons))
+        margins = _with_margin(docs.withColumn(margin, features), self.trees, margin)
+        isotonic = self.calibration
+        columns = {isotonic.featuresCol: margin, isotonic.predictionCol: probability}
+        scored = isotonic.transform(margins, columns)
         return scored.withColumn(column, F.col(probability)).drop(margin, probability)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -179,8 +175,7 @@ def fit_toxicity(
             for fold, unseen in enumerate(fold_lexicons)
         )
     )
-    # The sample's features are a few megabytes. As one sorted partition they always give the same
-    # trees.
+    # The sample's few megabytes of features, as one sorted partition, always give the same trees.
     training = materialize(featured.coalesce(1).sortWithinPartitions("doc_id")).coalesce(1)
     training = training.withColumn("features", array_to_vector(F.col("features")))
 

@@ -15,8 +15,7 @@ from filmloom.llm.words import Words, strings_between, utf8_of
 # An entry of a lexicon is a whole term, or with ``*`` every term that starts like it.
 Lexicon = Sequence[str]
 
-# Common English insults, profanity and words of violence, without everyday words of other
-# languages.
+# Common English insults, profanity and words of violence.
 SEED_LEXICONS = {
     "insults": """
         clown* coward* creep cretin* disgusting dumb fool fools freak idiot* imbecile* jerk* liar*

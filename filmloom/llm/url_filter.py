@@ -81,9 +81,8 @@ def _regex(pattern: Column) -> Column:
     body = F.regexp_replace(body, r"[\\.+?()\[\]{}|$]", r"\\$0")
     body = F.replace(body, F.lit("^"), F.lit(r"(?:[^A-Za-z0-9]|\z)"))
     body = F.regexp_replace(body, r"\*+", ".*")
-    front = F.when(pattern.startswith("||"), r"\A(?:[^/?]*\.)?").when(
-        pattern.startswith("|"), r"\A"
-    )
+    at_label, at_start = pattern.startswith("||"), pattern.startswith("|")
+    front = F.when(at_label, r"\A(?:[^/?]*\.)?").when(at_start, r"\A")
     return F.concat_ws("", F.lit("(?s)"), front, body, F.when(pattern.endswith("|"), r"\z"))
 
 

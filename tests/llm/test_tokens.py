@@ -127,8 +127,7 @@ def test_only_requested_frames_are_read_and_damage_is_noticed(spark, target):
     given = [(n, prose(random.Random(n), 40)) for n in range(5)]
     manifest = write_token_files(documents(spark, given), target, tokenizer_file(WORDS), 2)
     shard = Path(target, min(values(manifest, "file")))
-    # Made up for the test: a flipped byte in the first document, and a lost attempt's unlisted
-    # file.
+    # Made up for the test: a flipped byte in the first document, and a lost attempt's file.
     content = bytearray(shard.read_bytes())
     content[30] ^= 0xFF
     shard.write_bytes(content)
