@@ -1,88 +1,90 @@
 """Themes in unlabelled text, from which terms keep each other's company.
 
 A description is too short to reveal a theme on its own. So Spark counts, in one pass over all
-texts, how often the commonest terms stand near each other, and the themes are the non-negative
-factors of that matrix (Yan and others, 2013). Its size is fixed, whatever the size of the corpus.
+texts, how often any two terms stand near each other, and the themes are the non-negative factors of
+that sparse matrix (Yan and others, 2013). Alternating least squares finds them on the executors, so
+the vocabulary may be of any size.
 """
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from filmloom.operators.vocabulary import neighbouring_terms
-from filmloom.scratch import materialize
+from filmloom.frames import empty_frame
+from filmloom.operators.ordering import number_rows, top_per_group
+from filmloom.operators.vocabulary import term_meetings
+from filmloom.schemas import DOUBLE, TEXT, record
+from filmloom.scratch import materialize, materialize_counted
 
-# Themes are made of this many commonest terms, counted within this many words of each other.
-VOCABULARY_SIZE = 2_000
+# Terms meet if they stand within this many words of each other.
 REACH = 5
 
-_UPDATES = 200
-_LEAST_WEIGHT = 1e-3
+_PASSES = 12
+_CELLS_PER_BLOCK = 2_000_000
 _LABEL_TERMS = 4
-_TINY = 1e-12
-
-
-def _meeting_counts(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The commonest terms, and how often each two of them meet."""
-    vocabulary = materialize(
-        texts.selectExpr("explode(terms) AS term")
-        .groupBy("term")
-        .count()
-        .orderBy(F.desc("count"), "term")
-        .limit(VOCABULARY_SIZE)
-        .selectExpr("term", "row_number() OVER (ORDER BY term) - 1 AS number")
-    )
-    terms = [row.term for row in sorted(vocabulary.collect(), key=lambda row: row.number)]
-    cells = (
-        neighbouring_terms(texts, REACH)
-        .join(vocabulary.toDF("a", "row"), "a")
-        .join(vocabulary.toDF("b", "column"), "b")
-        .groupBy("row", "column")
-        .count()
-        .toArrow()
-    )
-    counts = np.zeros((len(terms), len(terms)))
-    counts[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["count"].to_numpy()
-    return terms, counts + counts.T
 
+_MODEL = record(topic_no=IntegerType(), topic_label=TEXT, term=TEXT, weight=DOUBLE)
 
-def _affinities(counts: np.ndarray) -> np.ndarray:
-    """How much more often two terms meet than chance would have it.
+
+def _affinities(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered terms, and ``(user, item, rating)`` for those that meet more often than usual.
 
     Any two words of one language beat chance, so each term's usual lift is taken off. Otherwise
     the languages would be the strongest themes.
     """
-    totals = counts.sum(axis=1) + _TINY
-    lift = np.log((counts + _TINY) * totals.sum() / np.outer(totals, totals))
-    usual = (counts * lift).sum(axis=1) / totals
-    excess = lift - np.add.outer(usual, usual) / 2
-    return np.sqrt(np.maximum(counts - 1, 0) * np.maximum(excess, 0))
-
-
-def _factors(affinities: np.ndarray, topics: int, seed: int) -> np.ndarray:
-    """A term-by-topic matrix whose product with itself is near the affinities."""
-    factors = np.random.default_rng(seed).random((len(affinities), topics))
-    for _ in range(_UPDATES):
-        ratio = affinities @ factors / (factors @ (factors.T @ factors) + _TINY)
-        factors *= (1 + ratio) / 2
-    return factors * affinities.any(axis=1, keepdims=True)
+    meetings = materialize(term_meetings(texts, REACH))
+    usual = meetings.groupBy("id").agg(F.expr("sum(count * lift) / sum(count) AS usual"))
+    numbered = number_rows(usual.withColumn("all", F.lit(0)), ["all"], ["id"], "number")
+    terms = materialize(numbered.selectExpr("id AS term", "int(number) AS number", "usual"))
+    cells = (
+        meetings.join(terms.toDF("id", "user", "usual_a"), "id")
+        .join(terms.toDF("feature", "item", "usual_b"), "feature")
+        .selectExpr("user", "item", "count * (lift - (usual_a + usual_b) / 2) AS rating")
+        .where("rating > 0")
+    )
+    return terms, cells
+
+
+def _strengths(cells: DataFrame, count: int, topics: int, seed: int) -> DataFrame:
+    """``(number, topic_no, strength)``: how much each term takes part in each topic, if at all."""
+    blocks = max(cells.sparkSession.sparkContext.defaultParallelism, count // _CELLS_PER_BLOCK)
+    factorisation = ALS(
+        rank=topics,
+        maxIter=_PASSES,
+        implicitPrefs=True,
+        nonnegative=True,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=seed,
+    ).fit(cells)
+    rows, columns = factorisation.userFactors, factorisation.itemFactors
+    products = "zip_with(as_row, as_column, (a, b) -> double(a) * b)"
+    return materialize(
+        rows.toDF("number", "as_row")
+        .join(columns.toDF("number", "as_column"), "number")
+        .selectExpr("number", f"posexplode({products}) AS (topic_no, strength)")
+        .where("strength > 0")
+    )
 
 
 def fit_topics(texts: DataFrame, topics: int, seed: int = 0) -> DataFrame:
-    """``(topic_no, topic_label, term, weight)``, from rows with a list of ``terms`` in order."""
-    terms, counts = _meeting_counts(texts)
-    strengths = _factors(_affinities(counts), topics, seed).T ** 2
-    weights = strengths / (strengths.sum(axis=1, keepdims=True) + _TINY)
-    labels = [", ".join(terms[n] for n in (-row).argsort()[:_LABEL_TERMS]) for row in weights]
-    topic_nos, term_nos = np.nonzero(weights >= _LEAST_WEIGHT)
-    model = {
-        "topic_no": pa.array(topic_nos, pa.int32()),
-        "topic_label": pa.array(labels, pa.string()).take(topic_nos),
-        "term": pa.array(terms, pa.string()).take(term_nos),
-        "weight": weights[topic_nos, term_nos],
-    }
-    return texts.sparkSession.createDataFrame(pa.table(model))
+    """``(topic_no, topic_label, term, weight)``, from rows with a list of ``terms`` in order.
+
+    A topic's weights add up to 1, and its label lists its weightiest terms.
+    """
+    terms, cells = _affinities(texts)
+    cells, count = materialize_counted(cells)
+    if not count:
+        return empty_frame(texts.sparkSession, _MODEL)
+    strengths = _strengths(cells, count, topics, seed).join(terms, "number")
+    totals = strengths.groupBy("topic_no").agg(F.expr("sum(strength) AS total"))
+    order = [F.desc("strength"), "term"]
+    label = "array_join(sort_array(collect_list(struct(rank, term))).term, ', ') AS topic_label"
+    leading = top_per_group(strengths, ["topic_no"], order, _LABEL_TERMS, "rank")
+    described = materialize(leading.groupBy("topic_no").agg(F.expr(label)).join(totals, "topic_no"))
+    model = strengths.join(described, "topic_no").withColumn("weight", F.expr("strength / total"))
+    return model.select(_MODEL.names)
 
 
 def tag_topics(model: DataFrame, texts: DataFrame, min_share: float) -> DataFrame:

@@ -4,12 +4,10 @@ Nodes are numbers, so that the shuffles of each pass are narrow. Every pass is w
 storage: plans stay short, and a lost executor costs one pass at most.
 """
 
-from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,32 +15,10 @@ from filmloom.frames import union_all
 from filmloom.operators.components import number_nodes
 from filmloom.scratch import materialize, materialize_counted, materialize_measured
 
-# The thin tail of a search is walked by one task once at most this many credits are left.
-TAIL_CREDITS = 100_000
-
 # A search unites its finished levels once it has this many.
 _MAX_OPEN_LEVELS = 32
 
 
-def _walk_tail(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Finish a search over ``(person, film, distance)``, from the people who have a distance."""
-    films_of, cast_of, found = defaultdict(list), defaultdict(list), {}
-    for frame in frames:
-        for person, film, distance in frame.itertuples(index=False):
-            films_of[person].append(film)
-            cast_of[film].append(person)
-            if pd.notna(distance):
-                found[person] = int(distance)
-    queue = deque(found)
-    while queue:
-        person = queue.popleft()
-        for colleague in (other for film in films_of[person] for other in cast_of.pop(film, ())):
-            if colleague not in found:
-                found[colleague] = found[person] + 1
-                queue.append(colleague)
-    yield pd.DataFrame(found.items(), columns=["person", "distance"])
-
-
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     """How far each step extrapolates, for an iteration with this spectral radius."""
     yield 1.0
@@ -73,7 +49,7 @@ class CreditGraph:
         """``(id, person)`` of every person, credited or not."""
         return self.nodes.where("node_type = 'person'").selectExpr("id", "node AS person")
 
-    def distances(self, origins: DataFrame, tail_credits: int = TAIL_CREDITS) -> DataFrame:
+    def distances(self, origins: DataFrame) -> DataFrame:
         """``(person, distance)`` for each person whom a chain of shared films joins to an origin.
 
         A breadth-first search that steps from people to films to people, so a large cast is never
@@ -96,12 +72,7 @@ class CreditGraph:
                 break
             if width <= min(width_behind, trimmed_at / 2):
                 ahead = edges.join(union_all(levels), "person", "left_anti")
-                (edges, left), trimmed_at = materialize_counted(ahead), width
-                if left <= tail_credits:
-                    starts = frontier.withColumn("distance", F.lit(distance + 1))
-                    tail = edges.join(starts, "person", "left").repartition(1)
-                    levels.append(tail.mapInPandas(_walk_tail, "person bigint, distance int"))
-                    break
+                edges, trimmed_at = materialize(ahead), width
         return union_all(levels)
 
     def pagerank(self, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:

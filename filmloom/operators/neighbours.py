@@ -7,7 +7,6 @@ also those in which it weighs most (champion lists; Manning, Raghavan and Schüt
 per vector is the same however common its features are.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -23,8 +22,6 @@ from filmloom.functions.bm25 import best_first
 from filmloom.operators.ordering import top_per_group
 from filmloom.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 class Width(NamedTuple):
     """Under how many features a vector is filed, and how many vectors a block holds."""
@@ -33,7 +30,14 @@ class Width(NamedTuple):
     block_size: int
 
 
-WIDTHS = (Width(6, 128), Width(10, 512), Width(20, 2_048))
+class QualityNotReached(RuntimeError):
+    """Even the widest search finds worse neighbours than were asked for."""
+
+
+WIDTHS = (Width(6, 128), Width(12, 256), Width(24, 512), Width(48, 1_024), Width(96, 2_048))
+
+# A block's features are multiplied this many at a time, so vectors may be of any length.
+_FEATURES_AT_ONCE = 4_096
 
 # A search is measured on this many control vectors, which are compared with all others.
 _CONTROLS = 64
@@ -53,9 +57,13 @@ def _best_pairs(block: pa.RecordBatch, askers: int, size: int) -> pa.RecordBatch
     features = block["features"].flatten().dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(features) > 1
     columns, kept = (is_shared.cumsum() - 1)[features], is_shared[features]
-    dense = np.zeros((block.num_rows, is_shared.sum()))
-    dense[owners[kept], columns[kept]] = block["weights"].flatten().to_numpy()[kept]
-    cosines = dense[:askers] @ dense.T
+    weights, width = block["weights"].flatten().to_numpy(), is_shared.sum()
+    cosines = np.zeros((min(askers, block.num_rows), block.num_rows))
+    for first in range(0, width, _FEATURES_AT_ONCE):
+        dense = np.zeros((block.num_rows, min(width - first, _FEATURES_AT_ONCE)))
+        now = kept & (first <= columns) & (columns < first + _FEATURES_AT_ONCE)
+        dense[owners[now], columns[now] - first] = weights[now]
+        cosines += dense[:askers] @ dense.T
     np.fill_diagonal(cosines, 0)
 
     best = np.argpartition(-cosines, min(size, block.num_rows) - 1)[:, :size]
@@ -151,7 +159,7 @@ def nearest_neighbours(
     ``weights`` has a positive ``weight`` per ``id`` and ``feature``, and the number of ``holders``
     of that feature. Similarities are exact, the choice of neighbours is not. So the true nearest
     neighbours of a few vectors are found too, and the search is widened until it gives these at
-    least ``quality`` times their true sum of similarities.
+    least ``quality`` times their true sum of similarities. If no width does, that is an error.
     """
     vectors = _unit_vectors(weights)
     first = [partial(_controls, vectors, size), partial(_search, vectors, size, widths[0])]
@@ -159,7 +167,7 @@ def nearest_neighbours(
     wider = iter(widths[1:])
     while (attained := _total(found.where(F.col("id").isin(controls)))) < quality * attainable:
         if (width := next(wider, None)) is None:
-            log.warning("The widest search has a quality of only %.2f.", attained / attainable)
-            break
+            reached = attained / attainable
+            raise QualityNotReached(f"The widest search has a quality of only {reached:.2f}.")
         found = _search(vectors, size, width)
     return found

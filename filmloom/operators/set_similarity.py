@@ -83,29 +83,28 @@ def similar_sets(
     )
 
 
-def similar_rows(rows: DataFrame, threshold: float, copy_block: int = COPY_BLOCK) -> DataFrame:
-    """``(id_a, id_b, jaccard)`` for all rows ``(id, items)`` whose lists overlap that strongly.
+def _similar_with_copies(
+    sets: DataFrame, members: DataFrame, threshold: float, min_shared: int, copy_block: int
+) -> DataFrame:
+    """`similar_sets` for ``sets (id, digest, size)`` with ``members (id, item)``.
 
     Equal sets are compared once, however many rows have them. Pairs of sets become pairs of rows
     only at the end, block by block, so that many tasks share a large group of copies.
     """
-    sets = materialize(
-        rows.selectExpr("id", "sort_array(array_distinct(items)) AS items").selectExpr(
-            "*", "struct(xxhash64(items) AS high, xxhash64(1, items) AS low) AS digest"
-        )
-    )
     groups = materialize(
-        sets.groupBy("digest", F.expr("bigint(size(items)) AS size")).agg(
-            F.expr("min(id) AS set"), F.expr(f"int(ceil(count(*) / {copy_block})) AS blocks")
-        )
+        sets.where(f"size >= {min_shared}")
+        .groupBy("digest", "size")
+        .agg(F.expr("min(id) AS set"), F.expr(f"int(ceil(count(*) / {copy_block})) AS blocks"))
     )
-    distinct_sets = sets.withColumnRenamed("id", "set").join(groups, "set", "left_semi")
-    members = distinct_sets.selectExpr("set", "explode(items) AS item")
-    copies = sets.join(groups, "digest").selectExpr("set", "pmod(hash(id), blocks) AS block", "id")
+    members = members.toDF("set", "item").join(groups, "set", "left_semi")
+    grouped = sets.join(groups, ["digest", "size"])
+    copies = grouped.selectExpr("set", "pmod(hash(id), blocks) AS block", "id")
     blocks = groups.selectExpr("set", "explode(sequence(0, blocks - 1)) AS block")
 
-    copied = copies.where("id != set").selectExpr("set AS set_a", "set AS set_b", "1D AS jaccard")
-    similar = similar_sets(members, groups.select("set", "size"), threshold)
+    copied = grouped.where("id != set").selectExpr(
+        "set AS set_a", "set AS set_b", "size AS shared", "1D AS jaccard"
+    )
+    similar = similar_sets(members, groups.select("set", "size"), threshold, min_shared)
     pairs = union_all([similar, copied.distinct()])
     for side in "ab":
         pairs = pairs.join(_suffixed(blocks, side), f"set_{side}")
@@ -113,5 +112,25 @@ def similar_rows(rows: DataFrame, threshold: float, copy_block: int = COPY_BLOCK
     for side in "ab":
         pairs = pairs.join(_suffixed(copies, side), [f"set_{side}", f"block_{side}"])
     return pairs.where("set_a != set_b OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "jaccard"
+        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "shared", "jaccard"
+    )
+
+
+def similar_groups(members: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
+    """``(id_a, id_b, shared, jaccard)`` for distinct rows ``(id, item)``; no group is gathered."""
+    digest = "struct(bit_xor(xxhash64(item)) AS high, bit_xor(xxhash64(1, item)) AS low) AS digest"
+    sets = materialize(members.groupBy("id").agg(F.expr(digest), F.expr("count(*) AS size")))
+    return _similar_with_copies(sets, members, threshold, min_shared, COPY_BLOCK)
+
+
+def similar_rows(rows: DataFrame, threshold: float, copy_block: int = COPY_BLOCK) -> DataFrame:
+    """``(id_a, id_b, jaccard)`` for all rows ``(id, items)`` whose lists overlap that strongly."""
+    sets = materialize(
+        rows.selectExpr("id", "sort_array(array_distinct(items)) AS items").selectExpr(
+            "*",
+            "struct(xxhash64(items) AS high, xxhash64(1, items) AS low) AS digest",
+            "bigint(size(items)) AS size",
+        )
     )
+    members = sets.selectExpr("id", "explode(items) AS item")
+    return _similar_with_copies(sets, members, threshold, 1, copy_block).drop("shared")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.ordering import top_per_group
 from filmloom.scratch import materialize, materialize_measured
 
 
@@ -46,12 +45,10 @@ def neighbouring_terms(texts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def term_contexts(texts: DataFrame, reach: int, size: int) -> DataFrame:
-    """Describe each term by the company it keeps, from rows with a list of ``terms`` in order.
+def term_meetings(texts: DataFrame, reach: int) -> DataFrame:
+    """``(id, feature, count, lift)`` for any two terms that meet, either way round.
 
-    A context weighs by how often it meets the term and, above all, by its lift: how much more
-    often than chance (pointwise mutual information). A term's vector holds its ``size`` weightiest
-    contexts, as ``(id, feature, weight, holders)``.
+    The lift is the logarithm of how much more often than by chance (pointwise mutual information).
     """
     either_way = [F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b")]
     pairs = materialize(neighbouring_terms(texts, reach).groupBy(either_way).count())
@@ -59,14 +56,22 @@ def term_contexts(texts: DataFrame, reach: int, size: int) -> DataFrame:
     totals, everything = materialize_measured(
         meetings.groupBy("id").agg(F.expr("sum(count) AS total")), "coalesce(sum(total), 0)"
     )
-    telling = (
-        meetings.where("count > 1")
-        .join(totals, "id")
+    return (
+        meetings.join(totals, "id")
         .join(totals.toDF("feature", "feature_total"), "feature")
-        .withColumn("lift", F.expr(f"ln(count / total * {everything} / feature_total)"))
-        .where("lift > 0")
-        .selectExpr("id", "feature", "ln(count) * lift * lift AS weight")
+        .selectExpr(*meetings.columns, f"ln(count / total * {everything} / feature_total) AS lift")
+    )
+
+
+def term_contexts(texts: DataFrame, reach: int) -> DataFrame:
+    """Describe each term by the company it keeps, from rows with a list of ``terms`` in order.
+
+    A context weighs by how often it meets the term and, above all, by its lift. A term's vector
+    holds every context that beats chance, as ``(id, feature, weight, holders)``.
+    """
+    telling = term_meetings(texts, reach).where("lift > 0")
+    vectors = materialize(
+        telling.selectExpr("id", "feature", "ln(1 + count) * lift * lift AS weight")
     )
-    vectors = materialize(top_per_group(telling, ["id"], [F.desc("weight"), "feature"], size, "at"))
     holders = materialize(vectors.groupBy("feature").agg(F.expr("count(*) AS holders")))
     return vectors.join(holders, "feature")

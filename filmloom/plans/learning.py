@@ -14,7 +14,7 @@ from filmloom.operators.credits import real_people
 from filmloom.operators.documents import film_genres, film_lists
 from filmloom.plans import job
 from filmloom.scratch import materialize, scratch_folder, write_table
-from filmloom.sources.tables import read_analyzer, read_catalogue, read_film_texts
+from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 
 # The films that are kept from training, so that predictions can be checked against them.
 _HELD_OUT = "right(id, 1) IN ('0', '1', '2')"
@@ -31,7 +31,7 @@ def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None
     catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "model")
     terms = _distinct_terms().alias("terms")
     genres = film_lists(catalogue, ["genre"])
-    labelled = read_film_texts(spark, data_dir).join(genres, "id", "left")
+    labelled = read_table(spark, data_dir, "film_work").join(genres, "id", "left")
     films = materialize(labelled.select("id", F.expr("genre.id AS labels"), terms))
     trains = F.expr(f"labels IS NOT NULL AND NOT {_HELD_OUT}")
     NaiveBayes.fit(films.where(trains)).save(target)
@@ -56,7 +56,7 @@ def predict_rating(spark: SparkSession, data_dir: str, target: str | None = None
     catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "model")
     # From here on, only the training films have a rating.
     films = (
-        read_film_texts(spark, data_dir)
+        read_table(spark, data_dir, "film_work")
         .withColumn("rating", usable_rating("rating"))
         .withColumn("held_out", F.expr(f"rating IS NOT NULL AND {_HELD_OUT}"))
         .withColumn("rating", F.expr("if(held_out, NULL, rating)"))
@@ -80,7 +80,7 @@ def description_topics(
     min_share: float = 0.2,
 ) -> DataFrame:
     """Discover themes in the descriptions, and tag each movie with its own as an extra facet."""
-    movies = dated(read_film_texts(spark, data_dir))
+    movies = dated(read_table(spark, data_dir, "film_work"))
     terms = read_analyzer(spark, data_dir).terms("description")
     texts = materialize(movies.select("id", terms.alias("terms"))).where("size(terms) > 0")
     model = write_table(fit_topics(texts, topics), target or scratch_folder(spark, "model"))

@@ -9,11 +9,11 @@ from filmloom.operators.credits import real_people
 from filmloom.operators.graph import CreditGraph
 from filmloom.operators.indexing import TERM, TermIndex
 from filmloom.operators.neighbours import nearest_neighbours
-from filmloom.operators.set_similarity import similar_rows, similar_sets
+from filmloom.operators.set_similarity import similar_groups, similar_rows
 from filmloom.operators.vocabulary import term_contexts
 from filmloom.plans import job
 from filmloom.scratch import materialize
-from filmloom.sources.tables import read_analyzer, read_catalogue, read_film_texts
+from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 
 
 @job
@@ -23,12 +23,10 @@ def films_sharing_cast(
     """All pairs of films made by mostly the same people: sequels and double entries."""
     catalogue = read_catalogue(spark, data_dir)
     graph = CreditGraph.of(catalogue.film_work, real_people(catalogue), catalogue.person_film_work)
-    casts = graph.edges.toDF("set", "item")
-    sizes = casts.groupBy("set").agg(F.expr("count(*) AS size"))
-    pairs = similar_sets(casts, sizes, threshold, min_shared)
+    pairs = similar_groups(graph.edges.toDF("id", "item"), threshold, min_shared)
     for side in "ab":
-        ids = graph.nodes.selectExpr(f"node AS set_{side}", f"id AS {side}")
-        pairs = pairs.join(ids, f"set_{side}")
+        ids = graph.nodes.selectExpr(f"node AS id_{side}", f"id AS {side}")
+        pairs = pairs.join(ids, f"id_{side}")
     films = ["least(a, b) AS film_a", "greatest(a, b) AS film_b"]
     return pairs.selectExpr(*films, "shared", "jaccard")
 
@@ -40,7 +38,7 @@ def near_duplicate_films(
     """All pairs of films whose descriptions have most of their three-word runs in common."""
     run = "xxhash64(words[end - 2], words[end - 1], words[end])"
     shingled = (
-        read_film_texts(spark, data_dir)
+        read_table(spark, data_dir, "film_work")
         # A generator keeps Spark from tokenising again for each use of the words.
         .select("id", F.explode(F.array(tokens("description"))).alias("words"))
         .where(f"array_size(words) >= {max(min_tokens, 3)}")
@@ -61,15 +59,14 @@ def similar_movies(spark: SparkSession, data_dir: str, size: int = 5) -> DataFra
 
 
 @job
-def related_terms(
-    spark: SparkSession, data_dir: str, size: int = 10, reach: int = 5, contexts: int = 50
-) -> DataFrame:
+def related_terms(spark: SparkSession, data_dir: str, size: int = 10, reach: int = 5) -> DataFrame:
     """For each term, those that are used most alike, to widen a search beyond spelling variants.
 
-    Terms are related if the same words stand around them, even if they never meet.
+    Terms are related if the same words stand around them, even if they never meet. The
+    ``similarity`` is the cosine of their whole context vectors.
     """
-    movies = dated(read_film_texts(spark, data_dir))
+    movies = dated(read_table(spark, data_dir, "film_work"))
     terms = read_analyzer(spark, data_dir).terms(F.concat_ws(" ", "title", "description"))
-    vectors = term_contexts(movies.select(terms.alias("terms")), reach, contexts)
+    vectors = term_contexts(movies.select(terms.alias("terms")), reach)
     related = nearest_neighbours(vectors, size)
     return related.toDF("term", "related_term", "related_rank", "similarity")

@@ -73,11 +73,11 @@ def test_collaboration_distance(spark, odd_dir, around, real_ids):
     assert found == [(key, origin, steps.get(key)) for key in real_ids]
 
 
-@pytest.mark.parametrize(("length", "tail_credits"), [(5, 0), (2_000, 10_000)])
-def test_distances_along_a_chain(spark, length, tail_credits):
+def test_distances_along_a_long_chain(spark):
+    length = 35
     credits = [(-1 - n, n + step) for n in range(length) for step in (0, 1)] + [(-9_999, 9_999)]
     graph = CreditGraph(None, frame(spark, "film bigint, person bigint", credits))
-    found = graph.distances(frame(spark, "person bigint", [(0,)]), tail_credits)
+    found = graph.distances(frame(spark, "person bigint", [(0,)]))
     assert values(found) == [(n, n) for n in range(length + 1)]
 
 

@@ -97,3 +97,20 @@ def test_planted_themes_are_found(spark, tmp_path):
     found = {(int(tag["id"][0]), tag["topic_no"], tag["topic_label"]) for tag in tags}
     assert len(found) == len({topic for _, topic, _ in found}) == len(themes)
     assert all(label.split(", ")[0] in themes[theme] for theme, _, label in found)
+
+
+def test_a_theme_of_rare_terms_is_found(spark, tmp_path):
+    draw = random.Random(1)
+    # The 2,100 common terms occur 40 times each, so all rank above the rare ones.
+    themes = {"common": (2_100, 40), "rare": (60, 30)}
+    films = []
+    for theme, (size, times) in themes.items():
+        terms = [f"{theme}{number}" for number in range(size)] * times
+        draw.shuffle(terms)
+        films += [
+            (f"{theme}-{start}", None, " ".join(terms[start : start + 6]), None, T1)
+            for start in range(0, len(terms), 6)
+        ]
+    tags = rows(description_topics(spark, write_tables(tmp_path, film_work=films), topics=2))
+    assert len(tags) == len(films)
+    assert all(tag["topic_label"][:4] == tag["id"][:4] for tag in tags)

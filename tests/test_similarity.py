@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from filmloom.operators.neighbours import Width, nearest_neighbours
+from filmloom.operators import neighbours
+from filmloom.operators.neighbours import QualityNotReached, Width, nearest_neighbours
 from filmloom.operators.set_similarity import similar_rows, similar_sets
 from filmloom.operators.vocabulary import term_contexts
 from filmloom.plans.similarity import related_terms, similar_movies
@@ -78,7 +79,7 @@ def test_similar_movies_are_exactly_scored_and_nearly_the_nearest(spark, request
     assert achieved >= 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
-def test_a_search_that_is_too_narrow_is_widened(spark, caplog):
+def test_a_search_that_is_too_narrow_is_widened(spark):
     draw = np.random.default_rng(0)
     matrix = draw.random((60, 12)) * (draw.random((60, 12)) < 0.5)
     given = [(str(r), str(c), matrix[r, c], 60) for r, c in zip(*matrix.nonzero())]
@@ -90,8 +91,8 @@ def test_a_search_that_is_too_narrow_is_widened(spark, caplog):
         return sum(values(nearest_neighbours(weights, 3, widths=widths), "similarity")) / attainable
 
     assert quality(Width(1, 2), Width(12, 500)) == pytest.approx(1)
-    assert "quality" not in caplog.text
-    assert f"quality of only {quality(Width(1, 2)):.2f}" in caplog.text
+    with pytest.raises(QualityNotReached):
+        quality(Width(1, 2))
 
 
 def test_terms_in_the_same_company_are_related(spark, tmp_path):
@@ -107,17 +108,36 @@ def test_terms_in_the_same_company_are_related(spark, tmp_path):
     assert all((nearest[a], nearest[b]) == (b, a) for a, b in scenes.values())
 
 
+def _plain_contexts(texts, reach):
+    near = [(a, b) for text in texts for at, a in enumerate(text) for b in text[at + 1 :][:reach]]
+    meetings = Counter(pair for a, b in near if a != b for pair in ((a, b), (b, a)))
+    totals = Counter(a for a, _ in meetings.elements())
+    return {
+        (a, b): math.log(1 + count) * lift**2
+        for (a, b), count in meetings.items()
+        if (lift := math.log(count * totals.total() / (totals[a] * totals[b]))) > 0
+    }
+
+
 def test_contexts_are_weighed_by_frequency_and_lift(spark):
     draw = random.Random(3)
     texts = [draw.choices("aabcdefgя", k=draw.randrange(9)) for _ in range(40)]
-    near = [(a, b) for text in texts for at, a in enumerate(text) for b in text[at + 1 : at + 3]]
-    meetings = Counter(pair for a, b in near if a != b for pair in ((a, b), (b, a)))
-    totals, expected = Counter(a for a, _ in meetings.elements()), {}
-    for (a, b), count in meetings.items():
-        lift = math.log(count * totals.total() / (totals[a] * totals[b]))
-        if count > 1 and lift > 0:
-            expected[a, b] = math.log(count) * lift**2
-
     given = frame(spark, "terms array<string>", [(text,) for text in [*texts, None]])
-    found = values(term_contexts(given, reach=2, size=20), "id", "feature", "weight")
-    assert {(a, b): weight for a, b, weight in found} == pytest.approx(expected)
+    found = values(term_contexts(given, reach=2), "id", "feature", "weight")
+    assert {(a, b): weight for a, b, weight in found} == pytest.approx(_plain_contexts(texts, 2))
+
+
+def test_related_terms_are_scored_on_their_whole_vectors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "_FEATURES_AT_ONCE", 64)
+    draw = random.Random(4)
+    texts = [[first, *draw.choices(range(300), k=11)] for first in range(300)]
+    matrix = np.zeros((300, 300))
+    for cell, weight in _plain_contexts(texts, 5).items():
+        matrix[cell] = weight
+    assert np.median(np.count_nonzero(matrix, axis=1)) > 50
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    films = [(str(n), None, " ".join(map(str, text)), None, T1) for n, text in enumerate(texts)]
+    related = related_terms(spark, write_tables(tmp_path, film_work=films))
+    found = values(related, "term", "related_term", "similarity")
+    assert len(found) == 3_000
+    assert all(cosine == pytest.approx(unit[int(a)] @ unit[int(b)]) for a, b, cosine in found)
