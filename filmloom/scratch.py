@@ -1,5 +1,6 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so they outlive executors."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,7 +23,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not runs_on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="filmloom-"))
+    own = tempfile.TemporaryDirectory(prefix="filmloom-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

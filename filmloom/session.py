@@ -18,8 +18,6 @@ JOB_DEFAULTS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Links and text compress well, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # Look up each term of a search in the pages' statistics, not just the range they span.
-    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
 }
 
 LOCAL_DEFAULTS = {
@@ -47,6 +45,12 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def hash_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a new table is hashed: ``spark.filmloom.hashPartitions``."""
+    default = "16" if runs_on_one_machine(spark) else "1024"
+    return int(spark.conf.get("spark.filmloom.hashPartitions", default))
+
+
 def default_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that suit the session's master. A chosen shuffle width is never overruled."""
     if runs_on_one_machine(spark):

@@ -48,17 +48,22 @@ class DocumentSink(Protocol):
 
 @dataclass(frozen=True)
 class DocumentStore:
-    """Collections in the subfolders of ``root``, at most ``batch_size`` documents to a file."""
+    """Collections in the subfolders of ``root``, at most ``batch_size`` documents to a file.
+
+    A ``hashed`` store partitions them by id, for a writer that looks up a few of them at a time.
+    """
 
     spark: SparkSession
     root: str
     batch_size: int | None = None
+    hashed: bool = False
 
     def table(self, index_name: str) -> KeyedTable:
         """The table behind a collection."""
         path = f"{self.root}/{index_name}"
         schema = stored_schema(index_name)
-        return KeyedTable(self.spark, path, schema, ["id"], rows_per_file=self.batch_size)
+        layout = {"rows_per_file": self.batch_size, "hash_by": "id" if self.hashed else None}
+        return KeyedTable(self.spark, path, schema, ["id"], **layout)
 
     def create(self, index_name: str) -> None:
         """Create a collection if it is absent, and keep an existing one."""

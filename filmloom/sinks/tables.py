@@ -2,8 +2,9 @@
 
 Every write adds a folder that holds only what was written, and a read combines the folders. A
 folder counts once Spark has marked it ``_SUCCESS``, so a write that dies leaves the table as it
-was. Nothing is overwritten or removed, which also keeps earlier DataFrames of a table valid.
-One writer at a time is assumed.
+was. Nothing is overwritten, and a DataFrame of a table stays valid for `KEPT_VERSIONS` more
+writes. After that, a process removes the superseded folders that it wrote itself, so a service can
+run for ever. One writer at a time is assumed.
 
 Writes are numbered from 0. A stream gives each write its batch's number as ``version`` and
 computes it from the version before. Writing a version again takes the place of the first attempt,
@@ -11,22 +12,32 @@ so a replayed batch counts once.
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import cached_property, lru_cache, reduce
+from operator import and_
+from posixpath import basename
 from typing import NamedTuple, Self
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from filmloom import files
 from filmloom.frames import empty_frame, same_values, union_all
 from filmloom.schemas import LONG, record
+from filmloom.session import hash_partitions
 
 # This many folders of like size are merged, so a long history is read from logarithmically few.
 FAN_IN = 8
 
+# This many versions before the latest can still be read.
+KEPT_VERSIONS = 8
+
+# By table, the folders that this process wrote, each with the last version that used it.
+_own_folders: dict[str, dict[files.OwnFolder, int]] = defaultdict(dict)
+
 
 class SchemaMismatch(ValueError):
     """A stored table was declared with another schema than the one asked for."""
@@ -47,7 +58,11 @@ class _Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that keeps every row written. Each file is sorted by ``sort_by``."""
+    """A table that keeps every row written. Each file is sorted by ``sort_by``.
+
+    Rows can be partitioned by the few values of the columns ``partition_by``, and by a hash of the
+    SQL expression ``hash_by``. A large partition gets many files, so a hot key is still split.
+    """
 
     spark: SparkSession
     path: str
@@ -55,6 +70,8 @@ class AppendTable:
     _: KW_ONLY
     sort_by: Sequence[str] = ()
     rows_per_file: int | None = None
+    partition_by: Sequence[str] = ()
+    hash_by: str | None = None
 
     def create(self) -> Self:
         """Declare the table if it is absent. An existing one is kept but must have this schema."""
@@ -70,9 +87,24 @@ class AppendTable:
         folders = self._folders()
         return folders[-1].last if folders else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows now, or as they stood after an earlier write."""
-        return self._visible(self._combine(self._folders(version)))
+    def read(self, version: int | None = None, partitions: Column | None = None) -> DataFrame:
+        """The rows now, or as they stood after a recent write; all, or those of some partitions."""
+        if version is not None and version < (self.version() or 0) - KEPT_VERSIONS:
+            raise LookupError(f"Version {version} of {self.path} has expired.")
+        return self._visible(self._combine(self._folders(version), partitions))
+
+    def partitions_of(self, keys: DataFrame) -> Column | None:
+        """A filter for `read`: the partitions where rows would lie that agree with these keys.
+
+        The keys need the columns of ``hash_by``. Only partition values are collected, so there may
+        be any number of keys.
+        """
+        if self.hash_by:
+            keys = keys.withColumn("_part", self._hash_partition)
+        if not (names := [name for name in self._partition_columns if name in keys.columns]):
+            return None
+        found = keys.agg(*map(F.collect_set, names)).first()
+        return reduce(and_, (F.col(name).isin(values) for name, values in zip(names, found)))
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows, and return just these as stored."""
@@ -90,23 +122,46 @@ class AppendTable:
             self._write(self.read(), 0, folders[-1].last)
 
     def unused_folders(self) -> list[str]:
-        """Merged, replaced and unfinished folders, which may be expired while no job is running."""
+        """Superseded and unfinished folders. Those of earlier runs are left to their owner."""
         used = {folder.path for folder in self._folders()}
         return sorted(set(files.find(self.spark, self.path, "[0-9]*")) - used)
 
     def _file_schema(self) -> StructType:
         return self.schema
 
-    def _combine(self, folders: list[_Folder]) -> DataFrame:
-        return self._scan([folder.path for folder in folders])
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [*self.partition_by, *(["_part"] if self.hash_by else [])]
+
+    @cached_property
+    def _hash_partition(self) -> Column:
+        """A row's partition. Their number is fixed when the table is first used."""
+        declaration = f"{self.path}/_partitions"
+        if not files.exists(self.spark, declaration):
+            files.write_text(self.spark, declaration, str(hash_partitions(self.spark)))
+        count = int(files.read_text(self.spark, declaration))
+        return F.expr(f"pmod(xxhash64({self.hash_by}), {count})")
+
+    @cached_property
+    def _open_partitioned(self) -> Callable[[str], DataFrame]:
+        """Opens a folder. A finished one never changes, so its many files are listed only once."""
+        schema = StructType([*self._file_schema(), *record(_part=LONG)])
+        return lru_cache(4 * FAN_IN)(lambda path: self.spark.read.schema(schema).parquet(path))
+
+    def _combine(self, folders: list[_Folder], partitions: Column | None = None) -> DataFrame:
+        return self._scan([folder.path for folder in folders], partitions)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, paths: list[str], partitions: Column | None = None) -> DataFrame:
+        schema = self._file_schema()
         if not paths:
-            return empty_frame(self.spark, self._file_schema())
-        return self.spark.read.schema(self._file_schema()).parquet(*paths)
+            return empty_frame(self.spark, schema)
+        if not self.partition_by and partitions is None:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        rows = union_all(map(self._open_partitioned, paths))
+        return (rows if partitions is None else rows.where(partitions)).selectExpr(*schema.names)
 
     def _next_version(self) -> int:
         latest = self.version()
@@ -117,7 +172,7 @@ class AppendTable:
         finished = []
         for marker in files.find(self.spark, self.path, "[0-9]*/_SUCCESS"):
             path = marker.rpartition("/")[0]
-            finished.append(_Folder(*map(int, path.rpartition("/")[2].split("-")[:3]), path))
+            finished.append(_Folder(*map(int, basename(path).split("-")[:3]), path))
         chosen, limit = [], float("inf") if version is None else version
         for folder in sorted(finished, reverse=True):
             if folder.last <= limit:
@@ -134,23 +189,42 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         serial = max((folder.serial + 1 for folder in self._folders()), default=0)
-        path = f"{self.path}/{serial:08d}-{first}-{last}-{uuid4().hex}"
+        folder = files.OwnFolder(self.spark, self.path, f"{serial:08d}-{first}-{last}")
+        _own_folders[self.path][folder] = last
         rows = rows.withColumn("_version", F.lit(last)).to(self._file_schema())
+        if self.hash_by:
+            rows = rows.withColumn("_part", self._hash_partition)
+        if partitions := self._partition_columns:
+            rows = rows.hint("rebalance", *partitions)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
+            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .option("maxRecordsPerFile", self.rows_per_file or 0)
-            .parquet(path)
+            .parquet(folder.path, partitionBy=partitions or None)
         )
-        return self._scan([path])
+        self._expire(last)
+        return self._scan([folder.path])
+
+    def _expire(self, version: int) -> None:
+        own, used = _own_folders[self.path], {basename(folder.path) for folder in self._folders()}
+        for folder in list(own):
+            if basename(folder.path) in used:
+                own[folder] = version
+            elif own[folder] < version - KEPT_VERSIONS:
+                folder.remove()
+                del own[folder]
 
 
 @dataclass(frozen=True)
 class KeyedTable(AppendTable):
-    """A table whose rows are replaced by ``key``. A key may have several rows."""
+    """A table whose rows are replaced by ``key``. A key may have several rows.
+
+    ``hash_by`` normally depends on the key alone. If it does not, set ``keys_span_partitions``.
+    """
 
     key: Sequence[str]
+    keys_span_partitions: bool = False
 
     def upsert(
         self, rows: DataFrame, replacing: DataFrame | None = None, version: int | None = None
@@ -168,20 +242,23 @@ class KeyedTable(AppendTable):
         """Upsert those rows whose ``sequence`` exceeds the one stored under their key, if any."""
         same_key = same_values("offered", "held", self.key)
         outdated = F.expr(f"{same_key} AND offered.{sequence} <= held.{sequence}")
-        self.upsert(rows.alias("offered").join(self.read().alias("held"), outdated, "left_anti"))
+        held = self.read(partitions=self.partitions_of(rows))
+        self.upsert(rows.alias("offered").join(held.alias("held"), outdated, "left_anti"))
 
     def _file_schema(self) -> StructType:
         return StructType([*self.schema, *record(_deleted=BooleanType(), _version=LONG)])
 
-    def _combine(self, folders: list[_Folder]) -> DataFrame:
+    def _combine(self, folders: list[_Folder], partitions: Column | None = None) -> DataFrame:
         """Hide the rows whose key comes again later. With few such keys no row is shuffled."""
         scan = super()._combine
         if len(folders) < 2:
-            return scan(folders)
-        later = scan(folders[1:]).groupBy(*self.key).agg(F.expr("max(_version) AS latest"))
+            return scan(folders, partitions)
+        rewritten = scan(folders[1:], None if self.keys_span_partitions else partitions)
+        later = rewritten.groupBy(*self.key).agg(F.expr("max(_version) AS latest"))
         hidden = F.expr(f"{same_values('older', 'later', self.key)} AND _version < latest")
-        older = scan(folders[:-1]).alias("older").join(later.alias("later"), hidden, "left_anti")
-        return older.union(scan(folders[-1:]))
+        older = scan(folders[:-1], partitions).alias("older")
+        standing = older.join(later.alias("later"), hidden, "left_anti")
+        return standing.union(scan(folders[-1:], partitions))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("_deleted IS NULL").drop("_deleted", "_version")
@@ -206,8 +283,8 @@ class CounterTable(AppendTable):
     def _nonzero(self, rows: DataFrame) -> DataFrame:
         return rows.where(" OR ".join(f"{name} != 0" for name in self._counts()))
 
-    def _combine(self, folders: list[_Folder]) -> DataFrame:
-        stored = super()._combine(folders)
+    def _combine(self, folders: list[_Folder], partitions: Column | None = None) -> DataFrame:
+        stored = super()._combine(folders, partitions)
         if len(folders) < 2:
             return stored
         sums = [F.expr(f"sum({name}) AS {name}") for name in self._counts()]

@@ -1,13 +1,14 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from filmloom.operators.ordering import latest_per_key
 from filmloom.plans import audits, browse, corpus, documents, search, sync
 from filmloom.scratch import scratch_folder
-from filmloom.session import JOB_DEFAULTS, apply_defaults
+from filmloom.session import JOB_DEFAULTS, WIDE_SHUFFLES, apply_defaults, default_settings
 from filmloom.sources.tables import read_table
 from tests.support import settings
 
@@ -69,3 +70,14 @@ def test_chosen_settings_win_over_the_defaults(spark):
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_shuffles_start_wide_unless_a_width_was_chosen(master):
+    def defaults(chosen):
+        return default_settings(
+            SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=chosen)
+        )
+
+    assert WIDE_SHUFFLES.items() <= defaults({}).items()
+    assert not WIDE_SHUFFLES.keys() & defaults({"spark.sql.shuffle.partitions": "50"}).keys()

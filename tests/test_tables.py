@@ -55,6 +55,34 @@ def test_earlier_reads_stay_valid(keyed, rows_of):
     assert len(keyed.unused_folders()) == 1
 
 
+def test_a_long_run_keeps_few_folders_and_removes_only_its_own(spark, target, rows_of, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 2)
+    state = AppendTable(spark, f"{target}/state", SCHEMA)
+    counters = CounterTable(spark, f"{target}/counters", SCHEMA, ["key"])
+    rows_of(("earlier run", 0)).write.parquet(earlier := f"{state.path}/00000000-0-0-earlier")
+    for step in range(30):
+        state.replace(rows_of(("step", step)))
+        counters.add(rows_of(("steps", 1)))
+        assert len(list(Path(state.path).iterdir())) <= 4
+        assert len(list(Path(counters.path).iterdir())) <= 13
+    assert values(counters.read()) == [("steps", 30)]
+    assert values(counters.read(27)) == [("steps", 28)]
+    assert Path(earlier).exists()
+    with pytest.raises(LookupError):
+        counters.read(26)
+
+
+def test_a_hashed_table_reads_only_the_partitions_of_some_keys(spark, target, rows_of):
+    hashed = KeyedTable(spark, target, SCHEMA, ["key"], hash_by="key")
+    hashed.upsert(rows_of(*((str(n), 0) for n in range(200))))
+    hashed.upsert(rows_of(("1", 1)), replacing=rows_of(("2", 0)))
+    nearby = dict(values(hashed.read(partitions=hashed.partitions_of(rows_of(("1", 0), ("2", 0))))))
+    assert nearby["1"] == 1 and "2" not in nearby and len(nearby) < 50
+    assert values(hashed.read(partitions=hashed.partitions_of(rows_of()))) == []
+    assert KeyedTable(spark, target, SCHEMA, ["key"]).read().count() == 199
+
+
 def test_only_a_newer_row_wins(keyed, rows_of):
     keyed.upsert_newer(rows_of(("a", 5), ("b", 5)), "n")
     keyed.upsert_newer(rows_of(("a", 4), ("b", 6), ("c", 1)), "n")
