@@ -1,10 +1,13 @@
 """Strict schemas: a document may lack declared fields, but may not add or mistype any."""
 
 import json
+import re
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -23,6 +26,19 @@ BAD_ID = "bad_id"
 UNDECLARED_FIELD = "undeclared_field"
 WRONG_TYPE = "wrong_type"
 
+# A decoded message of any collection, and the outcome of checking one.
+_ANY_DOCUMENT = record(
+    **{f.name: f.dataType for schema in DOCUMENT_SCHEMAS.values() for f in schema}
+)
+_CHECKED = record(doc_id=TEXT, verdict=TEXT, document=_ANY_DOCUMENT)
+
+# JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
+
+_JSON_PIECE = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.', re.DOTALL)
+_SAFE_DEPTH = 100
+
 
 class RefusedDocuments(ValueError):
     """Documents do not fit their collection's strict schema."""
@@ -66,7 +82,8 @@ def document_verdict(document: object, schema: StructType) -> str:
     """The gravest fault of one decoded document, or ``ok``."""
     if not isinstance(document, dict):
         return MALFORMED
-    if not (isinstance(document.get("id"), str) and document["id"]):
+    key = document.get("id")
+    if not (isinstance(key, str) and key) or _HALF_CHARACTER.search(key):
         return BAD_ID
     faults: set[str] = set()
     _note_faults(document, schema, faults)
@@ -77,29 +94,58 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _check_messages(index_names: pd.Series, texts: pd.Series) -> pd.DataFrame:
+def _shallow(text: str, decode: Callable[[str], object]) -> str:
+    """Check the very deep parts of a JSON text one by one, and put empty lists in their place.
+
+    No schema reaches that deep, so the verdict stays the same.
+    """
+    pieces, opened = [], []
+    for piece in _JSON_PIECE.findall(text):
+        if piece in ("[", "{"):
+            opened.append(len(pieces))
+        pieces.append(piece)
+        if piece in ("]", "}") and opened:
+            start = opened.pop()
+            if opened and len(opened) % _SAFE_DEPTH == 0:
+                decode("".join(pieces[start:]))
+                pieces[start:] = ["[]"]
+    return "".join(pieces) if not opened else ""
+
+
+def _check_messages(index_names: pa.Array, texts: pa.Array) -> pa.Array:
     decode = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant).decode
 
-    def check(index_name: str, text: str | None) -> tuple[str | None, str]:
+    def decode_any_depth(text: str) -> object:
+        try:
+            return decode(text)
+        except RecursionError:
+            return decode(_shallow(text, decode))
+
+    def check(index_name: str, text: str | None) -> tuple[str | None, str, dict | None]:
         if index_name not in DOCUMENT_SCHEMAS:
-            return None, UNKNOWN_INDEX
+            return None, UNKNOWN_INDEX, None
         try:
-            document = decode(text)
-        except (TypeError, ValueError, RecursionError):
-            return None, MALFORMED
+            document = decode_any_depth(text or "")
+        except ValueError:
+            return None, MALFORMED, None
         verdict = document_verdict(document, DOCUMENT_SCHEMAS[index_name])
-        if verdict in (MALFORMED, BAD_ID):
-            return None, verdict
-        # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
-        return document["id"].encode(errors="replace").decode(), verdict
+        if verdict != OK:
+            return None if verdict in (MALFORMED, BAD_ID) else document["id"], verdict, None
+        if _SURROGATE_ESCAPE.search(text):
+            spelled_out = json.dumps(document, ensure_ascii=False)
+            document = json.loads(_HALF_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", spelled_out))
+        return document["id"], OK, document
 
-    return pd.DataFrame(map(check, index_names, texts), columns=["doc_id", "verdict"])
+    checked = list(map(check, index_names.to_pylist(), texts.to_pylist()))
+    return pa.array(checked, to_arrow_type(_CHECKED))
 
 
 def check_json(index_name: Column | str, text: Column | str) -> Column:
-    """``(doc_id, verdict)`` for a JSON document sent to a collection.
+    """``(doc_id, verdict, document)`` for a JSON text sent to a collection.
 
     Spark's own JSON readers cannot decide this: they skip unknown fields, turn numbers into
-    strings and ignore text after the closing brace.
+    strings and ignore text after the closing brace. The typed ``document`` of an accepted text
+    comes from the same parser, so the two cannot disagree. Half of a surrogate pair makes an id
+    bad, and becomes U+FFFD in other text.
     """
-    return F.pandas_udf(_check_messages, record(doc_id=TEXT, verdict=TEXT))(index_name, text)
+    return F.arrow_udf(_check_messages, _CHECKED)(index_name, text)

@@ -18,7 +18,7 @@ REJECTS = record(seq_no=LONG, index_name=TEXT, doc_id=TEXT, verdict=TEXT, doc=TE
 
 
 def check_messages(queue: DataFrame) -> DataFrame:
-    """Each delivered message with its document's id and its verdict under the strict schemas.
+    """Each delivered message with its id, its strict verdict and, if accepted, its document.
 
     Repeated deliveries are kept, since dropping them here would shuffle all of the text.
     """
@@ -27,18 +27,15 @@ def check_messages(queue: DataFrame) -> DataFrame:
 
 
 def accepted_documents(messages: DataFrame, index_name: str) -> DataFrame:
-    """The last accepted version of each of a collection's documents. Only these are decoded."""
+    """The last accepted version of each of a collection's documents."""
     accepted = messages.where(f"verdict = '{OK}' AND index_name = '{index_name}'")
-    return (
-        latest_per_key(accepted, ["doc_id"], "seq_no")
-        .withColumn("document", F.from_json("doc", DOCUMENT_SCHEMAS[index_name][1:]))
-        .selectExpr("doc_id AS id", "document.*", "seq_no AS _seq_no")
-    )
+    fields = [f"document.{name}" for name in DOCUMENT_SCHEMAS[index_name].names]
+    return latest_per_key(accepted.selectExpr(*fields, "seq_no AS _seq_no"), ["id"], "_seq_no")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The refused messages, once each."""
-    return messages.where(f"verdict != '{OK}'").distinct()
+    return messages.where(f"verdict != '{OK}'").select(REJECTS.names).distinct()
 
 
 def with_superseded(rejects: DataFrame, messages: DataFrame) -> DataFrame:
@@ -56,10 +53,14 @@ class Loader:
 
     A document remembers the number of the message it came from, so messages may arrive late or
     again, in any batches. With ``fail_fast`` a refused message stops the load before any write.
+    A loader that gets many small batches should be ``hashed``, so that each reads few partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fail_fast: bool = False):
-        self.store = DocumentStore(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, fail_fast: bool = False, hashed: bool = False
+    ):
+        self.store = DocumentStore(spark, root, hashed=hashed)
+        self._tables = {index_name: self.store.table(index_name) for index_name in COLLECTIONS}
         self.rejects = KeyedTable(spark, f"{root}/rejects", REJECTS, ["seq_no"])
         self.fail_fast = fail_fast
 
@@ -74,7 +75,7 @@ class Loader:
             run_together(self.store.spark, [partial(self.rejects.upsert, rejects), *upserts])
 
     def _upsert(self, messages: DataFrame, index_name: str) -> None:
-        table = self.store.table(index_name).create()
+        table = self._tables[index_name].create()
         table.upsert_newer(accepted_documents(messages, index_name), "_seq_no")
 
     def documents(self) -> DataFrame:

@@ -25,6 +25,10 @@ VERDICTS = [
     ("movies", '{"id": "a", "imdb_rating": 07}', "malformed"),
     ("genre", '{"name": 1, "extra": 1}', "bad_id"),
     ("genre", '{"id": "a", "id": null}', "bad_id"),
+    ("genre", '{"id": "i\\ud800"}', "bad_id"),
+    ("genre", '{"id": "a", "name": ' + "[" * 20_000 + '"]"' + "]" * 20_000 + "}", "wrong_type"),
+    ("genre", '{"id": "a", "name": ' + "[" * 20_000 + "1," + "]" * 20_000 + "}", "malformed"),
+    ("genre", '{"id": "a", "name": ' + "[" * 20_000 + "}", "malformed"),
     ("genre", '{"id": "a", "name": 1, "extra": null}', "undeclared_field"),
     ("movies", '{"id": "a", "actors": [7, {"age": 7}]}', "undeclared_field"),
     ("movies", '{"id": "a", "actors": {"age": 7}}', "wrong_type"),
@@ -59,6 +63,23 @@ def test_escapes_are_decoded_and_the_last_of_repeated_keys_counts(spark, target)
     ]
 
 
+def test_an_accepted_document_is_stored_whole_under_its_own_id(spark, target):
+    docs = [
+        '{"id": "e", "title": "t", "imdb_rating": 7.' + "1" * 1_200 + ', "description": "d"}',
+        '{"id": "i?", "title": "real"}',
+        '{"id": "i\\ud800", "title": "rival"}',
+        '{"id": "j", "title": "half \\ud800"}',
+    ]
+    loader = Loader(spark, target)
+    loader.load(frame(spark, QUEUE, [(n, "movies", doc) for n, doc in enumerate(docs)]), ["movies"])
+    assert values(loader.documents(), "id", "title", "imdb_rating", "description") == [
+        ("e", "t", pytest.approx(64 / 9), "d"),
+        ("i?", "real", None, None),
+        ("j", "half \ufffd", None, None),
+    ]
+    assert values(loader.rejects.read(), "seq_no", "verdict") == [(2, "bad_id")]
+
+
 def test_loading_again_changes_nothing(spark, small_dir, target):
     loader, queue = Loader(spark, target), read_table(spark, small_dir, "load_queue")
     for delivery in (queue, queue.where("seq_no != 3")):
