@@ -1,11 +1,15 @@
 """Load documents into a search server through its HTTP bulk API."""
 
 import json
+import ssl
 import time
-from collections.abc import Callable, Iterator, Mapping
+from base64 import b64encode
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import chain
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 from uuid import uuid4
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from filmloom import files
+from filmloom.frames import union_all
+from filmloom.keys import lacking_key
 from filmloom.operators.documents import whole_documents
 from filmloom.retry import RETRY_SECONDS, retrying
 from filmloom.schemas import DOCUMENT_SCHEMAS, DOUBLE, NAME_FIELD, TEXT, record
@@ -43,6 +49,10 @@ _BUSY = {
     HTTPStatus.GATEWAY_TIMEOUT,
 }
 
+# No request is larger than this by default, so a larger document is refused without being sent.
+MAX_REQUEST_BYTES = 32 << 20
+TOO_LARGE = "The document is too large for the server."
+
 _RECEIPTS = record(index_name=TEXT, id=TEXT, outcome=TEXT, error=TEXT)
 
 
@@ -70,42 +80,79 @@ def index_definition(index_name: str) -> dict:
     return {"settings": {"refresh_interval": "1s", "analysis": analysis}, "mappings": mappings}
 
 
-def bulk_entries(documents: DataFrame, index_name: str) -> DataFrame:
-    """``(index_name, id, entry)``: the two lines of a bulk request that index each document."""
+def bulk_entries(documents: DataFrame, index_name: str, max_bytes: int) -> DataFrame:
+    """``(index_name, id, entry)``: the two lines of a bulk request that index each document.
+
+    The entry is null if it would not fit a request of ``max_bytes``. A document in segments is
+    first measured by these, so one that is far too large is never put together.
+    """
+    documents, unsent = conform(documents, index_name), []
+    if index_name == "person":
+        documents = materialize(documents)
+        films_bytes = F.octet_length(json_line(F.col("films"))) - len("[]")
+        segments = documents.where("_segment IS NOT NULL")
+        sizes = segments.groupBy("id").agg(F.sum(films_bytes).alias("bytes"))
+        oversized = materialize(sizes.where(f"bytes > {max_bytes}").select("id"))
+        documents, unsent = lacking_key(documents, "id", oversized), [oversized]
     address = F.struct(F.lit(index_name).alias("_index"), F.col("id").alias("_id"))
     lines = [json_line(F.struct(address.alias("index"))), json_line(document_source(index_name))]
-    return whole_documents(conform(documents, index_name), index_name).select(
-        F.lit(index_name).alias("index_name"), "id", F.concat_ws("\n", *lines).alias("entry")
+    entries = whole_documents(documents, index_name).select(
+        "id", F.concat_ws("\n", *lines).alias("entry")
+    )
+    return union_all([entries, *unsent]).selectExpr(
+        f"'{index_name}' AS index_name",
+        "id",
+        f"if(octet_length(entry) < {max_bytes}, entry, NULL) AS entry",
     )
 
 
-def http_exchange(request: Request) -> tuple[int, bytes]:
-    """Send one request and return the status and body of the answer."""
+def basic_login(user: str, password: str) -> dict[str, str]:
+    """The header with which a `Connection` logs in by name and password."""
+    return {"Authorization": "Basic " + b64encode(f"{user}:{password}".encode()).decode()}
+
+
+def http_exchange(request: Request, ca_file: str | None = None) -> tuple[int, bytes]:
+    """Send one request and return the status and body of the answer.
+
+    The server's certificate is always verified: against ``ca_file``, or else the system's
+    authorities. One that fails is an error of its own, since trying again would not help.
+    """
+    context = ssl.create_default_context(cafile=ca_file)
     try:
-        with urlopen(request, timeout=60) as answer:
+        with urlopen(request, timeout=60, context=context) as answer:
             return answer.status, answer.read()
     except HTTPError as refusal:
         return refusal.code, refusal.read()
     except (OSError, HTTPException) as failure:
+        if isinstance(cause := getattr(failure, "reason", None), ssl.SSLCertVerificationError):
+            raise cause from None
         raise ConnectionError(f"No answer from the search server: {failure}") from failure
 
 
 @dataclass(frozen=True)
 class Connection:
-    """How to reach the server. Lost connections and busy answers are retried with back-off."""
+    """How to reach the server. Lost connections and busy answers are retried with back-off.
+
+    A request holds at most ``batch_size`` documents and ``max_request_bytes``. ``ca_file``, which
+    the executors must have too, vouches for a server with its own certificate. ``exchange``
+    replaces HTTP.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 500
     retry_seconds: float = RETRY_SECONDS
-    exchange: Callable[[Request], tuple[int, bytes]] = http_exchange
+    exchange: Callable[[Request], tuple[int, bytes]] | None = None
+    max_request_bytes: int = MAX_REQUEST_BYTES
+    ca_file: str | None = None
 
     def _call(self, method: str, path: str, body: str = "") -> tuple[int, str]:
         content_type = "application/x-ndjson" if path == "_bulk" else "application/json"
         headers = {"Content-Type": content_type, **self.headers}
         address = f"{self.url.rstrip('/')}/{path}"
         request = Request(address, body.encode() or None, headers, method=method)
-        status, answer = self.exchange(request)
+        exchange = self.exchange or partial(http_exchange, ca_file=self.ca_file)
+        status, answer = exchange(request)
         if status in _BUSY:
             raise ConnectionError(f"The search server is busy ({status}).")
         return status, answer.decode()
@@ -132,7 +179,7 @@ class Connection:
             status, answer = self._call("POST", "_bulk", "\n".join([*entries, ""]))
             if status == HTTPStatus.REQUEST_ENTITY_TOO_LARGE:
                 if not (half := len(entries) // 2):
-                    return ["The document is too large for the server."]
+                    return [TOO_LARGE]
                 return self.post_entries(entries[:half]) + self.post_entries(entries[half:])
             if status != HTTPStatus.OK:
                 raise RuntimeError(f"The bulk request failed: {status} {answer}")
@@ -143,14 +190,26 @@ class Connection:
 
         return retrying(attempt, self.retry_seconds)
 
+    def _requests(self, entries: Iterable[str]) -> Iterator[list[str]]:
+        batch, size = [], 0
+        for entry in entries:
+            entry_size = len(entry.encode()) + 1
+            if len(batch) == self.batch_size or size + entry_size > self.max_request_bytes:
+                yield batch
+                batch, size = [], 0
+            batch.append(entry)
+            size += entry_size
+        if batch:
+            yield batch
+
     def post_partition(self, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Send a task's entries in batches and yield a receipt for each."""
+        """Send a task's `bulk_entries` in bounded requests and yield a receipt for each."""
         for frame in frames:
-            for start in range(0, len(frame), self.batch_size):
-                batch = frame.iloc[start : start + self.batch_size]
-                errors = self.post_entries(batch["entry"].tolist())
-                outcomes = ["refused" if error else "indexed" for error in errors]
-                yield batch[["index_name", "id"]].assign(outcome=outcomes, error=errors)
+            requests = self._requests(frame["entry"].dropna())
+            answers = chain.from_iterable(map(self.post_entries, requests))
+            errors = [next(answers) if is_sent else TOO_LARGE for is_sent in frame["entry"].notna()]
+            outcomes = ["refused" if error else "indexed" for error in errors]
+            yield frame[["index_name", "id"]].assign(outcome=outcomes, error=errors)
 
 
 class SearchServer:
@@ -170,7 +229,7 @@ class SearchServer:
 
     def upsert(self, index_name: str, documents: DataFrame) -> None:
         """Insert the documents, or wholly replace those with their ids."""
-        entries = bulk_entries(documents, index_name)
+        entries = bulk_entries(documents, index_name, self.connection.max_request_bytes)
         self.receipts.upsert(entries.mapInPandas(self.connection.post_partition, _RECEIPTS))
 
 
@@ -181,8 +240,15 @@ class Outbox:
     Posting the loads in the order of their names has the effect of `SearchServer`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, batch_size: int = 500):
-        self.spark, self.folder, self.batch_size = spark, folder, batch_size
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        batch_size: int = 500,
+        max_request_bytes: int = MAX_REQUEST_BYTES,
+    ):
+        self.spark, self.folder = spark, folder
+        self.batch_size, self.max_request_bytes = batch_size, max_request_bytes
         self.receipts = KeyedTable(spark, f"{folder}/receipts", _RECEIPTS, ["index_name", "id"])
 
     def create(self, index_name: str) -> None:
@@ -192,8 +258,16 @@ class Outbox:
             files.write_text(self.spark, path, json.dumps(index_definition(index_name), indent=2))
 
     def upsert(self, index_name: str, documents: DataFrame) -> None:
-        """Write the bulk requests that index the documents."""
-        entries = materialize(bulk_entries(documents, index_name))
+        """Write the bulk requests that index the documents.
+
+        An entry that takes more than its share of a full request gets a request to itself.
+        """
+        entries = materialize(bulk_entries(documents, index_name, self.max_request_bytes))
         load = f"{self.folder}/{index_name}/{time.time_ns()}-{uuid4().hex}"
-        entries.select("entry").write.option("maxRecordsPerFile", self.batch_size).text(load)
-        self.receipts.upsert(entries.withColumn("outcome", F.lit("spooled")))
+        is_small = F.octet_length("entry") < self.max_request_bytes // self.batch_size
+        for chosen, per_file in ((is_small, self.batch_size), (~is_small, 1)):
+            writer = entries.where(chosen).select("entry").write.mode("append")
+            writer.option("maxRecordsPerFile", per_file).text(load)
+        outcome = "if(entry IS NULL, 'refused', 'spooled') AS outcome"
+        error = f"if(entry IS NULL, '{TOO_LARGE}', NULL) AS error"
+        self.receipts.upsert(entries.selectExpr("*", outcome, error))

@@ -1,14 +1,30 @@
 """Publishing to a search server. A function stands in for HTTP, so no port is opened."""
 
 import json
+import ssl
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError, URLError
+from urllib.request import Request
 
+import pandas as pd
 import pytest
 
+from filmloom.operators.documents import build_people_in_segments
 from filmloom.plans.sync import publish_to_search_server
+from filmloom.sinks import search_server
 from filmloom.sinks.cursors import CursorStore
-from filmloom.sinks.search_server import Connection, index_definition
-from tests.support import values
+from filmloom.sinks.search_server import (
+    TOO_LARGE,
+    Connection,
+    Outbox,
+    basic_login,
+    http_exchange,
+    index_definition,
+)
+from filmloom.sources.tables import read_catalogue
+from tests.small_catalogue import T1
+from tests.support import values, write_tables
 
 URL = "http://search.invalid"
 ACCEPTED = json.dumps({"items": [{"index": {"status": 201}}]}).encode()
@@ -95,3 +111,75 @@ def test_the_outbox_holds_whole_requests(spark, small_dir, target):
         {"index": {"_index": "genre", "_id": "g2"}},
         {"id": "g2", "name": "Sci-Fi"},
     ]
+
+
+def test_requests_are_bounded_in_bytes():
+    def answer(count):
+        return 200, json.dumps({"items": [{"index": {"status": 201}}] * count}).encode()
+
+    exchange, requests = scripted(answer(2), answer(1))
+    entries = pd.DataFrame(
+        {"index_name": "genre", "id": list("abcd"), "entry": ["éé", None, "1234", "x"]}
+    )
+    [receipts] = Connection(URL, exchange=exchange, max_request_bytes=10).post_partition([entries])
+    assert [request.data.decode() for request in requests] == ["éé\n1234\n", "x\n"]
+    assert receipts["outcome"].tolist() == ["indexed", "refused", "indexed", "indexed"]
+
+
+def test_an_oversized_person_is_refused_and_a_split_one_sent_whole(spark, tmp_path, target):
+    films = {"busy": 3, "huge": 60, "idle": 0}
+    folder = write_tables(
+        tmp_path,
+        person=[*((key, "Name", T1) for key in films), ("long", "N" * 500, T1)],
+        person_film_work=[(f"f{n}", key, "actor") for key in films for n in range(films[key])],
+    )
+    outbox = Outbox(spark, target, batch_size=3, max_request_bytes=400)
+    outbox.upsert(
+        "person", build_people_in_segments(read_catalogue(spark, folder), segment_links=2)
+    )
+    assert values(outbox.receipts.read(), "id", "outcome", "error") == [
+        ("busy", "spooled", None),
+        ("huge", "refused", TOO_LARGE),
+        ("idle", "spooled", None),
+        ("long", "refused", TOO_LARGE),
+    ]
+    bodies = [path.read_text() for path in Path(target, "person").glob("*/part-*")]
+    sent = [json.loads(line) for body in bodies for line in body.splitlines()[1::2]]
+    assert max(map(len, bodies)) <= 400
+    assert {person["id"]: len(person["films"]) for person in sent} == {"busy": 3, "idle": 0}
+
+
+def test_http_requests_carry_the_login_and_verify_the_certificate(monkeypatch):
+    seen, real_context = {}, ssl.create_default_context
+
+    def context_for(cafile):
+        seen["ca_file"] = cafile
+        return real_context()
+
+    def urlopen(request, timeout, context):
+        seen.update(login=request.get_header("Authorization"), verifies=context.check_hostname)
+        answer = BytesIO(ACCEPTED)
+        answer.status = 200
+        return answer
+
+    monkeypatch.setattr(ssl, "create_default_context", context_for)
+    monkeypatch.setattr(search_server, "urlopen", urlopen)
+    # The login is made up for the test.
+    connection = Connection(URL, basic_login("user", "pass"), ca_file="own.pem")
+    assert connection.post_entries(["action\nsource"]) == [None]
+    assert seen == {"ca_file": "own.pem", "login": "Basic dXNlcjpwYXNz", "verifies": True}
+
+
+def test_http_failures_are_told_apart(monkeypatch):
+    def exchange(failure):
+        def urlopen(*_, **__):
+            raise failure
+
+        monkeypatch.setattr(search_server, "urlopen", urlopen)
+        return http_exchange(Request(URL))
+
+    assert exchange(HTTPError(URL, 404, "", {}, BytesIO(b"absent"))) == (404, b"absent")
+    with pytest.raises(ConnectionError):
+        exchange(URLError(TimeoutError()))
+    with pytest.raises(ssl.SSLCertVerificationError):
+        exchange(URLError(ssl.SSLCertVerificationError()))
