@@ -1,14 +1,12 @@
 """The five source tables, held together."""
 
-from collections.abc import Callable
-from functools import cache, partial
+from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 
-from filmloom.frames import run_together
-from filmloom.keys import Keys, having_key, listed_if_few
+from filmloom.keys import having_key
 from filmloom.schemas import ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE, TABLE_SCHEMAS
-from filmloom.scratch import materialize
 
 CATALOGUE_TABLES = (*ENTITY_TABLES, *LINK_TABLES)
 
@@ -18,7 +16,7 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where("modified IS NOT NULL")
 
 
-def feeding(rows: DataFrame, table: str, index_name: str, ids: Keys) -> DataFrame:
+def feeding(rows: DataFrame, table: str, index_name: str, ids: DataFrame) -> DataFrame:
     """Those rows of a table that the documents with the given ids can be built from."""
     source = SOURCE_TABLE[index_name]
     key = "id" if table == source else f"{source}_id"
@@ -52,28 +50,30 @@ class Catalogue:
         """The ``film_work_id`` of each film that becomes a document."""
         return dated(self.film_work).selectExpr("id AS film_work_id")
 
+    def rows_with(self, table: str, column: str, ids: DataFrame) -> DataFrame:
+        """The rows of a table whose ``column`` is among the ids."""
+        return having_key(self[table], column, ids)
+
     def replacing(self, **tables: DataFrame) -> "Catalogue":
         """This catalogue with other rows in the named tables."""
         return Catalogue(lambda table: tables[table] if table in tables else self[table])
 
-    def narrowed(self, index_name: str, ids: Keys) -> "Catalogue":
-        """Just what is needed to build one collection's documents with the given ids.
+    def narrowed(self, index_name: str, ids: DataFrame) -> "Catalogue":
+        """Just what is needed to build one collection's documents with the given ids."""
+        return Catalogue(lambda table: feeding(self[table], table, index_name, ids))
+
+    def due_part(self, index_name: str, since: Mapping[str, int | None]) -> "Catalogue":
+        """A catalogue with at least what a collection needs in order to catch up.
 
-        For a short list of movies the people are looked up too, rather than read whole.
+        ``since`` gives the position of the collection's cursor on each table. Files are filtered as
+        they are scanned, so this is all of it; a source that can look rows up fetches only those.
         """
-        part = Catalogue(lambda table: feeding(self[table], table, index_name, ids))
-        if index_name == "movies" and isinstance(ids, list):
-            cast = listed_if_few(part.person_film_work.selectExpr("person_id AS id"))
-            if isinstance(cast, list):
-                return part.replacing(person=having_key(self.person, "id", cast))
-        return part
+        return self
+
+    def patiently[T](self, action: Callable[[], T]) -> T:
+        """Run a Spark action on these tables. A source that can be briefly away repeats it."""
+        return action()
 
     def without_repeats(self) -> "Catalogue":
         """This catalogue with each link once. Copies collapse map-side, before any join."""
         return Catalogue(lambda name: self[name].distinct() if name in LINK_TABLES else self[name])
-
-    def snapshot(self) -> "Catalogue":
-        """A scratch copy, for a catalogue that is costly to read and will be read often."""
-        writes = [partial(materialize, self[table]) for table in CATALOGUE_TABLES]
-        copies = run_together(self.film_work.sparkSession, writes)
-        return self.replacing(**dict(zip(CATALOGUE_TABLES, copies)))

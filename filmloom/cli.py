@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 import filmloom
 from filmloom.plans import Job, all_jobs
 from filmloom.session import local_session
-from filmloom.sinks.search_server import Connection, SearchServer
+from filmloom.sinks.search_server import Connection, SearchServer, basic_login
 from filmloom.sources.jdbc import Database
 from filmloom.sources.tables import read_catalogue
 from filmloom.streaming.documents import ChangeSync, QueueLoad, UpsertSync
@@ -34,8 +34,9 @@ STREAMS = {
     "unnoticed_link_edits": UnnoticedLinkEdits,
 }
 
-# JDBC properties that are read from the environment, to keep them out of process listings.
+# Logins are read from the environment, to keep them out of process listings.
 _DATABASE_VARIABLES = {"user": "FILMLOOM_DB_USER", "password": "FILMLOOM_DB_PASSWORD"}
+_SERVER_VARIABLES = ("FILMLOOM_SEARCH_USER", "FILMLOOM_SEARCH_PASSWORD")
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -88,7 +89,13 @@ def _sync(arguments: argparse.Namespace) -> None:
     else:
         source = partial(read_catalogue, spark, arguments.source)
     if target.startswith(("http://", "https://")):
-        connection = Connection(target, batch_size=arguments.batch_size or Connection.batch_size)
+        user, password = (os.environ.get(name, "") for name in _SERVER_VARIABLES)
+        connection = Connection(
+            target,
+            headers=basic_login(user, password) if user else {},
+            batch_size=arguments.batch_size or Connection.batch_size,
+            ca_file=arguments.ca_file,
+        )
         target = SearchServer(spark, connection, arguments.state)
     run_service(
         spark,
@@ -99,6 +106,7 @@ def _sync(arguments: argparse.Namespace) -> None:
         pause_seconds=arguments.pause,
         cycles=arguments.cycles,
         rewind_minutes=arguments.rewind_minutes,
+        first_load_parts=arguments.parts,
     )
 
 
@@ -133,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--state", required=True, help="the folder that keeps the cursors")
     sync.add_argument("--db-schema", help="the database schema that holds the tables")
     sync.add_argument("--batch-size", type=int, help="documents per file or bulk request")
+    sync.add_argument("--ca-file", help="the certificate that vouches for the search server")
+    sync.add_argument("--parts", type=int, default=1, help="cut the first load into this many")
     sync.add_argument("--pause", type=float, default=60, help="seconds between cycles")
     sync.add_argument("--cycles", type=int, help="stop after this many cycles")
     sync.add_argument(

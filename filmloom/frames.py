@@ -9,9 +9,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_BYTES_WORTH_SHARING = 1 << 19
-_BYTES_PER_TASK = 1 << 21
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -42,17 +39,6 @@ def same_values(left: str, right: str, columns: Iterable[str]) -> str:
     return " AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small table among all cores by ``id``, ahead of costly work on its text.
-
-    A small file is read by a single task. A large table already has many and is left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    is_small = _BYTES_WORTH_SHARING < size < cores * _BYTES_PER_TASK
-    return rows.repartition(cores, "id") if is_small else rows
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor() as pool:

@@ -8,6 +8,7 @@ LOWEST_RATING, HIGHEST_RATING = 0.0, 10.0
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 _UUID_DIGITS = r"(?:\p{XDigit}{4}-?){7}\p{XDigit}{4}"
 _ANY_UUID = rf"^(?:{_UUID_DIGITS}|\{{{_UUID_DIGITS}\}})\z"

@@ -1,35 +1,11 @@
-"""Select rows by a set of ids: with a join, or with a filter if the ids are few."""
-
-import re
+"""Select rows by a set of ids, which is any frame with the column ``id``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import quoted
-
-# Up to this many ids are written into a filter. Longer lists are slow to plan, and some databases
-# refuse them.
-MAX_LISTED_KEYS = 1_000
-
-# Rows with an ``id``, or the list that `listed_if_few` made of them.
-Keys = DataFrame | list[str]
-
-
-def listed_if_few(ids: DataFrame) -> Keys:
-    """The ids as a list if there are few and none needs escaping; otherwise the frame itself.
-
-    A filter on a list reaches the source, so a database answers it from its index and a scan of
-    sorted files skips most of them. A join has to read the whole table.
-    """
-    first = [row.id for row in ids.where("id IS NOT NULL").select("id").take(MAX_LISTED_KEYS + 1)]
-    is_few = len(first) <= MAX_LISTED_KEYS and all(re.fullmatch(r"[\w-]*", key) for key in first)
-    return first if is_few else ids
-
 
-def having_key(rows: DataFrame, column: str, ids: Keys) -> DataFrame:
+def having_key(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` equals one of the ids."""
-    if isinstance(ids, list):
-        return rows.where(f"{column} IN ({quoted(ids)})" if ids else "false")
     return rows.join(ids.selectExpr("id AS _key"), F.expr(f"{column} = _key"), "left_semi")
 
 

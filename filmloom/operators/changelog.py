@@ -1,7 +1,7 @@
 """Apply logged edits to the catalogue. Commit order decides; arrival order and repeats do not."""
 
 from collections import ChainMap
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, feeding
 from filmloom.frames import quoted, run_together, same_values, union_all
-from filmloom.keys import having_key, lacking_key
+from filmloom.keys import lacking_key
 from filmloom.operators.documents import build_collection
 from filmloom.operators.ordering import latest_per_key
 from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE
@@ -17,6 +17,7 @@ from filmloom.scratch import materialize
 
 IS_ENTITY_CHANGE = f"table_name IN ({quoted(ENTITY_TABLES)}) AND op IN ('upsert', 'delete')"
 IS_LINK_CHANGE = f"table_name IN ({quoted(LINK_TABLES)}) AND op IN ('insert', 'delete')"
+NOT_DELETED = "op IS DISTINCT FROM 'delete'"
 
 
 def by_table(log: DataFrame, tables: Collection[str]) -> dict[str, DataFrame]:
@@ -95,14 +96,14 @@ class ChangeSet:
 
 
 def reached_documents(
-    catalogue: Catalogue,
+    links_with: Callable[[str, str, DataFrame], DataFrame],
     changes: Mapping[str, DataFrame],
     collections: Collection[str] = COLLECTIONS,
 ) -> dict[str, DataFrame]:
     """Per collection, the ids of the documents that some changes, given by table, may alter.
 
-    The catalogue may be the one before or after the changes: a link that differs between the
-    two has a change of its own.
+    ``links_with`` looks up links like `Catalogue.rows_with`. They may be those before or after the
+    changes: a link that differs between the two has a change of its own.
     """
 
     def reached(index_name: str) -> DataFrame:
@@ -112,7 +113,7 @@ def reached_documents(
             if links in changes and (index_name == "movies" or index_name == table == "person"):
                 ids.append(changes[links].select(f"{source}_id"))
             if index_name == "movies":
-                showing = having_key(catalogue[links], f"{table}_id", changes[table])
+                showing = links_with(links, f"{table}_id", changes[table])
                 ids.append(showing.select("film_work_id"))
         return union_all(rows.toDF("id") for rows in ids).withColumn("reach", F.lit(index_name))
 
@@ -120,16 +121,14 @@ def reached_documents(
     return {name: ids.where(f"reach = '{name}'").drop("reach") for name in collections}
 
 
-def before_and_after(
-    rows: DataFrame, earlier: DataFrame, batch: DataFrame, key: list[str], state: str
-) -> DataFrame:
+def before_and_after(past: DataFrame, batch: DataFrame, key: list[str], state: str) -> DataFrame:
     """For each key, the SQL expression ``state`` as it stood ``before`` and ``after`` a batch.
 
-    ``rows`` are the table's own rows and ``earlier`` the changes that arrived before the batch.
+    ``past`` holds the table's own rows and the changes that arrived before the batch.
     The change with the greatest ``change_id`` decides, and the table's row if there is none. The
     expression sees a null ``op`` for a table's row. A key without a row has a null state.
     """
-    versions = union_all([rows, earlier, batch.withColumn("arriving", F.lit(True))])
+    versions = union_all([past, batch.withColumn("arriving", F.lit(True))])
     # Unlike a bare null, a struct that holds one takes part in the comparison, as the smallest.
     deciding = f"max_by({state}, struct(change_id))"
     return versions.groupBy(key).agg(

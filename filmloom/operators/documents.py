@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
-from filmloom.keys import Keys, having_key, lacking_key
+from filmloom.keys import having_key, lacking_key
 from filmloom.operators.skew import HEAVY_ROWS, heavy_keys
 from filmloom.schemas import DOCUMENT_SCHEMAS, LISTED_ROLES, MOVIE_LISTS, NAME_LISTS
 
@@ -38,31 +38,40 @@ def film_links(catalogue: Catalogue, lists: Collection[str] = MOVIE_LISTS) -> Da
     return union_all(credits + ([film_genres(catalogue)] if "genre" in kinds else []))
 
 
-def film_lists(catalogue: Catalogue, lists: Collection[str] = MOVIE_LISTS) -> DataFrame:
-    """One row per linked film ``id`` with the given lists, each in the order of its entries' ids.
-
-    Credits and genres are stacked rather than joined, so people are never multiplied by genres
-    and one shuffle fills all lists. Repeated links collapse before it.
-    """
+def gathered_lists(links: DataFrame, lists: Collection[str], *key: str) -> DataFrame:
+    """Gather `film_links` per film ``id`` and further ``key``; each list is ordered by id."""
 
     def gathered(name: str) -> str:
         entries = f"collect_set(struct(id, name)) FILTER (WHERE kind = '{MOVIE_LISTS[name]}')"
         return f"sort_array({entries}){'.name' if name in NAME_LISTS else ''} AS {name}"
 
     return (
-        film_links(catalogue, lists)
-        .groupBy("film_work_id")
+        links.groupBy("film_work_id", *key)
         .agg(*(F.expr(gathered(name)) for name in lists))
         .withColumnRenamed("film_work_id", "id")
     )
 
 
-def build_movies(catalogue: Catalogue) -> DataFrame:
-    """One document per dated film, with its genres and people. Lists may be empty, never null."""
+def film_lists(catalogue: Catalogue, lists: Collection[str] = MOVIE_LISTS) -> DataFrame:
+    """One row per linked film ``id`` with the given lists.
+
+    Credits and genres are stacked rather than joined, so people are never multiplied by genres
+    and one shuffle fills all lists. Repeated links collapse before it.
+    """
+    return gathered_lists(film_links(catalogue, lists), lists)
+
+
+def movie_fields() -> list[str]:
+    """SQL for the fields of a movie, from a film's row and its lists, which may be absent."""
     values = {name: f"coalesce({name}, array())" for name in MOVIE_LISTS}
     values["imdb_rating"] = "rating"
-    fields = [f"{values.get(name, name)} AS {name}" for name in DOCUMENT_SCHEMAS["movies"].names]
-    return dated(catalogue.film_work).join(film_lists(catalogue), "id", "left").selectExpr(*fields)
+    return [f"{values.get(name, name)} AS {name}" for name in DOCUMENT_SCHEMAS["movies"].names]
+
+
+def build_movies(catalogue: Catalogue) -> DataFrame:
+    """One document per dated film, with its genres and people. Lists may be empty, never null."""
+    films = dated(catalogue.film_work).join(film_lists(catalogue), "id", "left")
+    return films.selectExpr(*movie_fields())
 
 
 def person_links(catalogue: Catalogue) -> DataFrame:
@@ -165,7 +174,7 @@ def build_collection(catalogue: Catalogue, index_name: str) -> DataFrame:
     return _BUILDERS[index_name](catalogue)
 
 
-def rebuild(catalogue: Catalogue, index_name: str, ids: Keys) -> DataFrame:
+def rebuild(catalogue: Catalogue, index_name: str, ids: DataFrame) -> DataFrame:
     """The documents with the given ids. Other links are dropped before anything is grouped."""
     return build_collection(catalogue.narrowed(index_name, ids), index_name)
 

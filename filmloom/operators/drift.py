@@ -1,59 +1,21 @@
 """How far collections that are kept by polling have drifted from the catalogue."""
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from filmloom.catalogue import Catalogue
-from filmloom.frames import run_together, union_all
-from filmloom.keys import lacking_key
-from filmloom.operators import polling
-from filmloom.operators.changelog import ChangeSet, reached_documents
+from filmloom.frames import union_all
 from filmloom.operators.differences import document_differences
-from filmloom.operators.documents import Collections, build_collection, rebuild
-from filmloom.schemas import COLLECTIONS, SOURCE_TABLE
-from filmloom.scratch import materialize
-
+from filmloom.operators.documents import Collections, build_collection
 
-def _report(spark: SparkSession, states: Callable[[str], tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Compare each collection's stored and true documents, as ``states`` gives them."""
 
-    def problems(index_name: str) -> DataFrame:
-        found = materialize(document_differences(*states(index_name), index_name))
-        return found.selectExpr(
+def measured_drift(stored: Collections, catalogue: Catalogue) -> DataFrame:
+    """The missing, orphaned and stale documents of stored collections, against a full rebuild."""
+    return union_all(
+        document_differences(rows, build_collection(catalogue, index_name), index_name).selectExpr(
             f"'{index_name}' AS index_name",
             "id",
             "decode(action, 'create', 'missing', 'delete', 'orphaned', 'stale') AS problem",
             "if(action = 'update', array_join(fields, ','), NULL) AS differing_fields",
         )
-
-    return union_all(run_together(spark, [partial(problems, name) for name in COLLECTIONS]))
-
-
-def measured_drift(stored: Collections, catalogue: Catalogue) -> DataFrame:
-    """The missing, orphaned and stale documents of stored collections, against a full rebuild."""
-    spark = catalogue.film_work.sparkSession
-    return _report(spark, lambda name: (stored[name], build_collection(catalogue, name)))
-
-
-def expected_drift(before: Catalogue, changes: ChangeSet) -> DataFrame:
-    """What `measured_drift` finds after a backfill, the changes and one more polling cycle.
-
-    A document can be wrong only if a change reaches it and that cycle does not rebuild it. Just
-    these are built, as they were and as they should be, so no collection has to be stored.
-    """
-    after = changes.applied_to(before)
-    positions = polling.read_positions(polling.backlog(before, {}), "new_cursor")
-    reached = reached_documents(before, changes.tables)
-
-    def states(index_name: str) -> tuple[DataFrame, DataFrame]:
-        if index_name == "movies":
-            polled = polling.changed_films(after, positions)
-        else:
-            cursor = polling.Cursor(index_name, SOURCE_TABLE[index_name])
-            polled = polling.changed_rows(after, positions, cursor)
-        missed = materialize(lacking_key(reached[index_name], "id", polled))
-        return rebuild(before, index_name, missed), changes.rebuild(before, index_name, missed)
-
-    return _report(before.film_work.sparkSession, states)
+        for index_name, rows in stored.items()
+    )

@@ -43,8 +43,11 @@ def close_terms(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
     each, so joining on those deletions misses nothing and costs the same for any length.
     """
     asked = asked.selectExpr(*FIELD, "term AS query_term").distinct()
+    reach = f"length(query_term) - {_ALLOWED_EDITS}, length(query_term) + {_ALLOWED_EDITS}"
+    lengths = asked.selectExpr(f"explode(sequence({reach})) AS size").distinct()
+    of_like_length = vocabulary.join(lengths, F.expr("length(term) = size"), "left_semi")
     return (
-        _with_deletion_keys(vocabulary, "term")
+        _with_deletion_keys(of_like_length, "term")
         .join(_with_deletion_keys(asked, "query_term"), [*FIELD, "key"])
         .where(f"abs(length(term) - length(query_term)) <= {_ALLOWED_EDITS}")
         .drop("key")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue
 from filmloom.functions import bm25
-from filmloom.functions.analysis import Tokenizer
+from filmloom.functions.analysis import Tokenizer, raw_tokens
 from filmloom.operators.skew import HEAVY_ROWS, split_heavy_credits
 from filmloom.operators.units import (
     UNIT,
@@ -27,12 +27,6 @@ from filmloom.scratch import materialize
 FIELD = ["index_name", "field"]
 TERM = [*FIELD, "term"]
 
-# Stored postings carry this as ``term_hash`` and are sorted by it, which is quicker than by term.
-TERM_HASH = "hash(term)"
-
-# Up to this many different terms are written into a scan's filter, which lets it skip pages.
-MAX_PUSHED_TERMS = 2_000
-
 
 def postings(texts: DataFrame, analyzer: Tokenizer, text: str = "text") -> DataFrame:
     """Replace the column ``text`` by one row per distinct ``term``, with ``tf`` and ``dl``.
@@ -67,6 +61,13 @@ def catalogue_postings(
     )
 
 
+def catalogue_vocabulary(catalogue: Catalogue, analyzer: Tokenizer, fields: Fields) -> DataFrame:
+    """Each field's distinct terms. Only distinct tokens are analysed, and no list is gathered."""
+    strings = catalogue_strings(catalogue, fields)
+    tokens = strings.select(*FIELD, F.explode(raw_tokens("text")).alias("text")).distinct()
+    return postings(tokens, analyzer).select(TERM).distinct()
+
+
 def count_terms(rows: DataFrame, times: str = "1") -> DataFrame:
     """Per field and term, the units that hold it (``df``) and its occurrences (``total_tf``).
 
@@ -123,16 +124,6 @@ class TermIndex:
         stored = materialize(catalogue_postings(catalogue, analyzer, {"movies": ["description"]}))
         return cls(stored, count_terms(stored), count_lengths(stored))
 
-    def narrowed(self, wanted: DataFrame, limit: int = MAX_PUSHED_TERMS) -> "TermIndex":
-        """A stored index with its scans filtered to the ``wanted`` terms, if they are few."""
-        hashes = [str(row[0]) for row in wanted.selectExpr(TERM_HASH).distinct().take(limit + 1)]
-        if not 0 < len(hashes) <= limit:
-            return self
-        listed = f"IN ({', '.join(hashes)})"
-        rows = self.postings.where(f"term_hash {listed}")
-        terms = self.terms.where(f"{TERM_HASH} {listed}")
-        return TermIndex(rows, terms, self.lengths)
-
     def field_sizes(self) -> DataFrame:
         """Per field: ``units``, ``total_terms``, ``avgdl`` and ``max_dl``."""
         sizes = self.lengths.groupBy(FIELD).agg(

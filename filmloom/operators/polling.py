@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
-from filmloom.keys import having_key, listed_if_few
+from filmloom.keys import having_key, lacking_key
 from filmloom.operators.documents import build_collection, rebuild
 from filmloom.schemas import COLLECTIONS, LINK_TABLES, SOURCE_TABLE
 from filmloom.scratch import materialize
@@ -96,7 +96,7 @@ def films_of_changed_relatives(catalogue: Catalogue, positions: Positions) -> Da
     """``(source_table, id, film_work_id)`` for each link of a changed person or genre."""
 
     def links_of(links: str, table: str) -> DataFrame:
-        changed = listed_if_few(changed_rows(catalogue, positions, Cursor("movies", table)))
+        changed = changed_rows(catalogue, positions, Cursor("movies", table))
         return having_key(catalogue[links], f"{table}_id", changed).selectExpr(
             f"'{table}' AS source_table", f"{table}_id AS id", "film_work_id"
         )
@@ -149,8 +149,15 @@ def fanout(catalogue: Catalogue, positions: Positions) -> DataFrame:
     return changed.join(counts, relative, "left").fillna(0)
 
 
+def due_part(catalogue: Catalogue, positions: Positions, index_name: str) -> Catalogue:
+    """What has to be read of a source for one collection to catch up."""
+    cursors = [cursor for cursor in STATE_KEYS if cursor.index_name == index_name]
+    return catalogue.due_part(index_name, {c.source_table: positions.get(c) for c in cursors})
+
+
 def changed_documents(catalogue: Catalogue, positions: Positions, index_name: str) -> DataFrame:
     """The whole new documents that a collection needs in order to catch up."""
+    catalogue = due_part(catalogue, positions, index_name)
     own = Cursor(index_name, SOURCE_TABLE[index_name])
     if positions.get(own) is None:
         return build_collection(catalogue, index_name)
@@ -158,4 +165,30 @@ def changed_documents(catalogue: Catalogue, positions: Positions, index_name: st
     if index_name == "movies":
         reached = films_of_changed_relatives(catalogue, positions).select("film_work_id")
         ids = materialize(ids.union(reached).distinct())
-    return rebuild(catalogue, index_name, listed_if_few(ids))
+    return rebuild(catalogue, index_name, ids)
+
+
+def sync_input(catalogue: Catalogue, positions: Positions) -> Catalogue:
+    """Exactly the source rows that a cycle from these positions needs, with their repeats.
+
+    These are the due films with all their links, people and genres; the due people with all their
+    links; and every other person or genre that a cursor has yet to pass.
+    """
+    parts = {name: due_part(catalogue, positions, name) for name in COLLECTIONS}
+    movies = parts["movies"]
+    film_ids = materialize(changed_films(movies, positions).select("id"))
+    of_films = movies.narrowed("movies", film_ids)
+
+    def due(table: str) -> DataFrame:
+        return changed_rows(parts[table], positions, Cursor(table, table))
+
+    def relatives(links: str, table: str) -> DataFrame:
+        changed = changed_rows(movies, positions, Cursor("movies", table)).select("id")
+        wanted = changed.union(of_films[links].select(f"{table}_id")).distinct()
+        shown = having_key(movies[table], "id", wanted)
+        return lacking_key(shown, "id", due(table)).union(due(table))
+
+    of_people = having_key(parts["person"].person_film_work, "person_id", due("person"))
+    credits = of_films.person_film_work.union(lacking_key(of_people, "film_work_id", film_ids))
+    entities = {table: relatives(links, table) for links, table in LINK_TABLES.items()}
+    return of_films.replacing(person_film_work=credits, **entities)

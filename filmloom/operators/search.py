@@ -1,5 +1,7 @@
 """Match and rank a whole batch of requests with joins against the term index."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +79,14 @@ def document_scores(parts: DataFrame) -> DataFrame:
 
 
 def all_hits(
-    requests: DataFrame, analyzer: Analyzer, index: TermIndex, movies: DataFrame
+    requests: DataFrame, analyzer: Analyzer, index_of: Callable[..., TermIndex], movies: DataFrame
 ) -> DataFrame:
-    """``(request_id, id, score)`` for every hit of a mixed batch, from one scan of the postings."""
-    terms = widened(analyse_requests(requests, analyzer).terms, index.terms)
-    parts = [contributions(terms, index.narrowed(terms)), keyword_contributions(requests, movies)]
+    """``(request_id, id, score)`` for every hit of a mixed batch, from one scan of the postings.
+
+    ``index_of`` gives the whole index, or the part of it that holds some terms.
+    """
+    terms = widened(analyse_requests(requests, analyzer).terms, index_of().terms)
+    parts = [contributions(terms, index_of(terms)), keyword_contributions(requests, movies)]
     return document_scores(union_all(parts))
 
 

@@ -7,8 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from filmloom.functions.strict import OK, RefusedDocuments, document_verdict
+from filmloom.functions.strict import BAD_ID, OK, RefusedDocuments, document_verdict
+from filmloom.operators.documents import whole_documents
 from filmloom.schemas import DOCUMENT_SCHEMAS, PLACEHOLDER
+from filmloom.scratch import materialize
+from filmloom.sinks.collections import conform
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def transformed(documents: DataFrame, transform: Transform, index_name: str) -> DataFrame:
+    """What a caller's transform makes of a collection's documents, if that may be loaded.
+
+    It must fit the schema and have one document per id, which is neither null nor empty. The result
+    is stored first, so the transform runs once and what is loaded is what was checked.
+    """
+    result = materialize(conform(transform(whole_documents(documents, index_name)), index_name))
+    if faulty := result.groupBy("id").count().where("count > 1 OR coalesce(id, '') = ''").first():
+        raise RefusedDocuments(f"{BAD_ID}: {faulty['count']} documents have the id {faulty.id!r}")
+    return result
 
 
 def remove_placeholders(movies: DataFrame) -> DataFrame:
@@ -26,9 +43,7 @@ def remove_placeholders(movies: DataFrame) -> DataFrame:
     return movies.withColumns(texts | names | entries)
 
 
-def batchwise(
-    function: Callable[[list[dict]], list[dict]], index_name: str
-) -> Callable[[DataFrame], DataFrame]:
+def batchwise(function: Callable[[list[dict]], list[dict]], index_name: str) -> Transform:
     """Make a transform of a plain Python function from a list of documents to a list of documents.
 
     It runs on the executors, one Arrow batch at a time. A returned document that does not fit

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmloom.catalogue import dated
 from filmloom.frames import literal_rows, run_together, union_all
 from filmloom.functions.values import usable_rating
+from filmloom.operators import repair
 from filmloom.operators.documents import film_links
 from filmloom.operators.entries import documents_and_entries
 from filmloom.operators.indexing import FIELD
@@ -17,10 +18,12 @@ from filmloom.operators.links import (
     uncanonical_keys,
     with_link_ends,
 )
+from filmloom.operators.skew import repeat_rows
 from filmloom.operators.units import catalogue_strings
 from filmloom.plans import job
 from filmloom.schemas import LINK_TABLES, MOVIE_LISTS, PLACEHOLDER, TEXT_FIELDS
-from filmloom.scratch import scratch_folder, write_table
+from filmloom.scratch import materialize, scratch_folder, write_table
+from filmloom.sinks.catalogue_files import write_catalogue
 from filmloom.sources.tables import read_catalogue, table_path
 
 
@@ -140,3 +143,33 @@ def cast_uuid_keys(spark: SparkSession, data_dir: str, target: str | None = None
     writes = [partial(write_table, outputs[name], table_path(target, name)) for name in outputs]
     report, *_ = run_together(spark, [partial(uncanonical_keys, catalogue), *writes])
     return report
+
+
+@job
+def repair_catalogue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write cleaned link and person tables, and tell of each link how many given rows became it.
+
+    Keys are mended to the ids they spell, roles are trimmed and lower-cased, and duplicate people
+    are merged. The table ``person_merges`` says who became whom, and ``quarantine`` holds the rows
+    that could not be mended or credit a placeholder person, each with its ``reason``.
+    """
+    catalogue, target = read_catalogue(spark, data_dir), target or scratch_folder(spark, "repaired")
+    merges = write_table(repair.person_merges(catalogue), table_path(target, "person_merges"))
+
+    def judge(table: str) -> DataFrame:
+        return materialize(repair.judged_links(catalogue, table, merges))
+
+    def named(tables: dict[str, DataFrame]) -> DataFrame:
+        return union_all(
+            rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()
+        )
+
+    judged = dict(zip(LINK_TABLES, run_together(spark, [partial(judge, t) for t in LINK_TABLES])))
+    repaired = {table: materialize(repair.repaired_links(rows)) for table, rows in judged.items()}
+    cleaned = catalogue.replacing(person=repair.remaining_people(catalogue, merges), **repaired)
+    write_catalogue(cleaned, target, ["person", *LINK_TABLES])
+
+    link = ["table_name", "film_work_id", "person_id", "genre_id", "role"]
+    refused = named(judged).where("reason IS NOT NULL").select(*link, "reason", "count")
+    write_table(repeat_rows(refused, "count"), table_path(target, "quarantine"))
+    return named(repaired).select(*link, "source_rows", "mended_rows")

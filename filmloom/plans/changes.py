@@ -12,13 +12,16 @@ from filmloom.keys import having_key
 from filmloom.operators import changelog
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import overview
-from filmloom.operators.drift import expected_drift, measured_drift
+from filmloom.operators.drift import measured_drift
 from filmloom.operators.history import film_versions, missed_upserts, polled_upserts
+from filmloom.operators.snapshots import daily_movie_versions
 from filmloom.plans import job
+from filmloom.plans.sync import sync_cycle
 from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES
 from filmloom.scratch import materialize, scratch_folder, write_table
+from filmloom.sinks.catalogue_files import stacked, write_catalogue
 from filmloom.sinks.collections import DocumentStore
-from filmloom.sources.tables import read_catalogue, read_change_set, read_table, table_path
+from filmloom.sources.tables import read_catalogue, read_change_set, read_table
 
 
 def _write_merged(
@@ -32,12 +35,7 @@ def _write_merged(
     target = target or scratch_folder(spark, "merged")
     change_set = changelog.ChangeSet(changelog.by_table(changes, tables))
     merged = change_set.applied_to(read_catalogue(spark, data_dir))
-
-    def write(table: str) -> DataFrame:
-        stored = write_table(merged[table], table_path(target, table))
-        return stored.withColumn("table_name", F.lit(table))
-
-    return union_all(run_together(spark, [partial(write, table) for table in tables]))
+    return stacked(write_catalogue(merged, target, tables))
 
 
 @job
@@ -77,7 +75,7 @@ def sync_all_changes(spark: SparkSession, data_dir: str, target: str | None = No
     store = DocumentStore(spark, target or scratch_folder(spark, "sync"))
     steps = [partial(store.filled, before), partial(read_change_set, spark, data_dir)]
     _, changes = run_together(spark, steps)
-    ids = changelog.reached_documents(before, changes.tables)
+    ids = changelog.reached_documents(before.rows_with, changes.tables)
 
     def update(index_name: str) -> tuple[DataFrame, DataFrame]:
         old = having_key(store.read(index_name), "id", ids[index_name])
@@ -96,13 +94,14 @@ def sync_all_changes(spark: SparkSession, data_dir: str, target: str | None = No
 def sync_drift_audit(spark: SparkSession, data_dir: str, polled: str | None = None) -> DataFrame:
     """The documents that polling leaves missing, orphaned or stale after the logged edits.
 
-    ``polled`` is the folder of the collections to audit. Without it, the answer is worked out for
-    the collections that `sync_cycle` leaves.
+    The collections stored in ``polled`` are compared with a full rebuild. Without that folder,
+    `sync_cycle` is run first and its collections are audited.
     """
-    before, changes = read_catalogue(spark, data_dir), read_change_set(spark, data_dir)
     if polled is None:
-        return expected_drift(before, changes)
-    return measured_drift(DocumentStore(spark, polled).read_all(), changes.applied_to(before))
+        polled = scratch_folder(spark, "polled")
+        sync_cycle(spark, data_dir, polled)
+    after = read_change_set(spark, data_dir).applied_to(read_catalogue(spark, data_dir))
+    return measured_drift(DocumentStore(spark, polled).read_all(), after)
 
 
 def _hourly_polled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +145,13 @@ def film_history(spark: SparkSession, data_dir: str, target: str | None = None)
     """Write each film's title, description and rating as dated versions, and return them."""
     films, log = (read_table(spark, data_dir, name) for name in ("film_work", "entity_changes"))
     return write_table(film_versions(films, log), target or scratch_folder(spark, "history"))
+
+
+@job
+def movie_daily_snapshots(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write every movie document as it stood at each day's end, as versions, and return them."""
+    logs = [read_table(spark, data_dir, name) for name in ("entity_changes", "link_changes")]
+    versions = daily_movie_versions(read_catalogue(spark, data_dir), *logs)
+    return write_table(versions, target or scratch_folder(spark, "snapshots"))

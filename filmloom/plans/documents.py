@@ -9,14 +9,13 @@ from filmloom.frames import run_together, union_all
 from filmloom.operators.documents import build_genres, build_movies, build_people
 from filmloom.operators.entries import nested_entries
 from filmloom.operators.ordering import number_rows
-from filmloom.operators.transforms import remove_placeholders
+from filmloom.operators.transforms import Transform, remove_placeholders, transformed
 from filmloom.plans import job
 from filmloom.schemas import NAME_FIELD
 from filmloom.scratch import materialize, scratch_folder
 from filmloom.sinks.bulk_files import write_bulk_actions
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sources.tables import read_catalogue
-from filmloom.sync import Transform
 
 
 @job
@@ -77,7 +76,7 @@ def custom_transform(
     store = DocumentStore(spark, target or scratch_folder(spark, "transformed"))
     movies = build_movies(read_catalogue(spark, data_dir))
     store.create("movies")
-    store.upsert("movies", transform(movies) if transform else movies)
+    store.upsert("movies", transformed(movies, transform, "movies") if transform else movies)
     return store.documents("movies")
 
 

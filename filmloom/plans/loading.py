@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from filmloom.loader import REJECTS, Loader, check_messages, rejected_messages, with_superseded
+from filmloom.operators.normalising import as_catalogue
 from filmloom.plans import job
 from filmloom.schemas import DOCUMENT_SCHEMAS
 from filmloom.scratch import materialize, scratch_folder
+from filmloom.sinks.catalogue_files import stacked, write_catalogue
 from filmloom.sinks.tables import KeyedTable
 from filmloom.sources.tables import read_catalogue, read_table
 
@@ -47,3 +49,22 @@ def sink_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -
     kept = after.where("_seq_no IS NULL").selectExpr(*fields, "'kept' AS outcome")
     loaded = after.where("_seq_no IS NOT NULL").join(before, "id", "left")
     return kept.union(loaded.selectExpr(*fields, "if(existed, 'replaced', 'inserted') AS outcome"))
+
+
+@job
+def import_queued_documents(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Turn the queue's accepted documents back into five catalogue tables, and return their rows.
+
+    A row is dated by the message it came from. The documents and the refused messages are kept in
+    the subfolder ``loaded``.
+    """
+    target = target or scratch_folder(spark, "import")
+    queue, loader = read_table(spark, data_dir, "load_queue"), Loader(spark, f"{target}/loaded")
+    loader.load(queue)
+    times = materialize(queue.selectExpr("seq_no AS _seq_no", "queued_at AS modified").distinct())
+    documents = {
+        name: rows.join(times, "_seq_no") for name, rows in loader.store.read_all().items()
+    }
+    return stacked(write_catalogue(as_catalogue(documents), target))

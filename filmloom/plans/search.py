@@ -5,7 +5,7 @@ Without one, the jobs for a single kind of request index on the fly, and only th
 that their requests name.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from filmloom.frames import literal_rows, union_all
 from filmloom.functions.analysis import Analyzer
 from filmloom.functions.values import usable_rating
-from filmloom.keys import listed_if_few
+from filmloom.keys import having_key
 from filmloom.operators import fuzzy, search
+from filmloom.operators.completions import completions, weighted_names
 from filmloom.operators.documents import film_lists, overview, rebuild
 from filmloom.operators.entries import documents_and_entries
 from filmloom.operators.facets import FACET_SIZE
-from filmloom.operators.indexing import FIELD, TERM, TermIndex, catalogue_postings, postings
+from filmloom.operators.indexing import (
+    TERM,
+    TermIndex,
+    catalogue_postings,
+    catalogue_vocabulary,
+    postings,
+)
 from filmloom.operators.requests import TOP_LEVEL_FIELDS, analyse_requests
 from filmloom.operators.units import Fields, catalogue_strings
 from filmloom.plans import job
 from filmloom.schemas import COLLECTIONS, PLACEHOLDER
-from filmloom.scratch import materialize, scratch_folder
+from filmloom.scratch import materialize, scratch_folder, write_table
 from filmloom.sinks.search_store import SearchStore
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 
@@ -53,15 +60,14 @@ def _analysed(
 def _contributions(spark: SparkSession, data_dir: str, kind: str, target: str | None) -> DataFrame:
     catalogue = read_catalogue(spark, data_dir)
     analyzer, terms, fields = _analysed(spark, data_dir, kind)
-    if target:
-        index = SearchStore(spark, target, analyzer).built(catalogue).index()
-    elif kind == "fuzzy":
-        index = TermIndex.of(materialize(catalogue_postings(catalogue, analyzer, fields)))
-    else:
-        index = TermIndex.of_terms(catalogue_postings(catalogue, analyzer, fields), terms)
+    store = SearchStore(spark, target, analyzer).built(catalogue) if target else None
     if kind == "fuzzy":
-        terms = fuzzy.widened(terms, index.terms)
-    return search.contributions(terms, index.narrowed(terms) if target else index)
+        known = store.index().terms if store else catalogue_vocabulary(catalogue, analyzer, fields)
+        terms = fuzzy.widened(terms, known)
+    if store:
+        return search.contributions(terms, store.index(terms))
+    rows = catalogue_postings(catalogue, analyzer, fields)
+    return search.contributions(terms, TermIndex.of_terms(rows, terms))
 
 
 def _best_hits(spark: SparkSession, data_dir: str, kind: str, target: str | None) -> DataFrame:
@@ -93,8 +99,7 @@ def search_term(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = read_catalogue(spark, data_dir)
     sources = {name: catalogue.document_rows(name) for name in COLLECTIONS}
     found = materialize(search.exact_matches(_requests(spark, data_dir), sources))
-    ids = listed_if_few(found)
-    documents = overview({name: rebuild(catalogue, name, ids) for name in COLLECTIONS})
+    documents = overview({name: rebuild(catalogue, name, found) for name in COLLECTIONS})
     return found.join(documents, ["index_name", "id"]).selectExpr("request_id", *documents.columns)
 
 
@@ -154,9 +159,8 @@ def search_relevance(spark: SparkSession, data_dir: str, target: str | None = No
 def fuzzy_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed terms that each possibly misspelt query term stands for, with their weights."""
     analyzer, terms, fields = _analysed(spark, data_dir, "fuzzy")
-    strings = catalogue_strings(read_catalogue(spark, data_dir), fields)
-    vocabulary = postings(strings.select(*FIELD, "text").distinct(), analyzer)
-    return fuzzy.expansions(terms, vocabulary.select(TERM).distinct()).selectExpr(
+    vocabulary = catalogue_vocabulary(read_catalogue(spark, data_dir), analyzer, fields)
+    return fuzzy.expansions(terms, vocabulary).selectExpr(
         "request_id", "query_term", "field", "term", "edits", "closeness AS weight"
     )
 
@@ -169,6 +173,15 @@ def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy.suggestions(terms, TermIndex.of(rows).terms)
 
 
+@job
+def search_completions(
+    spark: SparkSession, data_dir: str, target: str | None = None, size: int = 5
+) -> DataFrame:
+    """Write the search-as-you-type table: the best titles or names for whatever has been typed."""
+    table = completions(weighted_names(read_catalogue(spark, data_dir)), size)
+    return write_table(table, target or scratch_folder(spark, "completions"))
+
+
 @job
 def search_with_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of each five-field request, counted by genre name, with their mean rating."""
@@ -206,10 +219,16 @@ def top_hits(spark: SparkSession, data_dir: str, target: str | None = None) -> D
     """Answer a mixed batch of requests from the stored index: a total and ten hits for each."""
     store = _store(spark, data_dir, target, COLLECTIONS)
     requests, collections = _requests(spark, data_dir), store.collections()
-    hits = search.all_hits(requests, store.analyzer, store.index(), collections["movies"])
+    hits = search.all_hits(requests, store.analyzer, store.index, collections["movies"])
     return search.result_pages(requests, search.best_hits(hits), collections)
 
 
+def _observed(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """``(check_name, observed)``: how many rows meet each named condition, from one scan."""
+    counts = [f"count_if({condition}) AS {check}" for check, condition in conditions.items()]
+    return rows.selectExpr(*counts).unpivot([], list(conditions), "check_name", "observed")
+
+
 @job
 def acceptance_checks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load and index the movies, then report what eight end-to-end checks observe in them."""
@@ -218,18 +237,20 @@ def acceptance_checks(spark: SparkSession, data_dir: str, target: str | None = N
     requests = literal_rows(
         spark, ["request_id", "kind", "field", "query_text"], _CHECKED_SEARCHES
     ).selectExpr("*", "'movies' AS index_name", "array(struct(field, query_text)) AS must")
-    hits = materialize(search.all_hits(requests, store.analyzer, store.index(), movies))
-    hits_of = {check: hits.where(f"request_id = '{check}'") for check, *_ in _CHECKED_SEARCHES}
+    hits = materialize(search.all_hits(requests, store.analyzer, store.index, movies))
     literal = F.concat_ws("\n", *TOP_LEVEL_FIELDS, "genre.name").contains(PLACEHOLDER)
+    na_hits = having_key(movies, "id", hits.where("request_id = 'na_hits'"))
     genre_names = movies.selectExpr("explode(genre.name)").dropna().distinct()
-    observed = hits_of | {
-        "all_movies": movies,
-        "na_literals": movies.where(literal).join(hits_of["na_hits"], "id"),
-        "one_writer": movies.where("size(writers_names) = 1"),
-        "no_director": movies.where("size(director) = 0"),
-        "genre_buckets": genre_names.limit(FACET_SIZE),
+    of_movies = {
+        "all_movies": "true",
+        "one_writer": "size(writers_names) = 1",
+        "no_director": "size(director) = 0",
     }
     return union_all(
-        rows.selectExpr(f"'{check}' AS check_name", "count(*) AS observed")
-        for check, rows in observed.items()
+        [
+            _observed(hits, {check: f"request_id = '{check}'" for check, *_ in _CHECKED_SEARCHES}),
+            _observed(movies, of_movies),
+            _observed(na_hits.where(literal), {"na_literals": "true"}),
+            _observed(genre_names.limit(FACET_SIZE), {"genre_buckets": "true"}),
+        ]
     )

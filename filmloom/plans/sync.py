@@ -5,15 +5,18 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.catalogue import Catalogue
+from filmloom.first_load import FirstLoad
 from filmloom.operators import polling
 from filmloom.operators.documents import overview, rebuild, whole_documents
 from filmloom.operators.ordering import paginate
 from filmloom.plans import job
 from filmloom.scratch import materialize, scratch_folder
 from filmloom.sinks.bulk_files import write_batches
+from filmloom.sinks.catalogue_files import stacked, write_catalogue
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sinks.cursors import CursorStore, Progress
 from filmloom.sinks.search_server import Connection, Outbox, SearchServer
+from filmloom.sources.jdbc import Database
 from filmloom.sources.tables import read_catalogue, read_change_set, read_table
 from filmloom.sync import Sync, run_service
 
@@ -82,7 +85,7 @@ def sync_cycle(
     def states() -> Iterator[Catalogue]:
         before = read_catalogue(spark, data_dir)
         yield before
-        yield read_change_set(spark, data_dir).applied_to(before).snapshot()
+        yield read_change_set(spark, data_dir).applied_to(before)
 
     target, catalogues = target or scratch_folder(spark, "service"), states()
     state = state or f"{target}/cursors"
@@ -106,6 +109,45 @@ def sync_resume(spark: SparkSession, data_dir: str, target: str | None = None) -
     return overview(store.read_all())
 
 
+@job
+def load_in_parts(
+    spark: SparkSession, data_dir: str, target: str | None = None, parts: int = 4
+) -> DataFrame:
+    """A first load in parts, stopped after half of the movies' and restarted; returns its record.
+
+    Each part of a collection holds a stretch of ``modified`` times. The record tells how many
+    documents and nested entries it had, the cursor that was saved after it, and which run loaded
+    it.
+    """
+    target = target or scratch_folder(spark, "parts")
+    for stop_after in (("movies", parts // 2), None):
+        load = FirstLoad(
+            DocumentStore(spark, target), CursorStore(spark, f"{target}/cursors"), parts
+        )
+        load.run(read_catalogue(spark, data_dir), stop_after)
+    return load.record.read()
+
+
+@job
+def extract_sync_input(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    database: Database | str | None = None,
+) -> DataFrame:
+    """Stage the source rows that the next cycle needs as five tables, and count each row's copies.
+
+    The rows come from ``database``, a JDBC URL or a `Database`, or else from the folder. A sync
+    from the folder's cursors, which stay as they are, does the same on the extract as on the whole
+    source.
+    """
+    database = Database(database) if isinstance(database, str) else database
+    source = database.read_catalogue(spark) if database else read_catalogue(spark, data_dir)
+    extract = polling.sync_input(source, _given_positions(spark, data_dir))
+    rows = stacked(write_catalogue(extract, target or scratch_folder(spark, "extract")))
+    return rows.groupBy(rows.columns).count().withColumnRenamed("count", "copies")
+
+
 @job
 def publish_to_search_server(
     spark: SparkSession,

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType
+from pyspark.sql.types import BooleanType
 
 from filmloom import files
 from filmloom.catalogue import Catalogue
@@ -15,28 +15,14 @@ from filmloom.functions.analysis import Analyzer
 from filmloom.keys import having_key
 from filmloom.operators.changelog import ChangeSet, reached_documents
 from filmloom.operators.documents import Collections, build_collection
-from filmloom.operators.indexing import (
-    FIELD,
-    TERM,
-    TERM_HASH,
-    TermIndex,
-    count_lengths,
-    count_terms,
-    postings,
-)
+from filmloom.operators.indexing import FIELD, TERM, TermIndex, count_lengths, count_terms, postings
 from filmloom.operators.units import UNIT, document_units
 from filmloom.schemas import COLLECTIONS, LONG, TEXT, record
 from filmloom.scratch import materialize
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sinks.tables import CounterTable, KeyedTable
 
-_POSTINGS = record(
-    **dict.fromkeys([*UNIT, "term"], TEXT),
-    tf=LONG,
-    dl=LONG,
-    leads=BooleanType(),
-    term_hash=IntegerType(),
-)
+_POSTINGS = record(**dict.fromkeys([*UNIT, "term"], TEXT), tf=LONG, dl=LONG, leads=BooleanType())
 _TERMS = record(index_name=TEXT, field=TEXT, term=TEXT, df=LONG, total_tf=LONG)
 _LENGTHS = record(index_name=TEXT, field=TEXT, dl=LONG, units=LONG)
 
@@ -44,17 +30,23 @@ _LENGTHS = record(index_name=TEXT, field=TEXT, dl=LONG, units=LONG)
 class SearchStore:
     """Documents, postings, term statistics and field statistics in tables under ``root``.
 
-    Postings stay partitioned by document, so a common term is spread over all files. Within a
-    file a term's postings lie together, so a scan for some terms skips the other pages. A version
-    of the store counts once a marker for it follows the writes to all tables: a reader never sees
-    an update in part, and an interrupted one can simply be run again.
+    Postings are partitioned by collection, field and a hash of the term, so a search opens only the
+    files that can hold its terms. A version of the store counts once a marker for it follows the
+    writes to all tables: a reader never sees an update in part, and an interrupted one can simply
+    be run again.
     """
 
     def __init__(self, spark: SparkSession, root: str, analyzer: Analyzer):
         self.spark, self.root, self.analyzer = spark, root, analyzer
         self.documents = DocumentStore(spark, f"{root}/documents")
         self.postings = KeyedTable(
-            spark, f"{root}/postings", _POSTINGS, UNIT, sort_by=["term_hash"]
+            spark,
+            f"{root}/postings",
+            _POSTINGS,
+            UNIT,
+            partition_by=FIELD,
+            hash_by="term",
+            keys_span_partitions=True,
         )
         self.terms = CounterTable(spark, f"{root}/term_stats", _TERMS, TERM)
         self.lengths = CounterTable(spark, f"{root}/field_stats", _LENGTHS, [*FIELD, "dl"])
@@ -70,10 +62,12 @@ class SearchStore:
         names = files.read_text(self.spark, self._marker(version)).split()
         return {name: self.documents.table(name).read(version) for name in names}
 
-    def index(self) -> TermIndex:
-        """The index as stored."""
+    def index(self, wanted: DataFrame | None = None) -> TermIndex:
+        """The index as stored; given ``wanted`` terms, with only the partitions that hold these."""
         version = self._built_version()
-        return TermIndex(*(t.read(version) for t in (self.postings, self.terms, self.lengths)))
+        partitions = None if wanted is None else self.postings.partitions_of(wanted)
+        rows = self.postings.read(version, partitions)
+        return TermIndex(rows, self.terms.read(version), self.lengths.read(version))
 
     def build(self, catalogue: Catalogue, collections: Collection[str] = COLLECTIONS) -> None:
         """Load and index the collections. The statistics are counted from the stored postings."""
@@ -87,7 +81,7 @@ class SearchStore:
 
         loaded = run_together(self.spark, [partial(load, name) for name in collections])
         units = document_units(dict(zip(collections, loaded)))
-        stored = self.postings.upsert(self._analysed(units), version=0)
+        stored = self.postings.upsert(postings(units, self.analyzer), version=0)
         run_together(self.spark, self._counter_moves(stored, "1", version=0))
         self._commit(0, collections)
 
@@ -106,7 +100,7 @@ class SearchStore:
         are analysed. The stored postings are not read: the statistics move by the difference.
         """
         held, version = self.collections(), self._built_version() + 1
-        ids = reached_documents(catalogue, changes.tables, held)
+        ids = reached_documents(catalogue.rows_with, changes.tables, held)
 
         def reload(index_name: str) -> DataFrame:
             documents = changes.rebuild(catalogue, index_name, ids[index_name])
@@ -114,7 +108,7 @@ class SearchStore:
 
         old = {name: having_key(rows, "id", ids[name]) for name, rows in held.items()}
         new = dict(zip(held, run_together(self.spark, [partial(reload, name) for name in held])))
-        moved = materialize(self._analysed(_altered_units(old, new)))
+        moved = materialize(postings(_altered_units(old, new), self.analyzer))
         gained, lost = moved.where("sign > 0"), moved.where("sign < 0 AND leads")
         write_postings = partial(self.postings.upsert, gained, lost, version)
         run_together(self.spark, [write_postings, *self._counter_moves(moved, "sign", version)])
@@ -128,9 +122,6 @@ class SearchStore:
             .where("old_tf != new_tf")
         )
 
-    def _analysed(self, units: DataFrame) -> DataFrame:
-        return postings(units, self.analyzer).selectExpr("*", f"{TERM_HASH} AS term_hash")
-
     def _counter_moves(self, rows: DataFrame, sign: str, version: int) -> list[partial]:
         return [
             partial(self.terms.add, count_terms(rows, sign), version),

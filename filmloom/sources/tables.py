@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.catalogue import Catalogue
-from filmloom.frames import spread
 from filmloom.functions.analysis import Analyzer
 from filmloom.operators.changelog import ChangeSet
 from filmloom.schemas import TABLE_SCHEMAS
@@ -21,11 +20,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_film_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The film table, for a job that analyses all of its text."""
-    return spread(read_table(spark, folder, "film_work"))
-
-
 def read_catalogue(spark: SparkSession, folder: str) -> Catalogue:
     """The five catalogue tables."""
     return Catalogue(partial(read_table, spark, folder))

@@ -8,26 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from filmloom.catalogue import CATALOGUE_TABLES, Catalogue
 from filmloom.frames import run_together, union_all
 from filmloom.loader import Loader
-from filmloom.operators.changelog import (
-    IS_ENTITY_CHANGE,
-    IS_LINK_CHANGE,
-    ChangeSet,
-    by_table,
-    reached_documents,
-)
-from filmloom.operators.documents import overview
-from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES
+from filmloom.operators.changelog import IS_ENTITY_CHANGE, IS_LINK_CHANGE, reached_documents
+from filmloom.operators.documents import build_collection, overview
+from filmloom.schemas import COLLECTIONS, ENTITY_TABLES
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sources.tables import read_catalogue
 from filmloom.streaming.job import StreamJob
+from filmloom.streaming.journal import ALL_LOOKUPS, Journal
 
 
 class ChangeSync(StreamJob):
     """Keeps the collections equal to a full rebuild under entity edits, link edits and deletes.
 
-    The catalogue is never copied or rewritten. The job lays the changes so far over it to rebuild
-    the documents that a batch reaches. Deletes are remembered like any change, so an older upsert
-    or insert that arrives after one revives nothing.
+    The catalogue is filed once in a `Journal`. A batch then reads only the partitions that hold the
+    documents it reaches, and rebuilds these. Deletes are remembered like any change, so an older
+    upsert or insert that arrives after one revives nothing.
     """
 
     logs = ("entity_changes", "link_changes")
@@ -35,8 +30,9 @@ class ChangeSync(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, catalogue: Catalogue):
         super().__init__(spark, root)
-        self.catalogue = catalogue
-        self.store = DocumentStore(spark, root).filled(catalogue)
+        backfill = partial(DocumentStore(spark, root).filled, catalogue)
+        filing = partial(Journal, spark, f"{root}/journal", catalogue, ALL_LOOKUPS)
+        self.store, self.journal = run_together(spark, [backfill, filing])
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
@@ -46,29 +42,18 @@ class ChangeSync(StreamJob):
         return union_all([entity_log.where(IS_ENTITY_CHANGE), link_log.where(IS_LINK_CHANGE)])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earlier, batch = self.remember(batch, version)
-        # The journal holds the rows of all logs, and each reduction picks out its own.
-        so_far = [earlier.union(batch)] * len(self.logs)
-        steps = [partial(ChangeSet.from_logs, *so_far), partial(self._reached, earlier, batch)]
-        changes, ids = run_together(self.spark, steps)
+        filed = self.journal.add(batch, version)
+        changes = {table: filed[table] for table in self.changing_tables}
+        # Following every link that ever existed spares merging the links first.
+        ids = reached_documents(partial(self.journal.rows_with, version=version), changes)
 
         def refresh(index_name: str) -> None:
-            documents = changes.rebuild(self.catalogue, index_name, ids[index_name])
+            catalogue = self.journal.catalogue_for(index_name, ids[index_name], version)
+            documents = build_collection(catalogue, index_name)
             self.store.upsert(index_name, documents, replacing=ids[index_name])
 
         run_together(self.spark, [partial(refresh, index_name) for index_name in COLLECTIONS])
 
-    def _reached(self, earlier: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
-        """Follow the batch along every link that ever existed, which spares merging the links."""
-        inserts = by_table(earlier.where("op = 'insert'"), self.changing_tables)
-        links = {
-            table: self.catalogue[table].union(rows.select(self.catalogue[table].columns))
-            for table, rows in inserts.items()
-            if table in LINK_TABLES
-        }
-        changes = by_table(batch, self.changing_tables)
-        return reached_documents(self.catalogue.replacing(**links), changes)
-
     def result(self) -> DataFrame:
         return overview(self.store.read_all())
 
@@ -90,7 +75,7 @@ class QueueLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.loader = Loader(spark, root)
+        self.loader = Loader(spark, root, hashed=True)
 
     def prepare(self, queue: DataFrame) -> DataFrame:
         return queue

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from filmloom.schemas import TABLE_SCHEMAS
 from filmloom.scratch import scratch_scope
 from filmloom.session import apply_defaults
-from filmloom.sinks.tables import AppendTable
 
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -58,16 +57,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables hold now."""
 
-    def remember(self, batch: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-        """Add a batch to the job's journal; return the rows of all earlier batches, and its own.
-
-        A late change has to be weighed against those that arrived before it. Keeping them as a
-        table makes that a join, and lets the history outgrow any executor.
-        """
-        journal = AppendTable(self.spark, f"{self.root}/journal", batch.schema)
-        stored = journal.append(batch, version)
-        return journal.read(version - 1), stored
-
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the recorded progress; stop when caught up, or poll every ``interval``."""
 

@@ -7,7 +7,7 @@ from filmloom.frames import union_all
 from filmloom.functions.values import HOUR, MINUTE, slot_start
 from filmloom.schemas import INSTANT, LONG, TEXT, record
 from filmloom.scratch import materialize
-from filmloom.sinks.tables import KeyedTable
+from filmloom.sinks.tables import AppendTable, KeyedTable
 from filmloom.streaming.job import StreamJob
 
 LATE_AFTER = MINUTE
@@ -27,6 +27,7 @@ _BURSTS = record(
     table_name=TEXT, id=TEXT, first_at=INSTANT, last_at=INSTANT, changes=LONG, last_change_id=LONG
 )
 _FLAGS = record(change_id=LONG, committed_at=INSTANT, table_name=TEXT, op=TEXT, film_work_id=TEXT)
+_FILM_EDITS = record(film_work_id=TEXT, committed_at=INSTANT, edited_at=LONG)
 
 
 class ChangeLag(StreamJob):
@@ -73,7 +74,9 @@ class EditBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.bursts = KeyedTable(spark, f"{root}/bursts", _BURSTS, ["table_name", "id"])
+        self.bursts = KeyedTable(
+            spark, f"{root}/bursts", _BURSTS, ["table_name", "id"], hash_by="id"
+        )
 
     def prepare(self, entity_log: DataFrame) -> DataFrame:
         return entity_log.selectExpr(
@@ -87,7 +90,8 @@ class EditBursts(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         slotted = batch.withColumn("group", slot_start("first_at", BURST_GAP))
         fresh = materialize(self._united(slotted))
-        known = self.bursts.read(version - 1).join(fresh, self.bursts.key, "left_semi")
+        nearby = self.bursts.read(version - 1, self.bursts.partitions_of(fresh))
+        known = nearby.join(fresh, self.bursts.key, "left_semi")
         in_order = Window.partitionBy(self.bursts.key).orderBy("first_at")
         before = in_order.rowsBetween(Window.unboundedPreceding, -1)
         opens = F.expr(f"unix_micros(first_at) - unix_micros(reach) > {BURST_GAP}")
@@ -136,26 +140,39 @@ def _join_film_edits(link_edits: DataFrame, edits: DataFrame, how: str) -> DataF
 class UnnoticedLinkEdits(StreamJob):
     """Flags link edits with no dated edit of their film within `NOTICE_WITHIN` of them.
 
-    A flag is withdrawn when the film's edit arrives late.
+    A flag is withdrawn when the film's edit arrives late. Edits and flags are partitioned by their
+    hour, so a batch reads only the hours it has rows in or next to.
     """
 
     logs = ("entity_changes", "link_changes")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.unnoticed = KeyedTable(spark, f"{root}/unnoticed", _FLAGS, ["change_id"])
+        hour = f"unix_micros(committed_at) div {HOUR}"
+        self.edits = AppendTable(spark, f"{root}/film_edits", _FILM_EDITS, hash_by=hour)
+        key = ["change_id", "committed_at"]
+        self.unnoticed = KeyedTable(spark, f"{root}/unnoticed", _FLAGS, key, hash_by=hour)
 
     def prepare(self, entity_log: DataFrame, link_log: DataFrame) -> DataFrame:
         film_edits = entity_log.where(
             "table_name = 'film_work' AND op = 'upsert' AND modified IS NOT NULL"
-        ).selectExpr("id AS film_work_id", "unix_micros(committed_at) AS edited_at")
+        ).selectExpr("id AS film_work_id", "committed_at", "unix_micros(committed_at) AS edited_at")
         return union_all([film_edits, link_log.select(_FLAGS.names)])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earlier, batch = self.remember(batch, version)
+        batch = materialize(batch)
+        self.edits.append(batch.where("edited_at IS NOT NULL"), version)
+        reach = f"INTERVAL {NOTICE_WITHIN} MICROSECONDS"
+        around = batch.selectExpr(
+            f"explode(array(committed_at - {reach}, committed_at + {reach})) AS committed_at"
+        )
+        edits, flags = (
+            table.read(partitions=table.partitions_of(around))
+            for table in (self.edits, self.unnoticed)
+        )
         link_edits = batch.where("edited_at IS NULL").drop("edited_at").distinct()
-        raised = _join_film_edits(link_edits, earlier.union(batch), "left_anti")
-        withdrawn = _join_film_edits(self.unnoticed.read(), batch, "left_semi")
+        raised = _join_film_edits(link_edits, edits, "left_anti")
+        withdrawn = _join_film_edits(flags, batch, "left_semi")
         self.unnoticed.upsert(raised, replacing=withdrawn)
 
     def result(self) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
-from filmloom.frames import spread
 from filmloom.functions.analysis import Analyzer
-from filmloom.keys import having_key
-from filmloom.operators.changelog import IS_ENTITY_CHANGE, IS_LINK_CHANGE, before_and_after
+from filmloom.operators.changelog import (
+    IS_ENTITY_CHANGE,
+    IS_LINK_CHANGE,
+    NOT_DELETED,
+    before_and_after,
+)
 from filmloom.operators.facets import name_counts
 from filmloom.operators.indexing import count_terms, postings
 from filmloom.operators.requests import analyse_requests
@@ -17,11 +20,10 @@ from filmloom.schemas import LONG, TEXT, record
 from filmloom.sinks.tables import CounterTable, KeyedTable
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
 from filmloom.streaming.job import StreamJob
+from filmloom.streaming.journal import Journal
 
 FILM_TEXTS = ["title", "description"]
 
-_NOT_DELETED = "op IS DISTINCT FROM 'delete'"
-
 
 class GenreFacet(StreamJob):
     """Keeps the number of movies per genre name current as genre links come and go.
@@ -34,7 +36,10 @@ class GenreFacet(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, catalogue: Catalogue):
         super().__init__(spark, root)
-        self.catalogue = catalogue
+        self.genres = catalogue.genre
+        movies = catalogue.replacing(film_work=dated(catalogue.film_work).select("id"))
+        lookups = {"film_work": ["id"], "genre_film_work": ["film_work_id"]}
+        self.journal = Journal(spark, f"{root}/journal", movies, lookups)
         counts = record(genre_name=TEXT, old_count=LONG, doc_count=LONG)
         self.facet = CounterTable(spark, f"{root}/facet", counts, ["genre_name"])
         if self.facet.version() is None:
@@ -47,20 +52,20 @@ class GenreFacet(StreamJob):
 
     def prepare(self, link_log: DataFrame) -> DataFrame:
         changes = link_log.where(f"{IS_LINK_CHANGE} AND table_name = 'genre_film_work'")
-        return changes.select("change_id", "op", "film_work_id", "genre_id")
+        return changes.select("change_id", "table_name", "op", "film_work_id", "genre_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earlier, batch = self.remember(batch, version)
-        given = self.catalogue.genre_film_work
+        batch = self.journal.add(batch, version)["genre_film_work"]
         touched = batch.selectExpr("film_work_id AS id").distinct()
-        past = [having_key(rows, "film_work_id", touched) for rows in (given, earlier)]
-        links = before_and_after(*past, batch, given.columns, _NOT_DELETED)
+        past = self.journal.rows_with("genre_film_work", "film_work_id", touched, version - 1)
+        movies = self.journal.rows_with("film_work", "id", touched, version - 1)
+        links = before_and_after(past, batch, ["film_work_id", "genre_id"], NOT_DELETED)
         moves = (
-            links.join(self.catalogue.genre, F.expr("genre_id = id AND name IS NOT NULL"))
+            links.join(self.genres, F.expr("genre_id = id AND name IS NOT NULL"))
             .groupBy("film_work_id", F.expr("name AS genre_name"))
             .agg(F.expr("int(bool_or(after)) - int(bool_or(before) IS TRUE) AS move"))
             .where("move != 0")
-            .join(self.catalogue.movie_keys(), "film_work_id")
+            .join(movies.selectExpr("id AS film_work_id"), "film_work_id")
         )
         self.facet.add(moves.groupBy("genre_name").agg(F.expr("sum(move) AS doc_count")), version)
 
@@ -78,11 +83,14 @@ class TermStatistics(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, films: DataFrame, analyzer: Analyzer):
         super().__init__(spark, root)
-        self.films, self.analyzer = films, analyzer
+        self.analyzer = analyzer
+        self.journal = Journal(
+            spark, f"{root}/journal", {"film_work": films}, {"film_work": ["id"]}
+        )
         counts = record(field=TEXT, term=TEXT, df=LONG, total_tf=LONG)
         self.statistics = CounterTable(spark, f"{root}/term_stats", counts, ["field", "term"])
         if self.statistics.version() is None:
-            start = spread(dated(films)).selectExpr("1 AS sign", *FILM_TEXTS)
+            start = dated(films).selectExpr("1 AS sign", *FILM_TEXTS)
             self.statistics.add(self._counts(start))
 
     @classmethod
@@ -92,15 +100,14 @@ class TermStatistics(StreamJob):
 
     def prepare(self, entity_log: DataFrame) -> DataFrame:
         changes = entity_log.where(f"{IS_ENTITY_CHANGE} AND table_name = 'film_work'")
-        return changes.select("change_id", "op", "id", "modified", *FILM_TEXTS)
+        return changes.select("change_id", "table_name", "op", "id", "modified", *FILM_TEXTS)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earlier, batch = self.remember(batch, version)
-        touched = batch.select("id").distinct()
-        past = [having_key(rows, "id", touched) for rows in (self.films, earlier)]
-        texts = f"if({_NOT_DELETED} AND modified IS NOT NULL, ({', '.join(FILM_TEXTS)}), NULL)"
+        batch = self.journal.add(batch, version)["film_work"]
+        past = self.journal.rows_with("film_work", "id", batch.select("id").distinct(), version - 1)
+        texts = f"if({NOT_DELETED} AND modified IS NOT NULL, ({', '.join(FILM_TEXTS)}), NULL)"
         signed = (
-            before_and_after(*past, batch, ["id"], texts)
+            before_and_after(past, batch, ["id"], texts)
             .where("NOT before <=> after")
             .selectExpr("stack(2, -1, before, 1, after) AS (sign, texts)")
             .select("sign", "texts.*")

@@ -12,14 +12,15 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import count, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue
+from filmloom.first_load import FirstLoad
 from filmloom.frames import run_together
 from filmloom.functions.values import MINUTE
-from filmloom.operators.documents import whole_documents
 from filmloom.operators.polling import Positions, backlog, changed_documents, read_positions
+from filmloom.operators.transforms import Transform, transformed
 from filmloom.schemas import COLLECTIONS
 from filmloom.scratch import scratch_scope
 from filmloom.session import apply_defaults
@@ -28,13 +29,11 @@ from filmloom.sinks.cursors import CursorStore, Progress
 
 log = logging.getLogger(__name__)
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def _advances(catalogue: Catalogue, positions: Positions, names: Collection[str]) -> Positions:
     """The new positions of those cursors of the named collections that have rows waiting."""
     moving = backlog(catalogue, positions, names).where("changed_rows > 0")
-    found = read_positions(moving, "new_cursor")
+    found = catalogue.patiently(partial(read_positions, moving, "new_cursor"))
     return {cursor: position for cursor, position in found.items() if position is not None}
 
 
@@ -62,7 +61,7 @@ class Sync:
         with scratch_scope():
             documents = changed_documents(catalogue, positions, index_name)
             if transform := self.transforms.get(index_name):
-                documents = transform(whole_documents(documents, index_name))
+                documents = transformed(documents, transform, index_name)
             self.sink.create(index_name)
             self.sink.upsert(index_name, documents.withColumn("_cycle", F.lit(cycle)))
 
@@ -112,15 +111,19 @@ def run_service(
     cycles: int | None = None,
     transforms: Mapping[str, Transform] | None = None,
     rewind_minutes: int = 0,
+    first_load_parts: int = 1,
 ) -> None:
     """Sync movies, people and genres, cycle after cycle; for ever unless ``cycles`` is given.
 
     ``source`` is called at the start of each cycle for the catalogue as it then stands.
-    ``target`` is any sink, or a folder that gets ``batch_size`` documents to a file.
+    ``target`` is any sink, or a folder that gets ``batch_size`` documents to a file. With several
+    ``first_load_parts`` the service first catches up in parts, and saves its progress after each.
     """
     apply_defaults(spark)
     sink = DocumentStore(spark, target, batch_size) if isinstance(target, str) else target
     sync = Sync(sink, CursorStore(spark, state), transforms or {}, rewind_minutes)
+    if first_load_parts > 1:
+        FirstLoad(sink, sync.cursors, first_load_parts, sync.transforms).run(source())
     first = sync.cursors.load().cycle + 1
     for cycle in islice(count(first), cycles):
         if cycle > first:

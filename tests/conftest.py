@@ -15,6 +15,17 @@ def spark(tmp_path_factory):
     return short_lived_session(str(tmp_path_factory.mktemp("checkpoints")))
 
 
+@pytest.fixture(scope="session")
+def large_table_spark(spark):
+    """A session that plans tiny tables like large ones: with shuffle joins, split where hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -69,6 +69,20 @@ def test_a_transform_may_not_break_the_schema(spark, small_dir, column, value, f
         custom_transform(spark, small_dir, transform=lambda d: d.withColumn(column, F.expr(value)))
 
 
+@pytest.mark.parametrize(
+    "transform",
+    [
+        lambda movies: movies.union(movies),
+        lambda movies: movies.withColumn("id", F.expr("nullif(id, 'f1')")),
+        lambda movies: movies.withColumn("id", F.expr("replace(id, 'f1')")),
+    ],
+    ids=["repeated", "null", "empty"],
+)
+def test_a_transform_may_not_break_the_key(spark, small_dir, transform):
+    with pytest.raises(RefusedDocuments, match="bad_id"):
+        custom_transform(spark, small_dir, transform=transform)
+
+
 def test_a_python_transform_may_not_add_fields(small):
     tagged = batchwise(lambda batch: [document | {"tag": 1} for document in batch], "movies")
     with pytest.raises(PythonException, match="undeclared_field"):

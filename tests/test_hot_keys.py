@@ -17,13 +17,6 @@ from tests.support import assert_same_rows, frame, settings, stated, values
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
-# With these settings even tiny tables get the plans of large ones: shuffle joins, split where hot.
-LARGE_TABLE_PLANS = NO_COALESCING | {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 @pytest.fixture(scope="module")
 def catalogue(spark, odd_dir):
@@ -96,6 +89,5 @@ def test_a_large_count_is_repeated_in_chunks(spark):
 @pytest.mark.parametrize(
     "name", ["change_fanout", "movie_documents", "search_count_all", "search_with_facets"]
 )
-def test_results_hold_without_broadcasts(spark, odd_dir, name):
-    with settings(spark, LARGE_TABLE_PLANS):
-        assert_same_rows(all_jobs()[name](spark, odd_dir), stated(odd_dir, name))
+def test_results_hold_where_hot_joins_are_split(large_table_spark, odd_dir, name):
+    assert_same_rows(all_jobs()[name](large_table_spark, odd_dir), stated(odd_dir, name))

@@ -1,6 +1,7 @@
 """Searching a stored index, and keeping that index current."""
 
 import math
+import re
 
 import pytest
 
@@ -11,7 +12,7 @@ from filmloom.sinks.search_store import SearchStore
 from filmloom.sinks.tables import CounterTable
 from filmloom.sources.tables import read_analyzer, read_change_set
 from tests.small_catalogue import request
-from tests.support import assert_same_rows, stated, table, values, write_tables
+from tests.support import assert_same_rows, frame, stated, table, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +107,7 @@ def test_the_written_token_table_has_no_stop_words(spark, small_dir, target):
 
 def _assert_index_is(store, folder, state):
     index = store.index()
-    assert_same_rows(index.postings.drop("leads", "term_hash"), stated(folder, f"postings{state}"))
+    assert_same_rows(index.postings.drop("leads"), stated(folder, f"postings{state}"))
     assert_same_rows(index.term_stats().drop("avgdl"), stated(folder, f"corpus_term_stats{state}"))
     assert_same_rows(index.field_stats(), stated(folder, f"corpus_field_stats{state}"))
 
@@ -126,3 +127,16 @@ def test_an_update_is_atomic_and_equals_a_rebuild(spark, small, small_dir, targe
     assert values(store.update(small, changes))
     assert values(store.update(small, changes)) == []
     _assert_index_is(store, small_dir, "_after_changes")
+
+
+@pytest.mark.parametrize("count", [1, 5_000])
+def test_any_number_of_terms_prunes_the_stored_postings(spark, small_dir, indexed, capsys, count):
+    terms = ["star", *(f"absent{number}" for number in range(1, count))]
+    columns = "index_name string, field string, term string"
+    wanted = frame(spark, columns, [("movies", "title", term) for term in terms])
+    postings = SearchStore(spark, indexed, read_analyzer(spark, small_dir)).index(wanted).postings
+    postings.explain("formatted")
+    assert re.search("PartitionFilters: .*index_name.*field.*_part", capsys.readouterr().out)
+    found = values(postings, "field", "term")
+    assert ("title", "star") in found and {field for field, _ in found} == {"title"}
+    assert len(found) < 6 or count > 1

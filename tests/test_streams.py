@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,8 @@ from filmloom.streaming.job import StreamJob
 from filmloom.streaming.monitors import ChangeLag, EditBursts, UnnoticedLinkEdits
 from filmloom.streaming.replay import replay
 from filmloom.streaming.search import GenreFacet, SearchAlerts, TermStatistics
-from tests.small_catalogue import TABLES
-from tests.support import assert_same_rows, rows, settings, stated, write_rows
+from tests.small_catalogue import T1, TABLES, at, edit, relink
+from tests.support import assert_same_rows, rows, settings, stated, write_rows, write_tables
 
 STATEMENTS = {
     ChangeSync: "sync_backfill_after_changes",
@@ -93,3 +94,45 @@ def test_state_can_live_outside_the_heap(spark, small_dir, target):
         hours = replay(ChangeLag(spark, target), small_dir, deliveries=2)
     assert list(Path(target).rglob("*.changelog"))
     assert_same_rows(hours, stated(small_dir, "stream_change_lag"))
+
+
+def _records_read(spark, action) -> int:
+    """The rows that the tasks of an action take from files."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("kind", [ChangeSync, GenreFacet, TermStatistics])
+def test_one_edit_reads_a_small_share_however_many_came_before(spark, tmp_path, target, kind):
+    size = 2_000
+    folder = write_tables(
+        tmp_path / "catalogue",
+        film_work=[(f"f{n}", "Title", None, None, T1) for n in range(size)],
+        person=[(f"p{n}", "Name", T1) for n in range(size)],
+        person_film_work=[(f"f{n}", f"p{n}", "actor") for n in range(size)],
+        genre_film_work=[(f"f{n}", "g") for n in range(size)],
+    )
+    job = kind.from_folder(spark, target, folder)
+
+    def cost(version, films):
+        changes = [(version * size + n, f"f{n}") for n in range(films)]
+        logs = write_tables(
+            tmp_path / str(version),
+            entity_changes=[edit(n, at(0), "film_work", key, title="New") for n, key in changes],
+            link_changes=[relink(n, at(0), "insert", key, genre_id="h") for n, key in changes],
+        )
+        batch = job.prepare(*(read_table(spark, logs, log) for log in job.logs))
+        return _records_read(spark, lambda: job.apply(batch, version))
+
+    early, _, late = cost(1, 1), cost(2, size // 4), cost(3, 1)
+    assert 0 < early < 0.15 * 4 * size
+    assert late < 1.4 * early

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from filmloom import keys
+from filmloom.first_load import FirstLoad
 from filmloom.functions.strict import RefusedDocuments
 from filmloom.operators.documents import build_movies, overview
 from filmloom.plans.changes import sync_all_changes, sync_drift_audit
-from filmloom.plans.sync import sync_backfill, sync_cycle, sync_genres
+from filmloom.plans.sync import extract_sync_input, sync_backfill, sync_cycle, sync_genres
 from filmloom.schemas import COLLECTIONS
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sinks.cursors import CursorStore
@@ -49,9 +49,7 @@ class DyingStore(DocumentStore):
             raise KeyboardInterrupt
 
 
-@pytest.mark.parametrize("listed_keys", [0, 4, 100])
-def test_a_cycle_loads_what_changed_and_the_next_nothing(sync, small, monkeypatch, listed_keys):
-    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", listed_keys)
+def test_a_cycle_loads_what_changed_and_the_next_nothing(sync, small):
     for _ in range(2):
         sync.run_cycle(small)
         assert [sync.sink.table(name).version() for name in COLLECTIONS] == [0, 0, 0]
@@ -112,7 +110,7 @@ def test_an_empty_catalogue_gives_empty_collections(spark, tmp_path, target):
 
 def test_the_logs_cure_the_drift_of_polling(spark, small_dir, target):
     sync_cycle(spark, small_dir, target, batch_size=2)
-    assert values(sync_drift_audit(spark, small_dir, polled=target)) == [
+    assert values(sync_drift_audit(spark, small_dir)) == [
         ("genre", "g2", "stale", "name"),
         ("movies", "f1", "stale", "actors,actors_names,genre"),
         ("movies", "f3", "orphaned", None),
@@ -124,3 +122,48 @@ def test_the_logs_cure_the_drift_of_polling(spark, small_dir, target):
     repaired = values(sync_all_changes(spark, small_dir, target), "id")
     assert repaired == ["f1", "f3", "f4", "f7", "g2", "p1", "p5"]
     assert values(sync_drift_audit(spark, small_dir, polled=target)) == []
+
+
+def test_the_audit_finds_a_document_that_was_damaged_in_the_store(spark, small_dir, target):
+    sync_all_changes(spark, small_dir, target)
+    store = DocumentStore(spark, target)
+    store.upsert("movies", store.documents("movies").where("id = 'f2'").drop("title"))
+    assert values(sync_drift_audit(spark, small_dir, target)) == [
+        ("movies", "f2", "stale", "title")
+    ]
+
+
+def test_a_sync_does_the_same_on_the_extract_as_on_the_source(spark, random_dir, tmp_path, target):
+    extract_sync_input(spark, random_dir, extract := str(tmp_path / "extract"))
+    cursors = CursorStore(spark, f"{target}/cursors", read_table(spark, random_dir, "sync_state"))
+    Sync(store := DocumentStore(spark, target), cursors).run_cycle(read_catalogue(spark, extract))
+    assert_same_rows(overview(store.read_all()), stated(random_dir, "sync_resume"))
+    moved = [(row["state_key"], row["new_cursor"]) for row in stated(random_dir, "sync_cursors")]
+    assert _saved(cursors) == sorted(moved)
+
+
+def test_an_interrupted_first_load_keeps_its_finished_parts(spark, small, small_dir, target):
+    store, cursors = DocumentStore(spark, target), CursorStore(spark, f"{target}/cursors")
+    parts_seen = []
+
+    def dies_in_the_second_part(movies):
+        parts_seen.append(values(movies, "id"))
+        if len(parts_seen) == 2:
+            raise KeyboardInterrupt
+        return movies
+
+    transforms = {"movies": dies_in_the_second_part}
+    with pytest.raises(KeyboardInterrupt):
+        FirstLoad(store, cursors, 2, transforms).run(small)
+    run_service(
+        spark,
+        lambda: small,
+        store,
+        cursors.table.path,
+        cycles=1,
+        transforms=transforms,
+        first_load_parts=2,
+    )
+    assert parts_seen == [["f1", "f2", "f3"], ["f4"], ["f4"]]
+    assert_same_rows(overview(store.read_all()), stated(small_dir, "sync_backfill"))
+    assert _saved(cursors) == CAUGHT_UP
