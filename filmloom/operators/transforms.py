@@ -19,12 +19,14 @@ Transform = Callable[[DataFrame], DataFrame]
 def transformed(documents: DataFrame, transform: Transform, index_name: str) -> DataFrame:
     """What a caller's transform makes of a collection's documents, if that may be loaded.
 
-    It must fit the schema and have one document per id, which is neither null nor empty. The result
-    is stored first, so the transform runs once and what is loaded is what was checked.
+    It must fit the schema and have one document per id. No id may be null, or be made empty. The
+    result is stored first, so the transform runs once and what is loaded is what was checked.
     """
     result = materialize(conform(transform(whole_documents(documents, index_name)), index_name))
-    if faulty := result.groupBy("id").count().where("count > 1 OR coalesce(id, '') = ''").first():
-        raise RefusedDocuments(f"{BAD_ID}: {faulty['count']} documents have the id {faulty.id!r}")
+    suspects = result.groupBy("id").count().where("count > 1 OR coalesce(id, '') = ''")
+    for key, count in suspects.take(2):
+        if key != "" or count > 1 or documents.where("id = ''").isEmpty():
+            raise RefusedDocuments(f"{BAD_ID}: {count} documents have the id {key!r}")
     return result
 
 

@@ -16,7 +16,8 @@ from filmloom.sources.tables import read_catalogue, read_table
 @job
 def sink_strict_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of each queued message under its collection's strict schema."""
-    return check_messages(read_table(spark, data_dir, "load_queue")).drop("doc").distinct()
+    messages = check_messages(read_table(spark, data_dir, "load_queue"))
+    return messages.drop("doc", "document").distinct()
 
 
 @job
