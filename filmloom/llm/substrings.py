@@ -233,9 +233,12 @@ def remove_repeated_passages(
         raise ValueError("A window has at least two words, and a minimiser at least one.")
     windows = _Windows(window_words, min(minimiser_words, window_words))
     texts = texts_of(docs)
-    # Both joins of the texts stay in one plan, so that they share one shuffle.
-    runs = texts.join(_shared_minimisers(texts, windows, bucket_runs), "doc_id").mapInArrow(
-        windows.pack, f"{_STRETCH}, packed string, bucket long, split boolean"
+    # Both joins of the texts stay in one plan, so that they share one shuffle. The order lets a
+    # task meet first occurrences first, and makes a repeated task address every run as before.
+    runs = (
+        texts.join(_shared_minimisers(texts, windows, bucket_runs), "doc_id")
+        .sortWithinPartitions("doc_id", "text")
+        .mapInArrow(windows.pack, f"{_STRETCH}, packed string, bucket long, split boolean")
     )
     return texts.join(_repeated_stretches(runs, windows), "doc_id", "left").mapInArrow(
         windows.cut, "doc_id long, text string, n_words long, n_removed long"
