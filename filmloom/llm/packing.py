@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from filmloom.llm.blocks import bounds_of, ranges
 from filmloom.llm.corpus import texts_of, total_before
 from filmloom.llm.tokens import DocumentEncoder
-from filmloom.scratch import materialize
+from filmloom.scratch import materialize, materialize_counted
+
+# Numbering takes a table with one row per task and length, which is broadcast up to this size.
+_MAX_BROADCAST_SHIFTS = 2_000_000
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary, rank_in_part long"
 
@@ -65,7 +68,7 @@ def pack_documents(
     ``batch_tokens`` tokens, so that a training step costs the same whichever bucket it draws from.
 
     A null or empty text is one piece that holds ``end_id``, and a repeated row is packed each time.
-    No token is shuffled: within a bucket, sequences are numbered as the input's partitions hold
+    No token is sorted: within a bucket, sequences are numbered as the input's partitions hold
     them.
     """
     is_power_of_two = max_length > 0 and max_length.bit_count() == 1
@@ -78,14 +81,15 @@ def pack_documents(
         .withColumn("part", F.spark_partition_id()),
         compression="zstd",
     )
-    # One row per task and length, however many pieces there are.
-    shifts = (
+    shifts, size = materialize_counted(
         pieces.groupBy("length", "part")
         .count()
         .withColumn("first_id", total_before("count", [F.desc("length"), "part"]))
         .withColumn("first_rank", total_before("count", ["part"], within=["length"]))
     )
-    return pieces.join(F.broadcast(shifts), ["length", "part"]).selectExpr(
+    if size <= _MAX_BROADCAST_SHIFTS:
+        shifts = F.broadcast(shifts)
+    return pieces.join(shifts, ["length", "part"]).selectExpr(
         "first_id + rank_in_part AS sequence_id",
         f"(first_rank + rank_in_part) * length div {batch_tokens} AS batch",
         "doc_id",

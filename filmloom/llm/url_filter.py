@@ -57,7 +57,10 @@ def pattern_rules(
 
 
 def site_rules(sites: DataFrame) -> DataFrame:
-    """Rules for rows ``(host, path, verdict)``: the host and its subdomains, below the path."""
+    """Rules for rows ``(host, path, verdict)``: the host and its subdomains, below the path.
+
+    A null or empty path stands for ``/``. The signs of patterns keep their meaning in a path.
+    """
     site = F.concat(F.lower("host"), F.coalesce(F.nullif("path", F.lit("")), F.lit("/")))
     return sites.select(
         site.alias("rule"),
