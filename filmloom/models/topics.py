@@ -2,8 +2,8 @@
 
 A description is too short to reveal a theme on its own. So Spark counts, in one pass over all
 texts, how often any two terms stand near each other, and the themes are the non-negative factors of
-that sparse matrix (Yan and others, 2013). Alternating least squares finds them on the executors, so
-the vocabulary may be of any size.
+that sparse matrix (Yan and others, 2013). Alternating least squares finds them on the executors,
+over the whole vocabulary.
 """
 
 from pyspark.ml.recommendation import ALS
