@@ -58,7 +58,7 @@ class _Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that keeps every row written. Each file is sorted by ``sort_by``.
+    """A table that keeps every row written.
 
     Rows can be partitioned by the few values of the columns ``partition_by``, and by a hash of the
     SQL expression ``hash_by``. A large partition gets many files, so a hot key is still split.
@@ -68,7 +68,6 @@ class AppendTable:
     path: str
     schema: StructType
     _: KW_ONLY
-    sort_by: Sequence[str] = ()
     rows_per_file: int | None = None
     partition_by: Sequence[str] = ()
     hash_by: str | None = None
@@ -196,8 +195,6 @@ class AppendTable:
             rows = rows.withColumn("_part", self._hash_partition)
         if partitions := self._partition_columns:
             rows = rows.hint("rebalance", *partitions)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .option("maxRecordsPerFile", self.rows_per_file or 0)
