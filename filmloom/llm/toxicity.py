@@ -91,6 +91,7 @@ def _mine_lexicons(examples: DataFrame, seeds: Sequence[Lexicon]) -> list[list[L
         counts.withColumn("odds", F.lit(usual_odds)[F.col("left_out")])
         .where(f"entry != '{_ANY_TERM}' AND toxic > {_MIN_ODDS_RATIO} * odds * clean")
         .withColumn("evidence", F.expr(evidence))
+        .where(f"evidence >= {min(_EVIDENCE_LEVELS)}")
     )
     order = [F.desc("evidence"), "entry"]
     best = top_per_group(candidates, ["left_out"], order, _MINED_ENTRIES, "rank").collect()
