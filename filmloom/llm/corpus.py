@@ -1,16 +1,17 @@
 """Reading corpus tables, and the few DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmloom.scratch import materialize
+from filmloom.scratch import materialize, scratch_scope
 from filmloom.session import apply_defaults
 
-# Batches of documents are bounded in bytes as well as rows, which bounds the Python workers'
-# memory.
+# Bounding batches in bytes as well as rows bounds the memory of the Python workers.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +20,18 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+@contextmanager
+def leaving_no_files(spark: SparkSession) -> Iterator[None]:
+    """Free the disk of a block's shuffles after each write, and of its scratch tables at last."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators see it: never null, and with broken UTF-8 replaced."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

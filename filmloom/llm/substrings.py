@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from filmloom.llm.blocks import bounds_of, covered, ranges, text_blocks, whole_groups
-from filmloom.llm.corpus import texts_of
+from filmloom.llm.corpus import leaving_no_files, texts_of
 from filmloom.llm.words import Words, sequence_hashes, strings_between
-from filmloom.scratch import materialize
+from filmloom.scratch import materialize, scratch_folder, write_table
 
 _REMEMBERED_BYTES = 16 << 20
 
@@ -183,18 +183,18 @@ class _Windows:
 
 def _shared_minimisers(texts: DataFrame, windows: _Windows, bucket_runs: int) -> DataFrame:
     """``(doc_id, shared)``: the minimisers that occur again, and their buckets' ``parts``."""
-    runs = materialize(texts.mapInArrow(windows.census, "doc_id long, minimiser long"))
-    shared = materialize(
-        runs.groupBy("minimiser")
-        .count()
-        .where("count > 1")
-        .select("minimiser", F.ceil(F.col("count") / bucket_runs).alias("parts"))
-    )
-    return materialize(
-        runs.join(shared, "minimiser")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("minimiser", "parts")).alias("shared"))
-    )
+    result = scratch_folder(texts.sparkSession, "minimisers")
+    with leaving_no_files(texts.sparkSession):
+        runs = materialize(texts.mapInArrow(windows.census, "doc_id long, minimiser long"))
+        shared = materialize(
+            runs.groupBy("minimiser")
+            .count()
+            .where("count > 1")
+            .select("minimiser", F.ceil(F.col("count") / bucket_runs).alias("parts"))
+        )
+        by_document = runs.join(shared, "minimiser").groupBy("doc_id")
+        entries = F.collect_set(F.struct("minimiser", "parts")).alias("shared")
+        return write_table(by_document.agg(entries), result)
 
 
 def _repeated_stretches(runs: DataFrame, windows: _Windows) -> DataFrame:
