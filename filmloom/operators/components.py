@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.schemas import LONG, record
-from filmloom.scratch import materialize, materialize_measured
+from filmloom.scratch import materialize, materialize_counted, materialize_measured
 
 # A task combines this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 200
 
+# The more edges a task sees, the more it contracts, so a shrinking graph gets fewer tasks.
+EDGES_PER_TASK = 250_000
+
 _STARS = record(node=LONG, centre=LONG, rank=LONG)
 
 
@@ -56,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     for seed in count():
-        stars = materialize(edges.mapInPandas(partial(_as_stars, seed=seed), _STARS))
+        stars, size = materialize_counted(edges.mapInPandas(partial(_as_stars, seed=seed), _STARS))
         choices = stars.groupBy("node").agg(
             F.expr("min_by(centre, rank) AS component"),
             F.expr("min(centre) != max(centre) AS bridges"),
@@ -71,6 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("a != b")
             .select("a", "b")
             .distinct()
+            .coalesce(size // EDGES_PER_TASK + 1)
         )
 
     components = passes.pop()

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from filmloom.operators import components
 from filmloom.operators.components import connected_components
 from filmloom.operators.graph import CreditGraph
 from filmloom.plans import people
@@ -51,7 +52,8 @@ def test_credit_components(spark, odd_dir, around, real_ids):
     assert found == [(key, *expected[key]) for key in real_ids]
 
 
-def test_components_of_chains_and_hubs_that_span_partitions(spark):
+def test_components_of_chains_and_hubs_that_span_partitions(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 1)
     draw = random.Random(0)
     edges = [(n, n + 1) for n in range(1_500)] + [(-1, 10**15 + n) for n in range(500)]
     edges += [(draw.randrange(2_000, 3_000), draw.randrange(2_000, 3_000)) for _ in range(500)]
