@@ -7,21 +7,21 @@ before computed without seeing that document's label.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
-from uuid import uuid4
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import run_together, union_all
+from filmloom.frames import union_all
+from filmloom.llm.blocks import per_text
+from filmloom.llm.boosting import BoostedTrees, Isotonic
 from filmloom.llm.corpus import labelled_sample, texts_of
 from filmloom.llm.toxicity_features import (
     SEED_LEXICONS,
     Lexicon,
+    feature_matrix,
     lexicon_pattern,
     terms_of,
     toxicity_features,
@@ -104,44 +104,35 @@ def _mine_lexicons(examples: DataFrame, seeds: Sequence[Lexicon]) -> list[list[L
     ]
 
 
-def _with_margin(rows: DataFrame, trees: GBTClassificationModel, column: str) -> DataFrame:
-    """Replace the feature vector in ``column`` by the trees' margin for the toxic class."""
-    raw = f"{column}_raw"
-    unwanted = {trees.probabilityCol: "", trees.predictionCol: ""}
-    rows = trees.transform(
-        rows, {trees.featuresCol: column, trees.rawPredictionCol: raw} | unwanted
-    )
-    return rows.withColumn(column, vector_to_array(F.col(raw))[1]).drop(raw)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A fitted scorer. After labels of only one class it has no trees, and scores ``constant``."""
 
     lexicons: Sequence[Lexicon] = ()
-    trees: GBTClassificationModel | None = None
-    calibration: IsotonicRegressionModel | None = None
+    trees: BoostedTrees | None = None
+    calibration: Isotonic | None = None
     constant: float = 0.0
 
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        margins = self.trees.margins(feature_matrix(texts, self.lexicons))
+        return pa.array(self.calibration.probabilities(margins))
+
+    def probability(self, text: Column | str = "text") -> Column:
+        """The probability that a text is toxic. A null text is scored as an empty one."""
+        if self.trees is None:
+            return F.lit(self.constant)
+        return per_text(self._scores, "double", text)
+
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
-        """All rows, with the probability that ``text`` is toxic added as, or replacing, ``column``.
+        """All rows, with the `probability` of their ``text`` added as, or replacing, ``column``.
 
-        A null text is scored as an empty one. No other column is an input, and nothing is shuffled.
+        No other column is an input, and nothing is shuffled.
         """
-        if self.trees is None:
-            return docs.withColumn(column, F.lit(self.constant))
-        margin, probability = f"margin_{uuid4().hex}", f"probability_{uuid4().hex}"
-        features = array_to_vector(toxicity_features("text", self.lexicons))
-        margins = _with_margin(docs.withColumn(margin, features), self.trees, margin)
-        isotonic = self.calibration
-        columns = {isotonic.featuresCol: margin, isotonic.predictionCol: probability}
-        scored = isotonic.transform(margins, columns)
-        return scored.withColumn(column, F.col(probability)).drop(margin, probability)
+        return docs.withColumn(column, self.probability())
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns."""
-        score = f"score_{uuid4().hex}"
-        return self.score(docs, score).where(F.col(score) < threshold).drop(score)
+        return docs.where(self.probability() < threshold)
 
 
 def fit_toxicity(
@@ -168,35 +159,18 @@ def fit_toxicity(
     examples = materialize(top_per_group(texts, ["doc_id"], ["text"], 1, "version"))
 
     *fold_lexicons, lexicons = ([*seeds, *mined] for mined in _mine_lexicons(examples, seeds))
-    featured = materialize(
-        union_all(
-            examples.where(F.col("fold") == fold).select(
-                "doc_id", "fold", "label", toxicity_features("text", unseen).alias("features")
-            )
-            for fold, unseen in enumerate(fold_lexicons)
-        )
-    )
-    # The sample's few megabytes of features, as one sorted partition, always give the same trees.
-    training = materialize(featured.coalesce(1).sortWithinPartitions("doc_id")).coalesce(1)
-    training = training.withColumn("features", array_to_vector(F.col("features")))
-
-    def boost(left_out: int) -> GBTClassificationModel:
-        leaf_size = min(5, *classes.values())
-        booster = GBTClassifier(
-            maxIter=n_trees,
-            maxDepth=depth,
-            stepSize=0.2,
-            maxBins=128,
-            minInstancesPerNode=leaf_size,
-            seed=0,
-        )
-        return booster.setCheckpointInterval(-1).fit(training.where(F.col("fold") != left_out))
-
-    *fold_trees, trees = run_together(
-        docs.sparkSession, [partial(boost, fold) for fold in range(_FOLDS + 1)]
-    )
-    margins = union_all(
-        _with_margin(training.where(F.col("fold") == fold), unseen, "features")
-        for fold, unseen in enumerate(fold_trees)
-    )
-    return ToxicityModel(lexicons, trees, IsotonicRegression().fit(margins))
+    by_fold = [
+        examples.where(F.col("fold") == fold).withColumn("row", toxicity_features("text", unseen))
+        for fold, unseen in enumerate(fold_lexicons)
+    ]
+    featured = union_all(by_fold).select("doc_id", "fold", "label", "row")
+    featured = featured.toArrow().sort_by("doc_id")
+    rows = np.stack(featured["row"].to_numpy()).astype(float)
+    folds, known = featured["fold"].to_numpy(), featured["label"].to_numpy()
+
+    margins = np.empty(len(rows))
+    for fold in range(_FOLDS):
+        unseen = BoostedTrees.fit(rows[folds != fold], known[folds != fold], n_trees, depth)
+        margins[folds == fold] = unseen.margins(rows[folds == fold])
+    trees = BoostedTrees.fit(rows, known, n_trees, depth)
+    return ToxicityModel(lexicons, trees, Isotonic.fit(margins, known))

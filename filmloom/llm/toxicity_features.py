@@ -111,8 +111,13 @@ def _feature_columns(words: Words, lexicons: Sequence[Lexicon]) -> Iterator[np.n
         yield words.sums(words.lookup(pc.match_substring_regex(words.vocabulary, shape))) / size
 
 
+def feature_matrix(texts: pa.Array, lexicons: Sequence[Lexicon]) -> np.ndarray:
+    """Inside a task: the `toxicity_features` of a block of texts, one row for each."""
+    return np.column_stack(list(_feature_columns(Words(texts), lexicons))).astype(np.float32)
+
+
 def _features(texts: pa.Array, lexicons: Sequence[Lexicon]) -> pa.Array:
-    return feature_rows(_feature_columns(Words(texts), lexicons))
+    return feature_rows(feature_matrix(texts, lexicons).T)
 
 
 def toxicity_features(text: Column | str, lexicons: Sequence[Lexicon]) -> Column:

@@ -4,11 +4,13 @@ import random
 import shutil
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from filmloom.llm import queries
+from filmloom.llm.boosting import BoostedTrees, Isotonic
 from filmloom.llm.quality import CoTraining, co_train, score_quality
 from filmloom.llm.toxicity import fit_toxicity
 from filmloom.llm.toxicity_features import terms_of, toxicity_features
@@ -61,6 +63,18 @@ def test_toxicity_features_by_hand(spark):
     assert not any(found[3])
 
 
+def test_trees_learn_an_interaction_of_features():
+    rows = np.random.default_rng(0).random((3000, 4))
+    truth = (rows[:, 0] > 0.7) ^ (rows[:, 2] > 0.2)
+    trees = BoostedTrees.fit(rows[:2000], truth[:2000], count=15, depth=3)
+    assert ((trees.margins(rows[2000:]) > 0) == truth[2000:]).mean() > 0.98
+
+
+def test_calibration_pools_ties_and_inversions():
+    fitted = Isotonic.fit(np.array([4.0, 1, 2, 2, 3, 3]), np.array([1, 0, 1, 0, 0, 0]))
+    assert fitted.probabilities(np.array([0, 1.5, 2, 3, 9])).tolist() == [0, 0.125, 0.25, 0.25, 1]
+
+
 def test_toxicity_is_learned_from_address_and_from_unknown_stems(scattered):
     chance = random.Random(12)
     phrases = [
