@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,13 @@ _BLOCK_BYTES = 6 << 20
 _MEMO_BYTES = 48 << 20
 _PIECES_PER_CALL = 500
 
-_PROBE = "It's  a Test: 12 345,6 caf\u00e9 \u0301x \u00a0 \n\n of\tcuts . (Да) 'll end  "
+_PROBE = "It's  a Test: 12 345,6 café! \u0301x \u00a0 \n\n of\tcuts .\n(Да) 'll, e.g. end.\n\n  "
+
+# Tables that say of each byte whether it is white space, a letter, or a mark that ends a word.
+_IS_WHITE, _IS_LETTER, _IS_MARK = (
+    bytes(chr(byte) in members for byte in range(256))
+    for members in (whitespace, ascii_letters, "!#$%&*,.:;?")
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,20 +32,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _spaces_after_words(data: bytes) -> np.ndarray:
-    """For each byte and the end: is it a space, after a character that is surely not white?"""
-    padded = np.frombuffer(b"   " + data + b"\0", np.uint8)
-    # In UTF-8, white space beyond ASCII starts with the byte C2, or with one of E1 to E3.
-    maybe_white = (padded[2:-1] <= 0x20) | (padded[1:-2] == 0xC2) | (
-        padded[:-3] - np.uint8(0xE1) <= 2
+def _word_ends(data: bytes) -> np.ndarray:
+    """For each byte and the end: is it white after a visible sign, or a mark after a letter?"""
+    padded = b"   " + data + b"\0"
+    codes = np.frombuffer(padded, np.uint8)
+    white, letter, mark = (
+        np.frombuffer(padded.translate(table), bool) for table in (_IS_WHITE, _IS_LETTER, _IS_MARK)
     )
-    return (padded[3:] == 0x20) & ~maybe_white
+    # In UTF-8, white space beyond ASCII starts with the byte C2, or with one of E1 to E3.
+    visible = (codes[2:-1] > 0x20) & (codes[1:-2] != 0xC2) & (codes[:-3] - np.uint8(0xE1) > 2)
+    return visible & white[3:] | letter[2:-1] & mark[3:]
 
 
 class _MemoEncoder:
     """Encodes each distinct word once, which gives the same ids several times faster.
 
-    That needs a tokenizer whose tokens never reach across the space after a word. One that fails
+    That needs a tokenizer whose tokens never reach across the end of a word. One that fails
     a probe for this gets whole texts instead.
     """
 
@@ -80,7 +89,7 @@ class _MemoEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and where each text's ids end."""
         data, text_bounds = utf8_of(texts)
-        is_cut = _spaces_after_words(data) & self._by_words
+        is_cut = _word_ends(data) & self._by_words
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = strings_between(data, cuts).dictionary_encode()
