@@ -6,8 +6,9 @@ third model weighs their calibrated opinions, so a view that knows little counts
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,15 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import union_all
 from filmloom.llm.corpus import identified, labelled_sample
 from filmloom.llm.quality_views import content_view, metadata_view
+from filmloom.operators.ordering import top_per_group
 from filmloom.scratch import materialize
 
 _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
 # One labelled document in so many does not train the views, but calibrates and combines them.
 _CALIBRATION_EVERY = 3
 _NEWTON_STEPS = 50
+# At most this many tasks merge the shortlists of all others, which bounds the final ranking.
+_MERGING_TASKS = 128
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,8 @@ class Logistic(NamedTuple):
         return cls(found[:-1], float(found[-1] - centre @ found[:-1]))
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
-        """The log-odds of label 1 for each row of a matrix."""
-        return features @ self.weights + self.bias
+        """The log-odds of label 1 for each row of a matrix. Equal rows get equal values."""
+        return (features * self.weights).sum(axis=1) + self.bias
 
     def column(self, features: Column) -> Column:
         """The log-odds of label 1 for a column of arrays."""
@@ -113,6 +116,10 @@ def document_views(
     )
 
 
+def _matrix(view: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(view).to_numpy().astype(float).reshape(len(view), width)
+
+
 class _View:
     """One view's true examples, from which it is refitted with new pseudo-labels in every round."""
 
@@ -123,19 +130,15 @@ class _View:
         self._calibration = examples.filter(calibrates)
         self.calibration_labels = self._calibration["label"].to_numpy()
 
-    def _matrix(self, rows: pa.Table) -> np.ndarray:
-        cells = pc.list_flatten(rows[self._name]).to_numpy().astype(float)
-        return cells.reshape(len(rows), self._width)
-
     def calibration_opinions(self, model: Logistic) -> np.ndarray:
-        return model.log_odds(self._matrix(self._calibration))
+        return model.log_odds(_matrix(self._calibration[self._name], self._width))
 
     def fit(self, lessons: pa.Table) -> Logistic:
         """Fit on true and handed-over labels, then rescale on unseen true ones (Platt, 1999)."""
         weight = min(self._settings.pseudo_weight * len(self._training) / max(len(lessons), 1), 1)
         parts = (self._training, lessons)
         model = Logistic.fit(
-            np.vstack([self._matrix(part) for part in parts]),
+            np.vstack([_matrix(part[self._name], self._width) for part in parts]),
             np.concatenate([part["label"].to_numpy() for part in parts]),
             self._settings.penalty,
             np.repeat([1.0, weight], [len(part) for part in parts]),
@@ -150,22 +153,66 @@ class _View:
         )
 
 
-def _surest(
-    pool: DataFrame, models: Mapping[str, Logistic], quotas: Mapping[int, int], confidence: float
-) -> pa.Table:
-    """For each ``teacher`` and ``label``, the pool's documents that the view is surest of."""
+def _proposals(
+    batches: Iterable[pa.RecordBatch], models: Mapping[str, Logistic], confidence: float
+) -> Iterator[pa.RecordBatch]:
+    """Each document once for every view that is sure of it and that the other does not oppose."""
     sure = math.log(confidence / (1 - confidence))
-    judged = pool.withColumns(
-        {f"{name}_odds": model.column(F.col(name)) for name, model in models.items()}
+    for batch in batches:
+        odds = {
+            name: model.log_odds(_matrix(batch[name], len(model.weights)))
+            for name, model in models.items()
+        }
+        for teacher, pupil in _OTHER_VIEW.items():
+            labels = (odds[teacher] > 0).astype(np.int32)
+            own, other = (odds[name] * (2 * labels - 1) for name in (teacher, pupil))
+            yield (
+                batch.append_column("teacher", pa.repeat(teacher, len(batch)))
+                .append_column("label", pa.array(labels))
+                .append_column("certainty", pa.array(own))
+                .filter((own >= sure) & (other > -sure))
+            )
+
+
+def _shortlist(
+    proposals: Iterable[pa.RecordBatch], quotas: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    """A task's surest proposals. Only these and one batch are held at a time."""
+    kept = []
+    for batch in filter(len, proposals):
+        rows = pa.concat_batches([*kept, batch])
+        order = np.lexsort([rows["doc_id"].to_numpy(), -rows["certainty"].to_numpy()])
+        teachers = rows["teacher"].dictionary_encode().indices.to_numpy()[order]
+        labels = rows["label"].to_numpy()[order]
+        chosen = [
+            order[(teachers == teacher) & (labels == label)][:quota]
+            for teacher in range(len(_OTHER_VIEW))
+            for label, quota in enumerate(quotas)
+        ]
+        kept = [rows.take(np.concatenate(chosen))]
+    yield from kept
+
+
+def pseudo_labels(
+    pool: DataFrame, models: Mapping[str, Logistic], quotas: Sequence[int], confidence: float
+) -> DataFrame:
+    """For each ``teacher`` and ``label``, the ``quotas[label]`` rows that the view is surest of.
+
+    One scan scores both views. Each task passes on only a shortlist, and these are merged in two
+    steps, so the last one gets a bounded number of rows from a pool of any size. The choice is
+    exact, and ties go to the smaller id.
+    """
+    schema = pool.selectExpr("*", "'' AS teacher", "0 AS label", "0D AS certainty").schema
+    shortlist = partial(_shortlist, quotas=quotas)
+    merged = (
+        pool.mapInArrow(lambda batches: shortlist(_proposals(batches, models, confidence)), schema)
+        .repartition("doc_id")
+        .coalesce(_MERGING_TASKS)
+        .mapInArrow(shortlist, schema)
     )
-    chosen = []
-    for teacher, pupil in _OTHER_VIEW.items():
-        for label, quota in quotas.items():
-            own, other = (F.col(f"{name}_odds") * (2 * label - 1) for name in (teacher, pupil))
-            confident = judged.where((own >= sure) & (other > -sure))
-            best = confident.orderBy(own.desc(), "doc_id").limit(quota).select(pool.columns)
-            chosen.append(best.withColumns({"teacher": F.lit(teacher), "label": F.lit(label)}))
-    return union_all(chosen).toArrow().sort_by("doc_id")
+    order = [F.desc("certainty"), "doc_id"]
+    ranked = top_per_group(merged, ["teacher", "label"], order, max(quotas), "rank")
+    return ranked.where(F.col("rank") <= F.lit(list(quotas))[F.col("label")]).drop("rank")
 
 
 def co_train(
@@ -191,13 +238,10 @@ def co_train(
     shares = (np.bincount(examples["label"].to_numpy(), minlength=2) + 1) / (len(examples) + 2)
     taught = dict.fromkeys(_OTHER_VIEW, 0)
     for done in range(settings.rounds):
-        quotas = {
-            label: math.ceil((done + 1) * settings.labels_per_round * shares[label])
-            for label in (0, 1)
-        }
-        surest = _surest(pool, models, quotas, settings.confidence)
+        quotas = [math.ceil((done + 1) * settings.labels_per_round * share) for share in shares]
+        surest = pseudo_labels(pool, models, quotas, settings.confidence).toArrow()
         for teacher, pupil in _OTHER_VIEW.items():
-            lessons = surest.filter(pc.field("teacher") == teacher)
+            lessons = surest.filter(pc.field("teacher") == teacher).sort_by("doc_id")
             models[pupil], taught[teacher] = learners[pupil].fit(lessons), len(lessons)
 
     opinions = np.column_stack(

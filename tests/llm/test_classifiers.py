@@ -11,7 +11,7 @@ import pytest
 
 from filmloom.llm import queries
 from filmloom.llm.boosting import BoostedTrees, Isotonic
-from filmloom.llm.quality import CoTraining, co_train, score_quality
+from filmloom.llm.quality import CoTraining, Logistic, co_train, pseudo_labels, score_quality
 from filmloom.llm.toxicity import fit_toxicity
 from filmloom.llm.toxicity_features import terms_of, toxicity_features
 from tests.llm.support import ODD_TEXTS, documents, prose, random_words
@@ -123,6 +123,29 @@ def test_the_toxicity_query_is_right_on_documents_whose_labels_it_never_saw(
     assert count((1, 1)) >= 9 * count((1, 0)) and count((1, 1)) >= 19 * count((0, 1))
 
 
+def test_pseudo_labels_equal_brute_force_although_a_third_of_the_pool_ties(scattered):
+    chance, quotas = random.Random(14), [9, 40]
+    odds = {
+        n: (chance.randint(-9, 9), chance.randint(-9, 9)) if n % 3 else (8, 8) for n in range(300)
+    }
+    given = [(n, [float(content)], [float(metadata)]) for n, (content, metadata) in odds.items()]
+    pool = frame(scattered, "doc_id long, content array<float>, metadata array<float>", given)
+    models = dict.fromkeys(["content", "metadata"], Logistic(np.ones(1), 0.0))
+
+    expected = []
+    for own, teacher in enumerate(models):
+        for label, sign in enumerate((-1, 1)):
+            # A probability of 0.9 lies between the log-odds 2 and 3.
+            confident = [
+                (-sign * pair[own], n)
+                for n, pair in odds.items()
+                if sign * pair[own] >= 3 and sign * pair[1 - own] >= -2
+            ]
+            expected += [(teacher, label, n) for _, n in sorted(confident)[: quotas[label]]]
+    found = pseudo_labels(pool.repartition(3), models, quotas, confidence=0.9)
+    assert values(found, "teacher", "label", "doc_id") == sorted(expected)
+
+
 def test_co_training_learns_what_no_true_label_shows(spark):
     # Content kinds 2 and 3 have no labels, but come from the same two sites as kinds 0 and 1.
     def one_hot(number, size):
