@@ -14,6 +14,8 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash rather than sort a join whose partitions were all measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Cut a ranking inside the map tasks also if it keeps more than Spark's 1,000 rows a group.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     # Most aggregations here have more groups than Spark's small front table holds.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Links and text compress well, so even a small file is worth several tasks.
@@ -35,9 +37,10 @@ CLUSTER_DEFAULTS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Shuffles start this wide on a cluster, and Spark merges partitions to suit the bytes it measures.
-WIDE_SHUFFLES = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384"}
+WIDE_SHUFFLES = {_INITIAL_PARTITIONS: "16384"}
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -51,6 +54,11 @@ def hash_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.filmloom.hashPartitions", default))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle deals its rows, before Spark merges the small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def default_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that suit the session's master. A chosen shuffle width is never overruled."""
     if runs_on_one_machine(spark):

@@ -5,10 +5,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from filmloom.operators.ordering import latest_per_key
+from filmloom.operators.ordering import latest_per_key, top_per_group
 from filmloom.plans import audits, browse, corpus, documents, search, sync
 from filmloom.scratch import scratch_folder
-from filmloom.session import JOB_DEFAULTS, WIDE_SHUFFLES, apply_defaults, default_settings
+from filmloom.session import (
+    JOB_DEFAULTS,
+    WIDE_SHUFFLES,
+    apply_defaults,
+    default_settings,
+    shuffle_width,
+)
 from filmloom.sources.tables import read_table
 from tests.support import settings
 
@@ -58,6 +64,18 @@ def test_the_latest_change_is_picked_before_the_shuffle(spark, small_dir, plan_o
     assert "row_number(), 1, Partial" in plan_of(latest_per_key(log, ["id"], "change_id"))
 
 
+def test_a_long_ranking_is_cut_inside_the_map_tasks(spark, plan_of):
+    rows = spark.range(100_000).selectExpr("id", "id % 2 AS kind")
+    assert "5000, Partial" in plan_of(top_per_group(rows, ["kind"], ["id"], 5000, "rank"))
+
+
+def test_the_shuffle_width_is_the_one_that_spark_plans(spark, plan_of):
+    for chosen, width in (({}, 8), (WIDE_SHUFFLES, 16384)):
+        with settings(spark, chosen):
+            assert shuffle_width(spark) == width
+            assert f", {width}), REPARTITION_BY_COL" in plan_of(spark.range(9).repartition("id"))
+
+
 def test_chosen_settings_win_over_the_defaults(spark):
     key = "spark.sql.files.openCostInBytes"
     with settings(spark, {key: "9m"}):
