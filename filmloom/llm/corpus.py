@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom.scratch import materialize, scratch_scope
-from filmloom.session import apply_defaults
+from filmloom.session import apply_defaults, shuffle_width
 
 # Bounding batches in bytes as well as rows bounds the memory of the Python workers.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -72,7 +72,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     A row of the table is copied only for the salts that its key really has, so rare keys cost
     nothing extra.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_width(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
