@@ -16,7 +16,6 @@ from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +41,6 @@ _DOT = _BRACKETED % r"dot|\." + r"| (?<=\w )(?ai:dot) (?=\w)"
 # A bare "at" is ordinary prose unless a disguised dot follows in the domain.
 _AT = _BRACKETED % "at|@" + rf"| (?<=\w )(?:@ (?=\w)|(?ai:at) (?=[\w.-]{{1,253}}+(?:{_DOT})))"
 
-# Any identifier, disguised or not, shows one of these. Other texts need no closer look.
-_ANY_SIGN = rf"[0-9@]|[^\x00-\x7f\xc0-\x{{17e}}]|(?i:\b(?:{_DIGIT_WORD}|dot)\b|[\[({{<] ?at)"
-
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
 )
@@ -172,15 +168,11 @@ def _redact(text: str, homoglyphs: dict[int, str]) -> str:
 
 
 def _spans_of(texts: pa.Array, homoglyphs: dict[int, str]) -> pa.Array:
-    suspect = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-    found = [_find(text.as_py(), homoglyphs) if look else [] for text, look in zip(texts, suspect)]
-    return pa.array(found, pa.list_(_SPAN_TYPE))
+    return pa.array([_find(text, homoglyphs) for text in texts.to_pylist()], pa.list_(_SPAN_TYPE))
 
 
 def _redacted(texts: pa.Array, homoglyphs: dict[int, str]) -> pa.Array:
-    suspect = pc.match_substring_regex(texts, _ANY_SIGN)
-    cleaned = [_redact(text, homoglyphs) for text in texts.filter(suspect).to_pylist()]
-    return pc.replace_with_mask(texts, suspect, pa.array(cleaned, texts.type))
+    return pa.array([_redact(text, homoglyphs) for text in texts.to_pylist()], texts.type)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -75,6 +75,20 @@ def test_disguised_identifiers_lead_back_to_their_source_characters(scattered):
     assert bare == [[(kind, 0, len(disguise), True)] for kind, disguise in DISGUISED]
 
 
+def test_every_disguise_of_an_address_is_found_in_a_text_without_digits(spark):
+    def bracketed(*signs):
+        forms = ("[%s]", " (%s) ", "{ %s }", " <%s>")
+        return [form % sign for form in forms for sign in signs]
+
+    ats = ["@", " @ ", " at ", " AT ", *bracketed("at", "AT", "@")]
+    dots = [" dot ", " DOT ", *bracketed("dot", "DOT", ".")]
+    addresses = [f"john{at}example{dot}com" for at in ats for dot in dots]
+    texts = [f"Ask {address}, please" for address in addresses]
+    assert spans(spark, texts) == [[("email", 4, 4 + len(address), True)] for address in addresses]
+    redacted = redact_personal_data(documents(spark, enumerate(texts)))
+    assert values(redacted, "text") == ["Ask [EMAIL], please"] * len(texts)
+
+
 def test_prose_and_odd_texts_have_no_spans(spark):
     prose = [
         "We met at noon. Look at example.org at one or two.", "A dot plus one dot: version 2.0."
