@@ -1,12 +1,16 @@
-"""Approximate nearest neighbours among sparse vectors, by cosine.
+"""Nearest neighbours among sparse vectors, by cosine: exact or approximate.
 
-Each vector is filed under its heaviest shared features, in order of that feature's weight, and
-consecutive blocks are compared by one matrix product. A vector thus meets those in which a feature
-weighs alike, as it does in near copies (sorted neighbourhoods; Hernández and Stolfo, 1995), and
-also those in which it weighs most (champion lists; Manning, Raghavan and Schütze, 2008). The work
-per vector is the same however common its features are.
+The exact search deals the vectors into blocks, of which every two meet. Its work grows with the
+square of the number of vectors, but a task holds only two blocks at a time.
+
+In the approximate search, each vector is filed under its heaviest shared features, in order of that
+feature's weight, and consecutive blocks are compared by one matrix product. A vector thus meets
+those in which a feature weighs alike, as it does in near copies (sorted neighbourhoods; Hernández
+and Stolfo, 1995), and also those in which it weighs most (champion lists; Manning, Raghavan and
+Schütze, 2008). The work per vector is the same however common its features are.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.frames import run_together
-from filmloom.functions.bm25 import best_first
+from filmloom.functions.bm25 import SCORE_DECIMALS, best_first
 from filmloom.operators.ordering import top_per_group
 from filmloom.scratch import materialize
 
@@ -45,6 +49,10 @@ _CONTROLS = 64
 # The vectors filed under one feature are shared among tasks in parts of about this many.
 _HOLDERS_PER_PART = 50_000
 
+# A block of the exact search holds up to about this many vectors, and this many weights.
+_BLOCK_VECTORS = 16_384
+_BLOCK_WEIGHTS = 1_000_000
+
 _VECTOR = ["id", "features", "weights"]
 _PAIRS = "id string, neighbour string, similarity double"
 
@@ -101,6 +109,34 @@ def _compare_with(controls: pa.Table, batches: Batches, size: int) -> Batches:
         yield _best_pairs(_without_repeats(block), len(controls), size)
 
 
+def _best_between(askers: pa.Table, others: pa.Table, size: int) -> pa.Table:
+    """For each asker, its ``size`` most similar ``others``, with ties cut as in `_nearest`."""
+    ids, features, weights = (c.combine_chunks() for c in others.sort_by("id").select(_VECTOR))
+    held = features.flatten().to_numpy()
+    order = np.argsort(held)
+    owners = pc.list_parent_indices(features).to_numpy()[order]
+    held, held_weights = held[order], weights.flatten().to_numpy()[order]
+    own_places = pc.index_in(askers["id"], ids).fill_null(-1).to_numpy()
+
+    chosen, similarities = [], []
+    for own, asked, asked_weights in zip(own_places, askers["features"], askers["weights"]):
+        firsts = np.searchsorted(held, asked.values.to_numpy())
+        counts = np.searchsorted(held, asked.values.to_numpy(), "right") - firsts
+        shared = np.repeat(firsts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
+        products = np.repeat(asked_weights.values.to_numpy(), counts) * held_weights[shared]
+        cosines = np.bincount(owners[shared], products).astype(float, copy=False)
+        met = np.flatnonzero(cosines)
+        met = met[met != own]
+        if len(met) > size:
+            scores = np.floor(cosines[met] * 10**SCORE_DECIMALS + 0.5)
+            met = met[np.argpartition(met - scores * len(ids), size)[:size]]
+        chosen.append(met)
+        similarities.append(cosines[met])
+    rows = np.repeat(np.arange(len(chosen)), [len(met) for met in chosen])
+    pairs = askers["id"].take(rows), ids.take(np.concatenate(chosen)), np.concatenate(similarities)
+    return pa.table(pairs, ["id", "neighbour", "similarity"])
+
+
 def _nearest(pairs: DataFrame, size: int) -> DataFrame:
     ranked = top_per_group(pairs, ["id"], [best_first("similarity"), "neighbour"], size, "rank")
     return ranked.select("id", "neighbour", "rank", "similarity")
@@ -151,6 +187,29 @@ def _controls(vectors: DataFrame, size: int) -> tuple[list[str], float]:
     return controls["id"].to_pylist(), _total(_nearest(met, size))
 
 
+def exact_neighbours(weights: DataFrame, size: int) -> DataFrame:
+    """``(id, neighbour, rank, similarity)``: for every vector, the ``size`` that are nearest.
+
+    ``weights`` is as for `nearest_neighbours`. Every two vectors that share a feature are compared,
+    and others are no neighbours. Of equally similar ones, the smaller id comes first.
+    """
+    vectors = _unit_vectors(weights).select(_VECTOR)
+    count, entries = vectors.selectExpr("count(*)", "coalesce(sum(size(weights)), 0)").first()
+    cores = weights.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(count / _BLOCK_VECTORS, entries / _BLOCK_WEIGHTS, math.sqrt(cores)))
+    own, every = f"int(pmod(xxhash64(id), {blocks}))", f"explode(sequence(0, {blocks - 1}))"
+    askers = vectors.selectExpr(f"{own} AS asking", f"{every} AS asked", "*")
+    others = vectors.toDF(*_VECTOR).selectExpr(f"{every} AS asking", f"{own} AS asked", "*")
+
+    def compare(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        if len(asking) and len(asked):
+            return _best_between(asking, asked, size)
+        return pa.schema({"id": "string", "neighbour": "string", "similarity": "f8"}).empty_table()
+
+    meetings = askers.groupBy("asking", "asked").cogroup(others.groupBy("asking", "asked"))
+    return materialize(_nearest(meetings.applyInArrow(compare, _PAIRS), size))
+
+
 def nearest_neighbours(
     weights: DataFrame, size: int, quality: float = 0.87, widths: Sequence[Width] = WIDTHS
 ) -> DataFrame:

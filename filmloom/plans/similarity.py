@@ -8,7 +8,7 @@ from filmloom.functions.analysis import tokens
 from filmloom.operators.credits import real_people
 from filmloom.operators.graph import CreditGraph
 from filmloom.operators.indexing import TERM, TermIndex
-from filmloom.operators.neighbours import nearest_neighbours
+from filmloom.operators.neighbours import exact_neighbours, nearest_neighbours
 from filmloom.operators.set_similarity import similar_groups, similar_rows
 from filmloom.operators.vocabulary import term_contexts
 from filmloom.plans import job
@@ -63,10 +63,10 @@ def related_terms(spark: SparkSession, data_dir: str, size: int = 10, reach: int
     """For each term, those that are used most alike, to widen a search beyond spelling variants.
 
     Terms are related if the same words stand around them, even if they never meet. The
-    ``similarity`` is the cosine of their whole context vectors.
+    ``similarity`` is the cosine of their whole context vectors, and the nearest terms are exact.
     """
     movies = dated(read_table(spark, data_dir, "film_work"))
     terms = read_analyzer(spark, data_dir).terms(F.concat_ws(" ", "title", "description"))
     vectors = term_contexts(movies.select(terms.alias("terms")), reach)
-    related = nearest_neighbours(vectors, size)
+    related = exact_neighbours(vectors, size)
     return related.toDF("term", "related_term", "related_rank", "similarity")

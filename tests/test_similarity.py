@@ -141,3 +141,42 @@ def test_related_terms_are_scored_on_their_whole_vectors(spark, tmp_path, monkey
     found = values(related, "term", "related_term", "similarity")
     assert len(found) == 3_000
     assert all(cosine == pytest.approx(unit[int(a)] @ unit[int(b)]) for a, b, cosine in found)
+
+
+def test_related_terms_are_the_truly_nearest(spark, tmp_path):
+    draw = random.Random(5)
+    texts = [[first, *draw.choices(range(900), k=11)] for first in range(900)]
+    matrix = np.zeros((900, 900))
+    for cell, weight in _plain_contexts(texts, 5).items():
+        matrix[cell] = weight
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = set()
+    for a, cosines in enumerate((unit @ unit.T).round(6).tolist()):
+        ranked = sorted((-cosine, str(b)) for b, cosine in enumerate(cosines) if b != a)
+        expected |= {(str(a), b, rank) for rank, (_, b) in enumerate(ranked[:10], 1)}
+    films = [(str(n), None, " ".join(map(str, text)), None, T1) for n, text in enumerate(texts)]
+    related = related_terms(spark, write_tables(tmp_path, film_work=films))
+    assert values(related, "term", "related_term", "related_rank") == sorted(expected)
+
+
+def test_exact_neighbours_break_ties_by_id_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_BLOCK_VECTORS", 10)
+    columns = "id string, feature string, weight double, holders int"
+    ids = sorted(f"{letter}{number}" for letter in "aя😀" for number in range(20))
+    given = [("alone", "own", 1.0, 1), *((key, "shared", 2.0, len(ids)) for key in ids)]
+
+    def found(rows):
+        nearest = neighbours.exact_neighbours(frame(spark, columns, rows), 3)
+        return values(nearest, "id", "rank", "neighbour")
+
+    assert found(given) == [
+        (a, *ranked) for a in ids for ranked in enumerate([b for b in ids if b != a][:3], 1)
+    ]
+    assert found(given[:2]) == found([]) == []
+
+
+def test_approximate_neighbours_are_scored_on_their_whole_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_FEATURES_AT_ONCE", 4)
+    given = [(key, str(feature), 1.0 + feature, 2) for key in "ab" for feature in range(10)]
+    weights = frame(spark, "id string, feature string, weight double, holders int", given)
+    assert values(nearest_neighbours(weights, 1), "similarity") == pytest.approx([1, 1])
