@@ -4,7 +4,11 @@ Items and item-sized windows of the documents get locality-sensitive keys from t
 their words. Where keys collide, the exact edit distance decides. The tables are doubled until they
 reach the target recall on randomly edited copies of the items.
 
-A window is embedded only if enough of its word pairs occur in items of its size. An edit
+A walk rarely recovers from a dropped or added clause, however many tables there are. So each item
+is also cut into one piece more than it may have edits. Every match holds one of them unedited, and
+the passages around these pieces are checked too, which leaves no match to chance.
+
+A window is looked at only if enough of its word pairs occur in items of its size. An edit
 destroys two pairs at most, so this loses no match, and it spares most of the corpus the walks.
 """
 
@@ -44,9 +48,9 @@ class Search:
 
     A passage matches an item if at most ``max_edit_share`` of the item's number of words have to
     be inserted, deleted or replaced. Items of fewer than ``min_item_words`` words prove no leak and
-    are skipped. ``target_recall`` holds for passages with the most edits allowed; unedited ones are
-    always found. The benchmark is indexed in shards of about ``shard_bytes``, which bounds what is
-    broadcast, and each shard takes one pass over the corpus.
+    are skipped. Every match is found; ``target_recall`` is what the hash tables reach on their own
+    when the most edits allowed are scattered. The benchmark is indexed in shards of about
+    ``shard_bytes``, which bounds what is broadcast, and each shard takes one pass over the corpus.
     """
 
     max_edit_share: float = 0.2
@@ -147,6 +151,33 @@ class _PairFilter:
                 yield length, np.unique(ranges(earliest, choices))
 
 
+class _Pieces:
+    """The items of one length, each in more pieces than ``edits`` edits can touch."""
+
+    def __init__(self, items: list[list[int]], length: int, edits: int):
+        numbers = np.flatnonzero([len(item) == length for item in items])
+        self._size = length // (edits + 1)
+        self._reach = length + edits - self._size + 1
+        cut = np.array([items[n][: (edits + 1) * self._size] for n in numbers], np.uint64)
+        keys = sequence_hashes(cut.ravel(), self._size)[:: self._size]
+        order = np.argsort(keys)
+        rows, places = np.divmod(order, edits + 1)
+        self._keys, self._items, self._offsets = keys[order], numbers[rows], places * self._size
+
+    def collisions(self, words: Words, starts: np.ndarray) -> np.ndarray:
+        """``item * len(words) + start`` for the pieces in the passages from sorted ``starts``."""
+        sizes = np.minimum(np.diff(starts, append=len(words)), self._reach)
+        places = ranges(starts, sizes)
+        pieces = words.hashes.take(places[:, None] + np.arange(self._size), mode="clip")
+        keys = sequence_hashes(pieces.ravel(), self._size)[:: self._size]
+        firsts = np.searchsorted(self._keys, keys)
+        counts = np.searchsorted(self._keys, keys, "right") - firsts
+        found, places = ranges(firsts, counts), places.repeat(counts)
+        text_starts = words.bounds[np.searchsorted(words.bounds, places, "right") - 1]
+        item_starts = np.maximum(places - self._offsets[found], text_starts)
+        return np.unique(self._items[found] * len(words) + item_starts)
+
+
 class _ItemIndex:
     """The hash tables of one shard of the benchmark."""
 
@@ -166,9 +197,10 @@ class _ItemIndex:
         order = np.argsort(keys)
         self._keys, self._item_of_key = keys[order], (order // self._tables.count).astype(np.int32)
         self._pairs = _PairFilter(words)
+        self._pieces = {n: _Pieces(sequences, n, edits) for n, edits in self._max_edits.items()}
 
     def _collisions(self, words: Words) -> Iterator[np.ndarray]:
-        """``item * len(words) + start`` for the windows that share a key with an item."""
+        """``item * len(words) + start`` for windows that share a key or piece with an item."""
         for length, possible in self._pairs.windows(words, self._max_edits):
             for starts in _in_chunks(possible, length, self._tables):
                 text_ends = words.bounds[np.searchsorted(words.bounds, starts, "right")]
@@ -176,6 +208,7 @@ class _ItemIndex:
                 windows = words.hashes.take(places, mode="clip") * (places < text_ends[:, None])
                 rows, items = self._look_up(windows)
                 yield np.unique(items * len(words) + starts[rows])
+                yield self._pieces[length].collisions(words, starts)
 
     def _look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the item of every collision."""

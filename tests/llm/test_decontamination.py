@@ -68,6 +68,29 @@ def test_edited_items_are_found_with_high_recall_and_never_wrongly(scattered, sh
     assert set(kept) == set(range(240)) - {doc_id for doc_id, *_ in found}
 
 
+def test_no_shape_of_the_most_edits_allowed_hides_an_item(spark):
+    chance = random.Random(9)
+    items = [random_words(chance, length) for length in (5, 14, 40, 59, 120)]
+    texts, expected = [], []
+    for item_id, item in [*enumerate(items)] * 8:
+        edits = len(item) // 5
+        place, clause = chance.randint(0, len(item) - edits), random_words(chance, edits)
+        dropped = chance.sample(range(len(item)), edits)
+        for copy in (
+            item[:place] + item[place + edits :],
+            item[:place] + clause + item[place:],
+            item[:place] + clause + item[place + edits :],
+            [word for at, word in enumerate(item) if at not in dropped],
+            edited(chance, item, edits),
+        ):
+            before, after = (random_words(chance, chance.choice([0, 1, 20])) for _ in range(2))
+            text = before + copy + after
+            expected.append((len(texts), item_id, len(item), *plain_closest(item, text)))
+            texts.append(" ".join(text))
+    listed = benchmark(spark, enumerate(map(" ".join, items)))
+    assert values(find_leaks(documents(spark, enumerate(texts)), listed)) == expected
+
+
 def test_case_punctuation_and_position_do_not_hide_an_item(spark):
     halves = ITEM.split("the old")
     texts = [
