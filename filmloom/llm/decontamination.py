@@ -134,7 +134,9 @@ class _PairFilter:
         marks = self._lengths[self._slots(words)]
         known = np.flatnonzero(marks)
         # Where one word is said over and over, a match can use only a few pairs from either end.
-        stutters_before, few = bounds_of(np.diff(words.ids) == 0), self._most_stutters
+        # Such a run ends with its text, as a match does.
+        stutters = (np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)
+        stutters_before, few = bounds_of(stutters), self._most_stutters
         first, end = stutters_before.take([known - few, known + few + 1], mode="clip")
         known = known[end - first <= 2 * few]
         marks = marks[known]

@@ -117,6 +117,13 @@ def test_items_are_found_in_and_beside_long_runs_of_one_word(spark):
     ]
 
 
+def test_a_run_of_one_word_ends_with_its_document(spark):
+    items = benchmark(spark, [(1, "no no no no no no")])
+    docs = documents(spark, enumerate(["no " * 20] * 3)).coalesce(1)
+    assert values(find_leaks(docs, items)) == [(doc_id, 1, 6, 0, 6) for doc_id in range(3)]
+    assert values(drop_contaminated(docs, items)) == []
+
+
 def test_dropping_keeps_all_other_rows_and_columns(spark):
     docs = documents(
         spark, [(1, ITEM), (1, ITEM), (2, None), (3, "fine"), (3, "fine"), (None, ITEM)]
