@@ -5,7 +5,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from filmloom.keys import having_key
+from filmloom.keys import looked_up, sifted
+from filmloom.packed_keys import pack_keys
 from filmloom.schemas import ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE, TABLE_SCHEMAS
 
 CATALOGUE_TABLES = (*ENTITY_TABLES, *LINK_TABLES)
@@ -16,11 +17,17 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where("modified IS NOT NULL")
 
 
-def feeding(rows: DataFrame, table: str, index_name: str, ids: DataFrame) -> DataFrame:
-    """Those rows of a table that the documents with the given ids can be built from."""
+def feeding(
+    rows: DataFrame, table: str, index_name: str, ids: DataFrame, spare_links: bool = False
+) -> DataFrame:
+    """Those rows of a table that the documents with the given ids can be built from.
+
+    With ``spare_links``, some links of other documents may stay, and no link is shuffled.
+    """
     source = SOURCE_TABLE[index_name]
     key = "id" if table == source else f"{source}_id"
-    return having_key(rows, key, ids) if key in TABLE_SCHEMAS[table].names else rows
+    select = sifted if spare_links and table in LINK_TABLES else looked_up
+    return select(rows, key, ids) if key in TABLE_SCHEMAS[table].names else rows
 
 
 class Catalogue:
@@ -52,15 +59,19 @@ class Catalogue:
 
     def rows_with(self, table: str, column: str, ids: DataFrame) -> DataFrame:
         """The rows of a table whose ``column`` is among the ids."""
-        return having_key(self[table], column, ids)
+        return looked_up(self[table], column, ids)
 
     def replacing(self, **tables: DataFrame) -> "Catalogue":
         """This catalogue with other rows in the named tables."""
         return Catalogue(lambda table: tables[table] if table in tables else self[table])
 
-    def narrowed(self, index_name: str, ids: DataFrame) -> "Catalogue":
+    def narrowed(self, index_name: str, ids: DataFrame, spare_links: bool = False) -> "Catalogue":
         """Just what is needed to build one collection's documents with the given ids."""
-        return Catalogue(lambda table: feeding(self[table], table, index_name, ids))
+        return Catalogue(lambda table: feeding(self[table], table, index_name, ids, spare_links))
+
+    def packed(self) -> "Catalogue":
+        """This catalogue with its keys packed, which about halves a link in a shuffle."""
+        return Catalogue(lambda table: pack_keys(self[table]))
 
     def due_part(self, index_name: str, since: Mapping[str, int | None]) -> "Catalogue":
         """A catalogue with at least what a collection needs in order to catch up.

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder; 0 if there is neither."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme and authority, as Spark would resolve it."""
     system, location = _open(spark, path)

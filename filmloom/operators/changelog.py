@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, feeding
-from filmloom.frames import quoted, run_together, same_values, union_all
-from filmloom.keys import lacking_key
+from filmloom.frames import quoted, run_together, union_all
+from filmloom.keys import lacking_key, unmatched
 from filmloom.operators.documents import build_collection
 from filmloom.operators.ordering import latest_per_key
 from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE
@@ -56,11 +56,9 @@ def merge_links(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """A link table after its net changes: the old and inserted rows that no later delete names."""
     link = rows.columns
     inserted = changes.where("op = 'insert'").selectExpr(*link, "change_id")
-    added = rows.selectExpr("*", "NULL AS change_id").union(inserted).alias("added")
-    deletes = changes.where("op = 'delete'").alias("deletes")
-    deleted_later = f"""{same_values("added", "deletes", link)}
-        AND (added.change_id IS NULL OR added.change_id < deletes.change_id)"""
-    return added.join(deletes, F.expr(deleted_later), "left_anti").drop("change_id")
+    added = rows.selectExpr("*", "NULL AS change_id").union(inserted)
+    later = "own.change_id IS NULL OR own.change_id < other.change_id"
+    return unmatched(added, changes.where("op = 'delete'"), link, later).drop("change_id")
 
 
 @dataclass(frozen=True)
@@ -90,8 +88,11 @@ class ChangeSet:
 
     def rebuild(self, catalogue: Catalogue, index_name: str, ids: DataFrame) -> DataFrame:
         """The documents with the given ids after the changes. Only their own rows are merged."""
-        own = {table: feeding(rows, table, index_name, ids) for table, rows in self.tables.items()}
-        merged = ChangeSet(own).applied_to(catalogue.narrowed(index_name, ids))
+        own = {
+            table: feeding(rows, table, index_name, ids, spare_links=True)
+            for table, rows in self.tables.items()
+        }
+        merged = ChangeSet(own).applied_to(catalogue.narrowed(index_name, ids, spare_links=True))
         return build_collection(merged, index_name)
 
 

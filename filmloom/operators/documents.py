@@ -9,6 +9,7 @@ from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
 from filmloom.keys import having_key, lacking_key
 from filmloom.operators.skew import HEAVY_ROWS, heavy_keys
+from filmloom.packed_keys import pack_keys, unpack_keys, unpacked
 from filmloom.schemas import DOCUMENT_SCHEMAS, LISTED_ROLES, MOVIE_LISTS, NAME_LISTS
 
 # Document rows by collection name.
@@ -38,17 +39,27 @@ def film_links(catalogue: Catalogue, lists: Collection[str] = MOVIE_LISTS) -> Da
     return union_all(credits + ([film_genres(catalogue)] if "genre" in kinds else []))
 
 
-def gathered_lists(links: DataFrame, lists: Collection[str], *key: str) -> DataFrame:
-    """Gather `film_links` per film ``id`` and further ``key``; each list is ordered by id."""
+def gathered_lists(
+    links: DataFrame, lists: Collection[str], *key: str, carried: Collection[str] = ()
+) -> DataFrame:
+    """Gather `film_links` per film ``id`` and further ``key``; each list is ordered by id.
 
-    def gathered(name: str) -> str:
-        entries = f"collect_set(struct(id, name)) FILTER (WHERE kind = '{MOVIE_LISTS[name]}')"
-        return f"sort_array({entries}){'.name' if name in NAME_LISTS else ''} AS {name}"
+    The entries' ids come out as text even if they were packed. A ``carried`` column, which at most
+    one row of a group may fill, keeps that value.
+    """
+    entry_id = unpacked("e.id") if ("id", "binary") in links.dtypes else "e.id"
+    entry = f"struct({entry_id} AS id, e.name AS name, e.kind AS kind)"
+    entries = f"sort_array(transform(collect_set(struct(kind, id, name)), e -> {entry})) AS entries"
+
+    def listed(name: str) -> str:
+        shown = "e.name" if name in NAME_LISTS else "struct(e.id AS id, e.name AS name)"
+        own = f"filter(entries, e -> e.kind = '{MOVIE_LISTS[name]}')"
+        return f"transform({own}, e -> {shown}) AS {name}"
 
     return (
         links.groupBy("film_work_id", *key)
-        .agg(*(F.expr(gathered(name)) for name in lists))
-        .withColumnRenamed("film_work_id", "id")
+        .agg(F.expr(entries), *(F.expr(f"first({name}, true) AS {name}") for name in carried))
+        .selectExpr("film_work_id AS id", *key, *carried, *map(listed, lists))
     )
 
 
@@ -70,8 +81,9 @@ def movie_fields() -> list[str]:
 
 def build_movies(catalogue: Catalogue) -> DataFrame:
     """One document per dated film, with its genres and people. Lists may be empty, never null."""
+    catalogue = catalogue.packed()
     films = dated(catalogue.film_work).join(film_lists(catalogue), "id", "left")
-    return films.selectExpr(*movie_fields())
+    return unpack_keys(films).selectExpr(*movie_fields())
 
 
 def person_links(catalogue: Catalogue) -> DataFrame:
@@ -84,21 +96,24 @@ def films_per_person(links: DataFrame, *key: str) -> DataFrame:
     """Gather `person_links` into ``films``: each film in order with all its roles, nulls first.
 
     The links are sorted as one list that is then cut where the film changes, which saves a second
-    aggregation by film.
+    aggregation by film. The person's ``id`` comes out packed.
     """
     film_changes = "NOT get(links, at).id <=> get(links, at - 1).id"
     roles = "transform(sequence(cuts[n - 1], cuts[n] - 1), at -> links[at].role)"
     film = f"struct(links[cuts[n - 1]].id AS id, {roles} AS role)"
+    link = f"link -> struct({unpacked('link.film_work_id')} AS id, link.role AS role)"
+    gathered = f"sort_array(transform(collect_list(struct(film_work_id, role)), {link}))"
     return (
-        links.groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(film_work_id AS id, role))) AS links"))
+        pack_keys(links)
+        .groupBy(*key)
+        .agg(F.expr(f"{gathered} AS links"))
         .selectExpr("*", f"filter(sequence(0, size(links)), at -> {film_changes}) AS cuts")
         .selectExpr(*key, f"transform(sequence(1, size(cuts) - 1), n -> {film}) AS films")
     )
 
 
 def _in_one_row(people: DataFrame, links: DataFrame) -> DataFrame:
-    with_films = people.join(films_per_person(links, "id"), "id", "left")
+    with_films = unpack_keys(pack_keys(people).join(films_per_person(links, "id"), "id", "left"))
     return with_films.selectExpr("id", "full_name", "coalesce(films, array()) AS films")
 
 
@@ -110,7 +125,9 @@ def _in_segments(people: DataFrame, links: DataFrame, split: DataFrame) -> DataF
     return (
         people.join(split, "id", "left")
         .selectExpr("*", "explode(sequence(0L, coalesce(segments, 1) - 1)) AS segment")
+        .transform(pack_keys)
         .join(films_per_person(links, *key), key, "left")
+        .transform(unpack_keys)
         .selectExpr(
             "id",
             "if(segment = 0, full_name, NULL) AS full_name",
@@ -175,8 +192,8 @@ def build_collection(catalogue: Catalogue, index_name: str) -> DataFrame:
 
 
 def rebuild(catalogue: Catalogue, index_name: str, ids: DataFrame) -> DataFrame:
-    """The documents with the given ids. Other links are dropped before anything is grouped."""
-    return build_collection(catalogue.narrowed(index_name, ids), index_name)
+    """The documents with the given ids. Other links are sifted out before any shuffle."""
+    return build_collection(catalogue.narrowed(index_name, ids, spare_links=True), index_name)
 
 
 def whole_documents(rows: DataFrame, index_name: str) -> DataFrame:

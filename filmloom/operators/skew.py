@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue
 from filmloom.keys import having_key, lacking_key
+from filmloom.packed_keys import pack_keys, unpack_keys
 from filmloom.scratch import materialize_counted
 
 # The most rows of one key that are gathered or sorted in one place.
@@ -14,7 +15,8 @@ HEAVY_ROWS = 10_000
 def heavy_keys(rows: DataFrame, column: str, limit: int = HEAVY_ROWS) -> DataFrame | None:
     """``(id, count)`` for a column's values with more than ``limit`` rows, if there are any."""
     keys = rows.selectExpr(f"{column} AS id").where("id IS NOT NULL")
-    heavy, found = materialize_counted(keys.groupBy("id").count().where(f"count > {limit}"))
+    counts = pack_keys(keys).groupBy("id").count()
+    heavy, found = materialize_counted(unpack_keys(counts.where(f"count > {limit}")))
     return heavy if found else None
 
 

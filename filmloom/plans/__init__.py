@@ -12,19 +12,37 @@ from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.session import apply_defaults
+from filmloom import files
+from filmloom.schemas import TABLE_SCHEMAS
+from filmloom.session import (
+    CATALOGUE_DEFAULTS,
+    apply_defaults,
+    fitted_settings,
+    runs_on_one_machine,
+)
+from filmloom.sources.tables import table_path
 
 Job = Callable[..., DataFrame]
 
 _declared: dict[str, Job] = {}
 
 
+def job_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """What a job adds to the default settings; on a cluster, that depends on its input's size."""
+    if runs_on_one_machine(spark):
+        return CATALOGUE_DEFAULTS
+    sizes = {name: files.size(spark, table_path(data_dir, name)) for name in TABLE_SCHEMAS}
+    # Without films in the folder, the catalogue may be in a database of any size.
+    fitted = fitted_settings(spark, sum(sizes.values())) if sizes["film_work"] else {}
+    return CATALOGUE_DEFAULTS | fitted
+
+
 def job(function: Job) -> Job:
     """Declare a job: it runs with the library's default settings, and the command line lists it."""
 
     @wraps(function)
     def run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
-        apply_defaults(spark)
+        apply_defaults(spark, job_settings(spark, data_dir))
         return function(spark, data_dir, *args, **options)
 
     _declared[function.__name__] = run

@@ -1,5 +1,6 @@
 """The Spark settings that the jobs are written for."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -38,9 +39,22 @@ CLUSTER_DEFAULTS = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_HASH_PARTITIONS = "spark.filmloom.hashPartitions"
+_FEW_HASHES, _MANY_HASHES = 16, 1_024
 
-# Shuffles start this wide on a cluster, and Spark merges partitions to suit the bytes it measures.
-WIDE_SHUFFLES = {_INITIAL_PARTITIONS: "16384"}
+# Holds the settings that the library gave a session, to tell them from chosen ones.
+_APPLIED = "spark.filmloom.appliedDefaults"
+
+# Tasks are small while this many of them hold a shuffle. Then they grow, and at last their number.
+_USUAL_TASKS, _WIDEST = 2_048, 16_384
+_SMALLEST_TASK, _LARGEST_TASK = 16 << 20, 64 << 20
+_SHUFFLED_PER_STORED_BYTE = 4
+
+# For an input of unknown size a cluster's shuffles start this wide; Spark merges small partitions.
+WIDE_SHUFFLES = {_INITIAL_PARTITIONS: str(_WIDEST)}
+
+# The catalogue is mostly hexadecimal keys, which Zstandard halves and Snappy leaves as they are.
+CATALOGUE_DEFAULTS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -50,8 +64,8 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def hash_partitions(spark: SparkSession) -> int:
     """Into how many partitions a new table is hashed: ``spark.filmloom.hashPartitions``."""
-    default = "16" if runs_on_one_machine(spark) else "1024"
-    return int(spark.conf.get("spark.filmloom.hashPartitions", default))
+    default = _FEW_HASHES if runs_on_one_machine(spark) else _MANY_HASHES
+    return int(spark.conf.get(_HASH_PARTITIONS, str(default)))
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -68,11 +82,41 @@ def default_settings(spark: SparkSession) -> dict[str, str]:
     return JOB_DEFAULTS | CLUSTER_DEFAULTS | ({} if width_is_chosen else WIDE_SHUFFLES)
 
 
+def fitted_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Task size, shuffle width and hash partitions for a cluster's job on so many bytes.
+
+    Every task compresses its rows for every partition separately. A shuffle that is much wider
+    than its data has a row or two in each such block, and so is hardly compressed at all.
+    """
+    shuffled = _SHUFFLED_PER_STORED_BYTE * input_bytes
+    task_bytes = min(max(shuffled // _USUAL_TASKS, _SMALLEST_TASK), _LARGEST_TASK)
+    width = max(min(shuffled // task_bytes, _WIDEST), 2 * spark.sparkContext.defaultParallelism)
+    width_is_chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
+    return {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        _HASH_PARTITIONS: str(min(max(input_bytes // task_bytes, _FEW_HASHES), _MANY_HASHES)),
+    } | ({} if width_is_chosen else {_INITIAL_PARTITIONS: str(width)})
+
+
 def apply_defaults(spark: SparkSession, extra: Mapping[str, str] | None = None) -> None:
-    """Give the session those default and ``extra`` settings that nobody has chosen a value for."""
-    for key, value in (default_settings(spark) | dict(extra or {})).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Give the session those default and ``extra`` settings that nobody has chosen a value for.
+
+    ``extra`` settings take the place of those that an earlier job brought.
+    """
+    wanted = default_settings(spark) | dict(extra or {})
+    applied = json.loads(spark.conf.get(_APPLIED, "{}"))
+    for key in applied | wanted:
+        current = spark.conf.get(key, None)
+        if current is not None and (extra is None or current != applied.get(key)):
+            continue
+        if key in wanted:
+            spark.conf.set(key, wanted[key])
+            applied[key] = wanted[key]
+        else:
+            spark.conf.unset(key)
+            del applied[key]
+    spark.conf.set(_APPLIED, json.dumps(applied))
 
 
 def local_session(

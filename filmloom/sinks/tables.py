@@ -26,6 +26,8 @@ from pyspark.sql.types import BooleanType, StructType
 
 from filmloom import files
 from filmloom.frames import empty_frame, same_values, union_all
+from filmloom.keys import unmatched
+from filmloom.packed_keys import KEY_COLUMNS, pack_keys, unpack_keys
 from filmloom.schemas import LONG, record
 from filmloom.session import hash_partitions
 
@@ -194,7 +196,8 @@ class AppendTable:
         if self.hash_by:
             rows = rows.withColumn("_part", self._hash_partition)
         if partitions := self._partition_columns:
-            rows = rows.hint("rebalance", *partitions)
+            keys = [name for name in KEY_COLUMNS if (name, "string") in rows.dtypes]
+            rows = unpack_keys(pack_keys(rows, keys).hint("rebalance", *partitions), keys)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .option("maxRecordsPerFile", self.rows_per_file or 0)
@@ -246,15 +249,13 @@ class KeyedTable(AppendTable):
         return StructType([*self.schema, *record(_deleted=BooleanType(), _version=LONG)])
 
     def _combine(self, folders: list[_Folder], partitions: Column | None = None) -> DataFrame:
-        """Hide the rows whose key comes again later. With few such keys no row is shuffled."""
+        """Hide the rows whose key comes again later. Hardly any other row is shuffled."""
         scan = super()._combine
         if len(folders) < 2:
             return scan(folders, partitions)
         rewritten = scan(folders[1:], None if self.keys_span_partitions else partitions)
         later = rewritten.groupBy(*self.key).agg(F.expr("max(_version) AS latest"))
-        hidden = F.expr(f"{same_values('older', 'later', self.key)} AND _version < latest")
-        older = scan(folders[:-1], partitions).alias("older")
-        standing = older.join(later.alias("later"), hidden, "left_anti")
+        standing = unmatched(scan(folders[:-1], partitions), later, self.key, "_version < latest")
         return standing.union(scan(folders[-1:], partitions))
 
     def _visible(self, rows: DataFrame) -> DataFrame:

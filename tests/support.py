@@ -26,6 +26,8 @@ def short_lived_session(checkpoint_dir: str) -> SparkSession:
             "spark.checkpoint.dir": checkpoint_dir,
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={checkpoint_dir}",
             "spark.sql.shuffle.partitions": "8",
+            # Beyond this many, Spark forgets even the stages that a test is about to measure.
+            "spark.ui.retainedStages": "1000000",
         }
     )
 
