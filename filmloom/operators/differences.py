@@ -2,23 +2,33 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from filmloom.schemas import DOCUMENT_SCHEMAS
+from filmloom.packed_keys import pack_keys, unpack_keys
+from filmloom.schemas import DOCUMENT_SCHEMAS, DOUBLE
 
 _ACTION = "if(count(old) = 0, 'create', if(count(new) = 0, 'delete', 'update'))"
 
 
+def _compared(field: StructField) -> str:
+    """SQL for what stands for a field: a number itself, else 128 bits of its JSON's SHA-256."""
+    if field.dataType == DOUBLE:
+        return field.name
+    return f"unhex(left(sha2(to_json(struct({field.name})), 256), 32)) AS {field.name}"
+
+
 def document_differences(old: DataFrame, new: DataFrame, index_name: str) -> DataFrame:
     """``(id, action, fields)`` for each document that is not the same in both states.
 
     ``action`` is the ``create``, ``update`` or ``delete`` that leads from old to new, and
     ``fields`` lists what an update alters, by name. People are compared segment by segment,
-    so that no task has to hold a very long document.
+    so that no task has to hold a very long document. Only digests of the fields are shuffled.
     """
     fields = sorted(DOCUMENT_SCHEMAS[index_name].names[1:])
     segment = ["coalesce(_segment, 0) AS segment"] if index_name == "person" else []
+    compared = ", ".join(_compared(DOCUMENT_SCHEMAS[index_name][name]) for name in fields)
     old, new = (
-        rows.selectExpr("id", *segment, f"struct({', '.join(fields)}) AS {side}")
+        pack_keys(rows.selectExpr("id", *segment, f"struct({compared}) AS {side}"))
         for side, rows in (("old", old), ("new", new))
     )
     altered = ", ".join(f"if(bool_and(old.{f} <=> new.{f}), NULL, '{f}')" for f in fields)
@@ -27,4 +37,5 @@ def document_differences(old: DataFrame, new: DataFrame, index_name: str) -> Dat
         .groupBy("id")
         .agg(F.expr(f"{_ACTION} AS action"), F.expr(f"array_compact(array({altered})) AS fields"))
         .where("action != 'update' OR size(fields) > 0")
+        .transform(unpack_keys)
     )

@@ -9,6 +9,8 @@ import pytest
 from filmloom import keys
 from filmloom.operators import polling
 from filmloom.operators.changelog import merge_links
+from filmloom.operators.differences import document_differences
+from filmloom.operators.documents import build_movies
 from filmloom.packed_keys import pack_keys, unpack_keys
 from filmloom.scratch import materialize
 from filmloom.session import WIDE_SHUFFLES, apply_defaults, fitted_settings, shuffle_width
@@ -116,6 +118,14 @@ def test_the_shuffle_width_follows_each_input_unless_it_was_chosen(spark):
         assert shuffle_width(own) == 16384
 
 
+def test_documents_are_compared_without_shuffling_their_content(session, catalogue):
+    old = materialize(build_movies(catalogue))
+    new = old.replace("Old", "New", "title")
+    run = measured(session, lambda: values(document_differences(old, new, "movies")))
+    assert run.result == [(key, "update", ["title"]) for key in sorted(FILMS)]
+    assert run.bytes < 2 * 300 * len(FILMS)
+
+
 def test_reading_a_collection_shuffles_only_rewritten_documents(session, catalogue, target):
     store = DocumentStore(session, target).filled(catalogue, ["movies"])
     store.upsert("movies", frame(session, "id string, title string", [(FILMS[0], "New")]))
