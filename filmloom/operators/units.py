@@ -7,13 +7,15 @@ the entry's id, or empty. A list of strings, such as the actors' names, is a sin
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
-from filmloom.keys import having_key
+from filmloom.keys import having_key, sifted
 from filmloom.operators.documents import Collections, film_lists
 from filmloom.operators.entries import documented_links, movie_entries, person_entries
 from filmloom.schemas import ENTRY_LISTS, LISTED_ROLES, MOVIE_LISTS, TEXT_FIELDS
+from filmloom.scratch import materialize
 
 UNIT = ["index_name", "id", "field", "element_id"]
 
@@ -61,6 +63,27 @@ def document_units(collections: Collections, fields: Fields = TEXT_FIELDS) -> Da
     ).where("text != ''")
 
 
+def altered_units(old: Collections, new: Collections) -> DataFrame:
+    """The texts that only the old documents have, with ``sign`` -1, and only the new, with 1.
+
+    Most units of an edited document stay the same. These cancel out as 128 bits of their SHA-256,
+    so that hardly any of their texts and keys are shuffled.
+    """
+
+    def net(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.expr("sum(sign) AS sign")).where("sign != 0")
+
+    digest = f"unhex(left(sha2(to_json(array({', '.join(UNIT)}, text)), 256), 32))"
+    signed = (
+        document_units(old)
+        .selectExpr("*", "-1 AS sign")
+        .union(document_units(new).selectExpr("*", "1 AS sign"))
+        .withColumn("digest", F.expr(digest))
+    )
+    altered = materialize(net(signed, "digest").selectExpr("digest AS id"))
+    return net(sifted(signed, "digest", altered), *UNIT, "text")
+
+
 def _own_strings(catalogue: Catalogue, fields: Fields) -> list[DataFrame]:
     """The fields that are plain columns of the source rows."""
     own = fields_where(fields, lambda field: field != _ROLES and _list_of(field) not in MOVIE_LISTS)

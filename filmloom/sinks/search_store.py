@@ -12,11 +12,11 @@ from filmloom import files
 from filmloom.catalogue import Catalogue
 from filmloom.frames import run_together
 from filmloom.functions.analysis import Analyzer
-from filmloom.keys import having_key
+from filmloom.keys import looked_up
 from filmloom.operators.changelog import ChangeSet, reached_documents
 from filmloom.operators.documents import Collections, build_collection
 from filmloom.operators.indexing import FIELD, TERM, TermIndex, count_lengths, count_terms, postings
-from filmloom.operators.units import UNIT, document_units
+from filmloom.operators.units import UNIT, altered_units, document_units
 from filmloom.schemas import COLLECTIONS, LONG, TEXT, record
 from filmloom.scratch import materialize
 from filmloom.sinks.collections import DocumentStore
@@ -106,9 +106,9 @@ class SearchStore:
             documents = changes.rebuild(catalogue, index_name, ids[index_name])
             return self.documents.upsert(index_name, documents, ids[index_name], version)
 
-        old = {name: having_key(rows, "id", ids[name]) for name, rows in held.items()}
+        old = {name: materialize(looked_up(rows, "id", ids[name])) for name, rows in held.items()}
         new = dict(zip(held, run_together(self.spark, [partial(reload, name) for name in held])))
-        moved = materialize(postings(_altered_units(old, new), self.analyzer))
+        moved = materialize(postings(altered_units(old, new), self.analyzer))
         gained, lost = moved.where("sign > 0"), moved.where("sign < 0 AND leads")
         write_postings = partial(self.postings.upsert, gained, lost, version)
         run_together(self.spark, [write_postings, *self._counter_moves(moved, "sign", version)])
@@ -138,15 +138,3 @@ class SearchStore:
         if (version := self.version()) is None:
             raise FileNotFoundError(f"No term index has been built at {self.root}.")
         return version
-
-
-def _altered_units(old: Collections, new: Collections) -> DataFrame:
-    """The texts that only the old documents have, with ``sign`` -1, and only the new, with 1."""
-    return (
-        document_units(old)
-        .selectExpr("*", "-1 AS sign")
-        .union(document_units(new).selectExpr("*", "1 AS sign"))
-        .groupBy(*UNIT, "text")
-        .agg(F.expr("sum(sign) AS sign"))
-        .where("sign != 0")
-    )

@@ -7,6 +7,7 @@ from uuid import UUID, uuid4
 import pytest
 
 from filmloom import keys
+from filmloom.functions.analysis import Analyzer
 from filmloom.operators import polling
 from filmloom.operators.changelog import merge_links
 from filmloom.operators.differences import document_differences
@@ -15,7 +16,8 @@ from filmloom.packed_keys import pack_keys, unpack_keys
 from filmloom.scratch import materialize
 from filmloom.session import WIDE_SHUFFLES, apply_defaults, fitted_settings, shuffle_width
 from filmloom.sinks.collections import DocumentStore
-from filmloom.sources.tables import read_catalogue
+from filmloom.sinks.search_store import SearchStore
+from filmloom.sources.tables import read_catalogue, read_change_set
 from tests.small_catalogue import T1
 from tests.support import frame, settings, values, write_tables
 
@@ -126,6 +128,20 @@ def test_documents_are_compared_without_shuffling_their_content(session, catalog
     assert run.bytes < 2 * 300 * len(FILMS)
 
 
+def test_an_index_update_cancels_unchanged_texts_as_digests(session, tmp_path, target):
+    films = [(key, "Old", Random(key).randbytes(2_000).hex(" ", 8), None, T1) for key in FILMS[:50]]
+    edits = [
+        (n, T1, "film_work", "upsert", key, "New", text, None, None, None, T1)
+        for n, (key, _, text, *_) in enumerate(films)
+    ]
+    folder = write_tables(tmp_path / "long", film_work=films, entity_changes=edits)
+    catalogue, changes = read_catalogue(session, folder), read_change_set(session, folder)
+    store = SearchStore(session, target, Analyzer()).built(catalogue, ["movies"])
+    run = measured(session, lambda: values(store.update(catalogue, changes), "term", "new_tf"))
+    assert run.result == [("new", 1)] * 50 + [("old", 0)] * 50
+    assert run.bytes < 4.5 * sum(len(film[2]) for film in films)
+
+
 def test_reading_a_collection_shuffles_only_rewritten_documents(session, catalogue, target):
     store = DocumentStore(session, target).filled(catalogue, ["movies"])
     store.upsert("movies", frame(session, "id string, title string", [(FILMS[0], "New")]))
