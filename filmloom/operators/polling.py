@@ -97,7 +97,7 @@ def films_of_changed_relatives(catalogue: Catalogue, positions: Positions) -> Da
 
     def links_of(links: str, table: str) -> DataFrame:
         changed = changed_rows(catalogue, positions, Cursor("movies", table))
-        return having_key(catalogue[links], f"{table}_id", changed).selectExpr(
+        return catalogue.rows_with(links, f"{table}_id", changed).selectExpr(
             f"'{table}' AS source_table", f"{table}_id AS id", "film_work_id"
         )
 

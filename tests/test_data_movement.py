@@ -148,3 +148,10 @@ def test_reading_a_collection_shuffles_only_rewritten_documents(session, catalog
     run = measured(session, lambda: values(store.read("movies"), "title"))
     assert run.result == ["New"] + ["Old"] * (len(FILMS) - 1)
     assert run.rows < 10
+
+
+def test_the_films_of_a_changed_person_are_found_without_shuffling_all_links(session, catalogue):
+    one = catalogue.replacing(person=catalogue.person.where(f"id = '{PEOPLE[0]}'"))
+    run = measured(session, polling.films_of_changed_relatives(one, {}).count)
+    assert run.result == sum(person == PEOPLE[0] for _, person, _ in LINKS)
+    assert run.rows < len(LINKS) / 10
