@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, feeding
 from filmloom.frames import quoted, run_together, union_all
-from filmloom.keys import lacking_key, unmatched
+from filmloom.keys import unmatched
 from filmloom.operators.documents import build_collection
 from filmloom.operators.ordering import latest_per_key
 from filmloom.schemas import COLLECTIONS, ENTITY_TABLES, LINK_TABLES, SOURCE_TABLE
@@ -49,7 +49,7 @@ def net_link_changes(log: DataFrame) -> DataFrame:
 def merge_entities(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """An entity table after its net changes."""
     upserted = changes.where("op = 'upsert'").selectExpr(*rows.columns)
-    return lacking_key(rows, "id", changes).union(upserted)
+    return unmatched(rows, changes, ["id"], "own.id IS NOT NULL").union(upserted)
 
 
 def merge_links(rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom.frames import run_together, union_all
 from filmloom.functions.values import MINUTE
-from filmloom.keys import having_key
+from filmloom.keys import having_key, sifted
 from filmloom.operators import changelog
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import overview
@@ -78,9 +78,10 @@ def sync_all_changes(spark: SparkSession, data_dir: str, target: str | None = No
     ids = changelog.reached_documents(before.rows_with, changes.tables)
 
     def update(index_name: str) -> tuple[DataFrame, DataFrame]:
-        old = having_key(store.read(index_name), "id", ids[index_name])
+        old = sifted(store.read(index_name), "id", ids[index_name])
         new = materialize(changes.rebuild(before, index_name, ids[index_name]))
-        actions = materialize(document_differences(old, new, index_name).select("id", "action"))
+        differences = document_differences(old, new, index_name).select("id", "action")
+        actions = materialize(having_key(differences, "id", ids[index_name]))
         deletes = actions.where("action = 'delete'")
         written = store.upsert(index_name, having_key(new, "id", actions), replacing=deletes)
         return written, actions.withColumn("index_name", F.lit(index_name))

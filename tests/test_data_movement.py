@@ -13,6 +13,7 @@ from filmloom.operators.changelog import merge_links
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import build_movies
 from filmloom.packed_keys import pack_keys, unpack_keys
+from filmloom.plans import all_jobs
 from filmloom.scratch import materialize
 from filmloom.session import WIDE_SHUFFLES, apply_defaults, fitted_settings, shuffle_width
 from filmloom.sinks.collections import DocumentStore
@@ -155,3 +156,13 @@ def test_the_films_of_a_changed_person_are_found_without_shuffling_all_links(ses
     run = measured(session, polling.films_of_changed_relatives(one, {}).count)
     assert run.result == sum(person == PEOPLE[0] for _, person, _ in LINKS)
     assert run.rows < len(LINKS) / 10
+
+
+def test_one_logged_edit_shuffles_neither_all_links_nor_all_documents(
+    session, catalogue, folder, target
+):
+    DocumentStore(session, target).filled(catalogue)
+    job = all_jobs()["sync_all_changes"]
+    run = measured(session, lambda: values(job(session, folder, target), "id", "action"))
+    assert run.result == [(FILMS[0], "update")]
+    assert run.rows < len(PEOPLE) + len(FILMS)
