@@ -166,3 +166,9 @@ def test_one_logged_edit_shuffles_neither_all_links_nor_all_documents(
     run = measured(session, lambda: values(job(session, folder, target), "id", "action"))
     assert run.result == [(FILMS[0], "update")]
     assert run.rows < len(PEOPLE) + len(FILMS)
+
+
+def test_a_part_of_a_load_shuffles_only_its_own_links(session, folder):
+    run = measured(session, lambda: all_jobs()["load_in_parts"](session, folder, parts=2))
+    assert sum(values(run.result, "nested_entries")) == 2 * len(LINKS)
+    assert run.rows < 2.5 * len(LINKS)
