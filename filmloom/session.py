@@ -62,10 +62,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def hash_partitions(spark: SparkSession) -> int:
+def hash_partitions(spark: SparkSession, sharded: bool = False) -> int:
     """Into how many partitions a new table is hashed: ``spark.filmloom.hashPartitions``."""
     default = _FEW_HASHES if runs_on_one_machine(spark) else _MANY_HASHES
-    return int(spark.conf.get(_HASH_PARTITIONS, str(default)))
+    count = int(spark.conf.get(_HASH_PARTITIONS, str(default)))
+    return min(count, _FEW_HASHES) if sharded else count
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -47,6 +47,7 @@ class SearchStore:
             partition_by=FIELD,
             hash_by="term",
             keys_span_partitions=True,
+            sharded=True,
         )
         self.terms = CounterTable(spark, f"{root}/term_stats", _TERMS, TERM)
         self.lengths = CounterTable(spark, f"{root}/field_stats", _LENGTHS, [*FIELD, "dl"])

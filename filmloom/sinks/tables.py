@@ -64,6 +64,8 @@ class AppendTable:
 
     Rows can be partitioned by the few values of the columns ``partition_by``, and by a hash of the
     SQL expression ``hash_by``. A large partition gets many files, so a hot key is still split.
+    A ``sharded`` table is written without a shuffle: every task leaves a file in each partition,
+    and so the hash has few values.
     """
 
     spark: SparkSession
@@ -73,6 +75,7 @@ class AppendTable:
     rows_per_file: int | None = None
     partition_by: Sequence[str] = ()
     hash_by: str | None = None
+    sharded: bool = False
 
     def create(self) -> Self:
         """Declare the table if it is absent. An existing one is kept but must have this schema."""
@@ -139,7 +142,8 @@ class AppendTable:
         """A row's partition. Their number is fixed when the table is first used."""
         declaration = f"{self.path}/_partitions"
         if not files.exists(self.spark, declaration):
-            files.write_text(self.spark, declaration, str(hash_partitions(self.spark)))
+            count = hash_partitions(self.spark, self.sharded)
+            files.write_text(self.spark, declaration, str(count))
         count = int(files.read_text(self.spark, declaration))
         return F.expr(f"pmod(xxhash64({self.hash_by}), {count})")
 
@@ -195,7 +199,7 @@ class AppendTable:
         rows = rows.withColumn("_version", F.lit(last)).to(self._file_schema())
         if self.hash_by:
             rows = rows.withColumn("_part", self._hash_partition)
-        if partitions := self._partition_columns:
+        if (partitions := self._partition_columns) and not self.sharded:
             keys = [name for name in KEY_COLUMNS if (name, "string") in rows.dtypes]
             rows = unpack_keys(pack_keys(rows, keys).hint("rebalance", *partitions), keys)
         (

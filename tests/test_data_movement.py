@@ -172,3 +172,9 @@ def test_a_part_of_a_load_shuffles_only_its_own_links(session, folder):
     run = measured(session, lambda: all_jobs()["load_in_parts"](session, folder, parts=2))
     assert sum(values(run.result, "nested_entries")) == 2 * len(LINKS)
     assert run.rows < 2.5 * len(LINKS)
+
+
+def test_postings_are_stored_without_a_shuffle(session, catalogue, target):
+    store = SearchStore(session, target, Analyzer())
+    run = measured(session, lambda: store.build(catalogue, ["movies"]))
+    assert run.rows < 2 * len(LINKS) < store.index().postings.count()
