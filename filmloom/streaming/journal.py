@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue
 from filmloom.frames import union_all
-from filmloom.keys import having_key
+from filmloom.keys import looked_up, sifted
 from filmloom.operators.changelog import NOT_DELETED, merge_links, net_link_changes
 from filmloom.operators.ordering import latest_per_key
 from filmloom.schemas import LINK_TABLES, SOURCE_TABLE, TABLE_SCHEMAS, TEXT, record
+from filmloom.scratch import materialize
 from filmloom.sinks.tables import AppendTable
 
 # By table, the columns under which its rows can be looked up.
@@ -74,7 +75,7 @@ class Journal:
 
     def rows_with(self, table: str, column: str, ids: DataFrame, version: int) -> DataFrame:
         """A table's own rows and its changes up to a version, whose ``column`` is among the ids."""
-        return having_key(self._near(table, column, ids, version), column, ids)
+        return looked_up(self._near(table, column, ids, version), column, ids)
 
     def catalogue_for(self, index_name: str, ids: DataFrame, version: int) -> Catalogue:
         """The catalogue at a version, as far as some of a collection's documents need it."""
@@ -82,16 +83,19 @@ class Journal:
 
         @cache
         def history(table: str) -> DataFrame:
-            if table == source or table in LINK_TABLES:
-                column = "id" if table == source else f"{source}_id"
-                return self.rows_with(table, column, ids, version)
+            if table == source:
+                return self.rows_with(table, "id", ids, version)
+            if table in LINK_TABLES:
+                column = f"{source}_id"
+                return sifted(self._near(table, column, ids, version), column, ids)
             linked = history(f"{table}_film_work").selectExpr(f"{table}_id AS id")
             return self._near(table, "id", linked, version)
 
         def merged(table: str) -> DataFrame:
             rows, columns = history(table), TABLE_SCHEMAS[table].names
             if table in LINK_TABLES:
-                return merge_links(rows.where("op IS NULL").select(columns), net_link_changes(rows))
+                changes = materialize(net_link_changes(rows))
+                return merge_links(rows.where("op IS NULL").select(columns), changes)
             return latest_per_key(rows, ["id"], "change_id").where(NOT_DELETED).select(columns)
 
         return Catalogue(merged)

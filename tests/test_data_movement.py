@@ -19,6 +19,7 @@ from filmloom.session import WIDE_SHUFFLES, apply_defaults, fitted_settings, shu
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sinks.search_store import SearchStore
 from filmloom.sources.tables import read_catalogue, read_change_set
+from filmloom.streaming.journal import Journal
 from tests.small_catalogue import T1
 from tests.support import frame, settings, values, write_tables
 
@@ -178,3 +179,12 @@ def test_postings_are_stored_without_a_shuffle(session, catalogue, target):
     store = SearchStore(session, target, Analyzer())
     run = measured(session, lambda: store.build(catalogue, ["movies"]))
     assert run.rows < 2 * len(LINKS) < store.index().postings.count()
+
+
+def test_a_streamed_edit_shuffles_only_the_links_of_its_film(session, catalogue, target):
+    journal = Journal(session, target, catalogue, {"person_film_work": ["film_work_id"]})
+    ids = frame(session, "id string", [(FILMS[0],)])
+    run = measured(
+        session, lambda: journal.catalogue_for("movies", ids, 0).person_film_work.count()
+    )
+    assert run.rows < run.result == CAST
