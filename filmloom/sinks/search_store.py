@@ -12,7 +12,7 @@ from filmloom import files
 from filmloom.catalogue import Catalogue
 from filmloom.frames import run_together
 from filmloom.functions.analysis import Analyzer
-from filmloom.keys import looked_up
+from filmloom.keys import looked_up, sifted
 from filmloom.operators.changelog import ChangeSet, reached_documents
 from filmloom.operators.documents import Collections, build_collection
 from filmloom.operators.indexing import FIELD, TERM, TermIndex, count_lengths, count_terms, postings
@@ -64,10 +64,12 @@ class SearchStore:
         return {name: self.documents.table(name).read(version) for name in names}
 
     def index(self, wanted: DataFrame | None = None) -> TermIndex:
-        """The index as stored; given ``wanted`` terms, with only the partitions that hold these."""
+        """The index as stored; given ``wanted`` terms, with hardly any other term's postings."""
         version = self._built_version()
         partitions = None if wanted is None else self.postings.partitions_of(wanted)
         rows = self.postings.read(version, partitions)
+        if wanted is not None:
+            rows = sifted(rows, "term", wanted.selectExpr("term AS id"))
         return TermIndex(rows, self.terms.read(version), self.lengths.read(version))
 
     def build(self, catalogue: Catalogue, collections: Collection[str] = COLLECTIONS) -> None:

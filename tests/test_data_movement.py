@@ -188,3 +188,9 @@ def test_a_streamed_edit_shuffles_only_the_links_of_its_film(session, catalogue,
         session, lambda: journal.catalogue_for("movies", ids, 0).person_film_work.count()
     )
     assert run.rows < run.result == CAST
+
+
+def test_a_search_takes_only_the_postings_of_its_terms(session, catalogue, target):
+    store = SearchStore(session, target, Analyzer()).built(catalogue, ["movies"])
+    found = store.index(frame(session, "term string", [("old",)])).postings
+    assert values(found, "term") == ["old"] * len(FILMS)
