@@ -12,6 +12,7 @@ from filmloom.models.rating_model import RatingModel
 from filmloom.models.topics import fit_topics, tag_topics
 from filmloom.operators.credits import real_people
 from filmloom.operators.documents import film_genres, film_lists
+from filmloom.packed_keys import pack_keys, unpack_keys
 from filmloom.plans import job
 from filmloom.scratch import materialize, scratch_folder, write_table
 from filmloom.sources.tables import read_analyzer, read_catalogue, read_table
@@ -40,12 +41,15 @@ def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def _rating_features(catalogue: Catalogue, films: DataFrame) -> DataFrame:
-    """``(id, rating, kind, feature)`` for each distinct genre, person and term of the films."""
+    """``(id, rating, kind, feature)`` for each distinct genre, person and term of the films.
+
+    Every feature of a film repeats its id, so ``films`` and the result have it packed.
+    """
     genres = film_genres(catalogue).selectExpr("film_work_id AS id", "kind", "id AS feature")
     people = having_key(catalogue.person_film_work, "person_id", real_people(catalogue)).selectExpr(
         "film_work_id", "if(role = 'director', 'director', 'person')", "person_id"
     )
-    linked = films.select("id", "rating").join(genres.union(people).distinct(), "id")
+    linked = films.select("id", "rating").join(pack_keys(genres.union(people)).distinct(), "id")
     worded = films.select("id", "rating", F.lit("term"), F.explode(_distinct_terms()))
     return linked.union(worded)
 
@@ -60,15 +64,16 @@ def predict_rating(spark: SparkSession, data_dir: str, target: str | None = None
         .withColumn("rating", usable_rating("rating"))
         .withColumn("held_out", F.expr(f"rating IS NOT NULL AND {_HELD_OUT}"))
         .withColumn("rating", F.expr("if(held_out, NULL, rating)"))
+        .transform(pack_keys)
     )
     features = materialize(_rating_features(catalogue, films))
     trains = F.isnotnull("rating")
     model = RatingModel.fit(films.where(trains).select("id", "rating"), features.where(trains))
     asked = films.where(~trains).select("id", "held_out")
     if model is None:
-        return asked.selectExpr("*", "double(NULL) AS predicted_rating")
+        return unpack_keys(asked).selectExpr("*", "double(NULL) AS predicted_rating")
     model.save(target)
-    return RatingModel.load(spark, target).predict(asked, features.where(~trains))
+    return unpack_keys(RatingModel.load(spark, target).predict(asked, features.where(~trains)))
 
 
 @job

@@ -194,3 +194,11 @@ def test_a_search_takes_only_the_postings_of_its_terms(session, catalogue, targe
     store = SearchStore(session, target, Analyzer()).built(catalogue, ["movies"])
     found = store.index(frame(session, "term string", [("old",)])).postings
     assert values(found, "term") == ["old"] * len(FILMS)
+
+
+def test_tasks_keep_their_size_while_the_input_grows():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12), conf={})
+    for gigabytes in (1, 8):
+        fitted = fitted_settings(cluster, gigabytes << 30)
+        assert fitted["spark.sql.files.maxPartitionBytes"] == str(16 << 20)
+        assert fitted["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(16 << 20)
