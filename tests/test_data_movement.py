@@ -202,3 +202,9 @@ def test_tasks_keep_their_size_while_the_input_grows():
         fitted = fitted_settings(cluster, gigabytes << 30)
         assert fitted["spark.sql.files.maxPartitionBytes"] == str(16 << 20)
         assert fitted["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(16 << 20)
+
+
+def test_a_resumed_sync_shuffles_only_the_links_of_due_films(session, folder):
+    run = measured(session, lambda: values(all_jobs()["sync_resume"](session, folder), "id"))
+    assert run.result == FILMS[:1]
+    assert run.rows < len(LINKS) / 4
