@@ -1,5 +1,6 @@
 """How much the jobs shuffle and store once no table is small enough to broadcast."""
 
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 from uuid import UUID, uuid4
@@ -208,3 +209,8 @@ def test_a_resumed_sync_shuffles_only_the_links_of_due_films(session, folder):
     run = measured(session, lambda: values(all_jobs()["sync_resume"](session, folder), "id"))
     assert run.result == FILMS[:1]
     assert run.rows < len(LINKS) / 4
+
+
+def test_jobs_store_their_tables_with_zstandard(spark, small_dir, target):
+    all_jobs()["acceptance_checks"](spark, small_dir, target)
+    assert {path.suffixes[-2] for path in Path(target).rglob("*.parquet")} == {".zstd"}
