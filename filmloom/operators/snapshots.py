@@ -15,6 +15,7 @@ from filmloom.frames import quoted, union_all
 from filmloom.functions.values import DAY
 from filmloom.operators.changelog import IS_ENTITY_CHANGE, IS_LINK_CHANGE, NOT_DELETED
 from filmloom.operators.documents import gathered_lists, movie_fields
+from filmloom.packed_keys import pack_keys, unpack_keys
 from filmloom.schemas import DOCUMENT_SCHEMAS, LISTED_ROLES, MOVIE_LISTS
 from filmloom.scratch import materialize
 
@@ -73,6 +74,7 @@ def daily_movie_versions(
     Edits that are undone within a day, or that the document does not show, make no version.
     """
     log = union_all([entity_log.where(IS_ENTITY_CHANGE), link_log.where(IS_LINK_CHANGE)])
+    catalogue, log = catalogue.packed(), pack_keys(log)
 
     def periods(table: str, key: Sequence[str], state: str = "true") -> DataFrame:
         return _periods(catalogue[table], log.where(f"table_name = '{table}'"), key, state)
@@ -93,24 +95,21 @@ def daily_movie_versions(
         .where(f"day < {_NEVER}")
         .distinct()
     )
-
-    def on_each_turn(rows: DataFrame, film: str) -> DataFrame:
-        return rows.join(turns, F.expr(f"{film} = film AND since <= day AND day < until"))
-
-    lists = gathered_lists(on_each_turn(entries, "film_work_id"), MOVIE_LISTS, "day")
-    shown = on_each_turn(films, "id").selectExpr("id", "day", "state.*", "true AS is_shown")
+    parts = union_all([entries, films.withColumnRenamed("id", "film_work_id")])
+    holds = F.expr("film_work_id = film AND since <= day AND day < until")
+    by_turn = parts.join(turns, holds, "right").withColumn("film_work_id", F.col("film"))
     documents = (
-        turns.toDF("id", "day")
-        .join(shown, ["id", "day"], "left")
-        .join(lists, ["id", "day"], "left")
+        gathered_lists(by_turn, MOVIE_LISTS, "day", carried=["state"])
+        .selectExpr("*", "state.*")
         .selectExpr(
-            "id", "day", f"if(is_shown, struct({', '.join(movie_fields())}), NULL) AS state"
+            "id", "day", f"if(state IS NULL, NULL, struct({', '.join(movie_fields())})) AS state"
         )
     )
-    return _unbroken(documents, ["id"]).selectExpr(
+    versions = _unbroken(documents, ["id"]).selectExpr(
         "id",
         "row_number() OVER (PARTITION BY id ORDER BY since) AS version_no",
         f"date_from_unix_date(nullif(since, {_AT_FIRST})) AS valid_from",
         f"date_from_unix_date(nullif(until, {_NEVER})) AS valid_to",
         *(f"state.{name}" for name in DOCUMENT_SCHEMAS["movies"].names[1:]),
     )
+    return unpack_keys(versions)

@@ -214,3 +214,9 @@ def test_a_resumed_sync_shuffles_only_the_links_of_due_films(session, folder):
 def test_jobs_store_their_tables_with_zstandard(spark, small_dir, target):
     all_jobs()["acceptance_checks"](spark, small_dir, target)
     assert {path.suffixes[-2] for path in Path(target).rglob("*.parquet")} == {".zstd"}
+
+
+def test_daily_versions_are_not_shuffled_once_they_are_built(session, folder):
+    run = measured(session, lambda: all_jobs()["movie_daily_snapshots"](session, folder))
+    assert run.result.count() == len(FILMS) + 1
+    assert run.bytes < 130 * len(LINKS)
