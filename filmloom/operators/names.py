@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue
 from filmloom.functions.edits import normalised_name, within_one_edit
-from filmloom.keys import having_key
+from filmloom.keys import having_key, sifted
 from filmloom.operators.components import connected_components, number_nodes
 from filmloom.scratch import materialize
 
@@ -47,12 +47,16 @@ def _alike(catalogue: Catalogue, people: DataFrame) -> DataFrame:
     """Edges that connect the people who share a film and have equal or nearly equal names.
 
     Within a film the bearers of a name are tied to the first of them, not to each other, and only
-    these first bearers are tied across spellings.
+    these first bearers are tied across spellings. A name that is like no other ties nobody, so
+    its bearer's credits are sifted out before they are shuffled.
     """
     variants = materialize(spelling_variants(people).select("name_a", "name_b"))
     varied = variants.selectExpr("explode(array(name_a, name_b)) AS name", "true AS varies")
-    links = having_key(catalogue.person_film_work, "film_work_id", catalogue.film_work)
-    credits = links.selectExpr("film_work_id AS film", "person_id AS id").join(people, "id")
+    shared = people.groupBy("name").count().where("count > 1").select("name")
+    suspects = materialize(people.join(shared.union(varied.select("name")), "name", "left_semi"))
+    links = sifted(catalogue.person_film_work, "person_id", suspects)
+    links = having_key(links, "film_work_id", catalogue.film_work)
+    credits = links.selectExpr("film_work_id AS film", "person_id AS id").join(suspects, "id")
     first_bearers = materialize(
         credits.groupBy("film", "name")
         .agg(F.expr("min(node) AS first"), F.expr("max(node) AS last"))

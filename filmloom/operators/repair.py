@@ -7,6 +7,7 @@ from filmloom.catalogue import Catalogue
 from filmloom.functions.values import canonical_uuid
 from filmloom.keys import having_key, lacking_key
 from filmloom.operators.names import duplicate_groups
+from filmloom.packed_keys import pack_keys, unpack_keys
 from filmloom.schemas import LINK_TABLES, PLACEHOLDER
 from filmloom.scratch import materialize
 
@@ -53,11 +54,15 @@ def judged_links(catalogue: Catalogue, table: str, merges: DataFrame) -> DataFra
         WHEN target IS NULL THEN 'unknown_target'
         WHEN is_placeholder THEN 'placeholder_person'
     END"""
+    keys = ["film_work_id", "film", key, "target"]
+    targets = targets.toDF(key, "target", "is_placeholder")
     return (
-        links.groupBy(links.columns)
+        pack_keys(links, keys)
+        .groupBy(links.columns)
         .count()
-        .join(materialize(films), "film_work_id", "left")
-        .join(materialize(targets.toDF(key, "target", "is_placeholder")), key, "left")
+        .join(materialize(pack_keys(films, keys)), "film_work_id", "left")
+        .join(materialize(pack_keys(targets, keys)), key, "left")
+        .transform(unpack_keys, keys)
         .selectExpr(
             *links.columns,
             "count",
@@ -69,9 +74,8 @@ def judged_links(catalogue: Catalogue, table: str, merges: DataFrame) -> DataFra
 
 def repaired_links(judged: DataFrame) -> DataFrame:
     """Each repaired link once, with the ``source_rows`` that became it and how many were mended."""
-    given = ", ".join(judged.select("repaired.*").columns)
-    counts = judged.where("reason IS NULL").groupBy("repaired")
-    return counts.agg(
-        F.expr("sum(count) AS source_rows"),
-        F.expr(f"sum(if(repaired <=> struct({given}), 0, count)) AS mended_rows"),
-    ).select("repaired.*", "source_rows", "mended_rows")
+    link = judged.select("repaired.*").columns
+    mended = f"if(repaired <=> struct({', '.join(link)}), 0, count) AS mended"
+    kept = judged.where("reason IS NULL").selectExpr("repaired.*", "count", mended)
+    counts = [F.expr("sum(count) AS source_rows"), F.expr("sum(mended) AS mended_rows")]
+    return unpack_keys(pack_keys(kept).groupBy(link).agg(*counts))

@@ -9,7 +9,7 @@ import pytest
 
 from filmloom import keys
 from filmloom.functions.analysis import Analyzer
-from filmloom.operators import polling
+from filmloom.operators import polling, repair
 from filmloom.operators.changelog import merge_links
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import build_movies
@@ -220,3 +220,9 @@ def test_daily_versions_are_not_shuffled_once_they_are_built(session, folder):
     run = measured(session, lambda: all_jobs()["movie_daily_snapshots"](session, folder))
     assert run.result.count() == len(FILMS) + 1
     assert run.bytes < 130 * len(LINKS)
+
+
+def test_credits_of_people_with_unlike_names_are_not_compared(session, catalogue):
+    run = measured(session, lambda: repair.person_merges(catalogue).count())
+    assert run.result == 0
+    assert run.rows < len(LINKS)
