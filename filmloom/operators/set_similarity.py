@@ -89,19 +89,21 @@ def _similar_with_copies(
     """`similar_sets` for ``sets (id, digest, size)`` with ``members (id, item)``.
 
     Equal sets are compared once, however many rows have them. Pairs of sets become pairs of rows
-    only at the end, block by block, so that many tasks share a large group of copies.
+    only at the end, block by block, so that many tasks share a large group of copies. Until then
+    a set goes by a number, so that its items do not each carry a long id.
     """
     groups = materialize(
         sets.where(f"size >= {min_shared}")
         .groupBy("digest", "size")
-        .agg(F.expr("min(id) AS set"), F.expr(f"int(ceil(count(*) / {copy_block})) AS blocks"))
+        .agg(F.expr("min(id) AS first"), F.expr(f"int(ceil(count(*) / {copy_block})) AS blocks"))
+        .withColumn("set", F.monotonically_increasing_id())
     )
-    members = members.toDF("set", "item").join(groups, "set", "left_semi")
+    members = members.toDF("first", "item").join(groups, "first").select("set", "item")
     grouped = sets.join(groups, ["digest", "size"])
     copies = grouped.selectExpr("set", "pmod(hash(id), blocks) AS block", "id")
     blocks = groups.selectExpr("set", "explode(sequence(0, blocks - 1)) AS block")
 
-    copied = grouped.where("id != set").selectExpr(
+    copied = grouped.where("id != first").selectExpr(
         "set AS set_a", "set AS set_b", "size AS shared", "1D AS jaccard"
     )
     similar = similar_sets(members, groups.select("set", "size"), threshold, min_shared)

@@ -13,6 +13,7 @@ from filmloom.operators import polling, repair
 from filmloom.operators.changelog import merge_links
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import build_movies
+from filmloom.operators.set_similarity import similar_rows
 from filmloom.packed_keys import pack_keys, unpack_keys
 from filmloom.plans import all_jobs
 from filmloom.scratch import materialize
@@ -226,3 +227,12 @@ def test_credits_of_people_with_unlike_names_are_not_compared(session, catalogue
     run = measured(session, lambda: repair.person_merges(catalogue).count())
     assert run.result == 0
     assert run.rows < len(LINKS)
+
+
+def test_the_items_of_a_set_do_not_each_carry_its_id(session):
+    ids = [Random(n).randbytes(500).hex() for n in range(200)]
+    items = [[n // 2 * 20 + item for item in range(19 + n % 2)] for n in range(200)]
+    rows = frame(session, "id string, items array<long>", zip(ids, items))
+    run = measured(session, lambda: similar_rows(rows, 0.7).count())
+    assert run.result == 100
+    assert run.bytes < 15 * sum(map(len, ids))
