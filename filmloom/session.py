@@ -53,8 +53,12 @@ _SHUFFLED_PER_STORED_BYTE = 4
 # For an input of unknown size a cluster's shuffles start this wide; Spark merges small partitions.
 WIDE_SHUFFLES = {_INITIAL_PARTITIONS: str(_WIDEST)}
 
-# The catalogue is mostly hexadecimal keys, which Zstandard halves and Snappy leaves as they are.
-CATALOGUE_DEFAULTS = {"spark.sql.parquet.compression.codec": "zstd"}
+CATALOGUE_DEFAULTS = {
+    # The catalogue is mostly hexadecimal keys, which Zstandard halves and Snappy leaves whole.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # To cut sorted ranges, Spark collects three times this many rows for each of them.
+    "spark.sql.execution.rangeExchange.sampleSizePerPartition": "20",
+}
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -13,9 +13,10 @@ from filmloom.operators import polling, repair
 from filmloom.operators.changelog import merge_links
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import build_movies
+from filmloom.operators.ordering import number_rows
 from filmloom.operators.set_similarity import similar_rows
 from filmloom.packed_keys import pack_keys, unpack_keys
-from filmloom.plans import all_jobs
+from filmloom.plans import all_jobs, job_settings
 from filmloom.scratch import materialize
 from filmloom.session import WIDE_SHUFFLES, apply_defaults, fitted_settings, shuffle_width
 from filmloom.sinks.collections import DocumentStore
@@ -236,3 +237,11 @@ def test_the_items_of_a_set_do_not_each_carry_its_id(session):
     run = measured(session, lambda: similar_rows(rows, 0.7).count())
     assert run.result == 100
     assert run.bytes < 15 * sum(map(len, ids))
+
+
+def test_numbering_collects_few_rows_to_cut_its_ranges(session, folder):
+    apply_defaults(session, job_settings(session, folder))
+    rows = session.range(4_000, numPartitions=8).selectExpr("0 AS team", "lpad(id, 2000, '0') AS n")
+    run = measured(session, lambda: number_rows(rows, ["team"], ["n"], "place"))
+    assert run.result.where("place = bigint(n) + 1").count() == 4_000
+    assert run.collected < 2_000_000
