@@ -188,7 +188,7 @@ def sync_input(catalogue: Catalogue, positions: Positions) -> Catalogue:
         shown = having_key(movies[table], "id", wanted)
         return lacking_key(shown, "id", due(table)).union(due(table))
 
-    of_people = having_key(parts["person"].person_film_work, "person_id", due("person"))
+    of_people = parts["person"].rows_with("person_film_work", "person_id", due("person"))
     credits = of_films.person_film_work.union(lacking_key(of_people, "film_work_id", film_ids))
     entities = {table: relatives(links, table) for links, table in LINK_TABLES.items()}
     return of_films.replacing(person_film_work=credits, **entities)

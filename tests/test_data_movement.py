@@ -245,3 +245,9 @@ def test_numbering_collects_few_rows_to_cut_its_ranges(session, folder):
     run = measured(session, lambda: number_rows(rows, ["team"], ["n"], "place"))
     assert run.result.where("place = bigint(n) + 1").count() == 4_000
     assert run.collected < 2_000_000
+
+
+def test_an_extract_shuffles_only_the_links_that_it_takes(session, folder):
+    run = measured(session, lambda: all_jobs()["extract_sync_input"](session, folder))
+    assert run.result.count() == 1 + 2 * CAST
+    assert run.rows < len(LINKS) / 4
