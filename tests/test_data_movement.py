@@ -251,3 +251,9 @@ def test_an_extract_shuffles_only_the_links_that_it_takes(session, folder):
     run = measured(session, lambda: all_jobs()["extract_sync_input"](session, folder))
     assert run.result.count() == 1 + 2 * CAST
     assert run.rows < len(LINKS) / 4
+
+
+def test_publishing_shuffles_only_the_links_of_due_films(session, folder):
+    run = measured(session, lambda: all_jobs()["publish_to_search_server"](session, folder))
+    assert values(run.result, "id") == FILMS[:1]
+    assert run.rows < len(LINKS) / 4
