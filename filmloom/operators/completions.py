@@ -13,11 +13,14 @@ from filmloom.functions.edits import normalised_name
 from filmloom.functions.values import usable_rating
 from filmloom.operators.documents import person_links
 from filmloom.operators.ordering import top_per_group
-from filmloom.scratch import materialize
+from filmloom.scratch import materialize, materialize_measured
 
 _LABEL, _TYPED = ["index_name", "label"], ["index_name", "typed"]
 _FIRST_PROBE = 8
 
+# A task expands labels into about this many beginnings, which it has to count or sort.
+_BEGINNINGS_PER_TASK = 500_000
+
 
 def weighted_names(catalogue: Catalogue) -> DataFrame:
     """``(index_name, id, display_name, weight)``: movies by rating, and people by their films."""
@@ -49,7 +52,9 @@ def _with_reach(labels: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _beginnings(rows: DataFrame) -> DataFrame:
+def _beginnings(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each task expands a range of the labels, so most equal beginnings meet inside it."""
+    rows = rows.repartitionByRange(tasks, *_LABEL)
     lengths = rows.selectExpr("*", "explode(sequence(1, reach)) AS length")
     return lengths.selectExpr("*", "left(label, length) AS typed").drop("label", "reach", "length")
 
@@ -63,8 +68,13 @@ def completions(names: DataFrame, size: int) -> DataFrame:
     order = [F.desc_nulls_last("weight"), "id"]
     labelled = names.withColumn("label", normalised_name("display_name")).where("label != ''")
     labelled = materialize(labelled)
-    labels = materialize(_with_reach(materialize(labelled.groupBy(_LABEL).count()), size))
-    counts = materialize(_beginnings(labels).groupBy(_TYPED).agg(F.expr("sum(count) AS matches")))
+    labels, expanded = materialize_measured(
+        _with_reach(materialize(labelled.groupBy(_LABEL).count()), size),
+        f"coalesce(sum(reach * least(count, {size})), 0)",
+    )
+    tasks = expanded // _BEGINNINGS_PER_TASK + 1
+    matches = F.expr("sum(count) AS matches")
+    counts = materialize(_beginnings(labels, tasks).groupBy(_TYPED).agg(matches))
 
     crowded = counts.where(f"matches > {size}").selectExpr("index_name", "typed AS shorter")
     longer = counts.withColumn("shorter", F.expr("left(typed, length(typed) - 1)"))
@@ -72,7 +82,7 @@ def completions(names: DataFrame, size: int) -> DataFrame:
         longer.join(crowded, crowded.columns, "left_semi").drop("shorter")
     )
     contenders = top_per_group(labelled, _LABEL, order, size, "rank").join(labels, _LABEL)
-    best = top_per_group(_beginnings(contenders), _TYPED, order, size, "completion_rank")
+    best = top_per_group(_beginnings(contenders, tasks), _TYPED, order, size, "completion_rank")
     return best.join(stored, _TYPED).select(
         *_TYPED, "completion_rank", "id", "display_name", "weight", "matches"
     )

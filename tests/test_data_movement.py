@@ -9,7 +9,7 @@ import pytest
 
 from filmloom import keys
 from filmloom.functions.analysis import Analyzer
-from filmloom.operators import polling, repair
+from filmloom.operators import completions, polling, repair
 from filmloom.operators.changelog import merge_links
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import build_movies
@@ -257,3 +257,12 @@ def test_publishing_shuffles_only_the_links_of_due_films(session, folder):
     run = measured(session, lambda: all_jobs()["publish_to_search_server"](session, folder))
     assert values(run.result, "id") == FILMS[:1]
     assert run.rows < len(LINKS) / 4
+
+
+def test_more_beginnings_are_expanded_by_more_tasks(session, catalogue, monkeypatch):
+    names = materialize(completions.weighted_names(catalogue))
+    expected = values(completions.completions(names, 5))
+    monkeypatch.setattr(completions, "_BEGINNINGS_PER_TASK", 100)
+    run = measured(session, lambda: values(completions.completions(names, 5)))
+    assert run.result == expected
+    assert run.most_tasks > 20
