@@ -11,10 +11,11 @@ _ACTION = "if(count(old) = 0, 'create', if(count(new) = 0, 'delete', 'update'))"
 
 
 def _compared(field: StructField) -> str:
-    """SQL for what stands for a field: a number itself, else 128 bits of its JSON's SHA-256."""
+    """SQL for what stands for a field: a number or null itself, else 128 bits of a SHA-256."""
     if field.dataType == DOUBLE:
         return field.name
-    return f"unhex(left(sha2(to_json(struct({field.name})), 256), 32)) AS {field.name}"
+    digest = f"unhex(left(sha2(to_json(struct({field.name})), 256), 32))"
+    return f"if({field.name} IS NULL, NULL, {digest}) AS {field.name}"
 
 
 def document_differences(old: DataFrame, new: DataFrame, index_name: str) -> DataFrame:
