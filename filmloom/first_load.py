@@ -19,7 +19,7 @@ from filmloom.operators.ordering import number_rows
 from filmloom.operators.transforms import Transform, transformed
 from filmloom.schemas import COLLECTIONS, ENTRY_LISTS, INSTANT, LONG, SOURCE_TABLE, TEXT, record
 from filmloom.scratch import materialize, materialize_counted, scratch_scope
-from filmloom.sinks.collections import DocumentSink, conform
+from filmloom.sinks.collections import DocumentSink, DocumentStore, conform
 from filmloom.sinks.cursors import CursorStore, Progress
 from filmloom.sinks.tables import KeyedTable
 
@@ -40,11 +40,13 @@ def part_ends(rows: DataFrame, parts: int) -> list[int]:
     The parts are as equal as they can be if equal times stay together. One that this leaves empty
     has the time of the part before.
     """
-    times, count = materialize_counted(rows.selectExpr("0 AS all_rows", "id", "modified"))
+    # Any order will do among equal times, and a number is much shorter than an id.
+    tie_break = "monotonically_increasing_id() AS row_no"
+    times, count = materialize_counted(rows.selectExpr("0 AS all_rows", tie_break, "modified"))
     if not count:
         return []
     last_places = [-(-part * count // parts) for part in range(1, parts + 1)]
-    numbered = number_rows(times, ["all_rows"], ["modified", "id"], "place")
+    numbered = number_rows(times, ["all_rows"], ["modified", "row_no"], "place")
     last_rows = numbered.where(F.col("place").isin(last_places))
     time_at = dict(last_rows.selectExpr("place", "unix_micros(modified)").collect())
     return [time_at[place] for place in last_places]
@@ -109,8 +111,13 @@ class FirstLoad:
         """Upsert the documents, and return one row that counts them and their nested entries."""
         if transform := self.transforms.get(index_name):
             documents = transformed(documents, transform, index_name)
-        documents = materialize(conform(documents.withColumn("_cycle", F.lit(run_no)), index_name))
-        self.sink.upsert(index_name, documents)
+        documents = conform(documents.withColumn("_cycle", F.lit(run_no)), index_name)
+        if type(self.sink) is DocumentStore:
+            documents = self.sink.upsert(index_name, documents)
+        else:
+            # Other sinks need not return what they stored, so a copy is counted.
+            documents = materialize(documents)
+            self.sink.upsert(index_name, documents)
         entries = [f"coalesce(sum(array_size({name})), 0)" for name in _NESTED_LISTS[index_name]]
         return documents.selectExpr(
             f"'{index_name}' AS index_name",

@@ -8,6 +8,7 @@ from uuid import UUID, uuid4
 import pytest
 
 from filmloom import keys
+from filmloom.first_load import part_ends
 from filmloom.functions.analysis import Analyzer
 from filmloom.operators import completions, polling, repair
 from filmloom.operators.changelog import merge_links
@@ -31,6 +32,8 @@ _random = Random(1)
 FILMS, PEOPLE = ([str(UUID(int=_random.getrandbits(128))) for _ in range(n)] for n in (200, 300))
 LINKS = [(film, person, "actor") for film in FILMS for person in _random.sample(PEOPLE, CAST)]
 LATER = T1.replace(year=T1.year + 1)
+LONG_TEXTS = [Random(key).randbytes(2_000).hex() for key in FILMS]
+TEXT_BYTES = sum(map(len, LONG_TEXTS))
 
 
 @pytest.fixture(scope="module")
@@ -55,13 +58,28 @@ def folder(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def long_texts(tmp_path_factory):
+    """Made-up films with long random descriptions. The second half is ahead of the cursors."""
+    return write_tables(
+        tmp_path_factory.mktemp("texts"),
+        film_work=[
+            (key, "Old", LONG_TEXTS[n], None, LATER if n >= 100 else T1)
+            for n, key in enumerate(FILMS)
+        ],
+        genre=[("g", "Drama", None)],
+        genre_film_work=[(FILMS[-1], "g")],
+        sync_state=[(key, T1) for key in polling.STATE_KEYS.values()],
+    )
+
+
 @pytest.fixture(scope="module")
 def catalogue(session, folder):
     return read_catalogue(session, folder)
 
 
 def measured(spark, action):
-    """An action's result, with what its stages shuffle and send to the session's process."""
+    """An action's result, with what its stages shuffle, write and send to the session's process."""
     context, group = spark.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -76,6 +94,7 @@ def measured(spark, action):
         result=result,
         rows=sum(stage.shuffleWriteRecords() for stage in stages),
         bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+        written=sum(stage.outputBytes() for stage in stages),
         collected=sum(stage.resultSize() for stage in stages),
         most_tasks=max(stage.numCompleteTasks() for stage in stages),
     )
@@ -266,3 +285,19 @@ def test_more_beginnings_are_expanded_by_more_tasks(session, catalogue, monkeypa
     run = measured(session, lambda: values(completions.completions(names, 5)))
     assert run.result == expected
     assert run.most_tasks > 20
+
+
+def test_a_load_in_parts_writes_each_document_once(session, long_texts, target):
+    run = measured(session, lambda: all_jobs()["load_in_parts"](session, long_texts, target, 2))
+    assert values(run.result, "part_no", "documents", "run_no") == [(1, 100, 1), (2, 100, 2)]
+    stored = sum(path.stat().st_size for path in Path(target).rglob("*.parquet"))
+    assert run.written < 1.5 * stored
+
+
+def test_parts_are_cut_without_moving_any_id(session):
+    given = [(text, LATER if n >= 150 else T1) for n, text in enumerate(LONG_TEXTS)]
+    rows = frame(session, "id string, modified timestamp", given)
+    run = measured(session, lambda: part_ends(rows, 4))
+    early, late = values(rows.selectExpr("unix_micros(modified) AS time").distinct(), "time")
+    assert run.result == [early, early, early, late]
+    assert run.bytes + run.written < TEXT_BYTES / 4
