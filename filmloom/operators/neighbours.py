@@ -1,7 +1,8 @@
 """Nearest neighbours among sparse vectors, by cosine: exact or approximate.
 
 The exact search deals the vectors into blocks, of which every two meet. Its work grows with the
-square of the number of vectors, but a task holds only two blocks at a time.
+square of the number of vectors, but what it shuffles and stores does not: each block is stored
+once, and a task reads others past its own, keeping only the best neighbours so far.
 
 In the approximate search, each vector is filed under its heaviest shared features, in order of that
 feature's weight, and consecutive blocks are compared by one matrix product. A vector thus meets
@@ -53,6 +54,9 @@ _HOLDERS_PER_PART = 50_000
 _BLOCK_VECTORS = 16_384
 _BLOCK_WEIGHTS = 1_000_000
 
+# This many tasks share the blocks that one block has to meet.
+_SHARES = 4
+
 _VECTOR = ["id", "features", "weights"]
 _PAIRS = "id string, neighbour string, similarity double"
 
@@ -109,6 +113,11 @@ def _compare_with(controls: pa.Table, batches: Batches, size: int) -> Batches:
         yield _best_pairs(_without_repeats(block), len(controls), size)
 
 
+def _scores(cosines: np.ndarray) -> np.ndarray:
+    """Whole numbers that rank and tie as the cosines do in `_nearest`."""
+    return np.floor(cosines * 10**SCORE_DECIMALS + 0.5)
+
+
 def _best_between(askers: pa.Table, others: pa.Table, size: int) -> pa.Table:
     """For each asker, its ``size`` most similar ``others``, with ties cut as in `_nearest`."""
     ids, features, weights = (c.combine_chunks() for c in others.sort_by("id").select(_VECTOR))
@@ -128,8 +137,7 @@ def _best_between(askers: pa.Table, others: pa.Table, size: int) -> pa.Table:
         met = np.flatnonzero(cosines)
         met = met[met != own]
         if len(met) > size:
-            scores = np.floor(cosines[met] * 10**SCORE_DECIMALS + 0.5)
-            met = met[np.argpartition(met - scores * len(ids), size)[:size]]
+            met = met[np.argpartition(met - _scores(cosines[met]) * len(ids), size)[:size]]
         chosen.append(met)
         similarities.append(cosines[met])
     rows = np.repeat(np.arange(len(chosen)), [len(met) for met in chosen])
@@ -137,6 +145,28 @@ def _best_between(askers: pa.Table, others: pa.Table, size: int) -> pa.Table:
     return pa.table(pairs, ["id", "neighbour", "similarity"])
 
 
+def _best_of(pairs: pa.Table, size: int) -> pa.Table:
+    """Each asker's ``size`` best pairs, with ties cut as in `_nearest`."""
+    scored = pairs.append_column("order", pa.array(-_scores(pairs["similarity"].to_numpy())))
+    ranked = scored.sort_by([(name, "ascending") for name in ("id", "order", "neighbour")])
+    askers = ranked["id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    places = np.arange(len(askers)) - np.searchsorted(askers, askers)
+    return ranked.filter(places < size).drop_columns("order")
+
+
+def _compare_blocks(meetings: Batches, size: int) -> Batches:
+    """For each asker, the most similar vectors in all the blocks that its own meets here."""
+    best: dict[int, pa.Table] = {}
+    for batch in meetings:
+        for block, *sides in zip(batch["block"].to_pylist(), batch["vectors"], batch["others"]):
+            pairs = _best_between(*(pa.Table.from_struct_array(s.values) for s in sides), size)
+            if block in best:
+                pairs = _best_of(pa.concat_tables([best[block], pairs]), size)
+            best[block] = pairs
+    for pairs in best.values():
+        yield from pairs.to_batches()
+
+
 def _nearest(pairs: DataFrame, size: int) -> DataFrame:
     ranked = top_per_group(pairs, ["id"], [best_first("similarity"), "neighbour"], size, "rank")
     return ranked.select("id", "neighbour", "rank", "similarity")
@@ -165,6 +195,26 @@ def _unit_vectors(weights: DataFrame) -> DataFrame:
     )
 
 
+def _unit_blocks(weights: DataFrame) -> DataFrame:
+    """One row, in a file of its own, per ``block`` of unit ``vectors``."""
+    count, entries = weights.selectExpr("approx_count_distinct(id)", "count(*)").first()
+    cores = weights.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(count / _BLOCK_VECTORS, entries / _BLOCK_WEIGHTS, math.sqrt(cores)))
+    features = "transform(entries, entry -> xxhash64(entry.feature)) AS features"
+    scaled = "transform(entries, entry -> entry.weight / norm) AS weights"
+    return materialize(
+        weights.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {blocks}))"))
+        .repartitionById(blocks, "block")
+        .groupBy("block", "id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(weight, feature)), false) AS entries"),
+            F.expr("sqrt(sum(weight * weight)) AS norm"),
+        )
+        .groupBy("block")
+        .agg(F.expr(f"collect_list(struct(id, {features}, {scaled})) AS vectors"))
+    )
+
+
 def _search(vectors: DataFrame, size: int, width: Width) -> DataFrame:
     shared = "filter(arrays_zip(features, weights, parts), entry -> entry.parts > 0)"
     filed = (
@@ -193,21 +243,12 @@ def exact_neighbours(weights: DataFrame, size: int) -> DataFrame:
     ``weights`` is as for `nearest_neighbours`. Every two vectors that share a feature are compared,
     and others are no neighbours. Of equally similar ones, the smaller id comes first.
     """
-    vectors = _unit_vectors(weights).select(_VECTOR)
-    count, entries = vectors.selectExpr("count(*)", "coalesce(sum(size(weights)), 0)").first()
-    cores = weights.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(count / _BLOCK_VECTORS, entries / _BLOCK_WEIGHTS, math.sqrt(cores)))
-    own, every = f"int(pmod(xxhash64(id), {blocks}))", f"explode(sequence(0, {blocks - 1}))"
-    askers = vectors.selectExpr(f"{own} AS asking", f"{every} AS asked", "*")
-    others = vectors.toDF(*_VECTOR).selectExpr(f"{every} AS asking", f"{own} AS asked", "*")
-
-    def compare(asking: pa.Table, asked: pa.Table) -> pa.Table:
-        if len(asking) and len(asked):
-            return _best_between(asking, asked, size)
-        return pa.schema({"id": "string", "neighbour": "string", "similarity": "f8"}).empty_table()
-
-    meetings = askers.groupBy("asking", "asked").cogroup(others.groupBy("asking", "asked"))
-    return materialize(_nearest(meetings.applyInArrow(compare, _PAIRS), size))
+    blocks = _unit_blocks(weights)
+    others = blocks.selectExpr("vectors AS others").coalesce(_SHARES)
+    # This join shuffles nothing: a task holds one split of the right side, and streams the left.
+    meetings = others.hint("shuffle_replicate_nl").crossJoin(blocks)
+    pairs = meetings.mapInArrow(partial(_compare_blocks, size=size), _PAIRS)
+    return materialize(_nearest(pairs, size))
 
 
 def nearest_neighbours(

@@ -56,9 +56,11 @@ def term_meetings(texts: DataFrame, reach: int) -> DataFrame:
     totals, everything = materialize_measured(
         meetings.groupBy("id").agg(F.expr("sum(count) AS total")), "coalesce(sum(total), 0)"
     )
+    both_ways = "stack(2, a, b, a_total, b_total, b, a, b_total, a_total)"
     return (
-        meetings.join(totals, "id")
-        .join(totals.toDF("feature", "feature_total"), "feature")
+        pairs.join(totals.toDF("a", "a_total"), "a")
+        .join(totals.toDF("b", "b_total"), "b")
+        .selectExpr(f"{both_ways} AS (id, feature, total, feature_total)", "count")
         .selectExpr(*meetings.columns, f"ln(count / total * {everything} / feature_total) AS lift")
     )
 
@@ -73,5 +75,6 @@ def term_contexts(texts: DataFrame, reach: int) -> DataFrame:
     vectors = materialize(
         telling.selectExpr("id", "feature", "ln(1 + count) * lift * lift AS weight")
     )
-    holders = materialize(vectors.groupBy("feature").agg(F.expr("count(*) AS holders")))
-    return vectors.join(holders, "feature")
+    holders = vectors.groupBy("feature").agg(F.expr("count(*) AS holders"))
+    # Every feature has holders, but only an outer join is left out where they are not used.
+    return vectors.join(holders, "feature", "left")

@@ -10,7 +10,7 @@ import pytest
 from filmloom import keys
 from filmloom.first_load import part_ends
 from filmloom.functions.analysis import Analyzer
-from filmloom.operators import completions, polling, repair
+from filmloom.operators import completions, neighbours, polling, repair
 from filmloom.operators.changelog import merge_links
 from filmloom.operators.differences import document_differences
 from filmloom.operators.documents import build_movies
@@ -25,7 +25,7 @@ from filmloom.sinks.search_store import SearchStore
 from filmloom.sources.tables import read_catalogue, read_change_set
 from filmloom.streaming.journal import Journal
 from tests.small_catalogue import T1
-from tests.support import frame, settings, values, write_tables
+from tests.support import assert_same_rows, frame, settings, values, write_tables
 
 CAST = 50
 _random = Random(1)
@@ -301,3 +301,18 @@ def test_parts_are_cut_without_moving_any_id(session):
     early, late = values(rows.selectExpr("unix_micros(modified) AS time").distinct(), "time")
     assert run.result == [early, early, early, late]
     assert run.bytes + run.written < TEXT_BYTES / 4
+
+
+def test_more_blocks_do_not_make_the_exact_search_shuffle_more(session, monkeypatch):
+    draw = Random(2)
+    given = [
+        (str(key), str(feature), draw.random(), 2)
+        for key in range(200)
+        for feature in draw.sample(range(2_000), 60)
+    ]
+    weights = frame(session, "id string, feature string, weight double, holders int", given)
+    few = measured(session, lambda: neighbours.exact_neighbours(weights, 3))
+    monkeypatch.setattr(neighbours, "_BLOCK_VECTORS", 10)
+    many = measured(session, lambda: neighbours.exact_neighbours(weights, 3))
+    assert_same_rows(many.result, few.result)
+    assert many.bytes < 1.5 * few.bytes
