@@ -63,7 +63,7 @@ class DocumentStore:
         path = f"{self.root}/{index_name}"
         schema = stored_schema(index_name)
         layout = {"rows_per_file": self.batch_size, "hash_by": "id" if self.hashed else None}
-        return KeyedTable(self.spark, path, schema, ["id"], **layout)
+        return KeyedTable(self.spark, path, schema, ["id"], wide=True, **layout)
 
     def create(self, index_name: str) -> None:
         """Create a collection if it is absent, and keep an existing one."""

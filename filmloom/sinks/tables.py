@@ -225,10 +225,12 @@ class KeyedTable(AppendTable):
     """A table whose rows are replaced by ``key``. A key may have several rows.
 
     ``hash_by`` normally depends on the key alone. If it does not, set ``keys_span_partitions``.
+    If the rows are ``wide``, replaced ones are told by their keys before any row is shuffled.
     """
 
     key: Sequence[str]
     keys_span_partitions: bool = False
+    wide: bool = False
 
     def upsert(
         self, rows: DataFrame, replacing: DataFrame | None = None, version: int | None = None
@@ -259,7 +261,8 @@ class KeyedTable(AppendTable):
             return scan(folders, partitions)
         rewritten = scan(folders[1:], None if self.keys_span_partitions else partitions)
         later = rewritten.groupBy(*self.key).agg(F.expr("max(_version) AS latest"))
-        standing = unmatched(scan(folders[:-1], partitions), later, self.key, "_version < latest")
+        earlier = scan(folders[:-1], partitions)
+        standing = unmatched(earlier, later, self.key, "_version < latest", self.wide)
         return standing.union(scan(folders[-1:], partitions))
 
     def _visible(self, rows: DataFrame) -> DataFrame:

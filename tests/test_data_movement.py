@@ -316,3 +316,22 @@ def test_more_blocks_do_not_make_the_exact_search_shuffle_more(session, monkeypa
     many = measured(session, lambda: neighbours.exact_neighbours(weights, 3))
     assert_same_rows(many.result, few.result)
     assert many.bytes < 1.5 * few.bytes
+
+
+def test_the_documents_of_a_repeated_load_are_dropped_by_their_keys(session, long_texts, target):
+    movies = build_movies(read_catalogue(session, long_texts))
+    store = DocumentStore(session, target)
+    store.upsert("movies", movies)
+    store.upsert("movies", movies.replace("Old", "New", "title"))
+    run = measured(session, lambda: values(store.read("movies"), "title", "description"))
+    assert run.result == [("New", text) for text in sorted(LONG_TEXTS)]
+    assert run.bytes < TEXT_BYTES / 4
+
+
+@pytest.mark.parametrize("words", [1, keys.SIEVE_WORDS])
+def test_wide_rows_are_matched_like_others(session, monkeypatch, words):
+    monkeypatch.setattr(keys, "SIEVE_WORDS", words)
+    rows = session.range(600).selectExpr("nullif(string(id % 300), '0') AS id", "id AS made")
+    others = rows.where("made % 5 = 0 AND made >= 300").toDF("id", "latest")
+    found = keys.unmatched(rows, others, ["id"], "made < latest", wide=True)
+    assert values(found) == values(rows.where("made % 5 != 0 OR made >= 300"))
