@@ -1,7 +1,9 @@
 """The Spark settings that the jobs are written for."""
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,7 @@ CLUSTER_DEFAULTS = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _HASH_PARTITIONS = "spark.filmloom.hashPartitions"
 _FEW_HASHES, _MANY_HASHES = 16, 1_024
 
@@ -50,6 +53,9 @@ _USUAL_TASKS, _WIDEST = 2_048, 16_384
 _SMALLEST_TASK, _LARGEST_TASK = 16 << 20, 64 << 20
 _SHUFFLED_PER_STORED_BYTE = 4
 
+# So many bytes of stored documents become some 300 MB of postings in a task's memory.
+_SMALL_SPLIT = 8 << 20
+
 # For an input of unknown size a cluster's shuffles start this wide; Spark merges small partitions.
 WIDE_SHUFFLES = {_INITIAL_PARTITIONS: str(_WIDEST)}
 
@@ -98,7 +104,7 @@ def fitted_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     width = max(min(shuffled // task_bytes, _WIDEST), 2 * spark.sparkContext.defaultParallelism)
     width_is_chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
     return {
-        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        _SPLIT_BYTES: str(task_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
         _HASH_PARTITIONS: str(min(max(input_bytes // task_bytes, _FEW_HASHES), _MANY_HASHES)),
     } | ({} if width_is_chosen else {_INITIAL_PARTITIONS: str(width)})
@@ -124,6 +130,22 @@ def apply_defaults(spark: SparkSession, extra: Mapping[str, str] | None = None)
     spark.conf.set(_APPLIED, json.dumps(applied))
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let tasks read little of their files in this block, for a step that multiplies its rows."""
+    chosen = spark.conf.get(_SPLIT_BYTES, None)
+    number, unit = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_BYTES).lower()).groups()
+    current = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    spark.conf.set(_SPLIT_BYTES, str(min(current, _SMALL_SPLIT)))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SPLIT_BYTES)
+        else:
+            spark.conf.set(_SPLIT_BYTES, chosen)
+
+
 def local_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

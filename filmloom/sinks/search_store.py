@@ -19,6 +19,7 @@ from filmloom.operators.indexing import FIELD, TERM, TermIndex, count_lengths, c
 from filmloom.operators.units import UNIT, altered_units, document_units
 from filmloom.schemas import COLLECTIONS, LONG, TEXT, record
 from filmloom.scratch import materialize
+from filmloom.session import small_splits
 from filmloom.sinks.collections import DocumentStore
 from filmloom.sinks.tables import CounterTable, KeyedTable
 
@@ -84,7 +85,9 @@ class SearchStore:
 
         loaded = run_together(self.spark, [partial(load, name) for name in collections])
         units = document_units(dict(zip(collections, loaded)))
-        stored = self.postings.upsert(postings(units, self.analyzer), version=0)
+        # A task sorts its postings by partition. Those of a large split would spill to disk.
+        with small_splits(self.spark):
+            stored = self.postings.upsert(postings(units, self.analyzer), version=0)
         run_together(self.spark, self._counter_moves(stored, "1", version=0))
         self._commit(0, collections)
 

@@ -37,6 +37,9 @@ FAN_IN = 8
 # This many versions before the latest can still be read.
 KEPT_VERSIONS = 8
 
+# One task reads a whole row group, so only small ones let several tasks share a large file.
+ROW_GROUP_BYTES = 4 << 20
+
 # By table, the folders that this process wrote, each with the last version that used it.
 _own_folders: dict[str, dict[files.OwnFolder, int]] = defaultdict(dict)
 
@@ -205,6 +208,7 @@ class AppendTable:
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .option("maxRecordsPerFile", self.rows_per_file or 0)
+            .option("parquet.block.size", ROW_GROUP_BYTES)
             .parquet(folder.path, partitionBy=partitions or None)
         )
         self._expire(last)

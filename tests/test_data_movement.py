@@ -335,3 +335,19 @@ def test_wide_rows_are_matched_like_others(session, monkeypatch, words):
     others = rows.where("made % 5 = 0 AND made >= 300").toDF("id", "latest")
     found = keys.unmatched(rows, others, ["id"], "made < latest", wide=True)
     assert values(found) == values(rows.where("made % 5 != 0 OR made >= 300"))
+
+
+def test_many_tasks_index_one_large_file_of_documents(session, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("filmloom.sinks.tables.ROW_GROUP_BYTES", 20_000)
+    monkeypatch.setattr("filmloom.session._SMALL_SPLIT", 40_000)
+    films = [(str(n), "Old", Random(n).randbytes(200).hex(" ", 8), None, T1) for n in range(1_000)]
+    catalogue = read_catalogue(session, write_tables(tmp_path / "many", film_work=films))
+    chosen = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxPartitionBytes": "1g"}
+    with settings(session, chosen):
+        store = SearchStore(session, target, Analyzer()).built(catalogue, ["movies"])
+        assert {key: session.conf.get(key) for key in chosen} == chosen
+    assert len(store.collections()["movies"].inputFiles()) == 1
+    titles = store.index().postings.where("field = 'title'").selectExpr("input_file_name() AS file")
+    by_task = values(titles.groupBy("file").count(), "count")
+    assert sum(by_task) == len(films)
+    assert max(by_task) < len(films) / 2
