@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.catalogue import Catalogue, dated
 from filmloom.frames import quoted, union_all
-from filmloom.keys import having_key, lacking_key
+from filmloom.keys import having_key, lacking_key, sifted
 from filmloom.operators.skew import HEAVY_ROWS, heavy_keys
 from filmloom.packed_keys import pack_keys, unpack_keys, unpacked
 from filmloom.schemas import DOCUMENT_SCHEMAS, LISTED_ROLES, MOVIE_LISTS, NAME_LISTS
@@ -193,7 +193,12 @@ def build_collection(catalogue: Catalogue, index_name: str) -> DataFrame:
 
 def rebuild(catalogue: Catalogue, index_name: str, ids: DataFrame) -> DataFrame:
     """The documents with the given ids. Other links are sifted out before any shuffle."""
-    return build_collection(catalogue.narrowed(index_name, ids, spare_links=True), index_name)
+    needed = catalogue.narrowed(index_name, ids, spare_links=True)
+    if index_name == "movies":
+        # Films are picked by the packed id that also joins their lists: one shuffle serves both.
+        films = pack_keys(sifted(catalogue.film_work, "id", ids))
+        needed = needed.replacing(film_work=having_key(films, "id", pack_keys(ids.select("id"))))
+    return build_collection(needed, index_name)
 
 
 def whole_documents(rows: DataFrame, index_name: str) -> DataFrame:

@@ -351,3 +351,9 @@ def test_many_tasks_index_one_large_file_of_documents(session, tmp_path, target,
     by_task = values(titles.groupBy("file").count(), "count")
     assert sum(by_task) == len(films)
     assert max(by_task) < len(films) / 2
+
+
+def test_publishing_shuffles_the_text_of_a_due_film_once(session, long_texts):
+    run = measured(session, lambda: all_jobs()["publish_to_search_server"](session, long_texts))
+    assert values(run.result, "id") == sorted(FILMS[100:])
+    assert run.bytes < 1.5 * sum(map(len, LONG_TEXTS[100:]))
